@@ -28,17 +28,18 @@ def latest_orders(sales_order: DataFrame) -> DataFrame:
     return latest_by(sales_order, "order_id", "exported_at")
 
 
-def known_product_lines(items: DataFrame, product: DataFrame) -> DataFrame:
-    """Distinct lines whose product code exactly equals a product's, with
-    line amounts: subtotal = qty x unit price, discount = subtotal x rate
-    (null rate = 0), total = qty x charged price; all rounded to cents."""
+def line_amounts(items: DataFrame, product: DataFrame) -> DataFrame:
+    """Lines whose product code exactly equals a product's, with line
+    amounts: subtotal = qty x unit price, discount = subtotal x rate (null
+    rate = 0), total = qty x charged price; all rounded to cents."""
     prod = product.select("product_id", "product_code", F.col("product_type"),
                           F.col("selling_price"))
-    lines = distinct_by(items, "order_item_id").join(prod, "product_code")
+    lines = items.join(prod, "product_code")
     subtotal = F.round(F.col("quantity") * F.col("unit_price"), 2)
     return lines.select(
         "order_item_id", "order_id", "line_no", "product_id", "product_code", "product_type",
         "selling_price", "quantity", "unit_price", "discount_rate", "actual_price", "is_package",
+        "exported_at",
         subtotal.cast("decimal(20,2)").alias("line_subtotal"),
         F.round(subtotal * F.coalesce(F.col("discount_rate"), F.lit(0)), 2)
         .cast("decimal(20,2)").alias("line_discount"),
@@ -46,6 +47,11 @@ def known_product_lines(items: DataFrame, product: DataFrame) -> DataFrame:
     )
 
 
+def known_product_lines(items: DataFrame, product: DataFrame) -> DataFrame:
+    """Distinct lines (repeated ids are copies) of known products, with amounts."""
+    return line_amounts(distinct_by(items, "order_item_id"), product)
+
+
 def unknown_product_lines(items: DataFrame, product: DataFrame) -> DataFrame:
     """Lines whose product code matches no product (quarantine)."""
     return distinct_by(items, "order_item_id").join(
