@@ -28,8 +28,9 @@ def _all_set(*cols: str) -> Column:
     return cond
 
 
-# Business check rules on a staged sales row, in report order.
-SALES_RULES: tuple[tuple[str, Column], ...] = (
+def sales_rules() -> tuple[tuple[str, Column], ...]:
+    """Business check rules on a staged sales row, in report order."""
+    return (
     ("missing_date", F.col("sales_date").isNull()),
     ("bad_quantity", F.coalesce(F.col("sales_quantity") <= 0, F.lit(True))),
     ("missing_amount", F.col("presales_amount").isNull() | F.col("product_revenue").isNull()),
@@ -37,7 +38,7 @@ SALES_RULES: tuple[tuple[str, Column], ...] = (
     ("negative_discount", F.coalesce(F.col("product_discount") < 0, F.lit(False))),
     ("discount_mismatch", _all_set("presales_amount", "product_discount", "product_revenue")
      & (F.col("presales_amount") - F.col("product_discount") != F.col("product_revenue"))),
-)
+    )
 
 
 def violations(rules: tuple[tuple[str, Column], ...]) -> Column:
@@ -46,7 +47,7 @@ def violations(rules: tuple[tuple[str, Column], ...]) -> Column:
 
 
 def sales_rule_check(rows: DataFrame) -> DataFrame:
-    checked = rows.withColumn("violations", violations(SALES_RULES))
+    checked = rows.withColumn("violations", violations(sales_rules()))
     return checked.where(F.size("violations") > 0).select(
         "sales_detail_id", "batch_id", "violations", F.size("violations").cast("int").alias("violation_count"))
 
@@ -58,7 +59,7 @@ def _reference_flags(rows: DataFrame, store: DataFrame, product: DataFrame) -> D
 
 
 def batch_quality_report(rows: DataFrame, store: DataFrame, product: DataFrame) -> DataFrame:
-    rules = SALES_RULES + (("unknown_store", F.col("store_id").isNull()),
+    rules = sales_rules() + (("unknown_store", F.col("store_id").isNull()),
                            ("unknown_product", F.col("product_id").isNull()))
     flagged = _reference_flags(rows, store, product)
     agg = flagged.groupBy("batch_id").agg(
@@ -87,12 +88,14 @@ def validation_log(rows: DataFrame) -> DataFrame:
                       F.when(failed == 0, "passed").otherwise("failed").alias("round_status"))
 
 
-MIGRATE_CHECKS: tuple[tuple[str, Column], ...] = (
+def migrate_checks() -> tuple[tuple[str, Column], ...]:
+    """Checks a staged row must pass to move into the sales fact, in order."""
+    return (
     ("missing_date", F.col("sales_date").isNull()),
     ("bad_quantity", ~F.coalesce(F.col("sales_quantity") > 0, F.lit(False))),
     ("unknown_store", F.col("store_id").isNull()),
     ("unknown_product", F.col("product_id").isNull()),
-)
+    )
 
 
 def validate_staging(rows: DataFrame, store: DataFrame, product: DataFrame, unit_cost: DataFrame) -> DataFrame:
@@ -100,7 +103,7 @@ def validate_staging(rows: DataFrame, store: DataFrame, product: DataFrame, unit
     passing rows."""
     flagged = _reference_flags(rows, store, product).join(
         unit_cost.select("product_id", "unit_cost"), "product_id", "left")
-    flagged = flagged.withColumn("errors", violations(MIGRATE_CHECKS))
+    flagged = flagged.withColumn("errors", violations(migrate_checks()))
     passed = F.size("errors") == 0
     cost = F.round(F.col("sales_quantity").cast("double") * F.coalesce(F.col("unit_cost"), F.lit(0.0)), 2)
     return flagged.select(
