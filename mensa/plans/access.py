@@ -96,7 +96,7 @@ def _key_bytes(key: str) -> Column:
 
 
 def cipher_key(spark: SparkSession) -> str:
-    """The cost key from ``mensa.cost.key``; a session without one gets a
+    """The cost key from ``spark.mensa.cost.key``; a session without one gets a
     random key for its lifetime (nothing is ever written in code)."""
     key = spark.conf.get(CIPHER_KEY_CONF, None)
     if not key:

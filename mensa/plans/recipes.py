@@ -367,3 +367,90 @@ def bom_cycle_report_job(spark: SparkSession, root: str) -> DataFrame:
     return bom_cycles(Tables(spark, root).recipe_line)
 
 
+
+
+# --------------------------------------------------------------------------
+# reference SQL (DuckDB) used by the tests: a path-by-path recursive
+# explosion, independent of the level-aggregated one above.
+
+MENU_COST_CTES = """
+lines AS (
+    SELECT * FROM recipe_line WHERE line_no IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY recipe_id, line_no ORDER BY recipe_id) = 1
+),
+line_cost AS (
+    SELECT l.*, p.product_type AS ingredient_product_type,
+           CAST(l.quantity AS DOUBLE) * (1 - COALESCE(CAST(l.waste_rate AS DOUBLE), 0)) AS net_quantity,
+           CAST(COALESCE(l.unit_price, p.current_cost) AS DOUBLE) AS price,
+           CAST(round(l.quantity * COALESCE(l.unit_price, CAST(p.current_cost AS DECIMAL(18,6)))
+                 / CASE WHEN l.usage_yield_rate IS NULL OR l.usage_yield_rate = 0 THEN 1
+                        ELSE l.usage_yield_rate END, 6) AS DOUBLE) AS line_cost,
+           CASE WHEN l.unit_price IS NOT NULL THEN 'line'
+                WHEN p.current_cost IS NOT NULL THEN 'product' ELSE 'none' END AS price_source
+    FROM lines l LEFT JOIN product p ON l.ingredient_id = p.product_id
+),
+eligible AS (
+    SELECT product_id AS parent_id, CAST(yield_quantity AS DOUBLE) AS yield_quantity, ingredient_id,
+           ingredient_product_type, net_quantity, line_cost, price
+    FROM line_cost WHERE is_current AND status = 'approved' AND ingredient_id IS NOT NULL
+),
+paths(root, lvl, ingredient_id, ingredient_product_type, qty, cost, price) AS (
+    SELECT parent_id, 1, ingredient_id, ingredient_product_type, net_quantity, line_cost, price FROM eligible
+    UNION ALL
+    SELECT b.root, b.lvl + 1, e.ingredient_id, e.ingredient_product_type,
+           e.net_quantity * b.qty / NULLIF(e.yield_quantity, 0),
+           e.line_cost * b.qty / NULLIF(e.yield_quantity, 0), e.price
+    FROM paths b JOIN eligible e ON e.parent_id = b.ingredient_id
+    WHERE b.ingredient_product_type = 'semi_finished' AND b.lvl < 10
+),
+bom AS (
+    SELECT root AS root_product_id, lvl AS level, ingredient_id, sum(qty) AS total_quantity,
+           avg(price) AS unit_cost, sum(cost) AS total_cost
+    FROM paths WHERE ingredient_product_type = 'raw_material' GROUP BY ALL
+),
+unit_cost AS (
+    SELECT p.product_id, COALESCE(c.cost, 0.0) AS unit_cost,
+           p.product_id IN (SELECT product_id FROM recipe_line WHERE is_current AND status = 'approved') AS has_recipe
+    FROM product p LEFT JOIN (SELECT root_product_id, sum(total_cost) AS cost FROM bom GROUP BY 1) c
+         ON c.root_product_id = p.product_id
+)
+"""
+
+EXPLODE_BOM_SQL = "WITH RECURSIVE " + MENU_COST_CTES + " SELECT * FROM bom"
+
+PRODUCT_UNIT_COST_SQL = "WITH RECURSIVE " + MENU_COST_CTES + " SELECT * FROM unit_cost"
+
+RECIPE_ITEM_COST_SQL = ("WITH " + MENU_COST_CTES.split("eligible AS")[0].rstrip().rstrip(",")
+                        + " SELECT recipe_id, line_no, ingredient_id, net_quantity, line_cost, price_source"
+                          " FROM line_cost")
+
+RECIPE_STANDARD_COST_SQL = ("WITH " + MENU_COST_CTES.split("eligible AS")[0].rstrip().rstrip(",") + """,
+heads AS (SELECT DISTINCT recipe_id, product_id FROM recipe_line)
+SELECT h.recipe_id, h.product_id,
+       CAST(round(CAST(COALESCE(sum(c.line_cost), 0) AS DECIMAL(38,8)), 2) AS DECIMAL(20,2)) AS standard_cost,
+       count(c.line_no) AS item_count, count(c.line_no) - count(c.line_cost) AS unpriced_count
+FROM heads h LEFT JOIN line_cost c ON c.recipe_id = h.recipe_id
+GROUP BY h.recipe_id, h.product_id
+""")
+
+RECIPE_COMPLETENESS_SQL = """
+WITH heads AS (SELECT DISTINCT recipe_id, product_id, status FROM recipe_line WHERE is_current),
+lines AS (
+    SELECT * FROM recipe_line WHERE line_no IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY recipe_id, line_no ORDER BY recipe_id) = 1
+)
+SELECT h.recipe_id, h.product_id, h.status, count(l.ingredient_id) AS item_count,
+       count(*) FILTER (WHERE l.is_main_ingredient) AS main_count
+FROM heads h LEFT JOIN lines l ON l.recipe_id = h.recipe_id
+GROUP BY ALL
+"""
+
+CURRENT_RECIPE_VERSION_SQL = """
+WITH heads AS (SELECT DISTINCT recipe_id, product_id, brand_id, is_current FROM recipe_line),
+winners AS (
+    SELECT max(recipe_id) AS recipe_id FROM heads WHERE is_current GROUP BY product_id, brand_id
+)
+SELECT h.recipe_id, h.product_id, h.brand_id, w.recipe_id IS NOT NULL AS is_current,
+       (w.recipe_id IS NOT NULL) <> COALESCE(h.is_current, false) AS changed
+FROM heads h LEFT JOIN winners w ON w.recipe_id = h.recipe_id
+"""

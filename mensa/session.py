@@ -2,7 +2,7 @@
 
 Jobs never invent storage locations on their own: lineage is cut with
 ``checkpoint()`` under the cluster's ``spark.checkpoint.dir`` and tables are
-written under ``mensa.output.dir`` (by default a folder inside the checkpoint
+written under ``spark.mensa.output.dir`` (by default a folder inside the checkpoint
 directory).  Only a local session without a configured checkpoint directory
 gets a fresh private folder, which is what tests and laptops use.
 """
@@ -14,8 +14,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-OUTPUT_DIR_CONF = "mensa.output.dir"
-CIPHER_KEY_CONF = "mensa.cost.key"
+OUTPUT_DIR_CONF = "spark.mensa.output.dir"
+CIPHER_KEY_CONF = "spark.mensa.cost.key"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -74,7 +74,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Folder under which jobs write their tables (``mensa.output.dir``)."""
+    """Folder under which jobs write their tables (``spark.mensa.output.dir``)."""
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
