@@ -45,6 +45,15 @@ def money(col: Column, precision: int = 20) -> Column:
     return F.round(col, 2).cast(f"decimal({precision},2)")
 
 
+def line_cost(quantity: Column, unit_cost: Column) -> Column:
+    """quantity x unit cost rounded half away from zero to cents.
+
+    The product is taken in decimal: the double unit cost converts through
+    its shortest decimal form, so 20 x 11.43525 is 228.705 and rounds to
+    228.71 instead of falling to 228.70 on binary noise."""
+    return F.round(quantity.cast("decimal(20,4)") * unit_cost.cast("decimal(28,12)"), 2).cast("decimal(20,2)")
+
+
 def mean_of(total: Column, count: Column, scale: int | None = 2) -> Column:
     """Mean as an exact sum divided by a count, rounded once."""
     return ratio(total, count, scale)

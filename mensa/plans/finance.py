@@ -35,7 +35,7 @@ def sales_rows(sales_detail: DataFrame, store: DataFrame, product: DataFrame,
             .join(product.select("product_code", "product_id", "product_name"), "product_code")
             .join(unit_cost.select("product_id", "unit_cost"), "product_id", "left"))
     rows = distinct_by(rows, "sales_detail_id")
-    cost = F.round(F.col("sales_quantity").cast("double") * F.coalesce(F.col("unit_cost"), F.lit(0.0)), 2)
+    cost = R.line_cost(F.col("sales_quantity"), F.coalesce(F.col("unit_cost"), F.lit(0.0)))
     return rows.withColumn("cost", cost.cast("decimal(12,2)"))
 
 
@@ -370,3 +370,122 @@ def profit_report_job(spark: SparkSession, root: str) -> DataFrame:
 
 def promotion_effect_job(spark: SparkSession, root: str) -> DataFrame:
     return promotion_effect(_rows(Tables(spark, root)))
+
+
+# --------------------------------------------------------------------------
+# reference SQL (DuckDB) used by the tests
+
+
+def _sales_sql(body: str) -> str:
+    from mensa.plans.recipes import MENU_COST_CTES
+    return "WITH RECURSIVE " + MENU_COST_CTES + """,
+sales AS (
+    SELECT d.* EXCLUDE (product_name), s.store_id, s.brand_id AS store_brand_id, p.product_id, p.product_name,
+           CAST(round(d.sales_quantity * CAST(COALESCE(u.unit_cost, 0) AS DECIMAL(28,12)), 2) AS DECIMAL(12,2))
+               AS cost
+    FROM (SELECT * FROM sales_detail
+          QUALIFY row_number() OVER (PARTITION BY sales_detail_id ORDER BY loaded_at) = 1) d
+    JOIN store s ON s.store_code = d.store_code
+    JOIN product p ON p.product_code = d.product_code
+    LEFT JOIN unit_cost u ON u.product_id = p.product_id
+    WHERE d.sales_date IS NOT NULL AND d.is_refunded = false
+)
+""" + body
+
+
+_RATES = """
+    round(K / NULLIF(P, 0) * 100, 2) AS standard_cost_rate,
+    round(K / NULLIF(R, 0) * 100, 2) AS actual_cost_rate,
+    round((K / NULLIF(R, 0) - K / NULLIF(P, 0)) * 100, 2) AS cost_rate_variance,
+    round((P - K) / NULLIF(P, 0) * 100, 2) AS standard_gross_margin_rate,
+    round((R - K) / NULLIF(R, 0) * 100, 2) AS actual_gross_margin_rate,
+    round((P - K) / NULLIF(P, 0) * 100 - (R - K) / NULLIF(R, 0) * 100, 2) AS margin_erosion_rate
+"""
+
+DUAL_COST_RATE_DAILY_SQL = _sales_sql(""",
+g AS (
+    SELECT store_id, sales_date, product_id, count(*) AS transaction_count,
+           CAST(sum(sales_quantity) AS DECIMAL(20,2)) AS total_quantity,
+           CAST(sum(presales_amount) AS DECIMAL(20,2)) AS total_presales,
+           CAST(sum(product_revenue) AS DECIMAL(20,2)) AS total_revenue,
+           CAST(sum(product_discount) AS DECIMAL(20,2)) AS total_discount,
+           CAST(sum(cost) AS DECIMAL(20,2)) AS total_theoretical_cost,
+           CAST(sum(presales_amount) AS DOUBLE) AS P, CAST(sum(product_revenue) AS DOUBLE) AS R,
+           CAST(sum(cost) AS DOUBLE) AS K, CAST(sum(product_discount) AS DOUBLE) AS D
+    FROM sales GROUP BY ALL
+)
+SELECT store_id, sales_date, product_id, transaction_count, total_quantity, total_presales, total_revenue,
+       total_discount, total_theoretical_cost, round(D / NULLIF(P, 0) * 100, 2) AS actual_discount_rate,
+""" + _RATES + " FROM g")
+
+ROW_COST_RATES_SQL = _sales_sql(""",
+r AS (
+    SELECT sales_detail_id, CAST(presales_amount AS DOUBLE) AS p, CAST(product_revenue AS DOUBLE) AS r,
+           CAST(cost AS DOUBLE) AS k, CAST(product_discount AS DOUBLE) AS d FROM sales
+),
+t AS (
+    SELECT sales_detail_id,
+           CASE WHEN d IS NULL OR p IS NULL THEN NULL WHEN p > 0 THEN d / p * 100 ELSE 0 END AS discount_rate,
+           CASE WHEN k IS NULL OR p IS NULL THEN NULL WHEN p > 0 THEN k / p * 100 ELSE 0 END AS standard_cost_rate,
+           CASE WHEN k IS NULL OR r IS NULL THEN NULL WHEN r > 0 THEN k / r * 100 ELSE 0 END AS actual_cost_rate,
+           CASE WHEN k IS NULL OR p IS NULL THEN NULL WHEN p > 0 THEN (p - k) / p * 100 ELSE 0 END
+               AS standard_gross_margin,
+           CASE WHEN k IS NULL OR r IS NULL THEN NULL WHEN r > 0 THEN (r - k) / r * 100 ELSE 0 END
+               AS actual_gross_margin
+    FROM r
+)
+SELECT sales_detail_id, discount_rate, standard_cost_rate, actual_cost_rate,
+       actual_cost_rate - standard_cost_rate AS cost_rate_variance,
+       CASE WHEN discount_rate IS NULL OR actual_cost_rate - standard_cost_rate IS NULL THEN NULL
+            WHEN discount_rate > 0 THEN (actual_cost_rate - standard_cost_rate) / discount_rate ELSE 0 END
+           AS discount_impact,
+       standard_gross_margin, actual_gross_margin, standard_gross_margin - actual_gross_margin AS margin_erosion
+FROM t
+""")
+
+MONTHLY_DUAL_COST_REPORT_SQL = _sales_sql(""",
+g AS (
+    SELECT product_id, product_name, CAST(sum(sales_quantity) AS DECIMAL(20,2)) AS total_quantity,
+           CAST(sum(presales_amount) AS DECIMAL(20,2)) AS total_presales,
+           CAST(sum(product_revenue) AS DECIMAL(20,2)) AS total_revenue,
+           CAST(sum(presales_amount) AS DOUBLE) AS P, CAST(sum(product_revenue) AS DOUBLE) AS R,
+           CAST(sum(cost) AS DOUBLE) AS K
+    FROM sales WHERE store_id = 1 AND sales_date >= DATE '2025-09-01' AND sales_date < DATE '2025-10-01'
+    GROUP BY ALL
+),
+r AS (SELECT product_id, product_name, total_quantity, total_presales, total_revenue, """ + _RATES + """ FROM g)
+SELECT r.* EXCLUDE (cost_rate_variance),
+       CASE WHEN margin_erosion_rate > 15 THEN 'over_promoted' WHEN actual_gross_margin_rate < 40 THEN 'low_margin'
+            ELSE 'normal' END AS warning
+FROM r
+""")
+
+CROSS_BRAND_COMPARISON_SQL = _sales_sql(""",
+m AS (
+    SELECT store_id, store_brand_id, date_trunc('month', sales_date) AS month, product_id,
+           CAST(sum(presales_amount) AS DOUBLE) AS P, CAST(sum(product_revenue) AS DOUBLE) AS R,
+           CAST(sum(cost) AS DOUBLE) AS K, sum(product_revenue) AS revenue
+    FROM sales WHERE sales_date >= DATE '2025-09-01' AND sales_date < DATE '2025-11-01'
+                     AND store_brand_id IS NOT NULL
+    GROUP BY ALL
+),
+r AS (SELECT store_brand_id, product_id, revenue, """ + _RATES + """ FROM m)
+SELECT store_brand_id AS brand_id, product_id, avg(standard_cost_rate) AS avg_standard_cost_rate,
+       avg(actual_cost_rate) AS avg_actual_cost_rate, avg(actual_gross_margin_rate) AS avg_actual_gross_margin_rate,
+       CAST(sum(revenue) AS DECIMAL(20,2)) AS total_revenue
+FROM r GROUP BY ALL
+""")
+
+INGREDIENT_COST_SUMMARY_SQL = _sales_sql(""",
+per_root AS (
+    SELECT root_product_id, ingredient_id, sum(total_quantity) AS q, sum(total_cost) AS c FROM bom GROUP BY ALL
+)
+SELECT CAST(date_trunc('month', s.sales_date) AS DATE) AS month, s.store_id, b.ingredient_id,
+       sum(CAST(s.sales_quantity AS DOUBLE) * b.q) AS usage_quantity,
+       sum(CAST(s.sales_quantity AS DOUBLE) * b.c) AS usage_cost,
+       sum(CAST(s.sales_quantity AS DOUBLE) * b.c) / NULLIF(sum(CAST(s.sales_quantity AS DOUBLE) * b.q), 0)
+           AS avg_unit_cost,
+       count(*) AS use_count
+FROM sales s JOIN per_root b ON b.root_product_id = s.product_id
+GROUP BY ALL
+""")

@@ -124,8 +124,7 @@ def enrich_lines(lines: DataFrame, recipe_of: DataFrame, unit_cost: DataFrame) -
     """Attach the product's current recipe, theoretical cost and both rates."""
     costed = lines.join(recipe_of, "product_id", "left").join(
         unit_cost.select("product_id", "unit_cost"), "product_id", "left")
-    cost = F.when(F.col("recipe_id").isNotNull(),
-                  F.round(F.col("quantity").cast("double") * F.col("unit_cost"), 2)).cast("decimal(20,2)")
+    cost = F.when(F.col("recipe_id").isNotNull(), R.line_cost(F.col("quantity"), F.col("unit_cost")))
     return costed.withColumn("theoretical_cost", cost).withColumns({
         "standard_cost_rate": F.when(F.col("line_subtotal") > 0,
                                      R.pct(F.col("theoretical_cost"), F.col("line_subtotal"))),
@@ -496,3 +495,150 @@ def monthly_sales_rollup_job(spark: SparkSession, root: str) -> DataFrame:
     rollup.write.mode("error").partitionBy("month").parquet(path)
     return spark.read.parquet(path).select("store_name", "product_name", "month",
                                            "total_quantity", "total_revenue")
+
+
+# --------------------------------------------------------------------------
+# reference SQL (DuckDB) used by the tests
+
+CONFORMED_ORDER_CTES = """
+latest AS (
+    SELECT * FROM sales_order
+    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY exported_at DESC) = 1
+),
+items AS (
+    SELECT * FROM sales_order_item
+    QUALIFY row_number() OVER (PARTITION BY order_item_id ORDER BY exported_at) = 1
+),
+lines AS (
+    SELECT i.*, p.product_id, p.product_type, p.selling_price,
+           CAST(round(i.quantity * i.unit_price, 2) AS DECIMAL(20,2)) AS line_subtotal,
+           CAST(round(round(i.quantity * i.unit_price, 2) * COALESCE(i.discount_rate, 0), 2) AS DECIMAL(20,2))
+               AS line_discount,
+           CAST(round(i.quantity * i.actual_price, 2) AS DECIMAL(20,2)) AS line_total
+    FROM items i JOIN product p ON p.product_code = i.product_code
+),
+totals AS (
+    SELECT order_id, sum(line_subtotal) AS s, sum(line_discount) AS d, sum(line_total) AS f FROM lines GROUP BY 1
+),
+labelled AS (
+    SELECT o.*,
+        CASE WHEN trim(order_type_label) = '堂食' THEN 'dine_in' WHEN trim(order_type_label) = '外卖' THEN 'delivery'
+             WHEN trim(order_type_label) IN ('外带', '自取') THEN 'takeout' ELSE 'dine_in' END AS order_type,
+        CASE WHEN lower(channel_label) LIKE '%美团%' OR lower(channel_label) LIKE '%meituan%' THEN 'meituan'
+             WHEN lower(channel_label) LIKE '%抖音%' OR lower(channel_label) LIKE '%douyin%' THEN 'douyin'
+             WHEN lower(channel_label) LIKE '%饿了么%' OR lower(channel_label) LIKE '%eleme%' THEN 'eleme'
+             ELSE 'store' END AS sales_channel,
+        CASE WHEN channel_label LIKE '%美团%' THEN 'meituan' WHEN channel_label LIKE '%抖音%' THEN 'douyin'
+             WHEN channel_label LIKE '%饿了么%' THEN 'eleme' WHEN channel_label LIKE '%大众点评%' THEN 'dianping'
+             END AS platform_type,
+        CASE WHEN payment_label IS NULL THEN NULL
+             WHEN lower(payment_label) LIKE '%现金%' OR lower(payment_label) LIKE '%cash%' THEN 'cash'
+             WHEN lower(payment_label) LIKE '%微信%' OR lower(payment_label) LIKE '%wechat%' THEN 'wechat'
+             WHEN lower(payment_label) LIKE '%支付宝%' OR lower(payment_label) LIKE '%alipay%' THEN 'alipay'
+             WHEN lower(payment_label) LIKE '%刷卡%' OR lower(payment_label) LIKE '%card%' THEN 'card'
+             WHEN lower(payment_label) LIKE '%会员%' OR lower(payment_label) LIKE '%member%' THEN 'member_balance'
+             ELSE 'other' END AS payment_method
+    FROM latest o
+),
+orders AS (
+    SELECT l.order_id, l.store_id, CAST(l.order_datetime AS DATE) AS order_date, l.order_datetime,
+           l.order_type, l.sales_channel, l.platform_type, l.payment_method,
+           lower(trim(l.order_status)) AS order_status, l.guest_count, l.table_number, l.waiter_id,
+           l.is_group_buy, l.manual_discount, l.coupon_discount, l.membership_discount, l.rounding_amount,
+           CAST(COALESCE(t.s, 0) AS DECIMAL(20,2)) AS subtotal_amount,
+           CAST(COALESCE(t.d, 0) AS DECIMAL(20,2)) AS discount_amount,
+           CAST(COALESCE(t.f, 0) AS DECIMAL(20,2)) AS final_amount,
+           CAST(round(CAST(date_diff('microsecond', l.seat_time, l.leave_time) AS DECIMAL(20,0)) / 60000000, 0)
+                AS INTEGER) AS dining_minutes,
+           CAST(CASE l.platform_type WHEN 'meituan' THEN 0.08 WHEN 'dianping' THEN 0.08 WHEN 'douyin' THEN 0.06
+                WHEN 'eleme' THEN 0.18 END AS DECIMAL(5,4)) AS commission_rate
+    FROM labelled l LEFT JOIN totals t ON t.order_id = l.order_id
+),
+conformed AS (
+    SELECT *, CAST(round(final_amount * commission_rate, 2) AS DECIMAL(20,2)) AS commission_amount FROM orders
+),
+completed AS (
+    SELECT c.* FROM conformed c JOIN store s ON s.store_id = c.store_id WHERE c.order_status = 'completed'
+)
+"""
+
+POS_ORDER_IMPORT_SQL = "WITH " + CONFORMED_ORDER_CTES + """
+SELECT order_id, store_id, order_date, order_type, sales_channel, platform_type, payment_method, order_status,
+       guest_count, subtotal_amount, discount_amount, final_amount, dining_minutes, commission_rate,
+       commission_amount
+FROM conformed
+"""
+
+STORE_DAILY_OPERATIONS_SQL = "WITH " + CONFORMED_ORDER_CTES + """
+SELECT store_id, order_date, count(*) AS order_count, sum(guest_count) AS guest_count,
+       count(DISTINCT CASE WHEN order_type = 'dine_in' THEN table_number END) AS table_count,
+       round(avg(CASE WHEN order_type = 'dine_in' THEN dining_minutes END), 2) AS avg_dining_minutes,
+       round(avg(guest_count), 2) AS avg_guests,
+       round(CAST(sum(final_amount) AS DOUBLE) / NULLIF(sum(guest_count), 0), 2) AS per_capita_spending,
+       round(CAST(sum(final_amount) AS DOUBLE) / count(final_amount), 2) AS avg_order_value,
+       round(CAST(count(*) FILTER (WHERE order_type = 'dine_in') AS DOUBLE)
+             / NULLIF(count(DISTINCT CASE WHEN order_type = 'dine_in' THEN table_number END), 0), 2)
+           AS table_turnover_rate,
+       CAST(sum(subtotal_amount) AS DECIMAL(20,2)) AS presales, CAST(sum(final_amount) AS DECIMAL(20,2)) AS final,
+       CAST(sum(discount_amount) AS DECIMAL(20,2)) AS discount,
+       round(CAST(sum(discount_amount) AS DOUBLE) / NULLIF(CAST(sum(subtotal_amount) AS DOUBLE), 0) * 100, 2)
+           AS discount_rate,
+       CAST(sum(manual_discount) AS DECIMAL(20,2)) AS manual, CAST(sum(coupon_discount) AS DECIMAL(20,2)) AS coupon,
+       CAST(sum(membership_discount) AS DECIMAL(20,2)) AS membership,
+       CAST(sum(rounding_amount) AS DECIMAL(20,2)) AS rounding,
+       count(*) FILTER (WHERE order_type = 'dine_in') AS dine_in_orders,
+       count(*) FILTER (WHERE order_type = 'takeout') AS takeout_orders,
+       count(*) FILTER (WHERE order_type = 'delivery') AS delivery_orders,
+       count(*) FILTER (WHERE is_group_buy) AS groupbuy_orders,
+       CAST(COALESCE(sum(final_amount) FILTER (WHERE is_group_buy), 0) AS DECIMAL(20,2)) AS groupbuy_revenue,
+       CAST(COALESCE(sum(commission_amount), 0) AS DECIMAL(20,2)) AS commission,
+       CAST(sum(final_amount) - COALESCE(sum(commission_amount), 0) AS DECIMAL(20,2)) AS net_revenue
+FROM completed GROUP BY store_id, order_date
+"""
+
+PAYMENT_CHANNEL_ANALYSIS_SQL = "WITH " + CONFORMED_ORDER_CTES + """,
+g AS (
+    SELECT store_id, order_date, payment_method, count(*) AS order_count,
+           CAST(sum(final_amount) AS DECIMAL(20,2)) AS total_amount,
+           round(CAST(sum(final_amount) AS DOUBLE) / count(*), 2) AS avg_order_amount
+    FROM completed GROUP BY ALL
+)
+SELECT *, round(CAST(total_amount AS DOUBLE)
+                / NULLIF(CAST(sum(total_amount) OVER (PARTITION BY store_id, order_date) AS DOUBLE), 0) * 100, 2)
+          AS share_of_day
+FROM g
+"""
+
+HOURLY_SALES_DISTRIBUTION_SQL = "WITH " + CONFORMED_ORDER_CTES + """
+SELECT store_id, order_date, CAST(hour(order_datetime) AS INTEGER) AS hour_of_day, count(*) AS order_count,
+       sum(guest_count) AS guest_count, CAST(sum(final_amount) AS DECIMAL(20,2)) AS total_revenue,
+       round(CAST(sum(final_amount) AS DOUBLE) / count(*), 2) AS avg_order_amount
+FROM completed GROUP BY ALL
+"""
+
+MONTHLY_SUMMARY_SQL = "WITH " + CONFORMED_ORDER_CTES + """
+SELECT store_id, strftime(order_date, '%Y-%m') AS month, count(DISTINCT order_date) AS operating_days,
+       count(*) AS order_count, sum(guest_count) AS guest_count,
+       CAST(sum(subtotal_amount) AS DECIMAL(20,2)) AS presales, CAST(sum(final_amount) AS DECIMAL(20,2)) AS final,
+       CAST(sum(discount_amount) AS DECIMAL(20,2)) AS discount,
+       round(CAST(sum(final_amount) AS DOUBLE) / count(*), 2) AS avg_order_value,
+       round(CAST(sum(final_amount) AS DOUBLE) / NULLIF(sum(guest_count), 0), 2) AS per_capita_spending,
+       round(CAST(sum(discount_amount) AS DOUBLE) / NULLIF(CAST(sum(subtotal_amount) AS DOUBLE), 0) * 100, 2)
+           AS discount_rate,
+       CAST(COALESCE(sum(commission_amount), 0) AS DECIMAL(20,2)) AS commission,
+       CAST(sum(final_amount) - COALESCE(sum(commission_amount), 0) AS DECIMAL(20,2)) AS net_revenue
+FROM completed GROUP BY ALL
+"""
+
+WAITER_PERFORMANCE_SQL = "WITH " + CONFORMED_ORDER_CTES + """,
+names AS (
+    SELECT employee_id, employee_name FROM staff_role
+    QUALIFY row_number() OVER (PARTITION BY employee_id ORDER BY effective_date DESC, role_code) = 1
+)
+SELECT c.waiter_id, c.store_id, c.order_date, n.employee_name AS waiter_name, count(*) AS order_count,
+       sum(c.guest_count) AS guest_count, CAST(sum(c.final_amount) AS DECIMAL(20,2)) AS total_revenue,
+       round(CAST(sum(c.final_amount) AS DOUBLE) / count(*), 2) AS avg_order_value,
+       round(avg(c.dining_minutes), 2) AS avg_dining_minutes
+FROM completed c LEFT JOIN names n ON n.employee_id = c.waiter_id
+GROUP BY c.waiter_id, c.store_id, c.order_date, n.employee_name
+"""

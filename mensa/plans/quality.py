@@ -105,7 +105,7 @@ def validate_staging(rows: DataFrame, store: DataFrame, product: DataFrame, unit
         unit_cost.select("product_id", "unit_cost"), "product_id", "left")
     flagged = flagged.withColumn("errors", violations(migrate_checks()))
     passed = F.size("errors") == 0
-    cost = F.round(F.col("sales_quantity").cast("double") * F.coalesce(F.col("unit_cost"), F.lit(0.0)), 2)
+    cost = R.line_cost(F.col("sales_quantity"), F.coalesce(F.col("unit_cost"), F.lit(0.0)))
     return flagged.select(
         "sales_detail_id", "batch_id", F.when(passed, "passed").otherwise("failed").alias("status"),
         "errors", F.when(passed, F.col("store_id")).alias("store_id"),

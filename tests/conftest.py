@@ -3,6 +3,7 @@ connection with every table registered as a view under its own name."""
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -61,6 +62,8 @@ def _norm(v):
         return _norm(v.tolist())
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime()
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime(v.year, v.month, v.day)
     return v
 
 
