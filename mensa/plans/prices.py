@@ -37,9 +37,9 @@ def category_limits(threshold: DataFrame, product: DataFrame) -> DataFrame:
     own = (active.where(F.col("category_id").isNotNull()).groupBy("category_id")
            .agg(F.min_by(F.struct(*limit_cols), "threshold_id").alias("own")))
     default = (active.where(F.col("category_id").isNull())
-               .agg(F.min_by(F.struct(*limit_cols), "threshold_id").alias("dflt")))
+               .select(F.min_by(F.struct(*limit_cols), "threshold_id")).scalar())
     cats = product.select("category_id").distinct()
-    out = cats.join(own, "category_id", "left").crossJoin(F.broadcast(default))
+    out = cats.join(own, "category_id", "left").withColumn("dflt", default)
     picked = F.coalesce(F.col("own"), F.col("dflt"))
     return out.select(
         "category_id", *[picked[c].alias(c) for c in limit_cols],
@@ -368,3 +368,131 @@ def default_sku_fill_job(spark: SparkSession, root: str) -> DataFrame:
 def default_sku_coverage_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return default_sku_coverage(t.product, t.product_sku)
+
+
+# --------------------------------------------------------------------------
+# reference SQL (DuckDB) used by the tests
+
+PRICE_CTES = """
+limits AS (
+    SELECT c.category_id,
+           COALESCE(o.warning_upper_rate, d.warning_upper_rate) AS warning_upper_rate,
+           COALESCE(o.critical_upper_rate, d.critical_upper_rate) AS critical_upper_rate,
+           COALESCE(o.warning_lower_rate, d.warning_lower_rate) AS warning_lower_rate,
+           COALESCE(o.critical_lower_rate, d.critical_lower_rate) AS critical_lower_rate,
+           CASE WHEN o.category_id IS NOT NULL THEN 'category' WHEN d.threshold_id IS NOT NULL THEN 'default'
+                ELSE 'missing' END AS source
+    FROM (SELECT DISTINCT category_id FROM product) c
+    LEFT JOIN (SELECT * FROM price_threshold WHERE is_active AND category_id IS NOT NULL
+               QUALIFY row_number() OVER (PARTITION BY category_id ORDER BY threshold_id) = 1) o
+           ON o.category_id = c.category_id
+    LEFT JOIN (SELECT * FROM price_threshold WHERE is_active AND category_id IS NULL
+               ORDER BY threshold_id LIMIT 1) d ON true
+),
+derive AS (
+    SELECT sp.*, k.product_id, k.sku_code, p.category_id, p.category_name, p.current_cost AS standard_price,
+           CAST(round(sp.purchase_price / CASE WHEN k.base_unit_quantity > 0 THEN k.base_unit_quantity
+                       WHEN lower(trim(sp.purchase_unit)) = 'kg' AND p.base_unit = 'g' THEN 1000
+                       WHEN lower(trim(sp.purchase_unit)) = 'jin' AND p.base_unit = 'g' THEN 500 END, 6) AS DOUBLE)
+               AS base_unit_price,
+           l.warning_upper_rate, l.critical_upper_rate, l.warning_lower_rate, l.critical_lower_rate
+    FROM store_purchase_price sp
+    LEFT JOIN product_sku k ON k.sku_id = sp.sku_id
+    LEFT JOIN product p ON p.product_id = k.product_id
+    LEFT JOIN limits l ON l.category_id = p.category_id
+),
+rated AS (
+    SELECT *, base_unit_price - CAST(standard_price AS DOUBLE) AS price_variance,
+           round((base_unit_price - CAST(standard_price AS DOUBLE)) / NULLIF(CAST(standard_price AS DOUBLE), 0)
+                 * 100, 2) AS variance_rate
+    FROM derive
+),
+priced AS (
+    SELECT *, CASE WHEN variance_rate IS NULL THEN NULL
+                   WHEN variance_rate >= critical_upper_rate THEN 'critical'
+                   WHEN variance_rate >= warning_upper_rate THEN 'high'
+                   WHEN variance_rate <= critical_lower_rate THEN 'critical_low'
+                   WHEN variance_rate <= warning_lower_rate THEN 'low'
+                   WHEN variance_rate >= 5 THEN 'medium' WHEN variance_rate <= -5 THEN 'medium_low'
+                   ELSE 'normal' END AS variance_level
+    FROM rated
+),
+merged AS (
+    SELECT * FROM priced
+    QUALIFY row_number() OVER (PARTITION BY store_id, sku_id, price_date ORDER BY recorded_at DESC, price_id DESC) = 1
+),
+approved AS (SELECT * FROM merged WHERE lower(trim(status)) = 'approved'),
+latest AS (
+    SELECT * FROM approved
+    QUALIFY row_number() OVER (PARTITION BY store_id, sku_id ORDER BY price_date DESC) = 1
+)
+"""
+
+CATEGORY_THRESHOLD_SQL = "WITH " + PRICE_CTES + " SELECT * FROM limits"
+
+PURCHASE_PRICE_DERIVE_SQL = "WITH " + PRICE_CTES + """
+SELECT price_id, store_id, sku_id, product_id, price_date, base_unit_price, standard_price, price_variance,
+       variance_rate, variance_level
+FROM priced
+"""
+
+LATEST_PRICE_SQL = "WITH " + PRICE_CTES + """
+SELECT store_id, sku_id, price_date, price_id, purchase_price, base_unit_price, variance_rate, variance_level
+FROM latest
+"""
+
+PRICE_VS_STORES_SQL = "WITH " + PRICE_CTES + """,
+rows AS (SELECT l.store_id, l.sku_id, l.base_unit_price FROM latest l JOIN store s ON s.store_id = l.store_id
+         WHERE s.brand_id IS NOT NULL),
+stats AS (
+    SELECT sku_id, count(DISTINCT store_id) AS store_count, avg(base_unit_price) AS avg_price,
+           min(base_unit_price) AS min_price, max(base_unit_price) AS max_price,
+           stddev_samp(base_unit_price) AS stddev_price
+    FROM rows WHERE base_unit_price > 0 GROUP BY 1
+)
+SELECT r.store_id, r.sku_id, r.base_unit_price, s.store_count, s.avg_price, s.min_price, s.max_price,
+       s.stddev_price,
+       CASE WHEN s.avg_price > 0 THEN round((s.max_price - s.min_price) / s.avg_price * 100, 2)
+            WHEN s.avg_price IS NOT NULL THEN 0 END AS dispersion_rate,
+       CASE WHEN r.base_unit_price = s.min_price THEN 'lowest' WHEN r.base_unit_price = s.max_price THEN 'highest'
+            WHEN r.base_unit_price < s.avg_price THEN 'below_average'
+            WHEN r.base_unit_price > s.avg_price THEN 'above_average' ELSE 'near_average' END AS position,
+       CASE WHEN s.avg_price > 0 THEN round((r.base_unit_price - s.avg_price) / s.avg_price * 100, 2) END
+           AS diff_from_avg_rate
+FROM rows r LEFT JOIN stats s ON s.sku_id = r.sku_id
+"""
+
+PRICE_HISTORY_CHANGE_SQL = "WITH " + PRICE_CTES + """,
+h AS (
+    SELECT store_id, sku_id, price_date, base_unit_price,
+           lag(base_unit_price) OVER (PARTITION BY store_id, sku_id ORDER BY price_date) AS previous_price
+    FROM approved
+)
+SELECT *, CASE WHEN previous_price > 0
+               THEN round((base_unit_price - previous_price) / previous_price * 100, 2) END AS change_rate
+FROM h
+"""
+
+STORE_PRICE_HEALTH_SQL = "WITH " + PRICE_CTES + """,
+a AS (
+    SELECT store_id, count(*) AS total_prices,
+           count(*) FILTER (WHERE variance_level = 'critical') AS critical_count,
+           count(*) FILTER (WHERE variance_level = 'high') AS high_count,
+           count(*) FILTER (WHERE variance_level = 'medium') AS medium_count,
+           count(*) FILTER (WHERE variance_level = 'normal') AS normal_count,
+           count(*) FILTER (WHERE variance_level IN ('low', 'medium_low')) AS low_count,
+           count(*) FILTER (WHERE variance_level = 'critical_low') AS critical_low_count,
+           round(avg(variance_rate), 2) AS avg_variance_rate, max(price_date) AS latest_price_date
+    FROM approved GROUP BY 1
+)
+SELECT s.store_id, a.total_prices, a.critical_count, a.high_count, a.medium_count, a.normal_count, a.low_count,
+       a.critical_low_count,
+       COALESCE(round(CAST(a.critical_count + a.high_count + a.critical_low_count AS DOUBLE)
+                      / NULLIF(a.total_prices, 0) * 100, 2), 0) AS anomaly_rate,
+       a.avg_variance_rate, a.latest_price_date,
+       CASE WHEN a.total_prices IS NOT NULL THEN greatest(0, 100 - 20 * a.critical_count - 10 * a.high_count
+                                                           - 15 * a.critical_low_count - 5 * a.low_count) END
+           AS health_score
+FROM store s LEFT JOIN a ON a.store_id = s.store_id
+WHERE s.is_active AND s.brand_id IS NOT NULL
+"""
