@@ -242,3 +242,78 @@ def cross_source_coverage_job(spark: SparkSession, root: str) -> DataFrame:
 def table_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return table_counts(Tables(spark, root))
 
+
+
+# --------------------------------------------------------------------------
+# reference SQL (DuckDB) used by the tests
+
+_STAGED = """
+staged AS (
+    SELECT * FROM sales_detail QUALIFY row_number() OVER (PARTITION BY sales_detail_id ORDER BY loaded_at) = 1
+),
+checked AS (
+    SELECT *, list_filter([
+        CASE WHEN sales_date IS NULL THEN 'missing_date' END,
+        CASE WHEN sales_quantity IS NULL OR sales_quantity <= 0 THEN 'bad_quantity' END,
+        CASE WHEN presales_amount IS NULL OR product_revenue IS NULL THEN 'missing_amount' END,
+        CASE WHEN product_revenue > presales_amount THEN 'revenue_above_presales' END,
+        CASE WHEN product_discount < 0 THEN 'negative_discount' END,
+        CASE WHEN presales_amount - product_discount <> product_revenue THEN 'discount_mismatch' END],
+        lambda x: x IS NOT NULL) AS violations
+    FROM staged
+)
+"""
+
+STAGING_VALIDATION_LOG_SQL = "WITH " + _STAGED + """
+SELECT batch_id, 1 AS validation_round, 'extract' AS round_name, count(*) AS total_records,
+       count(*) FILTER (WHERE sales_date IS NOT NULL AND sales_quantity > 0) AS passed_records,
+       count(*) - count(*) FILTER (WHERE sales_date IS NOT NULL AND sales_quantity > 0) AS failed_records,
+       CASE WHEN count(*) = count(*) FILTER (WHERE sales_date IS NOT NULL AND sales_quantity > 0)
+            THEN 'passed' ELSE 'failed' END AS round_status
+FROM staged GROUP BY batch_id
+"""
+
+SALES_RULE_CHECK_SQL = "WITH " + _STAGED + """
+SELECT sales_detail_id, batch_id, violations, CAST(len(violations) AS INTEGER) AS violation_count
+FROM checked WHERE len(violations) > 0
+"""
+
+BATCH_QUALITY_REPORT_SQL = "WITH " + _STAGED + """,
+flagged AS (
+    SELECT c.*, c.store_code NOT IN (SELECT store_code FROM store) AS unknown_store,
+           c.product_code NOT IN (SELECT product_code FROM product) AS unknown_product
+    FROM checked c
+)
+SELECT batch_id, count(*) AS total_records,
+       count(*) FILTER (WHERE len(violations) = 0 AND NOT unknown_store AND NOT unknown_product) AS clean_records,
+       count(*) FILTER (WHERE list_contains(violations, 'missing_date')) AS missing_date,
+       count(*) FILTER (WHERE list_contains(violations, 'bad_quantity')) AS bad_quantity,
+       count(*) FILTER (WHERE list_contains(violations, 'missing_amount')) AS missing_amount,
+       count(*) FILTER (WHERE list_contains(violations, 'revenue_above_presales')) AS revenue_above_presales,
+       count(*) FILTER (WHERE list_contains(violations, 'negative_discount')) AS negative_discount,
+       count(*) FILTER (WHERE list_contains(violations, 'discount_mismatch')) AS discount_mismatch,
+       count(*) FILTER (WHERE unknown_store) AS unknown_store,
+       count(*) FILTER (WHERE unknown_product) AS unknown_product,
+       round(CAST(count(*) FILTER (WHERE len(violations) = 0 AND NOT unknown_store AND NOT unknown_product)
+                  AS DOUBLE) / count(*) * 100, 2) AS quality_score,
+       CASE WHEN quality_score >= 95 THEN 'A' WHEN quality_score >= 85 THEN 'B' WHEN quality_score >= 70 THEN 'C'
+            ELSE 'D' END AS grade
+FROM flagged GROUP BY batch_id
+"""
+
+CROSS_SOURCE_COVERAGE_SQL = """
+WITH pos AS (
+    SELECT upper(trim(product_code)) AS product_code, count(DISTINCT order_item_id) AS pos_lines
+    FROM sales_order_item GROUP BY 1
+),
+sheets AS (
+    SELECT upper(trim(product_code)) AS product_code, count(DISTINCT sales_detail_id) AS sheet_rows
+    FROM sales_detail GROUP BY 1
+)
+SELECT COALESCE(p.product_code, s.product_code) AS product_code, p.product_code IS NOT NULL AS in_pos,
+       s.product_code IS NOT NULL AS in_sheets,
+       CASE WHEN p.product_code IS NOT NULL AND s.product_code IS NOT NULL THEN 'both'
+            WHEN p.product_code IS NOT NULL THEN 'pos_only' ELSE 'sheet_only' END AS coverage,
+       COALESCE(p.pos_lines, 0) AS pos_lines, COALESCE(s.sheet_rows, 0) AS sheet_rows
+FROM pos p FULL OUTER JOIN sheets s ON p.product_code = s.product_code
+"""
