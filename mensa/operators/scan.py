@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from mensa.operators.stage import stage
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     cond = None
@@ -36,16 +38,28 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
 
 
 def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
-                block: Column, out: str = "running") -> DataFrame:
+                block: Column, out: str = "running", copies_of: str | None = None,
+                stage_rows: bool = True) -> DataFrame:
     """Add ``out`` = sum of ``value`` over the key's rows up to and including
-    this one in ``order`` (which must be a total order within the key), and
-    ``_block_rank`` = the row's position inside its block.  Keys compare
-    nulls as equal."""
+    this one in ``order`` (a total order within the key), plus
+    ``_block_rank`` (position inside the block) and ``_rows_before`` (rows of
+    the key in earlier blocks).  Keys compare nulls as equal.
+
+    ``copies_of`` names an id whose repeated rows are exact copies: they fall
+    in the same (key, block) partition, so they are dropped there without a
+    shuffle of their own.  With ``stage_rows`` the windowed rows are written
+    once and read back, so the block totals and the final join do not
+    recompute the scan."""
     keys = list(keys)
-    rows = df.withColumn("_block", block)
+    rows = df.withColumn("_block", block).repartition(*keys, "_block")
+    if copies_of:
+        first_copy = Window.partitionBy(*keys, "_block", copies_of).orderBy(copies_of)
+        rows = rows.withColumn("_copy", F.row_number().over(first_copy)).where(F.col("_copy") == 1).drop("_copy")
     in_block = Window.partitionBy(*keys, "_block").orderBy(*order)
     rows = rows.withColumn("_within", F.sum(value).over(in_block.rowsBetween(Window.unboundedPreceding, 0))) \
                .withColumn("_block_rank", F.row_number().over(in_block))
+    if stage_rows:
+        rows = stage(rows, "scan_rows")
     totals = rows.groupBy(*keys, "_block").agg(F.sum(value).alias("_block_total"),
                                                 F.count(F.lit(1)).alias("_block_rows"))
     before = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
@@ -57,30 +71,24 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], value:
 
 
 _IDENTITY = "named_struct('a', CAST(1.0 AS DOUBLE), 'b', CAST(0.0 AS DOUBLE), 'n', false, 't', false)"
-_COMPOSE = ("(acc, x) -> CASE WHEN x.t THEN named_struct('a', x.a * acc.a, 'b', x.a * acc.b + x.b, "
-            "'n', x.n, 't', true) ELSE acc END")
 
 
-def compose_affine(df: DataFrame, keys: Sequence[str], order: Sequence[str], block: str,
-                   a: Column, b: Column, null_flag: Column, touches: Column) -> DataFrame:
-    """Per key, the composition in ``order`` of the row maps ``v -> a*v + b``.
+def affine_map(a: Column, b: Column, null_flag: Column, touches: Column) -> Column:
+    """One row's map ``v -> a*v + b`` as a struct.  Rows whose ``touches`` is
+    false are the identity; ``null_flag`` marks a result that is unknown (its
+    value is kept as 0 so later maps still compose)."""
+    return F.struct(a.cast("double").alias("a"), b.cast("double").alias("b"),
+                    F.coalesce(null_flag, F.lit(False)).alias("n"), F.coalesce(touches, F.lit(False)).alias("t"))
 
-    Rows whose ``touches`` is false are the identity.  ``null_flag`` marks a
-    map whose result is unknown (its value is kept as 0 so later maps still
-    compose).  Returns keys with ``a``, ``b``, ``n`` (flag of the last
-    touching map) and ``t`` (any touching map).  Rows are composed inside
-    each (key, block) first, then the block results in block order.
-    """
-    keys = list(keys)
-    maps = df.select(*keys, F.col(block).alias("_blk"),
-                     F.struct(*[F.col(c) for c in order]).alias("_ord"),
-                     F.struct(a.cast("double").alias("a"), b.cast("double").alias("b"),
-                              F.coalesce(null_flag, F.lit(False)).alias("n"),
-                              F.coalesce(touches, F.lit(False)).alias("t")).alias("_m"))
-    per_block = maps.groupBy(*keys, "_blk").agg(
-        F.expr(f"aggregate(transform(array_sort(collect_list(struct(_ord, _m))), e -> e._m), "
-               f"{_IDENTITY}, {_COMPOSE})").alias("_m"))
-    per_key = per_block.groupBy(*keys).agg(
-        F.expr(f"aggregate(transform(array_sort(collect_list(struct(_blk, _m))), e -> e._m), "
-               f"{_IDENTITY}, {_COMPOSE})").alias("_m"))
-    return per_key.select(*keys, "_m.a", "_m.b", "_m.n", "_m.t")
+
+def compose_in_order(maps: Column, order: Column) -> Column:
+    """Aggregate: the composition, in ``order``, of a group's maps.  Identity
+    maps are left out before collecting; they change nothing."""
+    items = F.array_sort(F.collect_list(F.when(maps["t"], F.struct(order.alias("o"), maps.alias("m")))))
+
+    def then(acc: Column, x: Column) -> Column:
+        composed = F.struct((x["a"] * acc["a"]).alias("a"), (x["a"] * acc["b"] + x["b"]).alias("b"),
+                            x["n"].alias("n"), F.lit(True).alias("t"))
+        return F.when(x["t"], composed).otherwise(acc)
+
+    return F.aggregate(F.transform(items, lambda e: e["m"]), F.expr(_IDENTITY), then)

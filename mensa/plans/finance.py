@@ -28,7 +28,9 @@ def sales_rows(sales_detail: DataFrame, store: DataFrame, product: DataFrame,
     Filters and the broadcast dimension joins run before the de-duplication
     shuffle, so only rows that survive them are shuffled.
     """
-    rows = (sales_detail.drop("product_name")
+    needed = ("sales_detail_id", "store_code", "product_code", "sales_date", "sales_quantity", "presales_amount",
+              "product_discount", "product_revenue", "is_refunded")
+    rows = (sales_detail.select(*needed)
             .where(F.col("sales_date").isNotNull() & (F.col("is_refunded") == F.lit(False)))
             .join(store.select("store_code", "store_id", F.col("brand_id").alias("store_brand_id")),
                   "store_code")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from mensa.operators.dedup import distinct_by
-from mensa.operators.scan import compose_affine, join_null_safe, running_sum
+from mensa.operators.scan import affine_map, compose_in_order, running_sum
 from mensa.session import new_output_path
 from mensa.sources.tables import Tables
 
@@ -32,20 +32,25 @@ def day_block():
     return F.to_date("transaction_time")
 
 
-def with_balance(moves: DataFrame, keys=BATCH_KEYS) -> DataFrame:
-    """Movements with ``on_hand_after``, the running stock of their key."""
-    return running_sum(moves, keys, ORDER, "quantity", day_block(), "on_hand_after")
+def with_balance(moves: DataFrame, keys=BATCH_KEYS, copies_of: str | None = None) -> DataFrame:
+    """Movements with ``on_hand_after``, the running stock of their key.
+    ``copies_of="transaction_id"`` drops repeated movements on the way."""
+    return running_sum(moves, keys, ORDER, "quantity", day_block(), "on_hand_after", copies_of=copies_of)
 
 
-def negative_movements(moves: DataFrame) -> DataFrame:
+def negative_movements(moves: DataFrame, copies_of: str | None = None) -> DataFrame:
     """Movements after which the (warehouse, product, batch) stock is negative."""
-    rows = with_balance(moves, BATCH_KEYS).where(F.col("on_hand_after") < 0)
+    return negatives_of(with_balance(moves, BATCH_KEYS, copies_of))
+
+
+def negatives_of(balanced: DataFrame) -> DataFrame:
+    rows = balanced.where(F.col("on_hand_after") < 0)
     return rows.select("transaction_id", "warehouse_id", "product_id", "batch_number", "transaction_time",
                        F.col("on_hand_after").cast("decimal(22,3)").alias("on_hand_after"))
 
 
-def ledger_before_after(moves: DataFrame) -> DataFrame:
-    rows = with_balance(moves, ITEM_KEYS)
+def ledger_before_after(moves: DataFrame, copies_of: str | None = None) -> DataFrame:
+    rows = with_balance(moves, ITEM_KEYS, copies_of)
     after = F.col("on_hand_after").cast("decimal(22,3)")
     return rows.select("transaction_id", "warehouse_id", "product_id", "quantity",
                        (after - F.col("quantity")).cast("decimal(22,3)").alias("quantity_before"),
@@ -97,24 +102,38 @@ def moving_average_maps(rows: DataFrame) -> DataFrame:
     })
 
 
-def post_ledger(moves: DataFrame, keys=BATCH_KEYS) -> DataFrame:
+def post_ledger(moves: DataFrame, keys=BATCH_KEYS, copies_of: str | None = None) -> DataFrame:
     """Balance per key with moving-average cost, last purchase price, last
-    movement time and whether stock was ever negative."""
+    movement time and whether stock was ever negative.
+
+    One aggregation per (key, day) composes the day's average-cost maps and
+    sums the day; a second per key composes the day results in order.  A
+    group never holds more than one key-day of movements, or one summary per
+    day of a key."""
+    return post_balances(with_balance(moves, keys, copies_of), keys)
+
+
+def post_balances(balanced: DataFrame, keys=BATCH_KEYS) -> DataFrame:
+    """``post_ledger`` over movements that already carry their running balance."""
     keys = list(keys)
-    rows = moving_average_maps(with_balance(moves, keys))
-    avg = compose_affine(rows, keys, ORDER, "_block", F.col("_a"), F.col("_b"), F.col("_n"), F.col("_t"))
+    rows = moving_average_maps(balanced)
     order = F.struct(*[F.col(c) for c in ORDER])
     priced = F.col("_first") | (F.col("transaction_type") == "purchase")
-    totals = rows.groupBy(*keys).agg(
-        F.sum("quantity").cast("decimal(22,3)").alias("on_hand"),
-        F.max_by(F.when(priced, F.struct(F.col("unit_cost").alias("c"))), F.when(priced, order))["c"]
-        .alias("last_purchase_price"),
-        F.max("transaction_time").alias("last_movement"),
-        (F.min("on_hand_after") < 0).alias("ever_negative"))
-    out = join_null_safe(totals, avg, keys)
-    return out.select(*keys, "on_hand",
-                      F.when(~F.col("n"), F.col("b")).alias("avg_cost"),
-                      "last_purchase_price", "last_movement", "ever_negative")
+    per_day = rows.groupBy(*keys, "_block").agg(
+        compose_in_order(affine_map(F.col("_a"), F.col("_b"), F.col("_n"), F.col("_t")), order).alias("_m"),
+        F.sum("quantity").alias("_q"),
+        F.max_by(F.when(priced, F.struct(F.col("unit_cost").alias("c"))), F.when(priced, order)).alias("_lpp"),
+        F.max(F.when(priced, order)).alias("_lpp_at"),
+        F.max("transaction_time").alias("_last"),
+        F.min("on_hand_after").alias("_low"))
+    per_key = per_day.groupBy(*keys).agg(
+        compose_in_order(F.col("_m"), F.col("_block")).alias("_m"),
+        F.sum("_q").cast("decimal(22,3)").alias("on_hand"),
+        F.max_by("_lpp", "_lpp_at")["c"].alias("last_purchase_price"),
+        F.max("_last").alias("last_movement"),
+        (F.min("_low") < 0).alias("ever_negative"))
+    return per_key.select(*keys, "on_hand", F.when(~F.col("_m.n"), F.col("_m.b")).alias("avg_cost"),
+                          "last_purchase_price", "last_movement", "ever_negative")
 
 
 # --------------------------------------------------------------------------
@@ -124,22 +143,22 @@ def post_ledger(moves: DataFrame, keys=BATCH_KEYS) -> DataFrame:
 def inventory_ledger_post_job(spark: SparkSession, root: str) -> DataFrame:
     """Writes the balance table and the quarantine of movements that drive
     stock negative; returns the balances."""
-    moves = ledger(Tables(spark, root).inventory_transaction)
+    balanced = with_balance(Tables(spark, root).inventory_transaction, BATCH_KEYS, "transaction_id")
     path = new_output_path(spark, "inventory_balance")
-    post_ledger(moves).write.mode("error").parquet(path)
-    negative_movements(moves).write.mode("error").parquet(new_output_path(spark, "inventory_negative"))
+    post_balances(balanced).write.mode("error").parquet(path)
+    negatives_of(balanced).write.mode("error").parquet(new_output_path(spark, "inventory_negative"))
     return spark.read.parquet(path)
 
 
 def negative_stock_check_job(spark: SparkSession, root: str) -> DataFrame:
     """Writes the violating movements to a quarantine table and returns them."""
     path = new_output_path(spark, "inventory_negative")
-    negative_movements(ledger(Tables(spark, root).inventory_transaction)).write.mode("error").parquet(path)
+    negative_movements(Tables(spark, root).inventory_transaction, "transaction_id").write.mode("error").parquet(path)
     return spark.read.parquet(path)
 
 
 def ledger_before_after_job(spark: SparkSession, root: str) -> DataFrame:
-    return ledger_before_after(ledger(Tables(spark, root).inventory_transaction))
+    return ledger_before_after(Tables(spark, root).inventory_transaction, "transaction_id")
 
 
 def ledger_recent_job(spark: SparkSession, root: str) -> DataFrame:

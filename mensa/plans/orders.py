@@ -23,9 +23,17 @@ from mensa.sources.tables import Tables
 # conformance
 
 
-def latest_orders(sales_order: DataFrame) -> DataFrame:
-    """One row per order id: its latest export (rows tied there are copies)."""
-    return latest_by(sales_order, "order_id", "exported_at")
+ORDER_HEADER_COLUMNS = (
+    "order_id", "order_code", "store_id", "order_datetime", "order_type_label", "channel_label", "payment_label",
+    "table_number", "guest_count", "seat_time", "leave_time", "manual_discount", "coupon_discount",
+    "membership_discount", "rounding_amount", "is_group_buy", "waiter_id", "order_status", "exported_at")
+
+
+def latest_orders(sales_order: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """One row per order id: its latest export (rows tied there are copies).
+    Only ``columns`` (default: all) travel through the shuffle."""
+    rows = sales_order if columns is None else sales_order.select(*columns)
+    return latest_by(rows, "order_id", "exported_at")
 
 
 def line_amounts(items: DataFrame, product: DataFrame) -> DataFrame:
@@ -47,9 +55,15 @@ def line_amounts(items: DataFrame, product: DataFrame) -> DataFrame:
     )
 
 
+LINE_COLUMNS = ("order_item_id", "order_id", "line_no", "product_code", "quantity", "unit_price", "discount_rate",
+                "actual_price", "is_package", "exported_at")
+
+
 def known_product_lines(items: DataFrame, product: DataFrame) -> DataFrame:
-    """Distinct lines (repeated ids are copies) of known products, with amounts."""
-    return line_amounts(distinct_by(items, "order_item_id"), product)
+    """Distinct lines (repeated ids are copies) of known products, with amounts.
+    Lines of unknown products are dropped before the de-duplication shuffle."""
+    known = items.select(*LINE_COLUMNS).join(product.select("product_code"), "product_code", "left_semi")
+    return line_amounts(distinct_by(known, "order_item_id"), product)
 
 
 def unknown_product_lines(items: DataFrame, product: DataFrame) -> DataFrame:
@@ -70,7 +84,7 @@ def conform_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Latest order versions with mapped labels, totals from lines (0 without
     lines), dining minutes and platform commission."""
     totals = order_totals(lines)
-    o = latest_orders(orders).join(totals, "order_id", "left")
+    o = latest_orders(orders, ORDER_HEADER_COLUMNS).join(totals, "order_id", "left")
     zero = F.lit(0).cast("decimal(20,2)")
     final = F.coalesce(F.col("final_amount"), zero).cast("decimal(20,2)")
     platform = R.platform_type(F.col("channel_label"))
@@ -393,7 +407,7 @@ def platform_rollup(platform_daily: DataFrame, start: str) -> DataFrame:
 
 
 def monthly_sales_rollup(orders: DataFrame, lines: DataFrame, store: DataFrame, product: DataFrame) -> DataFrame:
-    heads = latest_orders(orders).select("order_id", "store_id", "order_datetime")
+    heads = latest_orders(orders, ("order_id", "store_id", "order_datetime", "exported_at")).drop("exported_at")
     joined = (lines.join(heads, "order_id")
               .join(store.select("store_id", "store_name"), "store_id")
               .join(product.select("product_id", "product_name"), "product_id"))

@@ -112,16 +112,24 @@ def latest_price(latest: DataFrame) -> DataFrame:
 
 
 def price_vs_stores(latest: DataFrame, store: DataFrame) -> DataFrame:
-    """Each store's latest price against all stores' latest prices of the SKU."""
+    """Each store's latest price against all stores' latest prices of the SKU.
+
+    The per-SKU statistics are window aggregates over the SKU's latest rows
+    (one per store), so the price pipeline runs once and each window holds
+    at most one row per store.  Latest rows are unique per store and SKU, so
+    counting priced rows counts distinct stores."""
     branded = store.where(F.col("brand_id").isNotNull()).select("store_id")
     rows = latest.join(branded, "store_id").select("store_id", "sku_id", "base_unit_price")
-    valid = rows.where(F.col("base_unit_price") > 0)
-    stats = valid.groupBy("sku_id").agg(
-        F.countDistinct("store_id").cast("bigint").alias("store_count"),
-        F.avg("base_unit_price").alias("avg_price"), F.min("base_unit_price").alias("min_price"),
-        F.max("base_unit_price").alias("max_price"), F.stddev_samp("base_unit_price").alias("stddev_price"))
-    out = rows.join(stats, "sku_id", "left")
-    b, avg = F.col("base_unit_price"), F.col("avg_price")
+    w = Window.partitionBy("sku_id")
+    b = F.col("base_unit_price")
+    valid = F.when(b > 0, b)
+    out = rows.select(
+        "store_id", "sku_id", "base_unit_price",
+        F.count(valid).over(w).alias("store_count"), F.avg(valid).over(w).alias("avg_price"),
+        F.min(valid).over(w).alias("min_price"), F.max(valid).over(w).alias("max_price"),
+        F.stddev_samp(valid).over(w).alias("stddev_price"))
+    out = out.withColumn("store_count", F.when(F.col("store_count") > 0, F.col("store_count")).cast("bigint"))
+    avg = F.col("avg_price")
     position = (F.when(b == F.col("min_price"), "lowest").when(b == F.col("max_price"), "highest")
                 .when(b < avg, "below_average").when(b > avg, "above_average").otherwise("near_average"))
     return out.select(

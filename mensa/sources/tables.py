@@ -25,6 +25,9 @@ ALL_TABLES = (
 # Largest number of rows a side may have to be broadcast to every executor.
 BROADCAST_ROW_LIMIT = 2_000_000
 
+# Row counts of master tables, per application and file snapshot.
+_ROW_COUNTS: dict[tuple, int] = {}
+
 
 class Tables:
     """Lazy access to the tables of one data folder."""
@@ -63,8 +66,12 @@ class Tables:
         return tuple(out)
 
     def row_count(self, name: str) -> int:
+        """Rows of a table, counted once per application and file snapshot."""
         if name not in self._counts:
-            self._counts[name] = self.read(name).count()
+            key = (self.spark.sparkContext.applicationId, self.path(name), self.fingerprint(name))
+            if key not in _ROW_COUNTS:
+                _ROW_COUNTS[key] = self.read(name).count()
+            self._counts[name] = _ROW_COUNTS[key]
         return self._counts[name]
 
     def dim(self, name: str, df: DataFrame | None = None) -> DataFrame:

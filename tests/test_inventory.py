@@ -41,8 +41,12 @@ def sequential_balances(df: pd.DataFrame) -> dict:
     return out
 
 
-def check_against_sequential(spark, root):
-    got = inv.post_ledger(inv.ledger(spark.read.parquet(f"{root}/inventory_transaction.parquet"))).toPandas()
+def check_against_sequential(spark, root, drop_copies_in_scan=False):
+    raw = spark.read.parquet(f"{root}/inventory_transaction.parquet")
+    if drop_copies_in_scan:
+        got = inv.post_ledger(raw, copies_of="transaction_id").toPandas()
+    else:
+        got = inv.post_ledger(inv.ledger(raw)).toPandas()
     expected = sequential_balances(pd.read_parquet(f"{root}/inventory_transaction.parquet"))
     assert len(got) == len(expected)
     for r in got.itertuples():
@@ -60,6 +64,7 @@ def check_against_sequential(spark, root):
 
 def test_fold_matches_sequential(spark, sf001):
     check_against_sequential(spark, sf001)
+    check_against_sequential(spark, sf001, drop_copies_in_scan=True)
 
 
 def test_fold_matches_sequential_on_odd_rows(spark, tiny):
@@ -101,14 +106,14 @@ def test_running_sum_splits_a_hot_key_into_blocks(spark):
 
 def test_negative_and_before_after(spark, sf001):
     moves = inv.ledger(spark.read.parquet(f"{sf001}/inventory_transaction.parquet"))
-    ba = inv.ledger_before_after(moves)
+    ba = inv.ledger_before_after_job(spark, sf001)
     assert ba.where(F.col("quantity_after") != F.col("quantity_before") + F.col("quantity")).count() == 0
     pdf = moves.toPandas().sort_values(["transaction_time", "transaction_id"])
     pdf["qf"] = pdf["quantity"].astype(float)
     pdf["run"] = pdf.groupby(["warehouse_id", "product_id"])["qf"].cumsum()
     expected = dict(zip(pdf["transaction_id"], pdf["run"]))
     assert all(abs(expected[r.transaction_id] - float(r.quantity_after)) < 1e-6 for r in ba.collect())
-    neg = inv.negative_movements(moves)
+    neg = inv.negative_stock_check_job(spark, sf001)
     pdf["bk"] = pdf["batch_number"].fillna("<null>")
     pdf["brun"] = pdf.groupby(["warehouse_id", "product_id", "bk"])["qf"].cumsum()
     assert set(pdf.loc[pdf["brun"] < -1e-9, "transaction_id"]) == {r.transaction_id for r in neg.collect()}
