@@ -61,3 +61,11 @@ def keyed_merge(current: DataFrame | None, batch: DataFrame, keys: Sequence[str]
 def insert_if_absent(current: DataFrame, batch: DataFrame, keys: Sequence[str] | str) -> DataFrame:
     """Rows of ``batch`` whose key is not yet in ``current``."""
     return batch.join(current.select(*_cols(keys)).distinct(), _cols(keys), "left_anti")
+
+
+def replace_children(current: DataFrame, batch: DataFrame, parent_keys: Sequence[str] | str) -> DataFrame:
+    """Replace all children of every parent present in ``batch`` (delete then
+    re-insert); parents absent from the batch keep their children."""
+    parents = batch.select(*_cols(parent_keys)).distinct()
+    kept = current.join(parents, _cols(parent_keys), "left_anti")
+    return kept.unionByName(batch.select(*current.columns))

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mensa.functions.rules import normalize_name
+from mensa.functions.rules import normalize_name, pct
 from mensa.plans.recipes import recipe_headers, recipe_lines, is_eligible, unit_cost_table
 from mensa.session import new_output_path
 from mensa.sources.tables import Tables
@@ -134,3 +134,97 @@ def convert_units_job(spark: SparkSession, root: str) -> DataFrame:
     converted, rejects = convert_units(t.recipe_line, t.dim("product"))
     rejects.write.mode("error").parquet(new_output_path(spark, "unit_conversion_rejects"))
     return converted
+
+
+def unit_conversion_closure(conversions: DataFrame) -> DataFrame:
+    """Conversion edges with their inverses added where missing, one row per
+    (from, to, product) with product null for general rules."""
+    inverse = conversions.select(F.col("to_unit").alias("from_unit"), F.col("from_unit").alias("to_unit"),
+                                 (F.lit(1) / F.col("factor")).cast("decimal(20,10)").alias("factor"), "product_id")
+    both = conversions.select("from_unit", "to_unit", F.col("factor").cast("decimal(20,10)"), "product_id") \
+        .withColumn("_given", F.lit(0)).unionByName(inverse.withColumn("_given", F.lit(1)))
+    key = ["from_unit", "to_unit", F.coalesce(F.col("product_id"), F.lit(-1))]
+    picked = both.groupBy(*key[:2], key[2].alias("_p")).agg(F.min_by(F.struct("factor", "product_id"), "_given")
+                                                             .alias("r"))
+    return picked.select("from_unit", "to_unit", "r.factor", "r.product_id")
+
+
+def link_products(rows: DataFrame, product: DataFrame, name_col: str = "ingredient_name",
+                  type_col: str = "ingredient_type", id_col: str = "ingredient_id") -> DataFrame:
+    """Fill a missing product id by exact name and product type (lowest id
+    when several match); ids already set are kept."""
+    candidates = (product.groupBy(F.col("product_name").alias(name_col), F.col("product_type").alias(type_col))
+                  .agg(F.min("product_id").alias("_match")))
+    out = rows.join(candidates, [name_col, type_col], "left")
+    return out.withColumn(id_col, F.coalesce(F.col(id_col), F.col("_match"))).drop("_match")
+
+
+# Counting words that make a pack's base unit "piece".
+COUNTING_WORDS = ("个", "只", "条", "块", "包", "袋", "瓶", "盒", "罐", "张", "片", "根", "颗")
+
+
+def conform_raw_materials(rows: DataFrame, category_codes: DataFrame | None = None) -> DataFrame:
+    """Price-list rows into material rows: base unit from the pack spec (ml,
+    a counting word -> piece, else g), unit price = pack price / base
+    quantity (0 when the quantity is not positive), a description with '-'
+    for missing parts, and the category code (OTHER when unknown)."""
+    spec = F.lower(F.coalesce(F.col("spec"), F.lit("")))
+    counting = F.lit(False)
+    for w in COUNTING_WORDS:
+        counting = counting | spec.contains(w)
+    base_unit = F.when(spec.contains("ml"), "ml").when(counting, "piece").otherwise("g")
+    unit_price = F.when(F.col("base_qty") > 0, F.col("base_price") / F.col("base_qty")).otherwise(F.lit(0))
+    desc = F.concat_ws(" / ", *[F.coalesce(F.col(c).cast("string"), F.lit("-")) for c in ("brand", "spec", "origin")])
+    out = rows.withColumns({"base_unit": base_unit, "unit_price": unit_price.cast("decimal(18,6)"),
+                            "description": desc})
+    if category_codes is not None:
+        out = out.join(category_codes, "category_label", "left").withColumn(
+            "category_code", F.coalesce(F.col("category_code"), F.lit("OTHER")))
+    return out
+
+
+def gross_requirements(recipe_line: DataFrame, product: DataFrame) -> DataFrame:
+    """Gross purchase requirement of each ingredient for one portion of
+    every finished product's current recipes: net usage / usage yield."""
+    heads = recipe_headers(recipe_line)
+    lines = (recipe_lines(recipe_line).where(F.col("ingredient_id").isNotNull())
+             .join(heads.where(is_eligible(heads)).select("recipe_id"), "recipe_id")
+             .join(product.where(F.col("product_type") == "finished").select("product_id"), "product_id"))
+    yield_rate = F.when(F.col("usage_yield_rate") > 0, F.col("usage_yield_rate")).otherwise(F.lit(1))
+    net = F.col("quantity") * (F.lit(1) - F.coalesce(F.col("waste_rate"), F.lit(0)))
+    return lines.groupBy("ingredient_id").agg(
+        F.sum(net.cast("double")).alias("net_quantity"),
+        F.sum((net / yield_rate).cast("double")).alias("gross_quantity"),
+        F.countDistinct("product_id").cast("bigint").alias("product_count"))
+
+
+def ingredient_link_rate(recipe_line: DataFrame, product: DataFrame) -> DataFrame:
+    """One row: recipe lines, lines whose ingredient is a known product, and the rate."""
+    lines = recipe_lines(recipe_line).join(
+        product.select(F.col("product_id").alias("ingredient_id"), F.lit(1).alias("_known")), "ingredient_id", "left")
+    return lines.agg(F.count(F.lit(1)).cast("bigint").alias("total_lines"),
+                     F.count("_known").cast("bigint").alias("linked_lines")).withColumn(
+        "link_rate", pct(F.col("linked_lines"), F.col("total_lines")))
+
+
+def missing_quantities(recipe_line: DataFrame) -> DataFrame:
+    """Lines of current recipes with no usable quantity (null or 0)."""
+    heads = recipe_headers(recipe_line).where(F.coalesce("is_current", F.lit(False)))
+    lines = recipe_lines(recipe_line).where(F.col("quantity").isNull() | (F.col("quantity") == 0))
+    return lines.join(heads.select("recipe_id", F.col("recipe_code").alias("_code")), "recipe_id").select(
+        "recipe_id", F.col("_code").alias("recipe_code"), "product_id", "line_no", "ingredient_id", "quantity",
+        "unit_code").orderBy("recipe_code", "line_no")
+
+
+def gross_requirements_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return gross_requirements(t.recipe_line, t.dim("product"))
+
+
+def ingredient_link_rate_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return ingredient_link_rate(t.recipe_line, t.dim("product"))
+
+
+def missing_quantities_job(spark: SparkSession, root: str) -> DataFrame:
+    return missing_quantities(Tables(spark, root).recipe_line)

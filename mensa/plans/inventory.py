@@ -167,3 +167,28 @@ def ledger_recent_job(spark: SparkSession, root: str) -> DataFrame:
 
 def expiry_alerts_job(spark: SparkSession, root: str) -> DataFrame:
     return expiry_alerts(ledger(Tables(spark, root).inventory_transaction), "2025-12-31")
+
+
+def stock_alerts(moves: DataFrame, as_of: str, lookback_days: int = 28, reorder_days: int = 7,
+                 overstock_days: int = 60) -> DataFrame:
+    """Stock level alerts per (warehouse, product) on a date: on hand against
+    the average daily consumption of the preceding weeks (days of cover).
+    out_of_stock at or below 0, reorder under ``reorder_days`` of cover,
+    overstock above ``overstock_days``; keys without an alert give no row."""
+    day = F.lit(as_of).cast("date")
+    upto = moves.where(F.to_date("transaction_time") <= day)
+    used = F.when(F.col("transaction_type").isin("consume", "waste")
+                  & (F.to_date("transaction_time") > F.date_sub(day, lookback_days)), -F.col("quantity"))
+    per = upto.groupBy(*ITEM_KEYS).agg(F.sum("quantity").cast("decimal(22,3)").alias("on_hand"),
+                                       F.coalesce(F.sum(used), F.lit(0)).alias("_used"))
+    daily = (F.col("_used") / F.lit(lookback_days)).cast("double")
+    cover = F.when(daily > 0, F.col("on_hand").cast("double") / daily)
+    alert = (F.when(F.col("on_hand") <= 0, "out_of_stock").when(cover < reorder_days, "reorder")
+             .when(cover > overstock_days, "overstock"))
+    out = per.select(*ITEM_KEYS, "on_hand", daily.alias("avg_daily_usage"),
+                     F.round(cover, 1).alias("days_of_cover"), alert.alias("alert"))
+    return out.where(F.col("alert").isNotNull())
+
+
+def stock_alerts_job(spark: SparkSession, root: str) -> DataFrame:
+    return stock_alerts(ledger(Tables(spark, root).inventory_transaction), "2025-12-31")

@@ -504,3 +504,40 @@ SELECT s.store_id, a.total_prices, a.critical_count, a.high_count, a.medium_coun
 FROM store s LEFT JOIN a ON a.store_id = s.store_id
 WHERE s.is_active AND s.brand_id IS NOT NULL
 """
+
+
+def upsert_threshold(current: DataFrame, changes: DataFrame) -> DataFrame:
+    """Set variance limits per category: the newest change of a category
+    (highest threshold id) replaces its row; other categories are kept."""
+    from mensa.operators.dedup import keyed_merge
+    key = F.coalesce(F.col("category_id"), F.lit(-1)).alias("_category")
+    return keyed_merge(current.withColumn("_category", key), changes.withColumn("_category", key),
+                       "_category", "threshold_id").drop("_category")
+
+
+def refresh_variance(prices: DataFrame, sku: DataFrame, product: DataFrame, limits: DataFrame,
+                     product_id: int | None = None) -> DataFrame:
+    """Re-derive base price, variance and level after a standard-cost change:
+    for every row, or only for the SKUs of one product."""
+    if product_id is None:
+        return derive_prices(prices, sku, product, limits)
+    skus = sku.where(F.col("product_id") == product_id).select("sku_id")
+    return derive_prices(prices.join(skus, "sku_id", "left_semi"), sku, product, limits)
+
+
+def ingredient_current_price(approved: DataFrame, as_of: str, valid_days: int = 90) -> DataFrame:
+    """Newest approved base-unit price of every ingredient on a date, with
+    the store that paid it and whether it is still valid (observed within
+    ``valid_days``) or expired."""
+    day = F.lit(as_of).cast("date")
+    rows = approved.where((F.col("price_date") <= day) & F.col("base_unit_price").isNotNull()
+                          & F.col("product_id").isNotNull())
+    latest = latest_by(rows.select("product_id", "price_date", "price_id", "store_id", "sku_id",
+                                   "base_unit_price", "standard_price", "variance_rate"),
+                       "product_id", ["price_date", "price_id"])
+    return latest.withColumn("status", F.when(F.datediff(day, "price_date") <= valid_days, "valid")
+                             .otherwise("expired"))
+
+
+def ingredient_current_price_job(spark: SparkSession, root: str) -> DataFrame:
+    return ingredient_current_price(PriceViews(Tables(spark, root)).approved(), "2025-12-31")

@@ -317,3 +317,42 @@ SELECT COALESCE(p.product_code, s.product_code) AS product_code, p.product_code
        COALESCE(p.pos_lines, 0) AS pos_lines, COALESCE(s.sheet_rows, 0) AS sheet_rows
 FROM pos p FULL OUTER JOIN sheets s ON p.product_code = s.product_code
 """
+
+
+def issue_report(t: Tables) -> DataFrame:
+    """Data issues found across the loaded tables, by severity: critical
+    issues stop rows from being used, warnings make figures doubtful, info
+    is worth a look.  One row per issue with the number of rows affected."""
+    from mensa.plans.recipes import recipe_completeness
+    rows = staged(t.sales_detail)
+    store, product = t.dim("store"), t.dim("product")
+    flagged = _reference_flags(rows, store, product).withColumn("v", violations(sales_rules()))
+    severity = {"missing_date": "critical", "bad_quantity": "critical", "missing_amount": "critical",
+                "revenue_above_presales": "warning", "negative_discount": "warning", "discount_mismatch": "info"}
+    sales = flagged.select(F.explode(F.array_union(F.col("v"), F.array(
+        F.when(F.col("store_id").isNull(), F.lit("unknown_store")),
+        F.when(F.col("product_id").isNull(), F.lit("unknown_product"))))).alias("issue")).where(
+        F.col("issue").isNotNull()).groupBy("issue").agg(F.count(F.lit(1)).alias("affected_rows"))
+    sev = F.create_map(*[x for k, v in {**severity, "unknown_store": "critical",
+                                        "unknown_product": "critical"}.items() for x in (F.lit(k), F.lit(v))])
+    sales = sales.select(F.lit("sales_detail").alias("source"), "issue", sev[F.col("issue")].alias("severity"),
+                         "affected_rows")
+    recipes = recipe_completeness(t.recipe_line)
+    empty = recipes.where(F.col("item_count") == 0).agg(F.count(F.lit(1)).alias("affected_rows")).select(
+        F.lit("recipe_line").alias("source"), F.lit("current_recipe_without_lines").alias("issue"),
+        F.lit("warning").alias("severity"), "affected_rows")
+    drafts = recipes.where(F.col("status") != "approved").agg(F.count(F.lit(1)).alias("affected_rows")).select(
+        F.lit("recipe_line").alias("source"), F.lit("current_recipe_not_approved").alias("issue"),
+        F.lit("info").alias("severity"), "affected_rows")
+    orders = t.sales_order
+    late = orders.where(~F.lower(F.trim("order_status")).isin("completed", "cancelled", "pending")).agg(
+        F.count(F.lit(1)).alias("affected_rows")).select(
+        F.lit("sales_order").alias("source"), F.lit("unknown_status").alias("issue"),
+        F.lit("warning").alias("severity"), "affected_rows")
+    out = sales.unionByName(empty).unionByName(drafts).unionByName(late)
+    return out.where(F.col("affected_rows") > 0).select(
+        "source", "issue", "severity", F.col("affected_rows").cast("bigint"))
+
+
+def issue_report_job(spark: SparkSession, root: str) -> DataFrame:
+    return issue_report(Tables(spark, root))

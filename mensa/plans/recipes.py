@@ -454,3 +454,32 @@ SELECT h.recipe_id, h.product_id, h.brand_id, w.recipe_id IS NOT NULL AS is_curr
        (w.recipe_id IS NOT NULL) <> COALESCE(h.is_current, false) AS changed
 FROM heads h LEFT JOIN winners w ON w.recipe_id = h.recipe_id
 """
+
+
+def set_yield_if_changed(product: DataFrame, new_yields: DataFrame) -> tuple[DataFrame, int]:
+    """Apply new standard yields (product_id, std_yield_rate) only where the
+    value differs (null-safe); returns the products and the changed count."""
+    incoming = new_yields.select("product_id", F.col("std_yield_rate").alias("_new"))
+    joined = product.join(incoming, "product_id", "left")
+    changed = F.col("_new").isNotNull() & ~F.col("std_yield_rate").eqNullSafe(F.col("_new"))
+    out = joined.withColumn("_changed", changed)
+    count = out.where("_changed").count()
+    return (out.withColumn("std_yield_rate", F.when(F.col("_changed"), F.col("_new")).otherwise(F.col("std_yield_rate")))
+            .drop("_new", "_changed")), count
+
+
+def semi_finished_allocation(bom: DataFrame, product: DataFrame) -> DataFrame:
+    """Cost of one unit of every semi-finished product allocated to its raw
+    materials by their share of the exploded cost."""
+    semis = product.where(F.col("product_type") == "semi_finished").select(
+        F.col("product_id").alias("root_product_id"))
+    per = (bom.join(semis, "root_product_id").groupBy("root_product_id", "ingredient_id")
+           .agg(F.sum("total_cost").alias("allocated_cost"), F.sum("total_quantity").alias("quantity")))
+    total = F.sum("allocated_cost").over(Window.partitionBy("root_product_id"))
+    return per.select(F.col("root_product_id").alias("semi_product_id"), "ingredient_id", "quantity",
+                      "allocated_cost", pct(F.col("allocated_cost"), total).alias("cost_share"))
+
+
+def semi_finished_allocation_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return semi_finished_allocation(bom_table(t), t.dim("product"))
