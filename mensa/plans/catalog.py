@@ -138,8 +138,10 @@ def convert_units_job(spark: SparkSession, root: str) -> DataFrame:
 
 def unit_conversion_closure(conversions: DataFrame) -> DataFrame:
     """Conversion edges with their inverses added where missing, one row per
-    (from, to, product) with product null for general rules."""
-    inverse = conversions.select(F.col("to_unit").alias("from_unit"), F.col("from_unit").alias("to_unit"),
+    (from, to, product) with product null for general rules.  A given edge
+    wins over a derived inverse; edges with a factor that is not positive
+    yield no inverse."""
+    inverse = conversions.where(F.col("factor") > 0).select(F.col("to_unit").alias("from_unit"), F.col("from_unit").alias("to_unit"),
                                  (F.lit(1) / F.col("factor")).cast("decimal(20,10)").alias("factor"), "product_id")
     both = conversions.select("from_unit", "to_unit", F.col("factor").cast("decimal(20,10)"), "product_id") \
         .withColumn("_given", F.lit(0)).unionByName(inverse.withColumn("_given", F.lit(1)))
@@ -183,6 +185,44 @@ def conform_raw_materials(rows: DataFrame, category_codes: DataFrame | None = No
     return out
 
 
+# Gross requirement per ingredient over the current approved recipes of
+# finished products: net usage = quantity x (1 - waste rate), gross = net /
+# usage yield (a missing or non-positive yield counts as 1).
+GROSS_REQUIREMENTS_SQL = """
+WITH lines AS (
+  SELECT DISTINCT recipe_id, line_no, product_id, ingredient_id, quantity, waste_rate, usage_yield_rate
+  FROM recipe_line
+  WHERE line_no IS NOT NULL AND ingredient_id IS NOT NULL AND coalesce(is_current, false) AND status = 'approved'
+)
+SELECT l.ingredient_id,
+       sum(CAST(l.quantity * (1 - coalesce(l.waste_rate, 0)) AS DOUBLE)) AS net_quantity,
+       sum(CAST(l.quantity * (1 - coalesce(l.waste_rate, 0)) AS DOUBLE)
+           / CASE WHEN l.usage_yield_rate > 0 THEN CAST(l.usage_yield_rate AS DOUBLE) ELSE 1.0 END) AS gross_quantity,
+       count(DISTINCT l.product_id) AS product_count
+FROM lines l JOIN product p ON p.product_id = l.product_id AND p.product_type = 'finished'
+GROUP BY l.ingredient_id
+"""
+
+# Recipe lines, lines whose ingredient is a known product, and the linked share in percent.
+INGREDIENT_LINK_RATE_SQL = """
+WITH lines AS (SELECT DISTINCT recipe_id, line_no, ingredient_id FROM recipe_line WHERE line_no IS NOT NULL)
+SELECT count(*) AS total_lines, count(p.product_id) AS linked_lines,
+       round(100.0 * count(p.product_id) / nullif(count(*), 0), 2) AS link_rate
+FROM lines l LEFT JOIN product p ON p.product_id = l.ingredient_id
+"""
+
+# Lines of current recipes whose quantity is missing or zero.
+MISSING_QUANTITIES_SQL = """
+WITH lines AS (
+  SELECT DISTINCT recipe_id, recipe_code, product_id, line_no, ingredient_id, quantity, unit_code, is_current
+  FROM recipe_line WHERE line_no IS NOT NULL
+)
+SELECT recipe_id, recipe_code, product_id, line_no, ingredient_id, quantity, unit_code
+FROM lines WHERE coalesce(is_current, false) AND (quantity IS NULL OR quantity = 0)
+ORDER BY recipe_code, line_no
+"""
+
+
 def gross_requirements(recipe_line: DataFrame, product: DataFrame) -> DataFrame:
     """Gross purchase requirement of each ingredient for one portion of
     every finished product's current recipes: net usage / usage yield."""

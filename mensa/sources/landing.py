@@ -43,13 +43,12 @@ def ingest_sales_staging(raw: DataFrame, headers: Mapping[str, str] = SALES_SHEE
     the sheet row number (data rows start on row 2, under the header)."""
     batch = batch_id or str(uuid.uuid4())
     renamed = raw.withColumnsRenamed({k: v for k, v in headers.items() if k in raw.columns})
-    return renamed.withColumns({
-        "batch_id": F.lit(batch),
-        "source_row": (F.col(ordinal) + 2).cast("int"),
-        "sales_date": F.to_date("sales_date"),
-        **{c: F.col(c).cast("decimal(10,2)") for c in ("sales_quantity", "presales_amount", "product_discount",
-                                                       "product_revenue") if c in renamed.columns},
-    }).drop(ordinal)
+    typed = {"batch_id": F.lit(batch), "source_row": (F.col(ordinal) + 2).cast("int")}
+    if "sales_date" in renamed.columns:
+        typed["sales_date"] = F.to_date("sales_date")
+    typed.update({c: F.col(c).cast("decimal(10,2)") for c in ("sales_quantity", "presales_amount", "product_discount",
+                                                              "product_revenue") if c in renamed.columns})
+    return renamed.withColumns(typed).drop(ordinal)
 
 
 def ingest_daily_operations(raw: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from mensa.functions.rules import normalize_name
 from mensa.plans import catalog, platform, promotions
 from mensa.sources.tables import Tables
+from tests.conftest import assert_same, duck
 
 
 def test_name_form_is_idempotent(spark, sf001):
@@ -70,3 +71,21 @@ def test_promotion_worked_example(spark):
             r.break_even_quantity, r.decision) == (70.4, 42.61, 57.39, 8.52, 25, "approve")
     none = promotions.promotion_scoring(product, cost.withColumn("unit_cost", F.lit(0.0)), (20,)).collect()[0]
     assert none.decision == "no_cost" and none.discounted_price is None
+
+
+def test_gross_requirements_matches_sql(spark, sf001):
+    expected = duck(sf001).execute(catalog.GROSS_REQUIREMENTS_SQL).df()
+    assert_same(catalog.gross_requirements_job(spark, sf001), expected, ["ingredient_id"])
+
+
+def test_ingredient_link_rate_matches_sql(spark, sf001):
+    expected = duck(sf001).execute(catalog.INGREDIENT_LINK_RATE_SQL).df()
+    assert_same(catalog.ingredient_link_rate_job(spark, sf001), expected, ["total_lines"])
+
+
+def test_missing_quantities_matches_sql(spark, sf001):
+    expected = duck(sf001).execute(catalog.MISSING_QUANTITIES_SQL).df()
+    got = catalog.missing_quantities_job(spark, sf001)
+    assert_same(got, expected, ["recipe_id", "line_no"])
+    order = [(r.recipe_code, r.line_no) for r in got.collect()]
+    assert order == sorted(order)
