@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from mensa.functions.rules import cost_band
 from mensa.plans.orders import latest_orders
-from mensa.plans.recipes import unit_cost_table
+from mensa.plans.recipes import line_costs, unit_cost_table
 from mensa.session import CIPHER_KEY_CONF, new_output_path
 from mensa.sources.tables import Tables
 
@@ -58,6 +58,59 @@ def row_level_filter(fact: DataFrame, visible: DataFrame) -> DataFrame:
     return fact.join(visible.select("store_id").distinct(), "store_id", "left_semi")
 
 
+def default_role_permissions(spark: SparkSession, roles: DataFrame) -> DataFrame:
+    """Permissions every role holds when no permission table is given: all
+    roles see sales of their stores, cost-viewer roles also see costs."""
+    viewers = F.array(*[F.lit(r) for r in COST_VIEWER_ROLES])
+    codes = roles.select("role_code").distinct()
+    return codes.select("role_code", F.explode(F.when(
+        F.array_contains(viewers, F.col("role_code")), F.array(F.lit("view_sales"), F.lit("view_cost")))
+        .otherwise(F.array(F.lit("view_sales")))).alias("permission_code"))
+
+
+def effective_permissions(staff_role: DataFrame, store: DataFrame, role_permission: DataFrame,
+                          as_of: str) -> DataFrame:
+    """Permissions in force on ``as_of`` per employee and store.
+
+    An active assignment counts from its effective date (open when null) to
+    its expiry date (open when null).  A global assignment grants the
+    permission at every active store and at chain level (store_id null); a
+    store assignment at that store.  Brand assignments grant no permission
+    here, as in the single-permission check this table replaces."""
+    day = F.lit(as_of).cast("date")
+    grants = staff_role.where(F.coalesce("is_active", F.lit(False))
+                              & (F.col("effective_date").isNull() | (F.col("effective_date") <= day))
+                              & (F.col("expiry_date").isNull() | (F.col("expiry_date") >= day))
+                              & F.col("scope_type").isin("global", "store"))
+    held = (grants.select("employee_id", "role_code", "scope_type",
+                          F.when(F.col("scope_type") == "store", F.col("scope_id")).alias("scope_id"))
+            .join(F.broadcast(role_permission.select("role_code", "permission_code").distinct()), "role_code"))
+    stores = store.where(F.coalesce("is_active", F.lit(False))).select("store_id")
+    targets = stores.select(F.lit("global").alias("scope_type"), F.lit(None).cast("bigint").alias("scope_id"),
+                            "store_id").unionByName(
+        stores.select(F.lit("store").alias("scope_type"), F.col("store_id").alias("scope_id"), "store_id"))
+    targets = targets.unionByName(store.sparkSession.createDataFrame(
+        [("global", None, None)], "scope_type string, scope_id bigint, store_id bigint"))
+    cond = (held["scope_type"] == targets["scope_type"]) & held["scope_id"].eqNullSafe(targets["scope_id"])
+    return held.join(targets, cond).select("employee_id", "permission_code", targets["store_id"]).distinct()
+
+
+def protect_recipe_prices(spark: SparkSession, recipe_line: DataFrame, key: str) -> DataFrame:
+    """Recipe lines with the line unit price encrypted, written once and read back."""
+    path = new_output_path(spark, "recipe_line_protected")
+    encrypt_columns(recipe_line, ["unit_price"], key).write.mode("error").parquet(path)
+    return spark.read.parquet(path)
+
+
+def recipe_item_cost_full(protected_lines: DataFrame, product: DataFrame, key: str) -> DataFrame:
+    """Lines of approved recipes with the unit price decrypted (null for a
+    wrong key) and the line cost it gives (see ``line_costs``)."""
+    lines = protected_lines.withColumn("unit_price", decrypt_column("unit_price", key, "decimal(18,6)"))
+    costed = line_costs(lines, product).where(F.col("status") == "approved")
+    return costed.select("recipe_id", "line_no", "product_id", "brand_id", "is_current", "ingredient_id",
+                         "quantity", F.col("price").alias("unit_price"), "price_source", "line_cost")
+
+
 def area_manager(staff_role: DataFrame) -> DataFrame:
     return staff_role.where(F.col("role_code") == "area_manager").agg(F.min("employee_id").alias("employee_id"))
 
@@ -134,6 +187,20 @@ def protect_cost_columns(spark: SparkSession, product: DataFrame) -> DataFrame:
 # jobs over a data folder
 
 
+def effective_permissions_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    roles = t.staff_role
+    return effective_permissions(roles, t.dim("store"), default_role_permissions(spark, roles), "2025-06-30")
+
+
+def recipe_item_cost_full_job(spark: SparkSession, root: str) -> DataFrame:
+    """Protects the line prices of the recipe table, then shows approved
+    recipe items with the prices decrypted for a privileged reader."""
+    t = Tables(spark, root)
+    key = cipher_key(spark)
+    return recipe_item_cost_full(protect_recipe_prices(spark, t.recipe_line, key), t.dim("product"), key)
+
+
 def effective_roles_job(spark: SparkSession, root: str) -> DataFrame:
     return effective_roles(Tables(spark, root).staff_role, "2025-06-30")
 

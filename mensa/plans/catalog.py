@@ -31,20 +31,46 @@ def normalize_names(product: DataFrame, *name_sources: DataFrame) -> DataFrame:
         F.coalesce("product_count", F.lit(0)).cast("bigint").alias("product_count"))
 
 
-def resolve_product_names(names: DataFrame, product: DataFrame) -> DataFrame:
-    """Match names to products: exact name, else normalised name, else none;
-    several candidates resolve to the lowest product id."""
-    distinct = names.select("product_name").distinct()
-    exact = product.groupBy("product_name").agg(F.min("product_id").alias("_exact"))
-    norm = (product.groupBy(normalize_name(F.col("product_name")).alias("_norm"))
-            .agg(F.min("product_id").alias("_normalised")))
-    out = (distinct.join(exact, "product_name", "left")
-           .withColumn("_norm", normalize_name(F.col("product_name")))
-           .join(norm, "_norm", "left"))
-    return out.select(
-        "product_name", F.coalesce("_exact", "_normalised").alias("product_id"),
-        F.when(F.col("_exact").isNotNull(), "exact").when(F.col("_normalised").isNotNull(), "normalised")
-        .otherwise("none").alias("tier"))
+def match_names(names: DataFrame, candidates: DataFrame, value: str, aliases: DataFrame | None = None,
+                pick: str = "min") -> DataFrame:
+    """Three-tier name match of the distinct ``product_name`` values of
+    ``names`` against ``candidates`` (``product_name`` and ``value``):
+    exact name, else normalised name, else an alias (``alias_name`` ->
+    ``product_name`` of a candidate, matched on the normalised alias).
+    Several candidates in a tier resolve to the smallest (``pick='min'``) or
+    largest value.  Returns product_name, the value and the tier (none when
+    nothing matched).  Candidates and aliases are name lists bounded by the
+    menu; the names side is distinct before any join."""
+    agg = F.min if pick == "min" else F.max
+    distinct = names.select("product_name").distinct().withColumn("_norm", normalize_name(F.col("product_name")))
+    exact = candidates.groupBy("product_name").agg(agg(value).alias("_exact"))
+    norm = (candidates.groupBy(normalize_name(F.col("product_name")).alias("_norm"))
+            .agg(agg(value).alias("_normalised")))
+    out = distinct.join(exact, "product_name", "left").join(norm, "_norm", "left")
+    tiers = F.when(F.col("_exact").isNotNull(), "exact").when(F.col("_normalised").isNotNull(), "normalised")
+    found = F.coalesce("_exact", "_normalised")
+    if aliases is not None:
+        via = (aliases.select(normalize_name(F.col("alias_name")).alias("_norm"), "product_name")
+               .join(candidates.select("product_name", value), "product_name")
+               .groupBy("_norm").agg(agg(value).alias("_alias")))
+        out = out.join(via, "_norm", "left")
+        tiers = tiers.when(F.col("_alias").isNotNull(), "alias")
+        found = F.coalesce(found, F.col("_alias"))
+    return out.select("product_name", found.alias(value), tiers.otherwise("none").alias("tier"))
+
+
+def resolve_product_names(names: DataFrame, product: DataFrame, aliases: DataFrame | None = None) -> DataFrame:
+    """Match names to products: exact name, else normalised name, else an
+    alias when an alias table is given, else none; several candidates
+    resolve to the lowest product id."""
+    return match_names(names, product.select("product_name", "product_id"), "product_id", aliases)
+
+
+def resolve_yields(names: DataFrame, yields: DataFrame, aliases: DataFrame | None = None) -> DataFrame:
+    """Yield rate per name by the same three tiers against a yield table
+    (``product_name``, ``yield_rate``); 1.0 when no tier matches."""
+    matched = match_names(names, yields.select("product_name", "yield_rate"), "yield_rate", aliases)
+    return matched.withColumn("yield_rate", F.coalesce(F.col("yield_rate").cast("double"), F.lit(1.0)))
 
 
 def product_no_cost(product: DataFrame, recipe_line: DataFrame, unit_cost: DataFrame) -> DataFrame:

@@ -78,6 +78,26 @@ def expiry_alerts(moves: DataFrame, as_of: str, horizon_days: int = 7) -> DataFr
                       F.when(F.col("expiry_date") < day, "expired").otherwise("expiring").alias("status"))
 
 
+def transfer_legs(transfers: DataFrame, items: DataFrame) -> DataFrame:
+    """Ledger movements of stock transfers: each transfer item becomes an
+    issue at the sending warehouse (``transfer_out``, negative quantity) and
+    a receipt at the receiving one (``transfer_in``, positive quantity, at
+    the item's unit cost).  ``transfers``: transfer_id, from_warehouse_id,
+    to_warehouse_id, transfer_time; ``items``: transfer_id, product_id,
+    quantity, unit_cost, batch_number."""
+    rows = items.join(transfers, "transfer_id")
+    legs = F.explode(F.array(
+        F.struct(F.col("from_warehouse_id").alias("warehouse_id"), F.lit("transfer_out").alias("transaction_type"),
+                 (-F.col("quantity")).alias("quantity"), F.lit(None).cast("decimal(10,4)").alias("unit_cost")),
+        F.struct(F.col("to_warehouse_id").alias("warehouse_id"), F.lit("transfer_in").alias("transaction_type"),
+                 F.col("quantity").alias("quantity"), F.col("unit_cost").cast("decimal(10,4)").alias("unit_cost")),
+    ))
+    return rows.select("transfer_id", "product_id", "batch_number", F.col("transfer_time").alias("transaction_time"),
+                       legs.alias("leg")).select(
+        "transfer_id", "leg.warehouse_id", "product_id", "leg.transaction_type", "transaction_time",
+        "leg.quantity", "leg.unit_cost", "batch_number")
+
+
 def moving_average_maps(rows: DataFrame) -> DataFrame:
     """Per movement, its effect on the average cost as a map v -> a*v + b.
 

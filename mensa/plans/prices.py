@@ -270,6 +270,49 @@ def default_sku_fill(product: DataFrame, sku: DataFrame) -> DataFrame:
                       F.lit(None).cast("decimal(10,3)").alias("base_unit_quantity"))
 
 
+def assign_sku_codes(variants: DataFrame, sku: DataFrame, product: DataFrame, order: str = "sku_name") -> DataFrame:
+    """Codes for new SKU variants of a product: the product code, '-SKU-' and
+    the product's existing SKU count plus the variant's position (by
+    ``order``), zero-padded to two digits.  Set-based, so variants assigned
+    together never collide."""
+    existing = sku.groupBy("product_id").agg(F.count(F.lit(1)).alias("_existing"))
+    position = F.row_number().over(Window.partitionBy("product_id").orderBy(F.col(order).asc_nulls_last()))
+    rows = (variants.join(product.select("product_id", "product_code"), "product_id")
+            .join(existing, "product_id", "left").withColumn("_pos", position))
+    seq = F.coalesce(F.col("_existing"), F.lit(0)) + F.col("_pos")
+    return rows.withColumn("sku_code", F.concat(F.col("product_code"), F.lit("-SKU-"),
+                                                F.lpad(seq.cast("string"), 2, "0"))).drop("_existing", "_pos")
+
+
+def price_change_rate_history(approved: DataFrame) -> DataFrame:
+    """Price versions per product and supplier (slowly changing history).
+
+    The day's price of a product from a supplier is the mean approved
+    base-unit price over stores and packs, rounded to 6 digits.  A version
+    starts on a day whose price differs from the previous priced day and
+    ends the day before the next version starts; the open version is the
+    current one.  The change rate compares a version with the one before.
+    Windows run over one (product, supplier) after the daily
+    pre-aggregation, so they hold at most one row per day of history."""
+    daily = (approved.where(F.col("base_unit_price").isNotNull() & F.col("product_id").isNotNull())
+             .groupBy("product_id", "supplier_id", "price_date")
+             .agg(F.round(F.avg("base_unit_price"), 6).alias("price"),
+                  F.count(F.lit(1)).cast("bigint").alias("observations")))
+    w = Window.partitionBy("product_id", "supplier_id").orderBy("price_date")
+    starts = daily.withColumn("_prev", F.lag("price").over(w)).where(
+        F.col("_prev").isNull() | (F.col("price") != F.col("_prev")))
+    nxt = F.lead("price_date").over(w)
+    versions = starts.select(
+        "product_id", "supplier_id", F.col("price_date").alias("start_date"), "price",
+        F.col("_prev").alias("previous_price"), F.date_sub(nxt, 1).alias("end_date"))
+    return versions.select(
+        "product_id", "supplier_id", "start_date", "end_date", "price", "previous_price",
+        F.when(F.col("previous_price") > 0,
+               F.round((F.col("price") - F.col("previous_price")) / F.col("previous_price") * 100, 2))
+        .alias("change_rate"),
+        F.col("end_date").isNull().alias("is_current"))
+
+
 def default_sku_coverage(product: DataFrame, sku: DataFrame) -> DataFrame:
     materials = product.where((F.col("product_type") == "raw_material") & F.coalesce("is_active", F.lit(False))) \
         .select("product_id")
@@ -332,6 +375,10 @@ def price_matrix_job(spark: SparkSession, root: str) -> DataFrame:
     return price_matrix(PriceViews(t).latest(require_base_price=True), t.dim("product_sku"))
 
 
+def price_change_rate_history_job(spark: SparkSession, root: str) -> DataFrame:
+    return price_change_rate_history(PriceViews(Tables(spark, root)).approved())
+
+
 def price_anomalies_job(spark: SparkSession, root: str) -> DataFrame:
     return price_anomalies(PriceViews(Tables(spark, root)).approved())
 

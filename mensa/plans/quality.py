@@ -178,6 +178,104 @@ def cross_source_coverage(items: DataFrame, sales_detail: DataFrame) -> DataFram
         F.coalesce("sheet_rows", F.lit(0)).cast("bigint").alias("sheet_rows"))
 
 
+def validate_structure(source: DataFrame, target: DataFrame, group_cols: list[str], item: str) -> DataFrame:
+    """Item lists of each group in a source and a target, compared: one row
+    per (group, item) with status both, missing (in the source only) or
+    extra (in the target only).  Long rows rather than per-group arrays, so
+    no group is ever gathered into one value."""
+    keys = [*group_cols, item]
+    a = source.select(*keys).distinct().withColumn("_in_source", F.lit(True))
+    b = target.select(*keys).distinct().withColumn("_in_target", F.lit(True))
+    both = a.join(b, keys, "full_outer")
+    status = (F.when(F.col("_in_source").isNotNull() & F.col("_in_target").isNotNull(), "both")
+              .when(F.col("_in_source").isNotNull(), "missing").otherwise("extra"))
+    return both.select(*keys, status.alias("status"))
+
+
+def structure_summary(structure: DataFrame, group_cols: list[str]) -> DataFrame:
+    """Per group: items in the source, in the target, missing and extra."""
+    st = F.col("status")
+    return structure.groupBy(*group_cols).agg(
+        F.count_if(st != "extra").cast("bigint").alias("source_items"),
+        F.count_if(st != "missing").cast("bigint").alias("target_items"),
+        F.count_if(st == "missing").cast("bigint").alias("missing_items"),
+        F.count_if(st == "extra").cast("bigint").alias("extra_items"))
+
+
+def validate_calculation(source: DataFrame, target: DataFrame, keys: list[str], quantity: str, unit: str,
+                         tolerance: float = 1e-6) -> DataFrame:
+    """Quantities of matching keys in a source and a target compared, one
+    row per key: match, quantity_differs, unit_differs, missing_quantity
+    (the target has none or zero), missing (source only) or extra (target
+    only).  Both sides must be unique per key."""
+    a = source.select(*keys, F.col(quantity).cast("double").alias("source_quantity"),
+                      F.col(unit).alias("source_unit"), F.lit(True).alias("_in_source"))
+    b = target.select(*keys, F.col(quantity).cast("double").alias("target_quantity"),
+                      F.col(unit).alias("target_unit"), F.lit(True).alias("_in_target"))
+    j = a.join(b, keys, "full_outer")
+    sq, tq = F.col("source_quantity"), F.col("target_quantity")
+    status = (F.when(F.col("_in_target").isNull(), "missing").when(F.col("_in_source").isNull(), "extra")
+              .when(tq.isNull() | (tq == 0), "missing_quantity")
+              .when(~F.col("source_unit").eqNullSafe(F.col("target_unit")), "unit_differs")
+              .when(sq.isNull() | (F.abs(sq - tq) > F.lit(tolerance) * F.greatest(F.lit(1.0), F.abs(sq))),
+                    "quantity_differs")
+              .otherwise("match"))
+    return j.select(*keys, "source_quantity", "source_unit", "target_quantity", "target_unit",
+                    status.alias("status"))
+
+
+def validate_logic(summary: DataFrame, group_cols: list[str]) -> DataFrame:
+    """Per group of a structure summary: whether the target has data the
+    source lacks, and whether the item count rose, fell or stayed."""
+    change = F.col("target_items") - F.col("source_items")
+    return summary.select(
+        *group_cols, "source_items", "target_items", change.cast("bigint").alias("item_change"),
+        ((F.col("source_items") == 0) & (F.col("target_items") > 0)).alias("target_without_source"),
+        F.when(change > 0, "increase").when(change < 0, "decrease").otherwise("same").alias("trend"))
+
+
+def recipe_versions(recipe_line: DataFrame) -> DataFrame:
+    """Current eligible recipe of each (product, brand) and the version it
+    replaced: the latest other recipe of the key that took effect on or
+    before it (ties to the highest recipe id).  Keys without an earlier
+    version are left out."""
+    heads = recipe_headers(recipe_line).withColumn("_brand", F.coalesce("brand_id", F.lit(-1)))
+    current = (heads.where(F.coalesce("is_current", F.lit(False)) & (F.col("status") == "approved"))
+               .groupBy("product_id", "_brand")
+               .agg(F.min_by(F.struct("recipe_id", "effective_date"), "recipe_id").alias("c")))
+    others = heads.select("product_id", "_brand", F.col("recipe_id").alias("_rid"),
+                          F.col("effective_date").alias("_eff"))
+    pairs = current.join(others, ["product_id", "_brand"]).where(
+        (F.col("_rid") != F.col("c.recipe_id")) & (F.col("_eff") <= F.col("c.effective_date")))
+    prev = pairs.groupBy("product_id", "_brand", F.col("c.recipe_id").alias("current_recipe_id")).agg(
+        F.max_by("_rid", F.struct("_eff", "_rid")).alias("previous_recipe_id"))
+    return prev.select("product_id", F.when(F.col("_brand") != -1, F.col("_brand")).alias("brand_id"),
+                       "current_recipe_id", "previous_recipe_id")
+
+
+def recipe_version_diff(recipe_line: DataFrame) -> DataFrame:
+    """Ingredient changes between each product's current recipe and the
+    version it replaced: one row per (product, brand, ingredient) with both
+    quantities, units and the status of the calculation check, and the
+    ingredient counts of both versions with their trend."""
+    versions = recipe_versions(recipe_line).withColumn("brand_key", F.coalesce("brand_id", F.lit(-1)))
+    lines = recipe_lines(recipe_line).where(F.col("ingredient_id").isNotNull())
+    per = lines.groupBy("recipe_id", "ingredient_id").agg(
+        F.sum("quantity").alias("quantity"), F.min("unit_code").alias("unit_code"))
+    group = ["product_id", "brand_key"]
+    pair = versions.select(*group, "previous_recipe_id", "current_recipe_id")
+    prev = pair.join(per.withColumnRenamed("recipe_id", "previous_recipe_id"), "previous_recipe_id")
+    cur = pair.join(per.withColumnRenamed("recipe_id", "current_recipe_id"), "current_recipe_id")
+    calc = validate_calculation(prev, cur, [*group, "ingredient_id"], "quantity", "unit_code")
+    summary = validate_logic(structure_summary(validate_structure(prev, cur, group, "ingredient_id"), group), group)
+    out = calc.join(summary, group).join(pair, group)
+    return out.select("product_id", F.when(F.col("brand_key") != -1, F.col("brand_key")).alias("brand_id"),
+                      "previous_recipe_id", "current_recipe_id", "ingredient_id", "source_quantity", "source_unit",
+                      "target_quantity", "target_unit", "status",
+                      F.col("source_items").alias("previous_items"), F.col("target_items").alias("current_items"),
+                      "trend")
+
+
 def table_counts(t: Tables, names: tuple[str, ...] = ALL_TABLES) -> DataFrame:
     parts = []
     for name in names:
@@ -239,6 +337,10 @@ def cross_source_coverage_job(spark: SparkSession, root: str) -> DataFrame:
     return cross_source_coverage(t.sales_order_item, t.sales_detail)
 
 
+def recipe_version_diff_job(spark: SparkSession, root: str) -> DataFrame:
+    return recipe_version_diff(Tables(spark, root).recipe_line)
+
+
 def table_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return table_counts(Tables(spark, root))
 
