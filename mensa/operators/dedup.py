@@ -18,7 +18,24 @@ def _cols(names: Sequence[str] | str) -> list[str]:
 
 
 def distinct_by(df: DataFrame, keys: Sequence[str] | str) -> DataFrame:
-    """One row per key for tables whose rows with equal keys are copies."""
+    """One row per key for tables whose rows with equal keys are copies
+    (re-exports and double loads repeat a row exactly).
+
+    Because such rows are whole copies, a distinct over the projected
+    columns removes them: a hash aggregation with map-side combining, where
+    keeping "one row per key" with arbitrary other columns would need a
+    sort-based aggregation.  Project the columns a job needs first, so only
+    they travel through the shuffle.  ``keys`` names the identifying key for
+    the reader; it must be among the columns."""
+    missing = [k for k in _cols(keys) if k not in df.columns]
+    if missing:
+        raise ValueError(f"key columns not in frame: {missing}")
+    return df.distinct()
+
+
+def one_per_key(df: DataFrame, keys: Sequence[str] | str) -> DataFrame:
+    """One row per key where rows with equal keys need not be copies; which
+    row is kept is arbitrary."""
     return df.dropDuplicates(_cols(keys))
 
 

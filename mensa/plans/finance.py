@@ -30,13 +30,13 @@ def sales_rows(sales_detail: DataFrame, store: DataFrame, product: DataFrame,
     """
     needed = ("sales_detail_id", "store_code", "product_code", "sales_date", "sales_quantity", "presales_amount",
               "product_discount", "product_revenue", "is_refunded")
-    rows = (sales_detail.select(*needed)
-            .where(F.col("sales_date").isNotNull() & (F.col("is_refunded") == F.lit(False)))
-            .join(store.select("store_code", "store_id", F.col("brand_id").alias("store_brand_id")),
-                  "store_code")
+    sheets = distinct_by(sales_detail.select(*needed)
+                         .where(F.col("sales_date").isNotNull() & (F.col("is_refunded") == F.lit(False))),
+                         "sales_detail_id")
+    rows = (sheets.join(store.select("store_code", "store_id", F.col("brand_id").alias("store_brand_id")),
+                        "store_code")
             .join(product.select("product_code", "product_id", "product_name"), "product_code")
             .join(unit_cost.select("product_id", "unit_cost"), "product_id", "left"))
-    rows = distinct_by(rows, "sales_detail_id")
     cost = R.line_cost(F.col("sales_quantity"), F.coalesce(F.col("unit_cost"), F.lit(0.0)))
     return rows.withColumn("cost", cost.cast("decimal(12,2)"))
 

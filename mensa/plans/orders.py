@@ -67,9 +67,10 @@ def known_product_lines(items: DataFrame, product: DataFrame) -> DataFrame:
 
 
 def unknown_product_lines(items: DataFrame, product: DataFrame) -> DataFrame:
-    """Lines whose product code matches no product (quarantine)."""
-    return distinct_by(items, "order_item_id").join(
-        product.select("product_code"), "product_code", "left_anti")
+    """Distinct lines whose product code matches no product (quarantine).
+    The anti-join runs first, so only unknown lines reach the shuffle."""
+    unknown = items.join(product.select("product_code"), "product_code", "left_anti")
+    return distinct_by(unknown, "order_item_id")
 
 
 def order_totals(lines: DataFrame) -> DataFrame:
@@ -426,11 +427,11 @@ def pos_order_import_job(spark: SparkSession, root: str) -> DataFrame:
     lines and the defaulted-label report; returns the conformed orders."""
     t = Tables(spark, root)
     v = OrderViews(t)
-    lines = v.lines()
+    lines_path = new_output_path(spark, "sales_order_item")
+    v.lines().write.mode("error").parquet(lines_path)
     orders_path = new_output_path(spark, "sales_order")
-    conform_orders(t.sales_order, lines).write.mode("error").parquet(orders_path)
+    conform_orders(t.sales_order, spark.read.parquet(lines_path)).write.mode("error").parquet(orders_path)
     conformed = spark.read.parquet(orders_path)
-    lines.write.mode("error").parquet(new_output_path(spark, "sales_order_item"))
     unknown_product_lines(t.sales_order_item, t.dim("product")).write.mode("error").parquet(
         new_output_path(spark, "sales_order_item_quarantine"))
     defaulted_labels(conformed).write.mode("error").parquet(new_output_path(spark, "defaulted_labels"))

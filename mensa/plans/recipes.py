@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from mensa.functions.rules import pct
-from mensa.operators.dedup import distinct_by
+from mensa.operators.dedup import distinct_by, one_per_key
 from mensa.operators.stage import stage
 from mensa.session import checkpoint_dir, new_output_path
 from mensa.sources.tables import Tables
@@ -35,7 +35,7 @@ def is_eligible(df: DataFrame):
 
 def recipe_headers(recipe_line: DataFrame) -> DataFrame:
     """One row per recipe with its header columns."""
-    return distinct_by(recipe_line.select(*HEADER_COLUMNS), "recipe_id")
+    return one_per_key(recipe_line.select(*HEADER_COLUMNS), "recipe_id")
 
 
 def recipe_lines(recipe_line: DataFrame) -> DataFrame:
