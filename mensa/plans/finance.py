@@ -314,8 +314,10 @@ def promotion_effect(rows: DataFrame) -> DataFrame:
     out = agg.select("*", R.pct(F.col("total_discount"), F.col("total_presales")).alias("discount_rate"),
                      *[rates[c].alias(c) for c in ("standard_gross_margin_rate", "actual_gross_margin_rate",
                                                    "margin_erosion_rate")])
+    # The aggregate holds one row per promotion type (six at most), so one
+    # window over all of it is bounded whatever the data volume.
     base = F.max(F.when(F.col("promotion_type") == "no_discount", F.col("actual_gross_margin_rate"))).over(
-        Window.partitionBy(F.lit(1)))
+        Window.partitionBy())
     return out.withColumn("margin_gap_vs_no_discount", F.round(F.col("actual_gross_margin_rate") - base, 2))
 
 

@@ -58,12 +58,22 @@ def ledger_before_after(moves: DataFrame, copies_of: str | None = None) -> DataF
 
 
 def ledger_recent(moves: DataFrame, k: int = 20) -> DataFrame:
-    """The k newest movements per (warehouse, product).  The rank filter lets
-    Spark keep only the top k of each key per partition before the shuffle."""
-    w = Window.partitionBy(*ITEM_KEYS).orderBy(F.col("transaction_time").desc(), F.col("transaction_id").desc())
-    ranked = moves.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return ranked.select("warehouse_id", "product_id", F.col("rank").cast("int"), "transaction_id",
-                         "transaction_type", "transaction_time", "quantity")
+    """The k newest movements per (warehouse, product); ``moves`` may still
+    hold copies of a transaction (rows with its id repeated exactly).
+
+    Copies share their ordering values, so a dense rank over (time, id)
+    gives them one rank and ``dense_rank <= k`` keeps exactly the k newest
+    transactions with their copies.  Spark applies that rank filter per
+    partition before the shuffle, so a hot key sends only its top k of each
+    partition, and the copies are removed from that small result rather
+    than from the whole ledger."""
+    order = [F.col("transaction_time").desc(), F.col("transaction_id").desc()]
+    w = Window.partitionBy(*ITEM_KEYS).orderBy(*order)
+    cols = ("warehouse_id", "product_id", "transaction_id", "transaction_type", "transaction_time", "quantity")
+    top = moves.select(*cols).withColumn("rank", F.dense_rank().over(w)).where(F.col("rank") <= k)
+    return distinct_by(top, "transaction_id").select(
+        "warehouse_id", "product_id", F.col("rank").cast("int"), "transaction_id", "transaction_type",
+        "transaction_time", "quantity")
 
 
 def expiry_alerts(moves: DataFrame, as_of: str, horizon_days: int = 7) -> DataFrame:
@@ -182,7 +192,7 @@ def ledger_before_after_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ledger_recent_job(spark: SparkSession, root: str) -> DataFrame:
-    return ledger_recent(ledger(Tables(spark, root).inventory_transaction))
+    return ledger_recent(Tables(spark, root).inventory_transaction)
 
 
 def expiry_alerts_job(spark: SparkSession, root: str) -> DataFrame:

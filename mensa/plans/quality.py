@@ -153,7 +153,8 @@ def quality_score(recipe_line: DataFrame, weights: dict[str, float] | None = Non
         R.pct(F.count_if(F.col("unit_code").isin("g", "kg", "jin", "ml", "l", "piece")), F.count(F.lit(1)), None)
         .alias("unit_score"),
         R.pct(F.count("unit_price"), F.count(F.lit(1)), None).alias("cross_validation_score"))
-    both = cov.crossJoin(sub)
+    scores = ["coverage_score", "quantity_score", "ingredient_score", "unit_score", "cross_validation_score"]
+    both = cov.unionByName(sub, allowMissingColumns=True).agg(*[F.max(c).alias(c) for c in scores])
     total = (F.col("coverage_score") * w["coverage"] + F.col("quantity_score") * w["quantity"]
              + F.col("ingredient_score") * w["ingredient"] + F.col("unit_score") * w["unit"]
              + F.col("cross_validation_score") * w["cross_validation"])

@@ -126,3 +126,14 @@ def test_ledger_recent_keeps_twenty_newest(spark, sf001):
     pdf = moves.toPandas().sort_values(["transaction_time", "transaction_id"], ascending=False)
     top = pdf.groupby(["warehouse_id", "product_id"]).head(20)
     assert set(top["transaction_id"]) == set(recent["transaction_id"])
+
+
+def test_ledger_recent_on_raw_ledger_with_copies(spark, sf001):
+    raw = spark.read.parquet(f"{sf001}/inventory_transaction.parquet")
+    recent = inv.ledger_recent(raw).toPandas()
+    assert not recent.duplicated(["warehouse_id", "product_id", "rank"]).any()
+    pdf = (raw.toPandas().drop_duplicates("transaction_id")
+           .sort_values(["transaction_time", "transaction_id"], ascending=False))
+    pdf["rank"] = pdf.groupby(["warehouse_id", "product_id"]).cumcount() + 1
+    top = pdf[pdf["rank"] <= 20]
+    assert dict(zip(top["transaction_id"], top["rank"])) == dict(zip(recent["transaction_id"], recent["rank"]))
