@@ -61,9 +61,14 @@ LINE_COLUMNS = ("order_item_id", "order_id", "line_no", "product_code", "quantit
 
 def known_product_lines(items: DataFrame, product: DataFrame) -> DataFrame:
     """Distinct lines (repeated ids are copies) of known products, with amounts.
-    Lines of unknown products are dropped before the de-duplication shuffle."""
+
+    Lines of unknown products are dropped before the shuffle.  Lines are
+    clustered by order before the copies are removed: an order holds a
+    handful of lines, so no partition is hot, and the one shuffle then
+    serves the de-duplication, the order totals and the join to the order
+    headers, which all key on the order."""
     known = items.select(*LINE_COLUMNS).join(product.select("product_code"), "product_code", "left_semi")
-    return line_amounts(distinct_by(known, "order_item_id"), product)
+    return line_amounts(distinct_by(known.repartition("order_id"), "order_item_id"), product)
 
 
 def unknown_product_lines(items: DataFrame, product: DataFrame) -> DataFrame:
