@@ -234,3 +234,20 @@ def product_cost_display_job(spark: SparkSession, root: str) -> DataFrame:
 
 def protect_cost_columns_job(spark: SparkSession, root: str) -> DataFrame:
     return protect_cost_columns(spark, Tables(spark, root).product)
+
+
+# Role assignments in force on 2025-06-30.
+EFFECTIVE_ROLES_SQL = """
+SELECT DISTINCT employee_id, role_code, scope_type, scope_id FROM staff_role
+WHERE is_active AND effective_date <= DATE '2025-06-30' AND (expiry_date IS NULL OR expiry_date >= DATE '2025-06-30')
+"""
+
+# Stores visible per employee through active global, brand or store assignments.
+ACCESSIBLE_STORES_SQL = """
+SELECT DISTINCT r.employee_id, s.store_id
+FROM staff_role r JOIN store s ON s.is_active AND (
+     r.scope_type = 'global'
+  OR (r.scope_type = 'brand' AND s.brand_id = r.scope_id)
+  OR (r.scope_type = 'store' AND s.store_id = r.scope_id))
+WHERE r.is_active
+"""

@@ -294,3 +294,23 @@ def ingredient_link_rate_job(spark: SparkSession, root: str) -> DataFrame:
 
 def missing_quantities_job(spark: SparkSession, root: str) -> DataFrame:
     return missing_quantities(Tables(spark, root).recipe_line)
+
+
+# Active raw materials per category.
+CATEGORY_COUNTS_SQL = """
+SELECT category_id, min(category_name) AS category_name, count(*) AS material_count
+FROM product WHERE is_active AND product_type = 'raw_material' GROUP BY category_id
+"""
+
+# Stores with their lowest-id active store manager, by brand and opening date.
+STORE_DIRECTORY_SQL = """
+WITH managers AS (
+  SELECT scope_id AS store_id, min(employee_id) AS manager_id FROM staff_role
+  WHERE is_active AND role_code = 'store_manager' AND scope_type = 'store' GROUP BY scope_id
+)
+SELECT s.store_id, s.store_code, s.brand_id, s.opened_date, m.manager_id,
+       (SELECT min(r.employee_name) FROM staff_role r WHERE r.employee_id = m.manager_id AND r.is_active
+          AND r.role_code = 'store_manager' AND r.scope_type = 'store' AND r.scope_id = s.store_id) AS manager_name
+FROM store s LEFT JOIN managers m ON m.store_id = s.store_id
+ORDER BY s.brand_id NULLS LAST, s.opened_date, s.store_id
+"""

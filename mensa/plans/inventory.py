@@ -222,3 +222,18 @@ def stock_alerts(moves: DataFrame, as_of: str, lookback_days: int = 28, reorder_
 
 def stock_alerts_job(spark: SparkSession, root: str) -> DataFrame:
     return stock_alerts(ledger(Tables(spark, root).inventory_transaction), "2025-12-31")
+
+
+# Batches in stock at 2025-12-31 that are expired or expire within a week.
+EXPIRY_ALERTS_SQL = """
+WITH moves AS (SELECT DISTINCT * FROM inventory_transaction WHERE batch_number IS NOT NULL),
+     batches AS (
+       SELECT warehouse_id, product_id, batch_number, CAST(sum(quantity) AS DECIMAL(22,3)) AS on_hand,
+              min(expiry_date) FILTER (WHERE quantity > 0) AS expiry_date
+       FROM moves GROUP BY warehouse_id, product_id, batch_number)
+SELECT warehouse_id, product_id, batch_number, on_hand, expiry_date,
+       CAST(expiry_date - DATE '2025-12-31' AS INTEGER) AS days_left,
+       CASE WHEN expiry_date < DATE '2025-12-31' THEN 'expired' ELSE 'expiring' END AS status
+FROM batches
+WHERE on_hand > 0 AND expiry_date IS NOT NULL AND expiry_date < DATE '2025-12-31' + INTERVAL 8 DAY
+"""

@@ -588,3 +588,20 @@ def ingredient_current_price(approved: DataFrame, as_of: str, valid_days: int =
 
 def ingredient_current_price_job(spark: SparkSession, root: str) -> DataFrame:
     return ingredient_current_price(PriceViews(Tables(spark, root)).approved(), "2025-12-31")
+
+PRICE_ANOMALIES_SQL = "WITH " + PRICE_CTES + """
+SELECT store_id, sku_id, price_date, variance_rate, variance_level,
+       CAST(CASE WHEN variance_level IN ('critical', 'critical_low') THEN 1 ELSE 2 END AS INTEGER) AS severity
+FROM approved WHERE variance_level IN ('critical', 'high', 'critical_low', 'low')
+ORDER BY severity, price_date DESC, store_id, sku_id
+"""
+
+DEFAULT_SKU_COVERAGE_SQL = """
+WITH materials AS (SELECT product_id FROM product WHERE product_type = 'raw_material' AND is_active),
+     per AS (SELECT product_id, count(*) AS n, bool_or(coalesce(is_default, false)) AS d
+             FROM product_sku WHERE is_active GROUP BY product_id)
+SELECT count(*) AS materials, coalesce(sum(per.n), 0) AS sku_count, count(per.n) AS materials_with_sku,
+       count(*) FILTER (WHERE per.d) AS materials_with_default,
+       round(100.0 * count(*) FILTER (WHERE per.d) / nullif(count(*), 0), 2) AS coverage_rate
+FROM materials m LEFT JOIN per ON per.product_id = m.product_id
+"""
