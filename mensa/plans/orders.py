@@ -662,3 +662,73 @@ SELECT c.waiter_id, c.store_id, c.order_date, n.employee_name AS waiter_name, co
 FROM completed c LEFT JOIN names n ON n.employee_id = c.waiter_id
 GROUP BY c.waiter_id, c.store_id, c.order_date, n.employee_name
 """
+
+SALES_CHANNEL_ANALYSIS_SQL = "WITH " + CONFORMED_ORDER_CTES + """,
+per AS (
+    SELECT store_id, order_date, order_type, sales_channel, count(DISTINCT order_id) AS order_count,
+           sum(guest_count) AS guest_count, CAST(sum(subtotal_amount) AS DECIMAL(20,2)) AS presales,
+           CAST(sum(final_amount) AS DECIMAL(20,2)) AS final,
+           round(CAST(sum(final_amount) AS DOUBLE) / NULLIF(count(final_amount), 0), 2) AS avg_order_value,
+           CAST(COALESCE(sum(commission_amount), 0) AS DECIMAL(20,2)) AS commission
+    FROM completed GROUP BY ALL
+)
+SELECT *, CAST(final - commission AS DECIMAL(20,2)) AS net_revenue,
+       round(CAST(final AS DOUBLE) / NULLIF(CAST(sum(final) OVER (PARTITION BY store_id, order_date) AS DOUBLE), 0)
+             * 100, 2) AS share_of_day
+FROM per
+"""
+
+PLATFORM_GROUPBUY_SUMMARY_SQL = "WITH " + CONFORMED_ORDER_CTES + """,
+per AS (
+    SELECT store_id, order_date, platform_type, count(DISTINCT order_id) AS order_count,
+           CAST(sum(final_amount) AS DECIMAL(20,2)) AS total_revenue,
+           round(CAST(sum(final_amount) AS DOUBLE) / NULLIF(count(final_amount), 0), 2) AS avg_order_amount,
+           avg(CAST(commission_rate AS DOUBLE)) AS avg_commission_rate,
+           CAST(sum(commission_amount) AS DECIMAL(20,2)) AS commission
+    FROM completed WHERE is_group_buy AND platform_type IS NOT NULL GROUP BY ALL
+)
+SELECT *, CAST(total_revenue - commission AS DECIMAL(20,2)) AS net_revenue,
+       round(CAST(commission AS DOUBLE) / NULLIF(CAST(total_revenue AS DOUBLE), 0) * 100, 2) AS commission_percentage
+FROM per
+"""
+
+CHANNEL_ROLLUP_SQL = "WITH daily AS (" + SALES_CHANNEL_ANALYSIS_SQL + """)
+SELECT sales_channel, sum(order_count) AS order_count, sum(guest_count) AS guest_count,
+       CAST(sum(final) AS DECIMAL(20,2)) AS final, CAST(sum(commission) AS DECIMAL(20,2)) AS commission,
+       CAST(sum(net_revenue) AS DECIMAL(20,2)) AS net_revenue, round(avg(avg_order_value), 2) AS avg_of_daily_order_value
+FROM daily WHERE order_date BETWEEN DATE '2025-11-01' AND DATE '2025-11-30' GROUP BY sales_channel
+"""
+
+PLATFORM_ROLLUP_SQL = "WITH daily AS (" + PLATFORM_GROUPBUY_SUMMARY_SQL + """)
+SELECT platform_type, sum(order_count) AS order_count, CAST(sum(total_revenue) AS DECIMAL(20,2)) AS total_revenue,
+       CAST(sum(commission) AS DECIMAL(20,2)) AS commission, CAST(sum(net_revenue) AS DECIMAL(20,2)) AS net_revenue,
+       avg(avg_commission_rate) AS avg_commission_rate
+FROM daily WHERE order_date >= DATE '2025-11-01' GROUP BY platform_type
+"""
+
+HOURLY_PROFILE_SQL = "WITH hourly AS (" + HOURLY_SALES_DISTRIBUTION_SQL + """)
+SELECT hour_of_day, count(*) AS days, sum(order_count) AS order_count, sum(guest_count) AS guest_count,
+       CAST(sum(total_revenue) AS DECIMAL(20,2)) AS total_revenue,
+       round(CAST(sum(order_count) AS DOUBLE) / count(*), 2) AS avg_daily_orders,
+       round(CAST(sum(total_revenue) AS DOUBLE) / NULLIF(sum(order_count), 0), 2) AS avg_order_amount
+FROM hourly WHERE store_id = 1 AND order_date BETWEEN DATE '2025-11-01' AND DATE '2025-11-30' GROUP BY hour_of_day
+"""
+
+PACKAGE_SALES_ANALYSIS_SQL = "WITH " + CONFORMED_ORDER_CTES + """
+SELECT l.product_id, c.store_id, c.order_date, CAST(sum(l.quantity) AS DECIMAL(20,2)) AS total_quantity,
+       CAST(sum(l.line_total) AS DECIMAL(20,2)) AS total_revenue,
+       round(avg(CAST(l.actual_price AS DOUBLE)), 2) AS avg_selling_price,
+       any_value(l.selling_price) AS standard_selling_price,
+       CAST(sum(l.line_discount) AS DECIMAL(20,2)) AS total_discount, count(DISTINCT l.order_id) AS order_count
+FROM lines l JOIN completed c ON c.order_id = l.order_id
+WHERE l.is_package AND l.product_type = 'package'
+GROUP BY l.product_id, c.store_id, c.order_date
+"""
+
+MONTHLY_SALES_ROLLUP_SQL = "WITH " + CONFORMED_ORDER_CTES + """
+SELECT s.store_name, l.master_name AS product_name, CAST(date_trunc('month', o.order_datetime) AS DATE) AS month,
+       CAST(sum(l.quantity) AS DECIMAL(20,2)) AS total_quantity, CAST(sum(l.line_total) AS DECIMAL(20,2)) AS total_revenue
+FROM (SELECT li.*, p.product_name AS master_name FROM lines li JOIN product p ON p.product_id = li.product_id) l
+JOIN latest o ON o.order_id = l.order_id JOIN store s ON s.store_id = o.store_id
+GROUP BY ALL
+"""

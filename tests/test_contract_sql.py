@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from mensa.plans import access, catalog, inventory, prices
+from mensa.plans import access, catalog, inventory, orders, prices
 from tests.conftest import assert_same, duck
 
 CASES = [
@@ -18,6 +18,25 @@ CASES = [
 ]
 
 
+RATES = ("avg_order_value", "share_of_day", "avg_order_amount", "commission_percentage", "avg_daily_orders",
+         "avg_of_daily_order_value", "avg_selling_price", "avg_commission_rate")
+ORDER_CASES = [
+    (orders.sales_channel_analysis_job, orders.SALES_CHANNEL_ANALYSIS_SQL,
+     ["store_id", "order_date", "order_type", "sales_channel"]),
+    (orders.platform_groupbuy_summary_job, orders.PLATFORM_GROUPBUY_SUMMARY_SQL, ["store_id", "order_date", "platform_type"]),
+    (orders.channel_rollup_job, orders.CHANNEL_ROLLUP_SQL, ["sales_channel"]),
+    (orders.platform_rollup_job, orders.PLATFORM_ROLLUP_SQL, ["platform_type"]),
+    (orders.hourly_profile_job, orders.HOURLY_PROFILE_SQL, ["hour_of_day"]),
+    (orders.package_sales_analysis_job, orders.PACKAGE_SALES_ANALYSIS_SQL, ["product_id", "store_id", "order_date"]),
+    (orders.monthly_sales_rollup_job, orders.MONTHLY_SALES_ROLLUP_SQL, ["store_name", "product_name", "month"]),
+]
+
+
+@pytest.mark.parametrize("job,sql,keys", ORDER_CASES, ids=[c[0].__name__ for c in ORDER_CASES])
+def test_order_query_matches_sql(spark, sf001, job, sql, keys):
+    assert_same(job(spark, sf001), duck(sf001).execute(sql).df(), keys, rounded=RATES)
+
+
 @pytest.mark.parametrize("job,sql,keys", CASES, ids=[c[0].__name__ for c in CASES])
 def test_query_matches_sql(spark, sf001, job, sql, keys):
     # Rates rounded to cents from binary doubles may differ by one cent at an
