@@ -237,3 +237,16 @@ SELECT warehouse_id, product_id, batch_number, on_hand, expiry_date,
 FROM batches
 WHERE on_hand > 0 AND expiry_date IS NOT NULL AND expiry_date < DATE '2025-12-31' + INTERVAL 8 DAY
 """
+
+# Movements after which the (warehouse, product, batch) balance is negative.
+NEGATIVE_STOCK_CHECK_SQL = """
+WITH moves AS (SELECT DISTINCT * FROM inventory_transaction),
+     run AS (
+       SELECT *, sum(quantity) OVER (PARTITION BY warehouse_id, product_id, batch_number
+                                     ORDER BY transaction_time, transaction_id
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS on_hand_after
+       FROM moves)
+SELECT transaction_id, warehouse_id, product_id, batch_number, transaction_time,
+       CAST(on_hand_after AS DECIMAL(22,3)) AS on_hand_after
+FROM run WHERE on_hand_after < 0
+"""

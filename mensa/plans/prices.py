@@ -605,3 +605,53 @@ SELECT count(*) AS materials, coalesce(sum(per.n), 0) AS sku_count, count(per.n)
        round(100.0 * count(*) FILTER (WHERE per.d) / nullif(count(*), 0), 2) AS coverage_rate
 FROM materials m LEFT JOIN per ON per.product_id = m.product_id
 """
+
+SUPPLIER_PRICE_HISTORY_SQL = "WITH " + PRICE_CTES + """,
+daily AS (
+    SELECT sku_id, supplier_id, price_date, avg(CAST(purchase_price AS DOUBLE)) AS price
+    FROM merged WHERE lower(trim(status)) = 'approved' AND supplier_id IS NOT NULL AND purchase_price IS NOT NULL
+    GROUP BY ALL
+)
+SELECT sku_id, supplier_id, price_date, price,
+       CAST(lead(price_date) OVER w - INTERVAL 1 DAY AS DATE) AS end_date,
+       lead(price_date) OVER w IS NULL AS is_current,
+       round((price - lag(price) OVER w) / NULLIF(lag(price) OVER w, 0) * 100, 2) AS change_rate
+FROM daily WINDOW w AS (PARTITION BY sku_id, supplier_id ORDER BY price_date)
+"""
+
+CATEGORY_PRICE_OVERVIEW_SQL = "WITH " + PRICE_CTES + """,
+agg AS (
+    SELECT category_id, count(DISTINCT sku_id) AS sku_count, count(*) AS price_count,
+           count(*) FILTER (WHERE variance_level IN ('critical', 'high', 'critical_low')) AS anomaly_count,
+           avg(variance_rate) AS a, avg(abs(variance_rate)) AS aa
+    FROM approved WHERE category_id IS NOT NULL GROUP BY category_id
+),
+own AS (
+    SELECT * FROM price_threshold WHERE is_active AND category_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY category_id ORDER BY threshold_id) = 1
+)
+SELECT c.category_id, COALESCE(agg.sku_count, 0) AS sku_count, COALESCE(agg.price_count, 0) AS price_count,
+       COALESCE(agg.anomaly_count, 0) AS anomaly_count,
+       COALESCE(round(100.0 * agg.anomaly_count / NULLIF(agg.price_count, 0), 2), 0.0) AS anomaly_rate,
+       COALESCE(round(agg.a, 2), 0.0) AS avg_variance_rate, COALESCE(round(agg.aa, 2), 0.0) AS avg_abs_variance_rate,
+       own.warning_upper_rate, own.critical_upper_rate, own.warning_lower_rate, own.critical_lower_rate
+FROM (SELECT DISTINCT category_id FROM product) c
+LEFT JOIN agg ON agg.category_id = c.category_id LEFT JOIN own ON own.category_id = c.category_id
+"""
+
+PRICE_VS_STANDARD_SQL = "WITH " + PRICE_CTES + """
+SELECT a.store_id, a.sku_id, a.price_date, s.store_code, a.sku_code, a.product_id, a.category_name, a.purchase_price,
+       a.base_unit_price, a.standard_price, a.price_variance, a.variance_rate, a.variance_level
+FROM approved a JOIN store s ON s.store_id = a.store_id
+WHERE a.sku_code IS NOT NULL
+ORDER BY s.store_code, a.sku_code, a.price_date DESC
+"""
+
+DEFAULT_SKU_FILL_SQL = """
+SELECT p.product_id, p.product_code || '-SKU-01' AS sku_code, trim(p.product_name) || ' default' AS sku_name,
+       true AS is_default, true AS is_active, CAST(NULL AS DECIMAL(10,3)) AS base_unit_quantity
+FROM product p
+WHERE p.product_type = 'raw_material' AND p.is_active
+  AND NOT EXISTS (SELECT 1 FROM product_sku k WHERE k.product_id = p.product_id AND k.is_default)
+  AND NOT EXISTS (SELECT 1 FROM product_sku k WHERE k.sku_code = p.product_code || '-SKU-01')
+"""

@@ -10,6 +10,11 @@ from tests.conftest import assert_same, duck
 CASES = [
     (prices.price_anomalies_job, prices.PRICE_ANOMALIES_SQL, ["store_id", "sku_id", "price_date"]),
     (prices.default_sku_coverage_job, prices.DEFAULT_SKU_COVERAGE_SQL, ["materials"]),
+    (prices.supplier_price_history_job, prices.SUPPLIER_PRICE_HISTORY_SQL, ["sku_id", "supplier_id", "price_date"]),
+    (prices.category_price_overview_job, prices.CATEGORY_PRICE_OVERVIEW_SQL, ["category_id"]),
+    (prices.price_vs_standard_job, prices.PRICE_VS_STANDARD_SQL, ["store_id", "sku_id", "price_date"]),
+    (prices.default_sku_fill_job, prices.DEFAULT_SKU_FILL_SQL, ["product_id"]),
+    (inventory.negative_stock_check_job, inventory.NEGATIVE_STOCK_CHECK_SQL, ["transaction_id"]),
     (inventory.expiry_alerts_job, inventory.EXPIRY_ALERTS_SQL, ["warehouse_id", "product_id", "batch_number"]),
     (catalog.category_counts_job, catalog.CATEGORY_COUNTS_SQL, ["category_id"]),
     (catalog.store_directory_job, catalog.STORE_DIRECTORY_SQL, ["store_id"]),
@@ -41,7 +46,8 @@ def test_order_query_matches_sql(spark, sf001, job, sql, keys):
 def test_query_matches_sql(spark, sf001, job, sql, keys):
     # Rates rounded to cents from binary doubles may differ by one cent at an
     # exact half between the two engines.
-    assert_same(job(spark, sf001), duck(sf001).execute(sql).df(), keys, rounded=("variance_rate", "coverage_rate"))
+    assert_same(job(spark, sf001), duck(sf001).execute(sql).df(), keys, rounded=("variance_rate", "coverage_rate", "change_rate", "anomaly_rate", "avg_variance_rate",
+                         "avg_abs_variance_rate"))
 
 
 @pytest.mark.parametrize("job,sql", [(prices.price_anomalies_job, prices.PRICE_ANOMALIES_SQL),
