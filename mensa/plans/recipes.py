@@ -483,3 +483,33 @@ def semi_finished_allocation(bom: DataFrame, product: DataFrame) -> DataFrame:
 def semi_finished_allocation_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return semi_finished_allocation(bom_table(t), t.dim("product"))
+
+# Products on a cycle of current approved recipe edges with the shortest
+# cycle length; a shortest cycle has at most as many edges as the graph.
+BOM_CYCLE_REPORT_SQL = """
+WITH RECURSIVE edges AS (
+  SELECT DISTINCT product_id AS src, ingredient_id AS dst FROM recipe_line
+  WHERE is_current AND status = 'approved' AND line_no IS NOT NULL AND ingredient_id IS NOT NULL
+),
+walk(src, node, len) AS (
+  SELECT src, dst, 1 FROM edges
+  UNION
+  SELECT w.src, e.dst, w.len + 1 FROM walk w JOIN edges e ON e.src = w.node
+  WHERE w.node <> w.src AND w.len < (SELECT count(*) FROM edges)
+)
+SELECT src AS product_id, CAST(min(len) AS INTEGER) AS cycle_length FROM walk WHERE node = src GROUP BY src
+"""
+
+# Share of each line in its recipe's cost (line price, else the ingredient's standard cost).
+COST_PERCENTAGE_SQL = """
+WITH lines AS (SELECT DISTINCT * FROM recipe_line WHERE line_no IS NOT NULL),
+costed AS (
+  SELECT l.recipe_id, l.line_no,
+         CAST(round(l.quantity * COALESCE(l.unit_price, CAST(p.current_cost AS DECIMAL(18,6)))
+                    / CASE WHEN l.usage_yield_rate IS NULL OR l.usage_yield_rate = 0 THEN 1 ELSE l.usage_yield_rate END,
+                    6) AS DOUBLE) AS cost
+  FROM lines l LEFT JOIN product p ON p.product_id = l.ingredient_id
+)
+SELECT recipe_id, line_no, round(cost / NULLIF(sum(cost) OVER (PARTITION BY recipe_id), 0) * 100, 2) AS cost_percentage
+FROM costed
+"""

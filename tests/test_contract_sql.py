@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from mensa.plans import access, catalog, inventory, orders, prices
+from mensa.plans import access, catalog, inventory, orders, prices, recipes
 from tests.conftest import assert_same, duck
 
 CASES = [
@@ -15,6 +15,8 @@ CASES = [
     (prices.price_vs_standard_job, prices.PRICE_VS_STANDARD_SQL, ["store_id", "sku_id", "price_date"]),
     (prices.default_sku_fill_job, prices.DEFAULT_SKU_FILL_SQL, ["product_id"]),
     (inventory.negative_stock_check_job, inventory.NEGATIVE_STOCK_CHECK_SQL, ["transaction_id"]),
+    (recipes.bom_cycle_report_job, recipes.BOM_CYCLE_REPORT_SQL, ["product_id"]),
+    (recipes.cost_percentage_job, recipes.COST_PERCENTAGE_SQL, ["recipe_id", "line_no"]),
     (inventory.expiry_alerts_job, inventory.EXPIRY_ALERTS_SQL, ["warehouse_id", "product_id", "batch_number"]),
     (catalog.category_counts_job, catalog.CATEGORY_COUNTS_SQL, ["category_id"]),
     (catalog.store_directory_job, catalog.STORE_DIRECTORY_SQL, ["store_id"]),
@@ -47,7 +49,7 @@ def test_query_matches_sql(spark, sf001, job, sql, keys):
     # Rates rounded to cents from binary doubles may differ by one cent at an
     # exact half between the two engines.
     assert_same(job(spark, sf001), duck(sf001).execute(sql).df(), keys, rounded=("variance_rate", "coverage_rate", "change_rate", "anomaly_rate", "avg_variance_rate",
-                         "avg_abs_variance_rate"))
+                         "avg_abs_variance_rate", "cost_percentage"))
 
 
 @pytest.mark.parametrize("job,sql", [(prices.price_anomalies_job, prices.PRICE_ANOMALIES_SQL),
@@ -62,7 +64,9 @@ def test_presentation_order_matches_sql(spark, sf001, job, sql):
     (inventory.expiry_alerts_job, inventory.EXPIRY_ALERTS_SQL, ["warehouse_id", "product_id", "batch_number"]),
     (access.accessible_stores_job, access.ACCESSIBLE_STORES_SQL, ["employee_id", "store_id"]),
     (catalog.store_directory_job, catalog.STORE_DIRECTORY_SQL, ["store_id"]),
-], ids=["expiry_alerts", "accessible_stores", "store_directory"])
+    (recipes.bom_cycle_report_job, recipes.BOM_CYCLE_REPORT_SQL, ["product_id"]),
+    (inventory.negative_stock_check_job, inventory.NEGATIVE_STOCK_CHECK_SQL, ["transaction_id"]),
+], ids=["expiry_alerts", "accessible_stores", "store_directory", "bom_cycle_report", "negative_stock_check"])
 def test_odd_tables_match_sql(spark, tiny, job, sql, keys):
     odd = tiny.replace("sf0.001", "odd")
     assert_same(job(spark, odd), duck(odd).execute(sql).df(), keys)
