@@ -314,3 +314,14 @@ SELECT s.store_id, s.store_code, s.brand_id, s.opened_date, m.manager_id,
 FROM store s LEFT JOIN managers m ON m.store_id = s.store_id
 ORDER BY s.brand_id NULLS LAST, s.opened_date, s.store_id
 """
+
+# Recipe line quantities in the ingredient's base unit (one-hop general rules).
+CONVERT_UNITS_SQL = """
+WITH lines AS (SELECT DISTINCT * FROM recipe_line WHERE line_no IS NOT NULL AND ingredient_id IS NOT NULL),
+rules(unit_code, base_unit, factor) AS (VALUES ('kg', 'g', 1000), ('jin', 'g', 500), ('liang', 'g', 50), ('l', 'ml', 1000))
+SELECT l.recipe_id, l.line_no, l.ingredient_id, p.base_unit,
+       CAST(l.quantity * CASE WHEN l.unit_code = p.base_unit THEN 1 ELSE r.factor END AS DECIMAL(20,3)) AS base_quantity
+FROM lines l JOIN product p ON p.product_id = l.ingredient_id
+LEFT JOIN rules r ON r.unit_code = l.unit_code AND r.base_unit = p.base_unit
+WHERE l.unit_code = p.base_unit OR r.factor IS NOT NULL
+"""

@@ -250,3 +250,16 @@ SELECT transaction_id, warehouse_id, product_id, batch_number, transaction_time,
        CAST(on_hand_after AS DECIMAL(22,3)) AS on_hand_after
 FROM run WHERE on_hand_after < 0
 """
+
+# Stock of each (warehouse, product) before and after every movement.
+LEDGER_BEFORE_AFTER_SQL = """
+WITH moves AS (SELECT DISTINCT * FROM inventory_transaction),
+     run AS (
+       SELECT transaction_id, warehouse_id, product_id, quantity,
+              CAST(sum(quantity) OVER (PARTITION BY warehouse_id, product_id ORDER BY transaction_time, transaction_id
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(22,3)) AS quantity_after
+       FROM moves)
+SELECT transaction_id, warehouse_id, product_id, quantity, CAST(quantity_after - quantity AS DECIMAL(22,3)) AS quantity_before,
+       quantity_after
+FROM run
+"""

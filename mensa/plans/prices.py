@@ -655,3 +655,22 @@ WHERE p.product_type = 'raw_material' AND p.is_active
   AND NOT EXISTS (SELECT 1 FROM product_sku k WHERE k.product_id = p.product_id AND k.is_default)
   AND NOT EXISTS (SELECT 1 FROM product_sku k WHERE k.sku_code = p.product_code || '-SKU-01')
 """
+
+PRICE_MATRIX_SQL = "WITH " + PRICE_CTES + """,
+lat AS (
+    SELECT * FROM approved WHERE base_unit_price IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY store_id, sku_id ORDER BY price_date DESC) = 1
+)
+SELECT l.sku_id,
+       max(CASE WHEN l.store_id = 1 THEN l.base_unit_price END) AS store_1_price,
+       max(CASE WHEN l.store_id = 2 THEN l.base_unit_price END) AS store_2_price,
+       max(CASE WHEN l.store_id = 3 THEN l.base_unit_price END) AS store_3_price,
+       count(DISTINCT l.store_id) AS store_count, min(l.base_unit_price) AS min_price, max(l.base_unit_price) AS max_price,
+       avg(l.base_unit_price) AS avg_price,
+       CASE WHEN avg(l.base_unit_price) > 0
+            THEN (max(l.base_unit_price) - min(l.base_unit_price)) / avg(l.base_unit_price) * 100 ELSE 0 END
+           AS dispersion_rate,
+       max(l.price_date) AS latest_price_date
+FROM lat l JOIN product_sku k ON k.sku_id = l.sku_id AND k.is_active
+GROUP BY l.sku_id
+"""

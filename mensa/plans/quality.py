@@ -459,3 +459,12 @@ def issue_report(t: Tables) -> DataFrame:
 
 def issue_report_job(spark: SparkSession, root: str) -> DataFrame:
     return issue_report(Tables(spark, root))
+
+# Rows and distinct first-column values of every loaded table.
+TABLE_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count, count(DISTINCT {key}) AS distinct_keys FROM {name}"
+    for name, key in (("product", "product_id"), ("recipe_line", "recipe_id"), ("product_sku", "sku_id"),
+                      ("price_threshold", "threshold_id"), ("store", "store_id"), ("staff_role", "employee_id"),
+                      ("sales_order", "order_id"), ("sales_order_item", "order_item_id"),
+                      ("sales_detail", "sales_detail_id"), ("inventory_transaction", "transaction_id"),
+                      ("store_purchase_price", "price_id"), ("platform_daily_export", "export_file")))

@@ -513,3 +513,26 @@ costed AS (
 SELECT recipe_id, line_no, round(cost / NULLIF(sum(cost) OVER (PARTITION BY recipe_id), 0) * 100, 2) AS cost_percentage
 FROM costed
 """
+
+RECIPE_COST_FULL_SQL = ("WITH " + MENU_COST_CTES.split("eligible AS")[0].rstrip().rstrip(",") + """,
+std AS (
+    SELECT recipe_id, CAST(round(CAST(COALESCE(sum(line_cost), 0) AS DECIMAL(38,8)), 2) AS DECIMAL(20,2)) AS total_cost
+    FROM line_cost GROUP BY recipe_id
+),
+heads AS (SELECT DISTINCT recipe_id, product_id, version, brand_id, is_current, yield_quantity, status FROM recipe_line)
+SELECT h.recipe_id, h.product_id, h.version, h.brand_id, h.is_current, h.yield_quantity,
+       COALESCE(s.total_cost, CAST(0 AS DECIMAL(20,2))) AS total_cost,
+       CASE WHEN h.yield_quantity > 0
+            THEN round(CAST(COALESCE(s.total_cost, 0) AS DOUBLE) / CAST(h.yield_quantity AS DOUBLE), 4) END AS unit_cost
+FROM heads h LEFT JOIN std s ON s.recipe_id = h.recipe_id
+WHERE h.status = 'approved'
+""")
+
+RECIPE_COST_CHECK_SQL = "WITH RECURSIVE " + MENU_COST_CTES + """,
+direct AS (
+    SELECT parent_id AS product_id, count(*) AS item_count, sum(line_cost) AS direct_cost FROM eligible GROUP BY 1
+)
+SELECT d.product_id, d.item_count, d.direct_cost, u.unit_cost AS exploded_cost, d.direct_cost - u.unit_cost AS difference
+FROM direct d JOIN product p ON p.product_id = d.product_id AND p.product_type = 'finished'
+JOIN unit_cost u ON u.product_id = d.product_id
+"""

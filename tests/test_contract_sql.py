@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from mensa.plans import access, catalog, inventory, orders, prices, recipes
+from mensa.plans import access, catalog, inventory, orders, prices, quality, recipes
 from tests.conftest import assert_same, duck
 
 CASES = [
@@ -17,6 +17,12 @@ CASES = [
     (inventory.negative_stock_check_job, inventory.NEGATIVE_STOCK_CHECK_SQL, ["transaction_id"]),
     (recipes.bom_cycle_report_job, recipes.BOM_CYCLE_REPORT_SQL, ["product_id"]),
     (recipes.cost_percentage_job, recipes.COST_PERCENTAGE_SQL, ["recipe_id", "line_no"]),
+    (recipes.recipe_cost_full_job, recipes.RECIPE_COST_FULL_SQL, ["recipe_id"]),
+    (recipes.recipe_cost_check_job, recipes.RECIPE_COST_CHECK_SQL, ["product_id"]),
+    (inventory.ledger_before_after_job, inventory.LEDGER_BEFORE_AFTER_SQL, ["transaction_id"]),
+    (prices.price_matrix_job, prices.PRICE_MATRIX_SQL, ["sku_id"]),
+    (catalog.convert_units_job, catalog.CONVERT_UNITS_SQL, ["recipe_id", "line_no"]),
+    (quality.table_counts_job, quality.TABLE_COUNTS_SQL, ["table_name"]),
     (inventory.expiry_alerts_job, inventory.EXPIRY_ALERTS_SQL, ["warehouse_id", "product_id", "batch_number"]),
     (catalog.category_counts_job, catalog.CATEGORY_COUNTS_SQL, ["category_id"]),
     (catalog.store_directory_job, catalog.STORE_DIRECTORY_SQL, ["store_id"]),
