@@ -493,3 +493,33 @@ SELECT CAST(date_trunc('month', s.sales_date) AS DATE) AS month, s.store_id, b.i
 FROM sales s JOIN per_root b ON b.root_product_id = s.product_id
 GROUP BY ALL
 """)
+
+CROSS_STORE_COMPARISON_SQL = "WITH daily AS (" + DUAL_COST_RATE_DAILY_SQL + """),
+per AS (
+    SELECT strftime(d.sales_date, '%Y-%m') AS year_month, p.product_name,
+           max(CASE WHEN d.store_id = 1 THEN d.actual_cost_rate END) AS store1_cost_rate,
+           max(CASE WHEN d.store_id = 2 THEN d.actual_cost_rate END) AS store2_cost_rate
+    FROM daily d JOIN product p ON p.product_id = d.product_id GROUP BY 1, 2
+)
+SELECT *, abs(store1_cost_rate - store2_cost_rate) AS rate_difference FROM per
+"""
+
+COST_VARIANCE_ANALYSIS_SQL = "WITH theo AS (" + INGREDIENT_COST_SUMMARY_SQL + """),
+act AS (
+    SELECT CAST(date_trunc('month', transaction_time) AS DATE) AS month, warehouse_id AS store_id,
+           product_id AS ingredient_id, sum(CAST(-quantity AS DOUBLE)) AS actual
+    FROM (SELECT DISTINCT * FROM inventory_transaction) WHERE transaction_type IN ('consume', 'waste') GROUP BY ALL
+),
+j AS (
+    SELECT COALESCE(t.month, a.month) AS month, COALESCE(t.store_id, a.store_id) AS store_id,
+           COALESCE(t.ingredient_id, a.ingredient_id) AS ingredient_id,
+           COALESCE(t.usage_quantity, 0) AS theoretical_quantity, COALESCE(a.actual, 0) AS actual_quantity
+    FROM theo t FULL JOIN act a ON t.month = a.month AND t.store_id = a.store_id AND t.ingredient_id = a.ingredient_id
+)
+SELECT j.*, actual_quantity - theoretical_quantity AS variance_quantity,
+       round((actual_quantity - theoretical_quantity) / NULLIF(theoretical_quantity, 0) * 100, 2) AS variance_rate,
+       (actual_quantity - theoretical_quantity) * CAST(p.current_cost AS DOUBLE) AS variance_cost,
+       CASE WHEN actual_quantity - theoretical_quantity > 0 THEN 'unfavourable'
+            WHEN actual_quantity - theoretical_quantity < 0 THEN 'favourable' ELSE 'neutral' END AS status
+FROM j LEFT JOIN product p ON p.product_id = j.ingredient_id
+"""

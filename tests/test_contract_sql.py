@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from mensa.plans import access, catalog, inventory, orders, prices, quality, recipes
+from mensa.plans import access, catalog, finance, inventory, orders, prices, quality, recipes
 from tests.conftest import assert_same, duck
 
 CASES = [
@@ -23,6 +23,8 @@ CASES = [
     (prices.price_matrix_job, prices.PRICE_MATRIX_SQL, ["sku_id"]),
     (catalog.convert_units_job, catalog.CONVERT_UNITS_SQL, ["recipe_id", "line_no"]),
     (quality.table_counts_job, quality.TABLE_COUNTS_SQL, ["table_name"]),
+    (finance.cross_store_comparison_job, finance.CROSS_STORE_COMPARISON_SQL, ["year_month", "product_name"]),
+    (finance.cost_variance_analysis_job, finance.COST_VARIANCE_ANALYSIS_SQL, ["month", "store_id", "ingredient_id"]),
     (inventory.expiry_alerts_job, inventory.EXPIRY_ALERTS_SQL, ["warehouse_id", "product_id", "batch_number"]),
     (catalog.category_counts_job, catalog.CATEGORY_COUNTS_SQL, ["category_id"]),
     (catalog.store_directory_job, catalog.STORE_DIRECTORY_SQL, ["store_id"]),
@@ -55,7 +57,8 @@ def test_query_matches_sql(spark, sf001, job, sql, keys):
     # Rates rounded to cents from binary doubles may differ by one cent at an
     # exact half between the two engines.
     assert_same(job(spark, sf001), duck(sf001).execute(sql).df(), keys, rounded=("variance_rate", "coverage_rate", "change_rate", "anomaly_rate", "avg_variance_rate",
-                         "avg_abs_variance_rate", "cost_percentage"))
+                         "avg_abs_variance_rate", "cost_percentage", "store1_cost_rate",
+                         "store2_cost_rate", "rate_difference"))
 
 
 @pytest.mark.parametrize("job,sql", [(prices.price_anomalies_job, prices.PRICE_ANOMALIES_SQL),
