@@ -188,19 +188,17 @@ def sales_summary_rollup(rows: DataFrame) -> DataFrame:
     prev_start = (F.when(F.col("period_type") == "day", F.date_sub("period_start", 1))
                   .when(F.col("period_type") == "week", F.date_sub("period_start", 7))
                   .otherwise(F.add_months("period_start", -1)))
-    prev = cube.select(F.col("period_type").alias("_prev_type"), F.col("period_start").alias("_prev_start"),
-                       F.col("store_id").alias("_prev_store"), F.col("product_id").alias("_prev_product"),
-                       F.col("revenue").alias("_prev_revenue"))
-    joined = cube.withColumn("_want", prev_start).join(
-        prev,
-        (F.col("period_type") == F.col("_prev_type")) & (F.col("_want") == F.col("_prev_start"))
-        & F.col("store_id").eqNullSafe(F.col("_prev_store")) & (F.col("product_id") == F.col("_prev_product")),
-        "left")
-    return joined.select(
+    # The row before in (type, store, product) order is the preceding
+    # period exactly when its start is the expected one; a gap gives null.
+    # A window holds one row per period of one product, so it is bounded by
+    # the length of the history, not by the sales volume.
+    w = Window.partitionBy("period_type", "store_id", "product_id").orderBy("period_start")
+    prev_revenue = F.when(F.lag("period_start").over(w) == prev_start, F.lag("revenue").over(w))
+    return cube.select(
         "period_type", "period_start", "store_id", "product_id",
         "quantity", "presales", "revenue", "cost",
         R.pct(F.col("cost"), F.col("revenue")).alias("actual_cost_rate"),
-        R.pct(F.col("revenue") - F.col("_prev_revenue"), F.col("_prev_revenue")).alias("revenue_growth_rate"))
+        R.pct(F.col("revenue") - prev_revenue, prev_revenue).alias("revenue_growth_rate"))
 
 
 def ingredient_cost_summary(rows: DataFrame, bom: DataFrame) -> DataFrame:
@@ -523,3 +521,26 @@ SELECT j.*, actual_quantity - theoretical_quantity AS variance_quantity,
             WHEN actual_quantity - theoretical_quantity < 0 THEN 'favourable' ELSE 'neutral' END AS status
 FROM j LEFT JOIN product p ON p.product_id = j.ingredient_id
 """
+
+SALES_SUMMARY_ROLLUP_SQL = _sales_sql(""",
+periods AS (
+    SELECT 'day' AS period_type, sales_date AS period_start, * FROM sales
+    UNION ALL SELECT 'week', CAST(date_trunc('week', sales_date) AS DATE), * FROM sales
+    UNION ALL SELECT 'month', CAST(date_trunc('month', sales_date) AS DATE), * FROM sales
+),
+cube AS (
+    SELECT period_type, period_start, store_id, product_id,
+           CAST(sum(sales_quantity) AS DECIMAL(20,2)) AS quantity, CAST(sum(presales_amount) AS DECIMAL(20,2)) AS presales,
+           CAST(sum(product_revenue) AS DECIMAL(20,2)) AS revenue, CAST(sum(cost) AS DECIMAL(20,2)) AS cost
+    FROM periods GROUP BY GROUPING SETS ((period_type, period_start, store_id, product_id),
+                                         (period_type, period_start, product_id))
+)
+SELECT c.*, round(CAST(c.cost AS DOUBLE) / NULLIF(CAST(c.revenue AS DOUBLE), 0) * 100, 2) AS actual_cost_rate,
+       round(CAST(c.revenue - p.revenue AS DOUBLE) / NULLIF(CAST(p.revenue AS DOUBLE), 0) * 100, 2)
+           AS revenue_growth_rate
+FROM cube c LEFT JOIN cube p
+  ON p.period_type = c.period_type AND p.product_id = c.product_id AND p.store_id IS NOT DISTINCT FROM c.store_id
+ AND p.period_start = CASE c.period_type WHEN 'day' THEN c.period_start - INTERVAL 1 DAY
+                                         WHEN 'week' THEN c.period_start - INTERVAL 7 DAY
+                                         ELSE c.period_start - INTERVAL 1 MONTH END
+""")

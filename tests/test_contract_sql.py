@@ -25,6 +25,8 @@ CASES = [
     (quality.table_counts_job, quality.TABLE_COUNTS_SQL, ["table_name"]),
     (finance.cross_store_comparison_job, finance.CROSS_STORE_COMPARISON_SQL, ["year_month", "product_name"]),
     (finance.cost_variance_analysis_job, finance.COST_VARIANCE_ANALYSIS_SQL, ["month", "store_id", "ingredient_id"]),
+    (finance.sales_summary_rollup_job, finance.SALES_SUMMARY_ROLLUP_SQL,
+     ["period_type", "period_start", "store_id", "product_id"]),
     (inventory.expiry_alerts_job, inventory.EXPIRY_ALERTS_SQL, ["warehouse_id", "product_id", "batch_number"]),
     (catalog.category_counts_job, catalog.CATEGORY_COUNTS_SQL, ["category_id"]),
     (catalog.store_directory_job, catalog.STORE_DIRECTORY_SQL, ["store_id"]),
@@ -58,7 +60,8 @@ def test_query_matches_sql(spark, sf001, job, sql, keys):
     # exact half between the two engines.
     assert_same(job(spark, sf001), duck(sf001).execute(sql).df(), keys, rounded=("variance_rate", "coverage_rate", "change_rate", "anomaly_rate", "avg_variance_rate",
                          "avg_abs_variance_rate", "cost_percentage", "store1_cost_rate",
-                         "store2_cost_rate", "rate_difference"))
+                         "store2_cost_rate", "rate_difference", "actual_cost_rate",
+                         "revenue_growth_rate"))
 
 
 @pytest.mark.parametrize("job,sql", [(prices.price_anomalies_job, prices.PRICE_ANOMALIES_SQL),
