@@ -9,13 +9,15 @@ order counts are plain counts and need no extra shuffle.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from mensa.functions import rules as R
 from mensa.operators.dedup import distinct_by, latest_by
-from mensa.plans.recipes import current_recipe_of, unit_cost_table
+from mensa.plans.recipes import MENU_COST_CTES, current_recipe_of, unit_cost_table
 from mensa.session import new_output_path
 from mensa.sources.tables import Tables
 
@@ -732,3 +734,64 @@ FROM (SELECT li.*, p.product_name AS master_name FROM lines li JOIN product p ON
 JOIN latest o ON o.order_id = l.order_id JOIN store s ON s.store_id = o.store_id
 GROUP BY ALL
 """
+
+
+def _with_menu_cost(body: str) -> str:
+    """Conformed-order SQL with the menu cost tables (unit cost, current
+    recipe) in scope; the menu's recipe-line CTE is renamed so both fit."""
+    menu = re.sub(r"\blines\b", "recipe_rows", MENU_COST_CTES)
+    return "WITH RECURSIVE " + menu + ", " + CONFORMED_ORDER_CTES + """,
+current_recipe AS (
+    SELECT product_id, min(recipe_id) AS recipe_id FROM recipe_line
+    WHERE is_current AND status = 'approved' GROUP BY product_id
+),
+enriched AS (
+    SELECT l.order_item_id, l.order_id, l.product_id, l.quantity, l.line_subtotal, l.line_discount, l.line_total,
+           r.recipe_id,
+           CASE WHEN r.recipe_id IS NOT NULL THEN CAST(round(CAST(l.quantity AS DECIMAL(20,4))
+                * CAST(u.unit_cost AS DECIMAL(28,12)), 2) AS DECIMAL(20,2)) END AS theoretical_cost
+    FROM lines l LEFT JOIN current_recipe r ON r.product_id = l.product_id
+    LEFT JOIN unit_cost u ON u.product_id = l.product_id
+)
+""" + body
+
+
+ORDER_ITEM_ENRICH_SQL = _with_menu_cost("""
+SELECT *, CASE WHEN line_subtotal > 0 THEN round(CAST(theoretical_cost AS DOUBLE) / CAST(line_subtotal AS DOUBLE) * 100, 2)
+               END AS standard_cost_rate,
+          CASE WHEN line_total > 0 THEN round(CAST(theoretical_cost AS DOUBLE) / CAST(line_total AS DOUBLE) * 100, 2)
+               END AS actual_cost_rate
+FROM enriched
+""")
+
+PRODUCT_SALES_RANKING_SQL = _with_menu_cost("""
+, g AS (
+    SELECT e.product_id, c.store_id, c.order_date, CAST(sum(e.quantity) AS DECIMAL(20,2)) AS total_quantity,
+           CAST(sum(e.line_subtotal) AS DECIMAL(20,2)) AS presales, CAST(sum(e.line_total) AS DECIMAL(20,2)) AS final,
+           CAST(sum(e.line_discount) AS DECIMAL(20,2)) AS discount,
+           CAST(sum(e.theoretical_cost) AS DECIMAL(20,2)) AS theoretical_cost, count(DISTINCT e.order_id) AS order_count
+    FROM enriched e JOIN completed c ON c.order_id = e.order_id GROUP BY ALL
+)
+SELECT product_id, store_id, order_date, total_quantity, presales, final, discount, theoretical_cost,
+       round(CAST(theoretical_cost AS DOUBLE) / NULLIF(CAST(presales AS DOUBLE), 0) * 100, 2) AS standard_cost_rate,
+       round(CAST(theoretical_cost AS DOUBLE) / NULLIF(CAST(final AS DOUBLE), 0) * 100, 2) AS actual_cost_rate,
+       CAST(final - theoretical_cost AS DECIMAL(20,2)) AS gross_profit,
+       round(CAST(final - theoretical_cost AS DOUBLE) / NULLIF(CAST(final AS DOUBLE), 0) * 100, 2) AS gross_margin_rate,
+       order_count
+FROM g
+""")
+
+TOP_PRODUCTS_SQL = _with_menu_cost("""
+, g AS (
+    SELECT c.store_id, CAST(date_trunc('month', c.order_date) AS DATE) AS month, e.product_id,
+           CAST(sum(e.line_total) AS DECIMAL(20,2)) AS final, sum(e.theoretical_cost) AS cost
+    FROM enriched e JOIN completed c ON c.order_id = e.order_id GROUP BY ALL
+),
+r AS (
+    SELECT *, round(CAST(final - cost AS DOUBLE) / NULLIF(CAST(final AS DOUBLE), 0) * 100, 2) AS gross_margin_rate FROM g
+)
+SELECT store_id, month, CAST(rank AS INTEGER) AS rank, product_id, final, gross_margin_rate FROM (
+    SELECT *, row_number() OVER (PARTITION BY store_id, month ORDER BY gross_margin_rate DESC NULLS LAST, product_id)
+              AS rank FROM r)
+WHERE rank <= 20
+""")

@@ -36,7 +36,8 @@ CASES = [
 
 
 RATES = ("avg_order_value", "share_of_day", "avg_order_amount", "commission_percentage", "avg_daily_orders",
-         "avg_of_daily_order_value", "avg_selling_price", "avg_commission_rate")
+         "avg_of_daily_order_value", "avg_selling_price", "avg_commission_rate", "standard_cost_rate",
+         "actual_cost_rate", "gross_margin_rate")
 ORDER_CASES = [
     (orders.sales_channel_analysis_job, orders.SALES_CHANNEL_ANALYSIS_SQL,
      ["store_id", "order_date", "order_type", "sales_channel"]),
@@ -46,6 +47,9 @@ ORDER_CASES = [
     (orders.hourly_profile_job, orders.HOURLY_PROFILE_SQL, ["hour_of_day"]),
     (orders.package_sales_analysis_job, orders.PACKAGE_SALES_ANALYSIS_SQL, ["product_id", "store_id", "order_date"]),
     (orders.monthly_sales_rollup_job, orders.MONTHLY_SALES_ROLLUP_SQL, ["store_name", "product_name", "month"]),
+    (orders.order_item_enrich_job, orders.ORDER_ITEM_ENRICH_SQL, ["order_item_id"]),
+    (orders.product_sales_ranking_job, orders.PRODUCT_SALES_RANKING_SQL, ["product_id", "store_id", "order_date"]),
+    (orders.top_products_job, orders.TOP_PRODUCTS_SQL, ["store_id", "month", "rank"]),
 ]
 
 
