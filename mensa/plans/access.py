@@ -251,3 +251,38 @@ FROM staff_role r JOIN store s ON s.is_active AND (
   OR (r.scope_type = 'store' AND s.store_id = r.scope_id))
 WHERE r.is_active
 """
+
+
+def _with_unit_cost(body: str) -> str:
+    from mensa.plans.recipes import MENU_COST_CTES
+    return "WITH RECURSIVE " + MENU_COST_CTES + """,
+costs AS (
+    SELECT p.product_id, p.selling_price, CASE WHEN u.has_recipe THEN u.unit_cost END AS cost
+    FROM product p LEFT JOIN unit_cost u ON u.product_id = p.product_id
+    WHERE p.is_active AND p.is_saleable
+)
+""" + body
+
+
+PRODUCT_COST_FULL_SQL = _with_unit_cost("""
+SELECT product_id, selling_price, cost,
+       CASE WHEN cost IS NOT NULL AND selling_price > 0
+            THEN round((CAST(selling_price AS DOUBLE) - cost) / CAST(selling_price AS DOUBLE) * 100, 2) END AS margin_rate
+FROM costs
+""")
+
+PRODUCT_COST_MASKED_SQL = _with_unit_cost("""
+SELECT product_id, selling_price,
+       CASE WHEN cost IS NULL THEN 'not set' WHEN cost < 10 THEN '<10' WHEN cost < 30 THEN '10-30'
+            WHEN cost < 50 THEN '30-50' WHEN cost < 100 THEN '50-100' WHEN cost < 200 THEN '100-200'
+            ELSE '>200' END AS cost_band
+FROM costs
+""")
+
+# Latest order versions of the stores the lowest-id area manager may see.
+ROW_LEVEL_SALES_FILTER_SQL = "WITH visible AS (" + ACCESSIBLE_STORES_SQL + """)
+SELECT o.order_id, o.store_id, o.order_datetime
+FROM (SELECT * FROM sales_order QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY exported_at DESC) = 1) o
+WHERE o.store_id IN (SELECT store_id FROM visible WHERE employee_id =
+                     (SELECT min(employee_id) FROM staff_role WHERE role_code = 'area_manager'))
+"""

@@ -325,3 +325,16 @@ FROM lines l JOIN product p ON p.product_id = l.ingredient_id
 LEFT JOIN rules r ON r.unit_code = l.unit_code AND r.base_unit = p.base_unit
 WHERE l.unit_code = p.base_unit OR r.factor IS NOT NULL
 """
+
+
+def _product_no_cost_sql() -> str:
+    from mensa.plans.recipes import MENU_COST_CTES
+    return "WITH RECURSIVE " + MENU_COST_CTES + """
+SELECT p.product_id, p.product_code, p.category_name, p.selling_price,
+       CASE WHEN NOT u.has_recipe THEN 'no_recipe' ELSE 'zero_cost' END AS reason
+FROM product p JOIN unit_cost u ON u.product_id = p.product_id
+WHERE p.is_active AND p.is_saleable AND (NOT u.has_recipe OR u.unit_cost = 0)
+"""
+
+
+PRODUCT_NO_COST_SQL = _product_no_cost_sql()

@@ -674,3 +674,19 @@ SELECT l.sku_id,
 FROM lat l JOIN product_sku k ON k.sku_id = l.sku_id AND k.is_active
 GROUP BY l.sku_id
 """
+
+# One row per (store, SKU, date): latest recorded, then highest price id.
+PURCHASE_PRICE_MERGE_SQL = """
+SELECT store_id, sku_id, price_date, price_id, supplier_id, purchase_price, purchase_unit, status, recorded_at
+FROM store_purchase_price
+QUALIFY row_number() OVER (PARTITION BY store_id, sku_id, price_date ORDER BY recorded_at DESC, price_id DESC) = 1
+"""
+
+PRICE_COMPARE_ONE_DAY_SQL = "WITH " + PRICE_CTES + """,
+sku AS (SELECT min(sku_id) AS sku_id FROM product_sku WHERE product_id = 3 AND is_default),
+day AS (SELECT max(price_date) AS price_date FROM merged WHERE sku_id = (SELECT sku_id FROM sku))
+SELECT m.store_id, s.store_code, m.purchase_price, m.base_unit_price, m.variance_rate, m.status
+FROM merged m JOIN store s ON s.store_id = m.store_id
+WHERE m.sku_id = (SELECT sku_id FROM sku) AND m.price_date = (SELECT price_date FROM day)
+ORDER BY m.base_unit_price NULLS LAST, m.store_id
+"""

@@ -32,6 +32,12 @@ CASES = [
     (catalog.store_directory_job, catalog.STORE_DIRECTORY_SQL, ["store_id"]),
     (access.effective_roles_job, access.EFFECTIVE_ROLES_SQL, ["employee_id", "role_code", "scope_type", "scope_id"]),
     (access.accessible_stores_job, access.ACCESSIBLE_STORES_SQL, ["employee_id", "store_id"]),
+    (access.product_cost_full_job, access.PRODUCT_COST_FULL_SQL, ["product_id"]),
+    (access.product_cost_masked_job, access.PRODUCT_COST_MASKED_SQL, ["product_id"]),
+    (access.row_level_sales_filter_job, access.ROW_LEVEL_SALES_FILTER_SQL, ["order_id"]),
+    (prices.purchase_price_merge_job, prices.PURCHASE_PRICE_MERGE_SQL, ["store_id", "sku_id", "price_date"]),
+    (prices.price_compare_one_day_job, prices.PRICE_COMPARE_ONE_DAY_SQL, ["store_id"]),
+    (catalog.product_no_cost_job, catalog.PRODUCT_NO_COST_SQL, ["product_id"]),
 ]
 
 
@@ -65,7 +71,7 @@ def test_query_matches_sql(spark, sf001, job, sql, keys):
     assert_same(job(spark, sf001), duck(sf001).execute(sql).df(), keys, rounded=("variance_rate", "coverage_rate", "change_rate", "anomaly_rate", "avg_variance_rate",
                          "avg_abs_variance_rate", "cost_percentage", "store1_cost_rate",
                          "store2_cost_rate", "rate_difference", "actual_cost_rate",
-                         "revenue_growth_rate"))
+                         "revenue_growth_rate", "margin_rate"))
 
 
 @pytest.mark.parametrize("job,sql", [(prices.price_anomalies_job, prices.PRICE_ANOMALIES_SQL),
