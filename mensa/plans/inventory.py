@@ -263,3 +263,13 @@ SELECT transaction_id, warehouse_id, product_id, quantity, CAST(quantity_after -
        quantity_after
 FROM run
 """
+
+# The twenty newest distinct movements per (warehouse, product).
+LEDGER_RECENT_SQL = """
+SELECT warehouse_id, product_id, CAST(rank AS INTEGER) AS rank, transaction_id, transaction_type, transaction_time,
+       quantity
+FROM (SELECT *, row_number() OVER (PARTITION BY warehouse_id, product_id
+                                   ORDER BY transaction_time DESC, transaction_id DESC) AS rank
+      FROM (SELECT DISTINCT * FROM inventory_transaction))
+WHERE rank <= 20
+"""

@@ -795,3 +795,6 @@ SELECT store_id, month, CAST(rank AS INTEGER) AS rank, product_id, final, gross_
               AS rank FROM r)
 WHERE rank <= 20
 """)
+
+# What the streaming twin of line costing holds once the stream is read to its end.
+STREAM_SALES_COST_SQL = ORDER_ITEM_ENRICH_SQL.replace("SELECT *, CASE WHEN line_subtotal", "SELECT order_item_id, product_id, theoretical_cost, CASE WHEN line_subtotal", 1)

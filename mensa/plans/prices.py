@@ -690,3 +690,10 @@ FROM merged m JOIN store s ON s.store_id = m.store_id
 WHERE m.sku_id = (SELECT sku_id FROM sku) AND m.price_date = (SELECT price_date FROM day)
 ORDER BY m.base_unit_price NULLS LAST, m.store_id
 """
+
+# Anomalous prices by price id, whatever their status (the alert stream's final table).
+STREAM_PRICE_ALERTS_SQL = "WITH " + PRICE_CTES + """
+SELECT DISTINCT price_id, store_id, sku_id, variance_rate, variance_level,
+       CAST(CASE WHEN variance_level IN ('critical', 'critical_low') THEN 1 ELSE 2 END AS INTEGER) AS severity
+FROM priced WHERE variance_level IN ('critical', 'high', 'critical_low', 'low')
+"""

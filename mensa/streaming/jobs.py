@@ -304,3 +304,26 @@ def stream_inventory_job(spark: SparkSession, root: str) -> DataFrame:
     return sink.read(spark).select("warehouse_id", "product_id",
                                    F.col("on_hand").cast("decimal(22,3)").alias("on_hand"), "avg_cost",
                                    "late_count")
+
+
+# --------------------------------------------------------------------------
+# reference SQL (DuckDB) over the whole tables: what each stream's final table holds
+
+STREAM_DEDUP_UPSERT_SQL = """
+SELECT DISTINCT order_id, store_id, order_status, guest_count, exported_at FROM sales_order
+QUALIFY rank() OVER (PARTITION BY order_id ORDER BY exported_at DESC) = 1
+"""
+
+STREAM_ORDER_TOTALS_SQL = """
+WITH items AS (SELECT DISTINCT * FROM sales_order_item),
+lines AS (
+    SELECT i.order_id, CAST(round(i.quantity * i.unit_price, 2) AS DECIMAL(20,2)) AS line_subtotal,
+           CAST(round(round(i.quantity * i.unit_price, 2) * COALESCE(i.discount_rate, 0), 2) AS DECIMAL(20,2))
+               AS line_discount,
+           CAST(round(i.quantity * i.actual_price, 2) AS DECIMAL(20,2)) AS line_total
+    FROM items i JOIN product p ON p.product_code = i.product_code
+)
+SELECT order_id, count(*) AS line_count, CAST(sum(line_subtotal) AS DECIMAL(20,2)) AS subtotal_amount,
+       CAST(sum(line_discount) AS DECIMAL(20,2)) AS discount_amount, CAST(sum(line_total) AS DECIMAL(20,2)) AS final_amount
+FROM lines GROUP BY order_id
+"""

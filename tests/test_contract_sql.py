@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from mensa.plans import access, catalog, finance, inventory, orders, prices, quality, recipes
+from mensa.streaming import jobs as streams
 from tests.conftest import assert_same, duck
 
 CASES = [
@@ -38,6 +39,11 @@ CASES = [
     (prices.purchase_price_merge_job, prices.PURCHASE_PRICE_MERGE_SQL, ["store_id", "sku_id", "price_date"]),
     (prices.price_compare_one_day_job, prices.PRICE_COMPARE_ONE_DAY_SQL, ["store_id"]),
     (catalog.product_no_cost_job, catalog.PRODUCT_NO_COST_SQL, ["product_id"]),
+    (inventory.ledger_recent_job, inventory.LEDGER_RECENT_SQL, ["warehouse_id", "product_id", "rank"]),
+    (streams.stream_dedup_upsert_job, streams.STREAM_DEDUP_UPSERT_SQL, ["order_id"]),
+    (streams.stream_order_totals_job, streams.STREAM_ORDER_TOTALS_SQL, ["order_id"]),
+    (streams.stream_sales_cost_job, orders.STREAM_SALES_COST_SQL, ["order_item_id"]),
+    (streams.stream_price_alerts_job, prices.STREAM_PRICE_ALERTS_SQL, ["price_id"]),
 ]
 
 
@@ -71,7 +77,8 @@ def test_query_matches_sql(spark, sf001, job, sql, keys):
     assert_same(job(spark, sf001), duck(sf001).execute(sql).df(), keys, rounded=("variance_rate", "coverage_rate", "change_rate", "anomaly_rate", "avg_variance_rate",
                          "avg_abs_variance_rate", "cost_percentage", "store1_cost_rate",
                          "store2_cost_rate", "rate_difference", "actual_cost_rate",
-                         "revenue_growth_rate", "margin_rate"))
+                         "revenue_growth_rate", "margin_rate", "standard_cost_rate",
+                         "actual_cost_rate"))
 
 
 @pytest.mark.parametrize("job,sql", [(prices.price_anomalies_job, prices.PRICE_ANOMALIES_SQL),
