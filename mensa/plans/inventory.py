@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from mensa.operators.dedup import distinct_by
-from mensa.operators.scan import affine_map, compose_in_order, running_sum
+from mensa.operators.scan import affine_map, block_names, compose_in_order, running_sum
+from mensa.operators.stage import stage
 from mensa.session import new_output_path
 from mensa.sources.tables import Tables
 
@@ -28,14 +29,19 @@ def ledger(inventory_transaction: DataFrame) -> DataFrame:
     return distinct_by(inventory_transaction, "transaction_id")
 
 
-def day_block():
-    return F.to_date("transaction_time")
+def time_blocks():
+    """Blocks of the ledger scan: calendar days of the movement time, cut
+    into minutes, so one task holds at most one minute of one key."""
+    return [F.to_date("transaction_time"), F.date_trunc("minute", "transaction_time")]
 
 
-def with_balance(moves: DataFrame, keys=BATCH_KEYS, copies_of: str | None = None) -> DataFrame:
+def with_balance(moves: DataFrame, keys=BATCH_KEYS, copies_of: str | None = None,
+                 stage_rows: bool = True) -> DataFrame:
     """Movements with ``on_hand_after``, the running stock of their key.
-    ``copies_of="transaction_id"`` drops repeated movements on the way."""
-    return running_sum(moves, keys, ORDER, "quantity", day_block(), "on_hand_after", copies_of=copies_of)
+    ``copies_of="transaction_id"`` drops repeated movements on the way; with
+    ``stage_rows`` false the caller stages the result itself."""
+    return running_sum(moves, keys, ORDER, "quantity", time_blocks(), "on_hand_after", copies_of=copies_of,
+                       stage_rows=stage_rows)
 
 
 def negative_movements(moves: DataFrame, copies_of: str | None = None) -> DataFrame:
@@ -136,34 +142,40 @@ def post_ledger(moves: DataFrame, keys=BATCH_KEYS, copies_of: str | None = None)
     """Balance per key with moving-average cost, last purchase price, last
     movement time and whether stock was ever negative.
 
-    One aggregation per (key, day) composes the day's average-cost maps and
-    sums the day; a second per key composes the day results in order.  A
-    group never holds more than one key-day of movements, or one summary per
-    day of a key."""
+    One aggregation per (key, day, minute) composes that minute's
+    average-cost maps and sums it; the minute results are composed per
+    (key, day) and the day results per key, each in time order.  A group
+    never holds more than one key-minute of movements, the minutes of one
+    key-day, or one summary per day of a key."""
     return post_balances(with_balance(moves, keys, copies_of), keys)
 
 
 def post_balances(balanced: DataFrame, keys=BATCH_KEYS) -> DataFrame:
     """``post_ledger`` over movements that already carry their running balance."""
     keys = list(keys)
+    blocks = block_names(len(time_blocks()))
     rows = moving_average_maps(balanced)
     order = F.struct(*[F.col(c) for c in ORDER])
     priced = F.col("_first") | (F.col("transaction_type") == "purchase")
-    per_day = rows.groupBy(*keys, "_block").agg(
+    summary = rows.groupBy(*keys, *blocks).agg(
         compose_in_order(affine_map(F.col("_a"), F.col("_b"), F.col("_n"), F.col("_t")), order).alias("_m"),
         F.sum("quantity").alias("_q"),
         F.max_by(F.when(priced, F.struct(F.col("unit_cost").alias("c"))), F.when(priced, order)).alias("_lpp"),
         F.max(F.when(priced, order)).alias("_lpp_at"),
         F.max("transaction_time").alias("_last"),
         F.min("on_hand_after").alias("_low"))
-    per_key = per_day.groupBy(*keys).agg(
-        compose_in_order(F.col("_m"), F.col("_block")).alias("_m"),
-        F.sum("_q").cast("decimal(22,3)").alias("on_hand"),
-        F.max_by("_lpp", "_lpp_at")["c"].alias("last_purchase_price"),
-        F.max("_last").alias("last_movement"),
-        (F.min("_low") < 0).alias("ever_negative"))
-    return per_key.select(*keys, "on_hand", F.when(~F.col("_m.n"), F.col("_m.b")).alias("avg_cost"),
-                          "last_purchase_price", "last_movement", "ever_negative")
+    for i in range(len(blocks) - 1, -1, -1):
+        summary = summary.groupBy(*keys, *blocks[:i]).agg(
+            compose_in_order(F.col("_m"), F.col(blocks[i])).alias("_m"),
+            F.sum("_q").alias("_q"),
+            F.max_by("_lpp", "_lpp_at").alias("_lpp"),
+            F.max("_lpp_at").alias("_lpp_at"),
+            F.max("_last").alias("_last"),
+            F.min("_low").alias("_low"))
+    return summary.select(*keys, F.col("_q").cast("decimal(22,3)").alias("on_hand"),
+                          F.when(~F.col("_m.n"), F.col("_m.b")).alias("avg_cost"),
+                          F.col("_lpp")["c"].alias("last_purchase_price"),
+                          F.col("_last").alias("last_movement"), (F.col("_low") < 0).alias("ever_negative"))
 
 
 # --------------------------------------------------------------------------
@@ -173,7 +185,8 @@ def post_balances(balanced: DataFrame, keys=BATCH_KEYS) -> DataFrame:
 def inventory_ledger_post_job(spark: SparkSession, root: str) -> DataFrame:
     """Writes the balance table and the quarantine of movements that drive
     stock negative; returns the balances."""
-    balanced = with_balance(Tables(spark, root).inventory_transaction, BATCH_KEYS, "transaction_id")
+    balanced = stage(with_balance(Tables(spark, root).inventory_transaction, BATCH_KEYS, "transaction_id",
+                                  stage_rows=False), "ledger_balance")
     path = new_output_path(spark, "inventory_balance")
     post_balances(balanced).write.mode("error").parquet(path)
     negatives_of(balanced).write.mode("error").parquet(new_output_path(spark, "inventory_negative"))

@@ -89,19 +89,22 @@ def test_moving_average_worked_example(spark):
 
 
 def test_running_sum_splits_a_hot_key_into_blocks(spark):
-    # one key holds every row, spread over 40 days; the scan must equal a plain cumulative sum
+    # one key holds every row, spread over 40 days with several rows per
+    # minute; the scan must equal a plain cumulative sum at every level split
     n = 4000
     df = spark.range(n).select(
         F.lit(1).alias("k"), F.col("id").alias("seq"),
-        F.timestamp_add("MINUTE", F.col("id") * 15, F.lit("2025-01-01 00:00:00").cast("timestamp_ntz")).alias("ts"),
+        F.timestamp_add("SECOND", F.col("id") * 870, F.lit("2025-01-01 00:00:00").cast("timestamp_ntz")).alias("ts"),
         ((F.col("id") % 7) - 3).cast("decimal(12,3)").alias("q"))
-    out = running_sum(df, ["k"], ["ts", "seq"], "q", F.to_date("ts"), "run").select("seq", "run").toPandas()
-    out = out.sort_values("seq")
     expected = pd.Series([((i % 7) - 3) for i in range(n)]).cumsum()
-    assert [float(x) for x in out["run"]] == [float(x) for x in expected]
-    plan = running_sum(df, ["k"], ["ts", "seq"], "q", F.to_date("ts"), "run")._jdf.queryExecution() \
-        .executedPlan().toString()
-    assert "_block" in plan
+    for blocks in (F.to_date("ts"), [F.to_date("ts"), F.date_trunc("hour", "ts"), F.date_trunc("minute", "ts")]):
+        out = running_sum(df, ["k"], ["ts", "seq"], "q", blocks, "run")
+        got = out.select("seq", "run", "_rows_before", "_block_rank").toPandas().sort_values("seq")
+        assert [float(x) for x in got["run"]] == [float(x) for x in expected]
+        assert list(got["_rows_before"] + got["_block_rank"]) == list(range(1, n + 1))
+    plan = running_sum(df, ["k"], ["ts", "seq"], "q", [F.to_date("ts"), F.date_trunc("minute", "ts")], "run") \
+        ._jdf.queryExecution().executedPlan().toString()
+    assert "_b0" in plan and "_b1" in plan
 
 
 def test_negative_and_before_after(spark, sf001):
