@@ -165,26 +165,25 @@ def sales_summary_rollup(rows: DataFrame) -> DataFrame:
     """Day, week (Monday) and month periods, per store and all stores (null
     store), per product, with the revenue growth on the preceding period.
 
-    Rows are summed once per store and day; weeks, months and the all-store
-    level are re-aggregated from that much smaller daily table.
+    Each row is emitted once per period type and per store level (its own
+    store and all stores) and everything is summed in one aggregation; the
+    map-side partial step collapses the six copies per row before the
+    shuffle, so the cube costs one shuffle and a hot store or product is
+    summed on every partition first.
     """
-    daily = rows.groupBy("store_id", F.col("sales_date").alias("day"), "product_id").agg(
-        F.sum("sales_quantity").alias("quantity"), F.sum("presales_amount").alias("presales"),
-        F.sum("product_revenue").alias("revenue"), F.sum("cost").alias("cost"))
-    periods = daily.select(
-        "store_id", "product_id", "quantity", "presales", "revenue", "cost",
-        F.explode(F.array(
-            F.struct(F.lit("day").alias("period_type"), F.col("day").alias("period_start")),
-            F.struct(F.lit("week").alias("period_type"),
-                     F.to_date(F.date_trunc("week", F.col("day"))).alias("period_start")),
-            F.struct(F.lit("month").alias("period_type"), F.trunc("day", "month").alias("period_start")),
-        )).alias("p")).select("p.*", "store_id", "product_id", "quantity", "presales", "revenue", "cost")
-    measures = [F.sum(c).cast("decimal(20,2)").alias(c) for c in ("quantity", "presales", "revenue", "cost")]
-    per_store = periods.groupBy("period_type", "period_start", "store_id", "product_id").agg(*measures)
-    all_stores = (per_store.groupBy("period_type", "period_start", "product_id").agg(
-        *[F.sum(c).cast("decimal(20,2)").alias(c) for c in ("quantity", "presales", "revenue", "cost")])
-        .withColumn("store_id", F.lit(None).cast("bigint")))
-    cube = per_store.unionByName(all_stores)
+    day = F.col("sales_date")
+    starts = (("day", day), ("week", F.to_date(F.date_trunc("week", day))), ("month", F.trunc(day, "month")))
+    levels = (F.col("store_id"), F.lit(None).cast("bigint"))
+    periods = rows.select(
+        "product_id", "sales_quantity", "presales_amount", "product_revenue", "cost",
+        F.explode(F.array(*[F.struct(F.lit(kind).alias("period_type"), start.alias("period_start"),
+                                     store.alias("store_id"))
+                            for kind, start in starts for store in levels])).alias("p"))
+    cube = periods.groupBy("p.period_type", "p.period_start", "p.store_id", "product_id").agg(
+        F.sum("sales_quantity").cast("decimal(20,2)").alias("quantity"),
+        F.sum("presales_amount").cast("decimal(20,2)").alias("presales"),
+        F.sum("product_revenue").cast("decimal(20,2)").alias("revenue"),
+        F.sum("cost").cast("decimal(20,2)").alias("cost"))
     prev_start = (F.when(F.col("period_type") == "day", F.date_sub("period_start", 1))
                   .when(F.col("period_type") == "week", F.date_sub("period_start", 7))
                   .otherwise(F.add_months("period_start", -1)))
