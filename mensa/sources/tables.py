@@ -24,6 +24,10 @@ ALL_TABLES = (
 
 # Largest number of rows a side may have to be broadcast to every executor.
 BROADCAST_ROW_LIMIT = 2_000_000
+# Largest estimated size of a broadcast side; a session may lower or raise it
+# with ``spark.mensa.broadcast.maxBytes``.
+BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
+BROADCAST_BYTES_CONF = "spark.mensa.broadcast.maxBytes"
 
 # Row counts of master tables, per application and file snapshot.
 _ROW_COUNTS: dict[tuple, int] = {}
@@ -78,11 +82,19 @@ class Tables:
         """A master table (or a frame with at most as many rows as it) marked
         for broadcast when its row count is within the broadcast limit."""
         frame = self.read(name) if df is None else df
-        if self.row_count(name) <= BROADCAST_ROW_LIMIT:
-            return F.broadcast(frame)
-        return frame
+        return bounded_broadcast(frame, self.row_count(name))
+
+
+def estimated_bytes(df: DataFrame, rows: int) -> int:
+    """``rows`` times Spark's per-row size estimate of ``df``'s columns."""
+    return rows * int(df._jdf.schema().defaultSize())
 
 
 def bounded_broadcast(df: DataFrame, bound_rows: int) -> DataFrame:
-    """Broadcast ``df`` only when a known upper bound on its rows is small."""
-    return F.broadcast(df) if bound_rows <= BROADCAST_ROW_LIMIT else df
+    """Broadcast ``df`` only when a known upper bound on its rows is small
+    and those rows, at the schema's estimated width, fit the byte limit;
+    otherwise leave the join to a shuffle."""
+    limit = int(df.sparkSession.conf.get(BROADCAST_BYTES_CONF, str(BROADCAST_BYTE_LIMIT)))
+    if bound_rows <= BROADCAST_ROW_LIMIT and estimated_bytes(df, bound_rows) <= limit:
+        return F.broadcast(df)
+    return df

@@ -89,3 +89,17 @@ def test_missing_quantities_matches_sql(spark, sf001):
     assert_same(got, expected, ["recipe_id", "line_no"])
     order = [(r.recipe_code, r.line_no) for r in got.collect()]
     assert order == sorted(order)
+
+
+def test_broadcast_needs_rows_and_bytes_within_limits(spark, sf001):
+    from mensa.sources import tables
+    t = Tables(spark, sf001)
+    small = t.dim("store")
+    assert "broadcast" in small._jdf.queryExecution().analyzed().toString().lower()
+    spark.conf.set(tables.BROADCAST_BYTES_CONF, "1")
+    try:
+        wide = Tables(spark, sf001).dim("store")
+        assert "broadcast" not in wide._jdf.queryExecution().analyzed().toString().lower()
+    finally:
+        spark.conf.unset(tables.BROADCAST_BYTES_CONF)
+    assert tables.estimated_bytes(t.store, 10) == 10 * t.store._jdf.schema().defaultSize()
