@@ -82,6 +82,8 @@ def effective_permissions(staff_role: DataFrame, store: DataFrame, role_permissi
                               & (F.col("effective_date").isNull() | (F.col("effective_date") <= day))
                               & (F.col("expiry_date").isNull() | (F.col("expiry_date") >= day))
                               & F.col("scope_type").isin("global", "store"))
+    # The permission table has one row per (role, permission): a
+    # configuration list, not data that grows with the business.
     held = (grants.select("employee_id", "role_code", "scope_type",
                           F.when(F.col("scope_type") == "store", F.col("scope_id")).alias("scope_id"))
             .join(F.broadcast(role_permission.select("role_code", "permission_code").distinct()), "role_code"))

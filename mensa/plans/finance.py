@@ -15,9 +15,9 @@ from pyspark.sql.window import Window
 
 from mensa.functions import rules as R
 from mensa.operators.dedup import distinct_by
-from mensa.plans.recipes import bom_table, unit_cost_table
+from mensa.plans.recipes import bom_table, menu_table_rows, unit_cost_table
 from mensa.session import new_output_path
-from mensa.sources.tables import Tables
+from mensa.sources.tables import Tables, bounded_broadcast
 
 
 def sales_rows(sales_detail: DataFrame, store: DataFrame, product: DataFrame,
@@ -200,19 +200,24 @@ def sales_summary_rollup(rows: DataFrame) -> DataFrame:
         R.pct(F.col("revenue") - prev_revenue, prev_revenue).alias("revenue_growth_rate"))
 
 
-def ingredient_cost_summary(rows: DataFrame, bom: DataFrame) -> DataFrame:
+def ingredient_cost_summary(rows: DataFrame, bom: DataFrame, bom_rows: int | None = None) -> DataFrame:
     """Theoretical raw-material usage and cost implied by sales.
 
     Sales are first summed per (month, store, product); only that small
     table meets the per-product requirement table, so the fan-out to
     ingredients happens after the heavy aggregation.  Usage is linear in the
-    sold quantity, so this equals costing every sales row separately.
+    sold quantity, so this equals costing every sales row separately.  The
+    requirement table has at most ``bom_rows`` rows (the exploded menu); it
+    is broadcast when that bound passes the size check, and otherwise left to
+    the adaptive planner, which broadcasts on measured sizes only.
     """
     per_root = bom.groupBy(F.col("root_product_id").alias("product_id"), "ingredient_id").agg(
         F.sum("total_quantity").alias("unit_quantity"), F.sum("total_cost").alias("unit_cost"))
+    if bom_rows is not None:
+        per_root = bounded_broadcast(per_root, bom_rows)
     sold = rows.groupBy(F.trunc("sales_date", "month").alias("month"), "store_id", "product_id").agg(
         F.sum(R.dbl(F.col("sales_quantity"))).alias("qty"), F.count(F.lit(1)).alias("n"))
-    joined = sold.join(F.broadcast(per_root), "product_id")
+    joined = sold.join(per_root, "product_id")
     agg = joined.groupBy("month", "store_id", "ingredient_id").agg(
         F.sum(F.col("qty") * F.col("unit_quantity")).alias("usage_quantity"),
         F.sum(F.col("qty") * F.col("unit_cost")).alias("usage_cost"),
@@ -354,14 +359,18 @@ def sales_summary_rollup_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _usage(t: Tables) -> DataFrame:
+    bom = bom_table(t)
+    return ingredient_cost_summary(_rows(t), bom, menu_table_rows(t, "explode_bom", bom))
+
+
 def ingredient_cost_summary_job(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return ingredient_cost_summary(_rows(t), bom_table(t))
+    return _usage(Tables(spark, root))
 
 
 def cost_variance_analysis_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    usage = ingredient_cost_summary(_rows(t), bom_table(t))
+    usage = _usage(t)
     return cost_variance_analysis(usage, t.inventory_transaction, t.dim("product"))
 
 

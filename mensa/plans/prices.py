@@ -232,6 +232,7 @@ def price_compare_one_day(merged: DataFrame, sku: DataFrame, store: DataFrame, p
     default SKU, on the newest date with a price row), cheapest first."""
     target = (sku.where((F.col("product_id") == product_id) & F.coalesce("is_default", F.lit(False)))
               .agg(F.min("sku_id").alias("sku_id")))
+    # ``target`` and ``day`` are global aggregates: exactly one row each.
     rows = merged.join(F.broadcast(target), "sku_id")
     day = rows.agg(F.max("price_date").alias("price_date"))
     picked = rows.join(F.broadcast(day), "price_date")

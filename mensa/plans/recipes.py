@@ -299,6 +299,17 @@ def _menu_table(t: Tables, name: str, build) -> DataFrame:
     return spark.read.parquet(path)
 
 
+_MENU_TABLE_ROWS: dict[tuple, int] = {}
+
+
+def menu_table_rows(t: Tables, name: str, df: DataFrame) -> int:
+    """Rows of a written menu table, counted once per menu snapshot."""
+    key = (t.spark.sparkContext.applicationId, t.root, name, t.fingerprint("recipe_line", "product"))
+    if key not in _MENU_TABLE_ROWS:
+        _MENU_TABLE_ROWS[key] = df.count()
+    return _MENU_TABLE_ROWS[key]
+
+
 def bom_table(t: Tables) -> DataFrame:
     """Exploded raw-material requirement per (root, level, ingredient)."""
     return _menu_table(t, "explode_bom", lambda: explode_bom(t.recipe_line, t.dim("product")))
