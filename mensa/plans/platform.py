@@ -166,3 +166,82 @@ def platform_monthly_summary_job(spark: SparkSession, root: str) -> DataFrame:
 
 def platform_funnel_job(spark: SparkSession, root: str) -> DataFrame:
     return platform_funnel(_metrics(Tables(spark, root)))
+
+
+# --------------------------------------------------------------------------
+# reference SQL (DuckDB) used by the tests
+
+
+def _count_sql(c: str) -> str:
+    return f"COALESCE(TRY_CAST(replace(trim({c}), ',', '') AS BIGINT), 0)"
+
+
+def _amount_sql(c: str) -> str:
+    return f"COALESCE(TRY_CAST(replace(trim({c}), ',', '') AS DECIMAL(12,2)), 0)"
+
+
+def _rate_sql(c: str) -> str:
+    return (f"CASE WHEN ends_with(trim({c}), '%') THEN TRY_CAST(regexp_replace(trim({c}), '%$', '') AS DOUBLE) / 100 "
+            f"ELSE TRY_CAST(trim({c}) AS DOUBLE) END")
+
+
+_TYPED_COLUMNS = (
+    [(c, _count_sql(c)) for c in ("exposure_count", "visit_users", "order_count", "transaction_users", "consume_count",
+                                  "new_customer_users", "old_customer_users", "new_review_count")]
+    + [(f"{kind}_users_{s}", _count_sql(f"{kind}_users_{s}")) for kind in ("exposure", "visit", "purchase")
+       for s in SOURCES]
+    + [(c, _amount_sql(c)) for c in ("gmv_before_discount", "gmv_after_discount", "consume_amount", "refund_amount")]
+    + [(c, _rate_sql(c)) for c in ("exposure_visit_rate", "positive_rate")])
+
+PLATFORM_METRICS_CTES = """
+shops AS (SELECT platform_shop_id, min(store_id) AS store_id FROM store WHERE platform_shop_id IS NOT NULL GROUP BY 1),
+parsed AS (
+    SELECT e.*, s.store_id,
+           CASE e.platform_code WHEN 'MT' THEN 1 WHEN 'DP' THEN 2 WHEN 'DY' THEN 3 END AS platform_id,
+           COALESCE(CAST(TRY_STRPTIME(trim(e.report_date), '%Y-%m-%d') AS DATE),
+                    CAST(TRY_STRPTIME(trim(e.report_date), '%Y/%m/%d') AS DATE)) AS d
+    FROM platform_daily_export e JOIN shops s ON s.platform_shop_id = e.platform_shop_id
+    WHERE regexp_full_match(e.platform_shop_id, '[0-9]+')
+),
+metrics AS (
+    SELECT d AS report_date, store_id, platform_id, """ + ", ".join(f"{expr} AS {name}" for name, expr in _TYPED_COLUMNS) + """
+    FROM parsed WHERE d IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY d, store_id, platform_id ORDER BY exported_at DESC, row_no DESC) = 1
+)
+"""
+
+PLATFORM_METRICS_LOAD_SQL = "WITH " + PLATFORM_METRICS_CTES + """
+SELECT report_date, store_id, platform_id, exposure_count, visit_users, order_count, transaction_users,
+       gmv_before_discount, gmv_after_discount, refund_amount, exposure_visit_rate, positive_rate
+FROM metrics
+"""
+
+PLATFORM_MONTHLY_SUMMARY_SQL = "WITH " + PLATFORM_METRICS_CTES + """
+SELECT CAST(date_trunc('month', report_date) AS DATE) AS report_month, store_id, platform_id,
+       sum(exposure_count) AS total_exposure, sum(visit_users) AS total_visitors,
+       CAST(sum(gmv_before_discount) AS DECIMAL(22,2)) AS total_gmv_before,
+       CAST(sum(gmv_after_discount) AS DECIMAL(22,2)) AS total_gmv_after,
+       sum(order_count) AS total_orders, sum(transaction_users) AS total_buyers,
+       CAST(sum(consume_amount) AS DECIMAL(22,2)) AS total_consumed, sum(consume_count) AS total_consume_count,
+       CAST(sum(refund_amount) AS DECIMAL(22,2)) AS total_refund, sum(new_customer_users) AS total_new_customers,
+       sum(old_customer_users) AS total_old_customers, sum(new_review_count) AS total_new_reviews,
+       avg(exposure_visit_rate) AS avg_visit_rate, avg(positive_rate) AS avg_positive_rate
+FROM metrics GROUP BY ALL
+"""
+
+PLATFORM_FUNNEL_SQL = "WITH " + PLATFORM_METRICS_CTES + """,
+per_source AS (
+""" + "\nUNION ALL\n".join(
+    f"    SELECT CAST(date_trunc('month', report_date) AS DATE) AS report_month, store_id, platform_id, '{s}' AS source, "
+    f"exposure_users_{s} AS exposure_users, visit_users_{s} AS visit_users, purchase_users_{s} AS purchase_users "
+    f"FROM metrics" for s in SOURCES) + """
+),
+agg AS (
+    SELECT report_month, store_id, platform_id, source, sum(exposure_users) AS exposure_users,
+           sum(visit_users) AS visit_users, sum(purchase_users) AS purchase_users
+    FROM per_source GROUP BY ALL
+)
+SELECT *, round(CAST(visit_users AS DOUBLE) / NULLIF(exposure_users, 0) * 100, 2) AS visit_rate,
+       round(CAST(purchase_users AS DOUBLE) / NULLIF(visit_users, 0) * 100, 2) AS purchase_rate
+FROM agg
+"""

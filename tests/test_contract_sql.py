@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from mensa.plans import access, catalog, finance, inventory, orders, prices, quality, recipes
+from mensa.plans import access, catalog, finance, inventory, orders, platform, prices, quality, recipes
 from mensa.streaming import jobs as streams
 from tests.conftest import assert_same, duck
 
@@ -40,6 +40,10 @@ CASES = [
     (prices.price_compare_one_day_job, prices.PRICE_COMPARE_ONE_DAY_SQL, ["store_id"]),
     (catalog.product_no_cost_job, catalog.PRODUCT_NO_COST_SQL, ["product_id"]),
     (inventory.ledger_recent_job, inventory.LEDGER_RECENT_SQL, ["warehouse_id", "product_id", "rank"]),
+    (platform.platform_metrics_load_job, platform.PLATFORM_METRICS_LOAD_SQL, ["report_date", "store_id", "platform_id"]),
+    (platform.platform_monthly_summary_job, platform.PLATFORM_MONTHLY_SUMMARY_SQL,
+     ["report_month", "store_id", "platform_id"]),
+    (platform.platform_funnel_job, platform.PLATFORM_FUNNEL_SQL, ["report_month", "store_id", "platform_id", "source"]),
     (streams.stream_dedup_upsert_job, streams.STREAM_DEDUP_UPSERT_SQL, ["order_id"]),
     (streams.stream_order_totals_job, streams.STREAM_ORDER_TOTALS_SQL, ["order_id"]),
     (streams.stream_sales_cost_job, orders.STREAM_SALES_COST_SQL, ["order_item_id"]),
@@ -78,7 +82,7 @@ def test_query_matches_sql(spark, sf001, job, sql, keys):
                          "avg_abs_variance_rate", "cost_percentage", "store1_cost_rate",
                          "store2_cost_rate", "rate_difference", "actual_cost_rate",
                          "revenue_growth_rate", "margin_rate", "standard_cost_rate",
-                         "actual_cost_rate"))
+                         "actual_cost_rate", "visit_rate", "purchase_rate"))
 
 
 @pytest.mark.parametrize("job,sql", [(prices.price_anomalies_job, prices.PRICE_ANOMALIES_SQL),
