@@ -53,7 +53,9 @@ def field_changes(old: DataFrame, new: DataFrame, key: str, ignore: Sequence[str
     fields = [c for c in new.columns if c not in ignore and c != key]
     o = old.select(key, F.struct(*[F.col(c).cast("string").alias(c) for c in fields]).alias("_o"))
     n = new.select(key, F.struct(*[F.col(c).cast("string").alias(c) for c in fields]).alias("_n"))
-    pairs = o.join(n, key).select(key, F.explode(F.array(*[
+    # Unchanged keys (most of them) are dropped on one struct comparison
+    # before each pair is spread into one row per field.
+    pairs = o.join(n, key).where(~F.col("_o").eqNullSafe(F.col("_n"))).select(key, F.explode(F.array(*[
         F.struct(F.lit(c).alias("field_name"), F.col(f"_o.{c}").alias("old_value"),
                  F.col(f"_n.{c}").alias("new_value")) for c in fields])).alias("f"))
     return pairs.select(key, "f.*").where(~F.col("old_value").eqNullSafe(F.col("new_value")))
@@ -77,3 +79,28 @@ def change_log_job(spark: SparkSession, root: str) -> DataFrame:
 def field_change_history_job(spark: SparkSession, root: str) -> DataFrame:
     old, new = _order_snapshots(Tables(spark, root))
     return field_changes(old, new, "order_id", ignore=("exported_at",))
+
+
+# --------------------------------------------------------------------------
+# reference SQL (DuckDB) used by the tests
+
+# Order header columns compared between the snapshots (all but the key and the export time).
+ORDER_FIELDS = ("order_code", "store_id", "order_datetime", "order_type_label", "channel_label", "payment_label",
+                "table_number", "guest_count", "seat_time", "leave_time", "manual_discount", "coupon_discount",
+                "membership_discount", "rounding_amount", "is_group_buy", "waiter_id", "order_status", "order_note")
+
+FIELD_CHANGE_HISTORY_SQL = f"""
+WITH old AS (
+    SELECT * FROM sales_order WHERE exported_at <= TIMESTAMP '{OLD_CUTOFF}'
+    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY exported_at DESC) = 1
+),
+new AS (SELECT * FROM sales_order QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY exported_at DESC) = 1),
+pairs AS (
+    SELECT o.order_id, unnest([""" + ", ".join(
+    f"{{'field_name': '{c}', 'old_value': CAST(o.{c} AS VARCHAR), 'new_value': CAST(n.{c} AS VARCHAR)}}"
+    for c in ORDER_FIELDS) + """]) AS f
+    FROM old o JOIN new n ON n.order_id = o.order_id
+)
+SELECT order_id, f.field_name AS field_name, f.old_value AS old_value, f.new_value AS new_value
+FROM pairs WHERE f.old_value IS DISTINCT FROM f.new_value
+"""

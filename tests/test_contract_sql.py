@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from mensa.plans import access, catalog, finance, inventory, orders, platform, prices, quality, recipes
+from mensa.plans import access, catalog, changes, finance, inventory, orders, platform, prices, quality, recipes
 from mensa.streaming import jobs as streams
 from tests.conftest import assert_same, duck
 
@@ -44,6 +44,7 @@ CASES = [
     (platform.platform_monthly_summary_job, platform.PLATFORM_MONTHLY_SUMMARY_SQL,
      ["report_month", "store_id", "platform_id"]),
     (platform.platform_funnel_job, platform.PLATFORM_FUNNEL_SQL, ["report_month", "store_id", "platform_id", "source"]),
+    (changes.field_change_history_job, changes.FIELD_CHANGE_HISTORY_SQL, ["order_id", "field_name"]),
     (streams.stream_dedup_upsert_job, streams.STREAM_DEDUP_UPSERT_SQL, ["order_id"]),
     (streams.stream_order_totals_job, streams.STREAM_ORDER_TOTALS_SQL, ["order_id"]),
     (streams.stream_sales_cost_job, orders.STREAM_SALES_COST_SQL, ["order_item_id"]),
