@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from mensa.functions.rules import cost_band
 from mensa.plans.orders import latest_orders
-from mensa.plans.recipes import line_costs, unit_cost_table
+from mensa.plans.recipes import MENU_COST_CTES, line_costs, unit_cost_table
 from mensa.session import CIPHER_KEY_CONF, new_output_path
 from mensa.sources.tables import Tables
 
@@ -256,7 +256,6 @@ WHERE r.is_active
 
 
 def _with_unit_cost(body: str) -> str:
-    from mensa.plans.recipes import MENU_COST_CTES
     return "WITH RECURSIVE " + MENU_COST_CTES + """,
 costs AS (
     SELECT p.product_id, p.selling_price, CASE WHEN u.has_recipe THEN u.unit_cost END AS cost
@@ -288,3 +287,42 @@ FROM (SELECT * FROM sales_order QUALIFY row_number() OVER (PARTITION BY order_id
 WHERE o.store_id IN (SELECT store_id FROM visible WHERE employee_id =
                      (SELECT min(employee_id) FROM staff_role WHERE role_code = 'area_manager'))
 """
+
+PRODUCT_COST_DISPLAY_SQL = _with_unit_cost("""
+SELECT r.role_code, c.product_id,
+       CASE WHEN r.role_code IN ('finance', 'store_manager', 'chef') AND c.cost IS NOT NULL THEN printf('%.2f', round(c.cost, 2))
+            WHEN c.cost IS NULL THEN 'not set' WHEN c.cost < 10 THEN '<10' WHEN c.cost < 30 THEN '10-30'
+            WHEN c.cost < 50 THEN '30-50' WHEN c.cost < 100 THEN '50-100' WHEN c.cost < 200 THEN '100-200'
+            ELSE '>200' END AS cost_text
+FROM costs c, (SELECT DISTINCT role_code FROM staff_role) r
+""")
+
+# Permissions on 2025-06-30 with the default grants: every role sees sales,
+# cost-viewer roles also see costs; global grants apply at every active store
+# and at chain level (null store), store grants at their store.
+EFFECTIVE_PERMISSIONS_SQL = """
+WITH grants AS (
+    SELECT employee_id, role_code, scope_type, scope_id FROM staff_role
+    WHERE is_active AND (effective_date IS NULL OR effective_date <= DATE '2025-06-30')
+      AND (expiry_date IS NULL OR expiry_date >= DATE '2025-06-30') AND scope_type IN ('global', 'store')
+),
+perms AS (
+    SELECT DISTINCT role_code, 'view_sales' AS permission_code FROM staff_role
+    UNION ALL
+    SELECT DISTINCT role_code, 'view_cost' FROM staff_role WHERE role_code IN ('finance', 'store_manager', 'chef')
+),
+targets AS (
+    SELECT 'global' AS scope_type, CAST(NULL AS BIGINT) AS scope_id, store_id FROM store WHERE is_active
+    UNION ALL SELECT 'store', store_id, store_id FROM store WHERE is_active
+    UNION ALL SELECT 'global', NULL, NULL
+)
+SELECT DISTINCT g.employee_id, p.permission_code, t.store_id
+FROM grants g JOIN perms p ON p.role_code = g.role_code
+JOIN targets t ON t.scope_type = g.scope_type AND (g.scope_type = 'global' OR t.scope_id = g.scope_id)
+"""
+
+RECIPE_ITEM_COST_FULL_SQL = ("WITH " + MENU_COST_CTES.split("eligible AS")[0].rstrip().rstrip(",") + """
+SELECT recipe_id, line_no, product_id, brand_id, is_current, ingredient_id, quantity, price AS unit_price, price_source,
+       line_cost
+FROM line_cost WHERE status = 'approved'
+""")

@@ -327,3 +327,11 @@ SELECT order_id, count(*) AS line_count, CAST(sum(line_subtotal) AS DECIMAL(20,2
        CAST(sum(line_discount) AS DECIMAL(20,2)) AS discount_amount, CAST(sum(line_total) AS DECIMAL(20,2)) AS final_amount
 FROM lines GROUP BY order_id
 """
+
+STREAM_STORE_KPI_SQL = """
+SELECT store_id, date_trunc('hour', order_datetime) AS window_start, CAST(count(DISTINCT order_id) AS DOUBLE) AS order_count,
+       sum(guest_count) AS guest_count
+FROM (SELECT * FROM sales_order QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY exported_at DESC) = 1)
+WHERE lower(trim(order_status)) = 'completed'
+GROUP BY ALL
+"""

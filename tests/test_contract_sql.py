@@ -45,6 +45,10 @@ CASES = [
      ["report_month", "store_id", "platform_id"]),
     (platform.platform_funnel_job, platform.PLATFORM_FUNNEL_SQL, ["report_month", "store_id", "platform_id", "source"]),
     (changes.field_change_history_job, changes.FIELD_CHANGE_HISTORY_SQL, ["order_id", "field_name"]),
+    (streams.stream_store_kpi_job, streams.STREAM_STORE_KPI_SQL, ["store_id", "window_start"]),
+    (access.product_cost_display_job, access.PRODUCT_COST_DISPLAY_SQL, ["role_code", "product_id"]),
+    (access.effective_permissions_job, access.EFFECTIVE_PERMISSIONS_SQL, ["employee_id", "permission_code", "store_id"]),
+    (access.recipe_item_cost_full_job, access.RECIPE_ITEM_COST_FULL_SQL, ["recipe_id", "line_no"]),
     (streams.stream_dedup_upsert_job, streams.STREAM_DEDUP_UPSERT_SQL, ["order_id"]),
     (streams.stream_order_totals_job, streams.STREAM_ORDER_TOTALS_SQL, ["order_id"]),
     (streams.stream_sales_cost_job, orders.STREAM_SALES_COST_SQL, ["order_item_id"]),
