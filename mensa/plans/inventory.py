@@ -286,3 +286,38 @@ FROM (SELECT *, row_number() OVER (PARTITION BY warehouse_id, product_id
       FROM (SELECT DISTINCT * FROM inventory_transaction))
 WHERE rank <= 20
 """
+
+# Balances with the moving-average cost as a sequential fold over each
+# (warehouse, product, batch) in (time, id) order.
+INVENTORY_LEDGER_POST_SQL = """
+WITH RECURSIVE moves AS (
+    SELECT *, row_number() OVER (PARTITION BY warehouse_id, product_id, batch_number
+                                 ORDER BY transaction_time, transaction_id) AS rn
+    FROM (SELECT DISTINCT * FROM inventory_transaction)
+),
+fold(warehouse_id, product_id, batch_number, rn, on_hand, avg_cost, lpp, low) AS (
+    SELECT warehouse_id, product_id, batch_number, rn, CAST(quantity AS DECIMAL(22,3)), CAST(unit_cost AS DOUBLE),
+           unit_cost, CAST(quantity AS DECIMAL(22,3))
+    FROM moves WHERE rn = 1
+    UNION ALL
+    SELECT f.warehouse_id, f.product_id, f.batch_number, m.rn, f.on_hand + m.quantity,
+           CASE WHEN m.quantity > 0 AND m.unit_cost IS NOT NULL THEN
+                CASE WHEN f.on_hand + m.quantity = 0 THEN NULL
+                     ELSE (CAST(f.on_hand AS DOUBLE) * COALESCE(f.avg_cost, 0)
+                           + CAST(m.quantity AS DOUBLE) * CAST(m.unit_cost AS DOUBLE))
+                          / CAST(f.on_hand + m.quantity AS DOUBLE) END
+                ELSE f.avg_cost END,
+           CASE WHEN m.transaction_type = 'purchase' THEN m.unit_cost ELSE f.lpp END,
+           LEAST(f.low, f.on_hand + m.quantity)
+    FROM fold f JOIN moves m ON m.warehouse_id = f.warehouse_id AND m.product_id = f.product_id
+         AND m.batch_number IS NOT DISTINCT FROM f.batch_number AND m.rn = f.rn + 1
+),
+last AS (
+    SELECT warehouse_id, product_id, batch_number, max(rn) AS rn, max(transaction_time) AS last_movement
+    FROM moves GROUP BY ALL
+)
+SELECT f.warehouse_id, f.product_id, f.batch_number, f.on_hand, f.avg_cost, f.lpp AS last_purchase_price,
+       l.last_movement, f.low < 0 AS ever_negative
+FROM fold f JOIN last l ON l.warehouse_id = f.warehouse_id AND l.product_id = f.product_id
+     AND l.batch_number IS NOT DISTINCT FROM f.batch_number AND l.rn = f.rn
+"""

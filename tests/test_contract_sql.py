@@ -49,6 +49,8 @@ CASES = [
     (access.product_cost_display_job, access.PRODUCT_COST_DISPLAY_SQL, ["role_code", "product_id"]),
     (access.effective_permissions_job, access.EFFECTIVE_PERMISSIONS_SQL, ["employee_id", "permission_code", "store_id"]),
     (access.recipe_item_cost_full_job, access.RECIPE_ITEM_COST_FULL_SQL, ["recipe_id", "line_no"]),
+    (inventory.inventory_ledger_post_job, inventory.INVENTORY_LEDGER_POST_SQL,
+     ["warehouse_id", "product_id", "batch_number"]),
     (streams.stream_dedup_upsert_job, streams.STREAM_DEDUP_UPSERT_SQL, ["order_id"]),
     (streams.stream_order_totals_job, streams.STREAM_ORDER_TOTALS_SQL, ["order_id"]),
     (streams.stream_sales_cost_job, orders.STREAM_SALES_COST_SQL, ["order_item_id"]),
