@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mensa.functions.rules import normalize_name, pct
+from mensa.functions.rules import SIMPLIFIED, TRADITIONAL, normalize_name, pct
 from mensa.plans.recipes import recipe_headers, recipe_lines, is_eligible, unit_cost_table
 from mensa.session import new_output_path
 from mensa.sources.tables import Tables
@@ -338,3 +338,37 @@ WHERE p.is_active AND p.is_saleable AND (NOT u.has_recipe OR u.unit_cost = 0)
 
 
 PRODUCT_NO_COST_SQL = _product_no_cost_sql()
+
+
+def _name_form_sql(col: str) -> str:
+    """The canonical name form as a DuckDB expression."""
+    return (f"regexp_replace(translate(COALESCE({col}, ''), '{TRADITIONAL}', '{SIMPLIFIED}'), "
+            "'^[\\s\u3000]+|[\\s\u3000]+$', '', 'g')")
+
+
+NORMALIZE_NAMES_SQL = f"""
+WITH names AS (
+    SELECT product_name FROM product UNION SELECT product_name FROM sales_order_item
+    UNION SELECT product_name FROM sales_detail
+),
+g AS (
+    SELECT {_name_form_sql("product_name")} AS canonical_name, list_sort(list_distinct(list(product_name))) AS variants
+    FROM names GROUP BY 1
+),
+c AS (
+    SELECT {_name_form_sql("product_name")} AS canonical_name, count(DISTINCT product_id) AS product_count
+    FROM product GROUP BY 1
+)
+SELECT g.canonical_name, g.variants, CAST(len(g.variants) AS INTEGER) AS variant_count,
+       COALESCE(c.product_count, 0) AS product_count
+FROM g LEFT JOIN c ON c.canonical_name = g.canonical_name
+"""
+
+RESOLVE_PRODUCT_NAMES_SQL = f"""
+WITH names AS (SELECT DISTINCT product_name, {_name_form_sql("product_name")} AS n FROM sales_detail),
+exact AS (SELECT product_name, min(product_id) AS pid FROM product GROUP BY 1),
+normp AS (SELECT {_name_form_sql("product_name")} AS n, min(product_id) AS pid FROM product GROUP BY 1)
+SELECT x.product_name, COALESCE(e.pid, p.pid) AS product_id,
+       CASE WHEN e.pid IS NOT NULL THEN 'exact' WHEN p.pid IS NOT NULL THEN 'normalised' ELSE 'none' END AS tier
+FROM names x LEFT JOIN exact e ON e.product_name = x.product_name LEFT JOIN normp p ON p.n = x.n
+"""

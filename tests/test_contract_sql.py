@@ -51,6 +51,8 @@ CASES = [
     (access.recipe_item_cost_full_job, access.RECIPE_ITEM_COST_FULL_SQL, ["recipe_id", "line_no"]),
     (inventory.inventory_ledger_post_job, inventory.INVENTORY_LEDGER_POST_SQL,
      ["warehouse_id", "product_id", "batch_number"]),
+    (catalog.normalize_names_job, catalog.NORMALIZE_NAMES_SQL, ["canonical_name"]),
+    (catalog.resolve_product_names_job, catalog.RESOLVE_PRODUCT_NAMES_SQL, ["product_name"]),
     (streams.stream_dedup_upsert_job, streams.STREAM_DEDUP_UPSERT_SQL, ["order_id"]),
     (streams.stream_order_totals_job, streams.STREAM_ORDER_TOTALS_SQL, ["order_id"]),
     (streams.stream_sales_cost_job, orders.STREAM_SALES_COST_SQL, ["order_item_id"]),
