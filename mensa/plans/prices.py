@@ -698,3 +698,19 @@ SELECT DISTINCT price_id, store_id, sku_id, variance_rate, variance_level,
        CAST(CASE WHEN variance_level IN ('critical', 'critical_low') THEN 1 ELSE 2 END AS INTEGER) AS severity
 FROM priced WHERE variance_level IN ('critical', 'high', 'critical_low', 'low')
 """
+
+PRICE_CHANGE_RATE_HISTORY_SQL = "WITH " + PRICE_CTES + """,
+daily AS (
+    SELECT product_id, supplier_id, price_date, round(avg(base_unit_price), 6) AS price FROM approved
+    WHERE base_unit_price IS NOT NULL AND product_id IS NOT NULL GROUP BY ALL
+),
+marked AS (
+    SELECT *, lag(price) OVER (PARTITION BY product_id, supplier_id ORDER BY price_date) AS previous_price FROM daily
+),
+starts AS (SELECT * FROM marked WHERE previous_price IS NULL OR price <> previous_price)
+SELECT product_id, supplier_id, price_date AS start_date,
+       CAST(lead(price_date) OVER w - INTERVAL 1 DAY AS DATE) AS end_date, price, previous_price,
+       CASE WHEN previous_price > 0 THEN round((price - previous_price) / previous_price * 100, 2) END AS change_rate,
+       lead(price_date) OVER w IS NULL AS is_current
+FROM starts WINDOW w AS (PARTITION BY product_id, supplier_id ORDER BY price_date)
+"""

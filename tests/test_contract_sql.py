@@ -53,6 +53,8 @@ CASES = [
      ["warehouse_id", "product_id", "batch_number"]),
     (catalog.normalize_names_job, catalog.NORMALIZE_NAMES_SQL, ["canonical_name"]),
     (catalog.resolve_product_names_job, catalog.RESOLVE_PRODUCT_NAMES_SQL, ["product_name"]),
+    (prices.price_change_rate_history_job, prices.PRICE_CHANGE_RATE_HISTORY_SQL,
+     ["product_id", "supplier_id", "start_date"]),
     (streams.stream_dedup_upsert_job, streams.STREAM_DEDUP_UPSERT_SQL, ["order_id"]),
     (streams.stream_order_totals_job, streams.STREAM_ORDER_TOTALS_SQL, ["order_id"]),
     (streams.stream_sales_cost_job, orders.STREAM_SALES_COST_SQL, ["order_item_id"]),
