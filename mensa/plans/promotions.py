@@ -128,3 +128,33 @@ def groupbuy_deal_performance_job(spark: SparkSession, root: str) -> DataFrame:
 def kpi_vs_target_job(spark: SparkSession, root: str) -> DataFrame:
     kpis = monthly_store_kpis(OrderViews(Tables(spark, root)).completed())
     return kpi_vs_target(kpis, baseline_targets(kpis))
+
+
+# --------------------------------------------------------------------------
+# reference SQL (DuckDB) used by the tests
+
+
+def _promotion_scoring_sql() -> str:
+    from mensa.plans.recipes import MENU_COST_CTES
+    rates = ", ".join(f"({r})" for r in DISCOUNT_GRID)
+    return "WITH RECURSIVE " + MENU_COST_CTES + f""",
+prods AS (
+    SELECT p.product_id, CAST(p.selling_price AS DOUBLE) AS price, COALESCE(u.unit_cost, 0) AS c
+    FROM product p LEFT JOIN unit_cost u ON u.product_id = p.product_id
+    WHERE p.product_type = 'finished' AND p.is_active AND p.selling_price > 0
+),
+rates(d) AS (VALUES {rates}),
+g AS (SELECT product_id, d, price, c, price * (1 - d / 100.0) AS pp FROM prods, rates)
+SELECT product_id, CAST(d AS INTEGER) AS discount_rate,
+       CASE WHEN c <> 0 THEN round(pp, 2) END AS discounted_price,
+       CASE WHEN c <> 0 THEN round(c / pp * 100, 2) END AS projected_cost_rate,
+       CASE WHEN c <> 0 THEN round((pp - c) / pp * 100, 2) END AS projected_margin,
+       CASE WHEN c <> 0 THEN round((price - c) / price * 100 - (pp - c) / pp * 100, 2) END AS margin_erosion,
+       CASE WHEN c <> 0 AND pp <> c THEN CAST(ceil(1000 / (pp - c)) AS INTEGER) END AS break_even_quantity,
+       CASE WHEN c = 0 THEN 'no_cost' WHEN (pp - c) / pp * 100 < 30 THEN 'reject'
+            WHEN (price - c) / price * 100 - (pp - c) / pp * 100 > 15 THEN 'revise' ELSE 'approve' END AS decision
+FROM g
+"""
+
+
+PROMOTION_SCORING_SQL = _promotion_scoring_sql()

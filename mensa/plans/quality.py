@@ -468,3 +468,27 @@ TABLE_COUNTS_SQL = " UNION ALL ".join(
                       ("sales_order", "order_id"), ("sales_order_item", "order_item_id"),
                       ("sales_detail", "sales_detail_id"), ("inventory_transaction", "transaction_id"),
                       ("store_purchase_price", "price_id"), ("platform_daily_export", "export_file")))
+
+
+def _sales_staging_migrate_sql() -> str:
+    from mensa.plans.recipes import MENU_COST_CTES
+    return "WITH RECURSIVE " + MENU_COST_CTES + """,
+rows AS (SELECT DISTINCT * FROM sales_detail),
+chk AS (
+    SELECT d.*, s.store_id AS sid, p.product_id AS pid,
+           list_filter([CASE WHEN d.sales_date IS NULL THEN 'missing_date' END,
+                        CASE WHEN d.sales_quantity IS NULL OR d.sales_quantity <= 0 THEN 'bad_quantity' END,
+                        CASE WHEN s.store_id IS NULL THEN 'unknown_store' END,
+                        CASE WHEN p.product_id IS NULL THEN 'unknown_product' END], lambda x: x IS NOT NULL) AS errors
+    FROM rows d LEFT JOIN store s ON s.store_code = d.store_code LEFT JOIN product p ON p.product_code = d.product_code
+)
+SELECT c.sales_detail_id, c.batch_id, CASE WHEN len(c.errors) = 0 THEN 'passed' ELSE 'failed' END AS status, c.errors,
+       CASE WHEN len(c.errors) = 0 THEN c.sid END AS store_id, CASE WHEN len(c.errors) = 0 THEN c.pid END AS product_id,
+       c.sales_date,
+       CASE WHEN len(c.errors) = 0 THEN CAST(round(c.sales_quantity * CAST(COALESCE(u.unit_cost, 0) AS DECIMAL(28,12)), 2)
+                                             AS DECIMAL(20,2)) END AS theoretical_cost
+FROM chk c LEFT JOIN unit_cost u ON u.product_id = c.pid
+"""
+
+
+SALES_STAGING_MIGRATE_SQL = _sales_staging_migrate_sql()

@@ -335,3 +335,33 @@ FROM (SELECT * FROM sales_order QUALIFY row_number() OVER (PARTITION BY order_id
 WHERE lower(trim(order_status)) = 'completed'
 GROUP BY ALL
 """
+
+# Stock and moving-average cost per (warehouse, product) over movements that
+# were not late, folded in order; late movements are only counted.
+STREAM_INVENTORY_SQL = """
+WITH RECURSIVE rows AS (
+    SELECT DISTINCT *, recorded_at > transaction_time + INTERVAL 24 HOURS AS is_late FROM inventory_transaction
+),
+moves AS (
+    SELECT *, row_number() OVER (PARTITION BY warehouse_id, product_id ORDER BY transaction_time, transaction_id) AS rn
+    FROM rows WHERE NOT is_late
+),
+fold(warehouse_id, product_id, rn, on_hand, avg_cost) AS (
+    SELECT warehouse_id, product_id, rn, CAST(quantity AS DOUBLE), CAST(unit_cost AS DOUBLE) FROM moves WHERE rn = 1
+    UNION ALL
+    SELECT f.warehouse_id, f.product_id, m.rn, f.on_hand + CAST(m.quantity AS DOUBLE),
+           CASE WHEN m.quantity > 0 AND m.unit_cost IS NOT NULL THEN
+                CASE WHEN f.on_hand + CAST(m.quantity AS DOUBLE) = 0 THEN NULL
+                     ELSE (f.on_hand * COALESCE(f.avg_cost, 0) + CAST(m.quantity AS DOUBLE) * CAST(m.unit_cost AS DOUBLE))
+                          / (f.on_hand + CAST(m.quantity AS DOUBLE)) END
+                ELSE f.avg_cost END
+    FROM fold f JOIN moves m ON m.warehouse_id = f.warehouse_id AND m.product_id = f.product_id AND m.rn = f.rn + 1
+),
+final AS (SELECT * FROM fold QUALIFY rn = max(rn) OVER (PARTITION BY warehouse_id, product_id)),
+keys AS (
+    SELECT warehouse_id, product_id, count(DISTINCT transaction_id) FILTER (WHERE is_late) AS late_count
+    FROM rows GROUP BY ALL
+)
+SELECT k.warehouse_id, k.product_id, CAST(COALESCE(f.on_hand, 0) AS DECIMAL(22,3)) AS on_hand, f.avg_cost, k.late_count
+FROM keys k LEFT JOIN final f ON f.warehouse_id = k.warehouse_id AND f.product_id = k.product_id
+"""

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from mensa.plans import access, catalog, changes, finance, inventory, orders, platform, prices, quality, recipes
+from mensa.plans import (access, catalog, changes, finance, inventory, orders, platform, prices, promotions, quality,
+                         recipes)
 from mensa.streaming import jobs as streams
 from tests.conftest import assert_same, duck
 
@@ -55,6 +56,9 @@ CASES = [
     (catalog.resolve_product_names_job, catalog.RESOLVE_PRODUCT_NAMES_SQL, ["product_name"]),
     (prices.price_change_rate_history_job, prices.PRICE_CHANGE_RATE_HISTORY_SQL,
      ["product_id", "supplier_id", "start_date"]),
+    (promotions.promotion_scoring_job, promotions.PROMOTION_SCORING_SQL, ["product_id", "discount_rate"]),
+    (quality.sales_staging_migrate_job, quality.SALES_STAGING_MIGRATE_SQL, ["sales_detail_id"]),
+    (streams.stream_inventory_job, streams.STREAM_INVENTORY_SQL, ["warehouse_id", "product_id"]),
     (streams.stream_dedup_upsert_job, streams.STREAM_DEDUP_UPSERT_SQL, ["order_id"]),
     (streams.stream_order_totals_job, streams.STREAM_ORDER_TOTALS_SQL, ["order_id"]),
     (streams.stream_sales_cost_job, orders.STREAM_SALES_COST_SQL, ["order_item_id"]),
@@ -93,7 +97,8 @@ def test_query_matches_sql(spark, sf001, job, sql, keys):
                          "avg_abs_variance_rate", "cost_percentage", "store1_cost_rate",
                          "store2_cost_rate", "rate_difference", "actual_cost_rate",
                          "revenue_growth_rate", "margin_rate", "standard_cost_rate",
-                         "actual_cost_rate", "visit_rate", "purchase_rate"))
+                         "actual_cost_rate", "visit_rate", "purchase_rate", "discounted_price",
+                         "projected_cost_rate", "projected_margin", "margin_erosion"))
 
 
 @pytest.mark.parametrize("job,sql", [(prices.price_anomalies_job, prices.PRICE_ANOMALIES_SQL),
