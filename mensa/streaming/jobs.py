@@ -21,7 +21,8 @@ from mensa.plans.prices import PriceViews
 from mensa.plans.recipes import current_recipe_of, unit_cost_table
 from mensa.session import new_output_path
 from mensa.sources.tables import Tables
-from mensa.streaming.sinks import EpochAppendSink, UpsertSink, new_checkpoint, read_stream, run_to_end
+from mensa.streaming.sinks import (EpochAppendSink, UpsertSink, new_checkpoint, read_partitions, read_stream,
+                                   run_to_end, touched_partitions)
 
 # How far behind the newest export a copy of a row may still arrive.
 COPY_DELAY = "7 days"
@@ -79,26 +80,27 @@ def hourly_kpis(latest: DataFrame) -> DataFrame:
 
 
 class HourlyKpiSink:
-    """Upsert order versions into a table partitioned by event month, then
-    recompute the hourly KPIs of the months the batch touched."""
+    """Upsert order versions into a table partitioned by event day, then
+    recompute the hourly KPIs of the days the batch touched.  An order's
+    event time never changes between its versions, so all of them land in
+    the same day partition, and a batch reads only the days it touched."""
 
     def __init__(self, orders_path: str, kpi_path: str):
-        self.month = F.trunc(F.to_date("order_datetime"), "month")
-        self.orders = UpsertSink(orders_path, ["order_id"], ["exported_at"], self.month)
+        self.day = F.to_date("order_datetime")
+        self.orders = UpsertSink(orders_path, ["order_id"], ["exported_at"], self.day)
         self.kpi_path = kpi_path
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         self.orders(batch, epoch_id)
-        months = batch.select(self.month.alias("_part")).distinct()
-        latest = (spark.read.schema(batch.schema.add("_part", "date")).parquet(self.orders.path)
-                  .join(months, "_part", "left_semi"))
-        kpis = hourly_kpis(latest).withColumn("_month", F.trunc(F.to_date("window_start"), "month"))
+        days = touched_partitions(batch.select(self.day.alias("_part")))
+        latest = read_partitions(spark, self.orders.path, batch.schema.add("_part", "date"), days)
+        kpis = hourly_kpis(latest).withColumn("_day", F.to_date("window_start"))
         (kpis.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_month").parquet(self.kpi_path))
+         .partitionBy("_day").parquet(self.kpi_path))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.kpi_path).drop("_month")
+        return spark.read.parquet(self.kpi_path).drop("_day")
 
 
 def stream_store_kpi(orders: DataFrame, orders_path: str, kpi_path: str, checkpoint: str) -> HourlyKpiSink:
@@ -131,8 +133,8 @@ class OrderTotalsSink:
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         self.lines(batch, epoch_id)
-        touched = batch.select(self.lines.partition.alias("_part")).distinct()
-        lines = spark.read.parquet(self.lines.path).join(touched, "_part", "left_semi")
+        touched = touched_partitions(batch.select(self.lines.partition.alias("_part")))
+        lines = read_partitions(spark, self.lines.path, spark.read.parquet(self.lines.path).schema, touched)
         totals = lines.groupBy("_part", "order_id").agg(
             F.count(F.lit(1)).cast("bigint").alias("line_count"),
             F.sum("line_subtotal").cast("decimal(20,2)").alias("subtotal_amount"),

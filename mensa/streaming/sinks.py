@@ -67,6 +67,22 @@ class EpochAppendSink:
         return spark.read.parquet(self.path).drop("_epoch")
 
 
+def touched_partitions(rows: DataFrame, column: str = "_part") -> list:
+    """Distinct partition values of a micro-batch.  The list is bounded by
+    the table's partition count (hash buckets or days), not by the data."""
+    return [r[0] for r in rows.select(column).distinct().collect()]
+
+
+def read_partitions(spark: SparkSession, path: str, schema, values: list, column: str = "_part") -> DataFrame:
+    """The rows of the listed partitions only (static partition pruning);
+    a null value selects the null partition."""
+    known = [v for v in values if v is not None]
+    cond = F.col(column).isin(known) if known else F.lit(False)
+    if len(known) < len(values):
+        cond = cond | F.col(column).isNull()
+    return spark.read.schema(schema).parquet(path).where(cond)
+
+
 class UpsertSink:
     """Keep one row per key in a partitioned table, the greatest ``order`` winning.
 
@@ -86,8 +102,7 @@ class UpsertSink:
         rows = batch.withColumn("_part", self.partition)
         if not exists(spark, self.path):
             return keyed_merge(None, rows, self.keys, self.order)
-        touched = rows.select("_part").distinct()
-        current = spark.read.schema(rows.schema).parquet(self.path).join(touched, "_part", "left_semi")
+        current = read_partitions(spark, self.path, rows.schema, touched_partitions(rows))
         return keyed_merge(current.select(*rows.columns), rows, self.keys, self.order)
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
