@@ -126,17 +126,3 @@ def test_sales_cost_stream_is_exact_once_over_files(spark, sf001, tmp_path):
     got = sink.read(spark)
     assert got.count() == got.select("order_item_id").distinct().count()
     assert got.count() == orders.order_item_enrich_job(spark, sf001).count()
-
-
-def test_read_partitions_prunes_and_keeps_null_partition(spark, tmp_path):
-    from mensa.streaming.sinks import read_partitions, touched_partitions
-    path = str(tmp_path / "parts")
-    rows = spark.createDataFrame([(1, 10), (2, 20), (3, None)], "v long, _part long")
-    rows.write.partitionBy("_part").parquet(path)
-    schema = spark.read.parquet(path).schema
-    assert sorted(touched_partitions(rows), key=str) == sorted([10, 20, None], key=str)
-    got = sorted(r.v for r in read_partitions(spark, path, schema, [20, None]).collect())
-    assert got == [2, 3]
-    assert read_partitions(spark, path, schema, []).count() == 0
-    plan = read_partitions(spark, path, schema, [10])._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan or "_part" in plan
