@@ -6,7 +6,9 @@ built-in expressions, so it stays inside whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from functools import lru_cache
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # --------------------------------------------------------------------------
@@ -46,21 +48,12 @@ def money(col: Column, precision: int = 20) -> Column:
 
 
 def line_cost(quantity: Column, unit_cost: Column) -> Column:
-    """quantity x unit cost rounded half away from zero to cents.
-
-    The product is taken in decimal: the double unit cost converts through
-    its shortest decimal form, so 20 x 11.43525 is 228.705 and rounds to
-    228.71 instead of falling to 228.70 on binary noise."""
-    return F.round(quantity.cast("decimal(20,4)") * unit_cost.cast("decimal(28,12)"), 2).cast("decimal(20,2)")
-
+    """quantity x unit cost rounded half away from zero to cents, once.
 
-def mean_of(total: Column, count: Column, scale: int | None = 2) -> Column:
-    """Mean as an exact sum divided by a count, rounded once."""
-    return ratio(total, count, scale)
-
-
-# --------------------------------------------------------------------------
-# POS label conformance
+    The product is taken in decimal and is exact: the double unit cost
+    converts through its shortest decimal form, so 20 x 11.43525 is 228.705
+    and rounds to 228.71, and 1 x 1.0049996 rounds to 1.00."""
+    return F.round(quantity.cast("decimal(12,2)") * unit_cost.cast("decimal(24,12)"), 2).cast("decimal(20,2)")
 
 
 def clean_status(col: Column) -> Column:
@@ -172,14 +165,6 @@ def severity(level: Column) -> Column:
     return F.when(level.isin("critical", "critical_low"), 1).when(level.isin("high", "low"), 2)
 
 
-def symmetric_level(rate: Column) -> Column:
-    """Older symmetric variance level on the absolute rate."""
-    a = F.abs(rate)
-    return (F.when(rate.isNull(), F.lit(None).cast("string"))
-            .when(a > 20, "critical").when(a > 15, "high")
-            .when(a > 10, "medium").when(a > 5, "normal").otherwise("low"))
-
-
 def is_approved(status: Column) -> Column:
     return F.coalesce(F.lower(F.trim(status)) == "approved", F.lit(False))
 
@@ -187,28 +172,27 @@ def is_approved(status: Column) -> Column:
 # --------------------------------------------------------------------------
 # product names
 
-# Traditional -> simplified characters used in dish and ingredient names, as
-# pairs (traditional first), in the order of the catering glossary they come from.
-TRADITIONAL_SIMPLIFIED_PAIRS = (
-    "紙纸 麵面 雞鸡 魚鱼 蝦虾 豬猪 鴨鸭 鵝鹅 飯饭 湯汤 醬酱 鹽盐 薑姜 蔥葱 餅饼 糕糕 點点 飲饮 "
-    "鮮鲜 凍冻 熱热 鹹咸 濃浓 淡淡 軟软 燙烫 涼凉 線线 絲丝 "
-    "燒烧 煎煎 炸炸 蒸蒸 煮煮 燉炖 滷卤 醃腌 燜焖 燴烩 "
-    "腳脚 頭头 臉脸 體体 "
-    "個个 隻只 條条 塊块 盤盘 瓶瓶 罐罐 張张 雙双 對对 組组 "
-    "紅红 綠绿 黃黄 藍蓝 這这 們们 時时 間间 會会 機机 電电 話话 號号 樓楼 層层 廳厅 區区 場场 "
-    "園园 館馆 營营 業业 開开 關关 進进 門门 與与 為为 從从 無无 過过 還还 發发 長长 國国 書书 "
-    "學学 見见 說说 語语 東东 車车 馬马 鳥鸟 龍龙 風风 雲云 氣气 遺遗 傳传 統统 凱凯 裡里 裏里 "
-    "鱸鲈 鯉鲤 鯽鲫 鰻鳗 鱔鳝 貝贝 蠔蚝 鮑鲍 參参 "
-    "萬万 億亿 歲岁 歡欢 樂乐 産产 廠厂 廣广 應应 義义 藝艺 節节 約约 紀纪 純纯 納纳 級级 紹绍 經经 織织"
-)
-
-_PAIRS = [p for p in TRADITIONAL_SIMPLIFIED_PAIRS.split() if p[0] != p[1]]
-TRADITIONAL = "".join(p[0] for p in _PAIRS) + "（）"
-SIMPLIFIED = "".join(p[1] for p in _PAIRS) + "()"
+CHINESE_CHARACTERS = range(0x4E00, 0xA000)
+
+
+@lru_cache(maxsize=1)
+def simplified_script() -> tuple[str, str]:
+    """Traditional characters and their simplified forms, at the same places of
+    two strings: every character that Spark's ICU library converts to one other
+    character which stays as it is."""
+    icu = SparkSession.active().sparkContext._jvm.com.ibm.icu.text.Transliterator.getInstance("Traditional-Simplified")
+    before = "".join(map(chr, CHINESE_CHARACTERS))
+    after = icu.transliterate(before)
+    if len(after) != len(before):
+        raise RuntimeError("the script converter changed the number of characters")
+    changed = {a for a, b in zip(before, after) if a != b}
+    pairs = [(a, b) for a, b in zip(before, after) if a != b and b not in changed]
+    return "".join(a for a, _ in pairs), "".join(b for _, b in pairs)
 
 
 def normalize_name(name: Column) -> Column:
     """Canonical name form: simplified script, half-width parentheses, no
     surrounding blanks; null becomes ''.  Applying it twice changes nothing."""
-    mapped = F.translate(F.coalesce(name, F.lit("")), TRADITIONAL, SIMPLIFIED)
+    traditional, simplified = simplified_script()
+    mapped = F.translate(F.coalesce(name, F.lit("")), traditional + "（）", simplified + "()")
     return F.regexp_replace(mapped, r"^[\s　]+|[\s　]+$", "")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from mensa.functions.rules import cost_band
 from mensa.plans.orders import latest_orders
 from mensa.plans.recipes import MENU_COST_CTES, line_costs, unit_cost_table
-from mensa.session import CIPHER_KEY_CONF, new_output_path
+from mensa.session import CIPHER_KEY_CONF, is_local, new_output_path
 from mensa.sources.tables import Tables
 
 # Roles allowed to see cost amounts.
@@ -151,10 +151,13 @@ def _key_bytes(key: str) -> Column:
 
 
 def cipher_key(spark: SparkSession) -> str:
-    """The cost key from ``spark.mensa.cost.key``; a session without one gets a
-    random key for its lifetime (nothing is ever written in code)."""
+    """The cost key from ``spark.mensa.cost.secret.key``.  A local session without
+    one gets a random key for its lifetime; a cluster must name one, since
+    nobody could read the table once a random key is gone."""
     key = spark.conf.get(CIPHER_KEY_CONF, None)
     if not key:
+        if not is_local(spark):
+            raise RuntimeError(f"set {CIPHER_KEY_CONF} to the passphrase of the cost columns")
         key = base64.b64encode(os.urandom(32)).decode()
         spark.conf.set(CIPHER_KEY_CONF, key)
     return key

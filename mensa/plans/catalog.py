@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mensa.functions.rules import SIMPLIFIED, TRADITIONAL, normalize_name, pct
+from mensa.functions.rules import normalize_name, pct
 from mensa.plans.recipes import recipe_headers, recipe_lines, is_eligible, unit_cost_table
 from mensa.session import new_output_path
 from mensa.sources.tables import Tables
@@ -187,20 +187,22 @@ def link_products(rows: DataFrame, product: DataFrame, name_col: str = "ingredie
     return out.withColumn(id_col, F.coalesce(F.col(id_col), F.col("_match"))).drop("_match")
 
 
-# Counting words that make a pack's base unit "piece".
+# Counting words that make a pack's base unit "piece" if it states no weight or volume.
 COUNTING_WORDS = ("个", "只", "条", "块", "包", "袋", "瓶", "盒", "罐", "张", "片", "根", "颗")
+WEIGHT = r"[0-9]\s*(k?g|克|千克|公斤|斤)"
+VOLUME = r"[0-9]\s*(ml|l|毫升|升)"
 
 
 def conform_raw_materials(rows: DataFrame, category_codes: DataFrame | None = None) -> DataFrame:
-    """Price-list rows into material rows: base unit from the pack spec (ml,
-    a counting word -> piece, else g), unit price = pack price / base
+    """Price-list rows into material rows: base unit from the pack spec (a
+    stated volume -> ml, a stated weight -> g, else a counting word -> piece, else g), unit price = pack price / base
     quantity (0 when the quantity is not positive), a description with '-'
     for missing parts, and the category code (OTHER when unknown)."""
     spec = F.lower(F.coalesce(F.col("spec"), F.lit("")))
     counting = F.lit(False)
     for w in COUNTING_WORDS:
         counting = counting | spec.contains(w)
-    base_unit = F.when(spec.contains("ml"), "ml").when(counting, "piece").otherwise("g")
+    base_unit = F.when(spec.rlike(VOLUME), "ml").when(spec.rlike(WEIGHT), "g").when(counting, "piece").otherwise("g")
     unit_price = F.when(F.col("base_qty") > 0, F.col("base_price") / F.col("base_qty")).otherwise(F.lit(0))
     desc = F.concat_ws(" / ", *[F.coalesce(F.col(c).cast("string"), F.lit("-")) for c in ("brand", "spec", "origin")])
     out = rows.withColumns({"base_unit": base_unit, "unit_price": unit_price.cast("decimal(18,6)"),
@@ -341,8 +343,8 @@ PRODUCT_NO_COST_SQL = _product_no_cost_sql()
 
 
 def _name_form_sql(col: str) -> str:
-    """The canonical name form as a DuckDB expression."""
-    return (f"regexp_replace(translate(COALESCE({col}, ''), '{TRADITIONAL}', '{SIMPLIFIED}'), "
+    """The canonical name form as a DuckDB expression, for the traditional characters that dish names use."""
+    return (f"regexp_replace(translate(COALESCE({col}, ''), '麵雞魚湯飯蝦腸鴨鍋餅（）', '面鸡鱼汤饭虾肠鸭锅饼()'), "
             "'^[\\s\u3000]+|[\\s\u3000]+$', '', 'g')")
 
 

@@ -255,8 +255,8 @@ def cost_variance_analysis(usage: DataFrame, ledger: DataFrame, product: DataFra
 def profit_report(rows: DataFrame, period_costs: DataFrame | None = None) -> DataFrame:
     """Monthly profit per store and per brand (store null) and for the chain
     (both null): revenue, discount, cost, gross profit, operating expenses
-    (labour, rent, utilities from ``period_costs``; absent means unknown),
-    net profit and margins."""
+    (labour, rent, utilities from ``period_costs``), net profit and margins.
+    Where no expense is known, neither is the net profit."""
     monthly = rows.groupBy(F.trunc("sales_date", "month").alias("month"),
                            F.col("store_brand_id").alias("brand_id"), "store_id").agg(
         F.sum("presales_amount").alias("presales"), F.sum("product_discount").alias("discount"),
@@ -272,8 +272,9 @@ def profit_report(rows: DataFrame, period_costs: DataFrame | None = None) -> Dat
         F.grouping_id().alias("_level"))
     rolled = rolled.where(F.col("month").isNotNull() & (F.col("_level") != 6))
     gross = (F.col("revenue") - F.col("cost")).cast("decimal(20,2)")
-    expenses = (F.coalesce("labour_cost", F.lit(0)) + F.coalesce("rent_cost", F.lit(0))
-                + F.coalesce("utility_cost", F.lit(0)))
+    known = F.coalesce("labour_cost", "rent_cost", "utility_cost").isNotNull()
+    expenses = F.when(known, F.coalesce("labour_cost", F.lit(0)) + F.coalesce("rent_cost", F.lit(0))
+                      + F.coalesce("utility_cost", F.lit(0)))
     net = (gross - expenses).cast("decimal(20,2)")
     return rolled.select(
         "month", "brand_id", "store_id",

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from mensa.functions import rules as R
 from mensa.operators.dedup import keyed_merge
-from mensa.session import new_output_path
+from mensa.operators.stage import stage
+from mensa.session import exists, new_output_path, table_path
 from mensa.sources.tables import Tables
 
 # Platform codes of the exports and their platform ids.
@@ -150,12 +151,13 @@ PLATFORM_METRIC_COLUMNS = ("report_date", "store_id", "platform_id", "exposure_c
 
 
 def platform_metrics_load_job(spark: SparkSession, root: str) -> DataFrame:
-    """Types and merges the exports into a metrics table, writes the reject
+    """Types the exports, merges them into the lasting metrics table, writes the reject
     counts; returns the shown subset of the metrics."""
     t = Tables(spark, root)
     classified = classify_rows(t.platform_daily_export, t.dim("store"))
-    path = new_output_path(spark, "platform_daily_metrics")
-    load_metrics(classified).write.mode("error").parquet(path)
+    path = table_path(spark, "platform_daily_metrics", root)
+    current = spark.read.parquet(path) if exists(spark, path) else None
+    stage(load_metrics(classified, current), "platform_metrics_merged").write.mode("overwrite").parquet(path)
     load_report(classified).write.mode("error").parquet(new_output_path(spark, "platform_load_report"))
     return spark.read.parquet(path).select(*PLATFORM_METRIC_COLUMNS)
 

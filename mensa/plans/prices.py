@@ -15,7 +15,8 @@ from pyspark.sql.window import Window
 
 from mensa.functions import rules as R
 from mensa.operators.dedup import latest_by
-from mensa.session import new_output_path
+from mensa.operators.stage import stage
+from mensa.session import exists, new_output_path, table_path
 from mensa.sources.tables import Tables
 
 # Base units per purchase unit, applied when the SKU gives no base quantity
@@ -282,7 +283,7 @@ def assign_sku_codes(variants: DataFrame, sku: DataFrame, product: DataFrame, or
             .join(existing, "product_id", "left").withColumn("_pos", position))
     seq = F.coalesce(F.col("_existing"), F.lit(0)) + F.col("_pos")
     return rows.withColumn("sku_code", F.concat(F.col("product_code"), F.lit("-SKU-"),
-                                                F.lpad(seq.cast("string"), 2, "0"))).drop("_existing", "_pos")
+                                                F.format_string("%02d", seq))).drop("_existing", "_pos")
 
 
 def price_change_rate_history(approved: DataFrame) -> DataFrame:
@@ -407,18 +408,30 @@ def supplier_price_history_job(spark: SparkSession, root: str) -> DataFrame:
     return supplier_price_history(merge_prices(Tables(spark, root).store_purchase_price))
 
 
+def add_default_skus(product: DataFrame, sku: DataFrame) -> DataFrame:
+    """Default SKUs for materials without one, as rows of the SKU table.
+
+    Their ids follow the highest one in use.  The menu has a fixed size, so
+    numbering them in one task is no burden."""
+    new = default_sku_fill(product, sku)
+    highest = sku.agg(F.coalesce(F.max("sku_id"), F.lit(0)).alias("highest"))
+    numbered = new.withColumn("number", F.row_number().over(Window.orderBy("product_id"))).crossJoin(F.broadcast(highest))
+    return numbered.select(
+        (F.col("highest") + F.col("number")).cast("bigint").alias("sku_id"), "product_id", "sku_code", "sku_name",
+        F.lit("default").alias("package_spec"), "base_unit_quantity", F.lit("").alias("brand_name"),
+        "is_default", "is_active", F.lit(None).cast("decimal(10,4)").alias("reference_price")).select(*sku.columns)
+
+
 def default_sku_fill_job(spark: SparkSession, root: str) -> DataFrame:
-    """Appends the new default SKUs to a copy of the SKU table; returns them."""
+    """Appends the missing default SKUs to the lasting SKU table, which starts
+    as a copy of the given one; returns all SKUs that were added to it."""
     t = Tables(spark, root)
-    new = default_sku_fill(t.dim("product"), t.product_sku)
-    path = new_output_path(spark, "product_sku")
-    t.product_sku.write.mode("error").parquet(path)
-    appended = new.select(
-        F.lit(None).cast("bigint").alias("sku_id"), "product_id", "sku_code", "sku_name",
-        F.lit("default").alias("package_spec"), "base_unit_quantity", F.lit("").alias("brand_name"),
-        "is_default", "is_active", F.lit(None).cast("decimal(10,4)").alias("reference_price"))
-    appended.select(*t.product_sku.columns).write.mode("append").parquet(path)
-    return new
+    path = table_path(spark, "product_sku", root)
+    if not exists(spark, path):
+        t.product_sku.write.mode("error").parquet(path)
+    stage(add_default_skus(t.dim("product"), spark.read.parquet(path)), "new_default_skus").write.mode("append").parquet(path)
+    added = spark.read.parquet(path).join(t.product_sku.select("sku_id"), "sku_id", "left_anti")
+    return added.select("product_id", "sku_code", "sku_name", "is_default", "is_active", "base_unit_quantity")
 
 
 def default_sku_coverage_job(spark: SparkSession, root: str) -> DataFrame:

@@ -40,14 +40,16 @@ def promotion_scoring(product: DataFrame, unit_cost: DataFrame, rates: tuple[int
 
     decision = (F.when(~has_cost, "no_cost").when(margin < 30, "reject").when(erosion > 15, "revise")
                 .otherwise("approve"))
-    unit_profit = F.col("_price") - F.col("c")
+    # In decimal, so that a price equal to the cost leaves exactly nothing.
+    exact_price = F.col("p").cast("decimal(12,2)") * (F.lit(100) - F.col("discount_rate").cast("decimal(5,2)")) / F.lit(100)
+    unit_profit = exact_price.cast("decimal(24,10)") - F.col("c").cast("decimal(24,10)")
     return rows.select(
         "product_id", F.col("discount_rate").cast("int"),
         measure(F.round(F.col("_price"), 2)).alias("discounted_price"),
         measure(F.round(F.col("c") / F.col("_price") * 100, 2)).alias("projected_cost_rate"),
         measure(F.round(margin, 2)).alias("projected_margin"),
         measure(F.round(erosion, 2)).alias("margin_erosion"),
-        measure(F.when(unit_profit != 0, F.ceil(1000 / unit_profit))).cast("int").alias("break_even_quantity"),
+        measure(F.when(unit_profit != 0, F.ceil(1000.0 / unit_profit.cast("double")))).try_cast("int").alias("break_even_quantity"),
         decision.alias("decision"))
 
 

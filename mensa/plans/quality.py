@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mensa.functions import rules as R
-from mensa.operators.dedup import distinct_by
+from mensa.operators.dedup import distinct_by, insert_if_absent, latest_by
 from mensa.plans.recipes import recipe_headers, recipe_lines, unit_cost_table
-from mensa.session import exists, new_output_path
+from mensa.session import exists, new_output_path, table_path
 from mensa.sources.tables import ALL_TABLES, Tables
 
 
@@ -116,13 +116,12 @@ def validate_staging(rows: DataFrame, store: DataFrame, product: DataFrame, unit
 
 
 def migrate_passed(validated: DataFrame, fact_path: str) -> int:
-    """Append passing rows of batches not yet in the fact table; a batch that
-    was migrated before adds nothing.  Returns the number of rows appended."""
+    """Append passing rows that are not yet in the fact table, also rows that
+    reach a known batch later.  Returns the number of rows appended."""
     spark = validated.sparkSession
     rows = validated.where(F.col("status") == "passed").drop("status", "errors")
     if exists(spark, fact_path):
-        done = spark.read.parquet(fact_path).select("batch_id").distinct()
-        rows = rows.join(done, "batch_id", "left_anti")
+        rows = insert_if_absent(spark.read.parquet(fact_path), rows, "sales_detail_id")
     path = new_output_path(spark, "sales_fact_batch")
     rows.write.mode("error").parquet(path)
     staged_rows = spark.read.parquet(path)
@@ -306,7 +305,7 @@ def sales_staging_migrate_job(spark: SparkSession, root: str) -> DataFrame:
     validation_log(rows).write.mode("error").parquet(new_output_path(spark, "data_validation_log"))
     validated.where(F.col("status") == "failed").write.mode("error").parquet(
         new_output_path(spark, "staging_quarantine"))
-    migrate_passed(validated, new_output_path(spark, "sales_fact"))
+    migrate_passed(validated, table_path(spark, "sales_fact", root))
     return validated.select("sales_detail_id", "batch_id", "status", "errors", "store_id", "product_id",
                             "sales_date", "theoretical_cost")
 
@@ -447,7 +446,7 @@ def issue_report(t: Tables) -> DataFrame:
     drafts = recipes.where(F.col("status") != "approved").agg(F.count(F.lit(1)).alias("affected_rows")).select(
         F.lit("recipe_line").alias("source"), F.lit("current_recipe_not_approved").alias("issue"),
         F.lit("info").alias("severity"), "affected_rows")
-    orders = t.sales_order
+    orders = latest_by(t.sales_order.select("order_id", "order_status", "exported_at"), "order_id", "exported_at")
     late = orders.where(~F.lower(F.trim("order_status")).isin("completed", "cancelled", "pending")).agg(
         F.count(F.lit(1)).alias("affected_rows")).select(
         F.lit("sales_order").alias("source"), F.lit("unknown_status").alias("issue"),

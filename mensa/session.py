@@ -15,7 +15,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "spark.mensa.output.dir"
-CIPHER_KEY_CONF = "spark.mensa.cost.key"
+CIPHER_KEY_CONF = "spark.mensa.cost.secret.key"
+
+# Folders that this process named for its own tables.
+_MADE: set[str] = set()
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -48,8 +51,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+def is_local(spark: SparkSession) -> bool:
+    """Whether driver and executors share one process, and so one machine."""
+    return spark.sparkContext.master.split("[")[0] == "local"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -65,7 +69,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(current)
         return sc.getCheckpointDir()
-    if not _is_local(spark):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     local = tempfile.mkdtemp(prefix="mensa-ckpt-")
     spark.conf.set("spark.checkpoint.dir", local)
@@ -85,17 +89,23 @@ def output_root(spark: SparkSession) -> str:
 
 def new_output_path(spark: SparkSession, name: str) -> str:
     """A fresh location for one written table; nothing existing is reused."""
-    return f"{output_root(spark)}/{name}/{uuid.uuid4().hex}"
+    path = f"{output_root(spark)}/{name}/{uuid.uuid4().hex}"
+    _MADE.add(path)
+    return path
 
 
-def table_path(spark: SparkSession, name: str) -> str:
-    """A stable location for a table that repeated runs merge into."""
-    return f"{output_root(spark)}/{name}"
+def table_path(spark: SparkSession, name: str, source: str) -> str:
+    """A stable location for a table that repeated runs over the same ``source`` folder merge into."""
+    return f"{output_root(spark)}/lasting/{name}/{uuid.uuid5(uuid.NAMESPACE_URL, source.rstrip('/')).hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so the path can be used by local tools."""
-    return path[5:] if path.startswith("file:") else path
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this session got from ``new_output_path`` and no longer needs."""
+    if path not in _MADE:
+        raise ValueError(f"not a folder of this session: {path}")
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+    _MADE.discard(path)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -107,6 +117,6 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 __all__ = [
     "build_session", "checkpoint_dir", "output_root", "new_output_path",
-    "table_path", "exists", "local_path", "OUTPUT_DIR_CONF", "CIPHER_KEY_CONF",
+    "table_path", "exists", "remove_own_folder", "OUTPUT_DIR_CONF", "CIPHER_KEY_CONF",
 ]
 

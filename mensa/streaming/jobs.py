@@ -1,44 +1,40 @@
 """Structured Streaming twins of the batch jobs.
 
-Each job reads its table as a stream, drops exact copies with a watermark
-(state stays bounded), and writes through an idempotent ``foreachBatch``
-sink, so a restart from the checkpoint neither loses nor repeats rows.  The
-final tables equal the batch jobs over the same rows.
+Each job reads its table as a stream and merges every micro-batch by key into
+a partitioned table.  Copies of a row share its key, so they merge into one
+row whenever they arrive, and no row is ever dropped for coming late.  Merging
+is idempotent: a restart from the checkpoint neither loses nor repeats rows.
+The final tables equal the batch jobs over the same rows, in any order.
 """
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from mensa.functions import rules as R
+from mensa.plans.inventory import ITEM_KEYS, post_ledger
 from mensa.plans.orders import enrich_lines, line_amounts
 from mensa.plans.prices import PriceViews
 from mensa.plans.recipes import current_recipe_of, unit_cost_table
 from mensa.session import new_output_path
 from mensa.sources.tables import Tables
-from mensa.streaming.sinks import EpochAppendSink, UpsertSink, new_checkpoint, read_stream, run_to_end
+from mensa.streaming.sinks import UpsertSink, new_checkpoint, read_stream, run_to_end
 
-# How far behind the newest export a copy of a row may still arrive.
-COPY_DELAY = "7 days"
-# How far behind its event time an order may arrive and still count.
-ORDER_LATENESS = "30 days"
 # Movements recorded more than this after they happened are late.
 LEDGER_LATENESS_HOURS = 24
+# Orders whose ids share a partition; new orders touch only the last ones.
+ORDERS_PER_PARTITION = 1_000_000
+
 
+def id_range(col: str, size: int = ORDERS_PER_PARTITION) -> Column:
+    """Number of the id range a row falls into, used to partition order tables."""
+    return F.coalesce(F.floor(F.col(col) / size).cast("bigint"), F.lit(-1))
 
-def drop_copies(stream: DataFrame, key: str, version: str, delay: str = COPY_DELAY,
-                keep_event_time: bool = False) -> DataFrame:
-    """Drop exact copies (same key and version) with bounded state.  The
-    watermark runs on ``_event_ts``, the version time read in the session
-    time zone; keep it when a later stateful step needs the watermark."""
-    out = (stream.withColumn("_event_ts", F.col(version).cast("timestamp"))
-           .withWatermark("_event_ts", delay).dropDuplicates([key, "_event_ts"]))
-    return out if keep_event_time else out.drop("_event_ts")
+
+def month_of(col: str) -> Column:
+    """Month of a time, used as partition; rows without one share a partition of their own."""
+    return F.coalesce(F.trunc(F.to_date(F.col(col)), "month"), F.lit("1900-01-01").cast("date"))
 
 
 def bucket(col: str, buckets: int):
@@ -51,11 +47,11 @@ def bucket(col: str, buckets: int):
 
 
 def stream_sales_cost(lines: DataFrame, product: DataFrame, recipe_of: DataFrame, unit_cost: DataFrame,
-                      sink_path: str, checkpoint: str) -> EpochAppendSink:
-    costed = enrich_lines(line_amounts(drop_copies(lines, "order_item_id", "exported_at"), product),
-                          recipe_of, unit_cost)
-    out = costed.select("order_item_id", "product_id", "theoretical_cost", "standard_cost_rate", "actual_cost_rate")
-    sink = EpochAppendSink(sink_path)
+                      sink_path: str, checkpoint: str) -> UpsertSink:
+    """Costs of every order line.  Copies of a line share their export time, so a batch reads only the months it holds."""
+    costed = enrich_lines(line_amounts(lines, product), recipe_of, unit_cost)
+    out = costed.select("order_item_id", "product_id", "theoretical_cost", "standard_cost_rate", "actual_cost_rate", "exported_at")
+    sink = UpsertSink(sink_path, ["order_item_id"], ["exported_at"], month_of("exported_at"))
     run_to_end(out.writeStream.foreachBatch(sink), checkpoint)
     return sink
 
@@ -64,26 +60,34 @@ def stream_sales_cost(lines: DataFrame, product: DataFrame, recipe_of: DataFrame
 # latest order versions and hourly KPIs
 
 
-def stream_dedup_upsert(orders: DataFrame, sink_path: str, checkpoint: str, buckets: int = 16) -> UpsertSink:
-    sink = UpsertSink(sink_path, ["order_id"], ["exported_at"], bucket("order_id", buckets))
-    run_to_end(drop_copies(orders, "order_id", "exported_at").writeStream.foreachBatch(sink), checkpoint)
+def stream_dedup_upsert(orders: DataFrame, sink_path: str, checkpoint: str) -> UpsertSink:
+    sink = UpsertSink(sink_path, ["order_id"], ["exported_at"], id_range("order_id"))
+    run_to_end(orders.writeStream.foreachBatch(sink), checkpoint)
     return sink
 
 
-def hourly_kpis(latest: DataFrame) -> DataFrame:
-    done = latest.where(R.is_completed(F.col("order_status")))
+def hourly_counts(latest: DataFrame) -> DataFrame:
+    """Completed orders and their guests per store and hour, also for hours without a completed order."""
+    done = R.is_completed(F.col("order_status"))
     hour = F.date_trunc("hour", "order_datetime").cast("timestamp_ntz")
-    return done.groupBy("store_id", hour.alias("window_start")).agg(
-        F.countDistinct("order_id").cast("double").alias("order_count"),
-        F.sum("guest_count").cast("bigint").alias("guest_count"))
+    return latest.groupBy("store_id", hour.alias("window_start")).agg(
+        F.countDistinct(F.when(done, F.col("order_id"))).cast("double").alias("order_count"),
+        F.sum(F.when(done, F.col("guest_count"))).cast("bigint").alias("guest_count"))
+
+
+def hourly_kpis(latest: DataFrame) -> DataFrame:
+    return hourly_counts(latest).where("order_count > 0")
 
 
 class HourlyKpiSink:
     """Upsert order versions into a table partitioned by event month, then
-    recompute the hourly KPIs of the months the batch touched."""
+    recompute the hourly KPIs of the months the batch touched.
+
+    Hours whose orders were all cancelled stay in the table with a count of 0,
+    so that they replace what was there; reading leaves them out."""
 
     def __init__(self, orders_path: str, kpi_path: str):
-        self.month = F.trunc(F.to_date("order_datetime"), "month")
+        self.month = month_of("order_datetime")
         self.orders = UpsertSink(orders_path, ["order_id"], ["exported_at"], self.month)
         self.kpi_path = kpi_path
 
@@ -93,26 +97,24 @@ class HourlyKpiSink:
         months = batch.select(self.month.alias("_part")).distinct()
         latest = (spark.read.schema(batch.schema.add("_part", "date")).parquet(self.orders.path)
                   .join(months, "_part", "left_semi"))
-        kpis = hourly_kpis(latest).withColumn("_month", F.trunc(F.to_date("window_start"), "month"))
+        kpis = hourly_counts(latest).withColumn("_month", month_of("window_start"))
         (kpis.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("_month").parquet(self.kpi_path))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.kpi_path).drop("_month")
+        return spark.read.parquet(self.kpi_path).where("order_count > 0").drop("_month")
 
 
 def stream_store_kpi(orders: DataFrame, orders_path: str, kpi_path: str, checkpoint: str) -> HourlyKpiSink:
     """Hourly completed-order KPIs per store over the latest order versions.
 
-    Orders count whenever they arrive (also 30 days after their event time):
-    each batch re-derives only the days it touched from the latest versions,
+    Orders count whenever they arrive: each batch re-derives only the months it touched from the latest versions,
     so a changed status or guest count replaces the earlier version's
     contribution.  The distinct order count is exact, well within the 5 %
     an approximate count may deviate.
     """
     sink = HourlyKpiSink(orders_path, kpi_path)
-    stream = drop_copies(orders, "order_id", "exported_at", ORDER_LATENESS)
-    run_to_end(stream.writeStream.foreachBatch(sink), checkpoint)
+    run_to_end(orders.writeStream.foreachBatch(sink), checkpoint)
     return sink
 
 
@@ -121,11 +123,11 @@ def stream_store_kpi(orders: DataFrame, orders_path: str, kpi_path: str, checkpo
 
 
 class OrderTotalsSink:
-    """Upsert distinct lines (bucketed by order), then recompute the totals
-    of the touched buckets."""
+    """Upsert distinct lines (partitioned by ranges of orders), then recompute
+    the totals of the touched ranges."""
 
-    def __init__(self, lines_path: str, totals_path: str, buckets: int):
-        self.lines = UpsertSink(lines_path, ["order_item_id"], ["exported_at"], bucket("order_id", buckets))
+    def __init__(self, lines_path: str, totals_path: str):
+        self.lines = UpsertSink(lines_path, ["order_item_id"], ["exported_at"], id_range("order_id"))
         self.totals_path = totals_path
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
@@ -146,10 +148,10 @@ class OrderTotalsSink:
 
 
 def stream_order_totals(lines: DataFrame, product: DataFrame, lines_path: str, totals_path: str,
-                        checkpoint: str, buckets: int = 16) -> OrderTotalsSink:
-    known = line_amounts(drop_copies(lines, "order_item_id", "exported_at"), product).select(
+                        checkpoint: str) -> OrderTotalsSink:
+    known = line_amounts(lines, product).select(
         "order_item_id", "order_id", "exported_at", "line_subtotal", "line_discount", "line_total")
-    sink = OrderTotalsSink(lines_path, totals_path, buckets)
+    sink = OrderTotalsSink(lines_path, totals_path)
     run_to_end(known.writeStream.foreachBatch(sink), checkpoint)
     return sink
 
@@ -158,12 +160,11 @@ def stream_order_totals(lines: DataFrame, product: DataFrame, lines_path: str, t
 # price alerts
 
 
-def stream_price_alerts(prices: DataFrame, views: PriceViews, sink_path: str, checkpoint: str) -> EpochAppendSink:
-    derived = views.derived(drop_copies(prices, "price_id", "recorded_at"))
-    alerts = derived.where(F.col("variance_level").isin(*R.ANOMALY_LEVELS)).select(
+def stream_price_alerts(prices: DataFrame, views: PriceViews, sink_path: str, checkpoint: str) -> UpsertSink:
+    alerts = views.derived(prices).where(F.col("variance_level").isin(*R.ANOMALY_LEVELS)).select(
         "price_id", "store_id", "sku_id", "variance_rate", "variance_level",
-        R.severity(F.col("variance_level")).cast("int").alias("severity"))
-    sink = EpochAppendSink(sink_path)
+        R.severity(F.col("variance_level")).cast("int").alias("severity"), "recorded_at")
+    sink = UpsertSink(sink_path, ["price_id"], ["recorded_at"], month_of("recorded_at"))
     run_to_end(alerts.writeStream.foreachBatch(sink), checkpoint)
     return sink
 
@@ -172,86 +173,47 @@ def stream_price_alerts(prices: DataFrame, views: PriceViews, sink_path: str, ch
 # stock balance with moving-average cost
 
 
-STATE_SCHEMA = ("on_hand double, avg double, avg_null boolean, started boolean, late_count long, "
-                "pending string")
-BALANCE_SCHEMA = "warehouse_id long, product_id long, on_hand double, avg_cost double, late_count long, version long"
-
-
-def fold_movements(state: tuple, rows: list[tuple]) -> tuple:
-    """Fold movements (time, id, type, qty, cost) in order into
-    (on_hand, avg, avg_null, started).  The first movement sets the stock and
-    the average; receipts blend their cost in; others keep the average."""
-    on_hand, avg, avg_null, started = state
-    for _, _, _, qty, cost in rows:
-        if not started:
-            on_hand, avg, avg_null, started = qty, (cost or 0.0), cost is None, True
-            continue
-        if qty > 0 and cost is not None:
-            total = on_hand + qty
-            if total == 0:
-                avg, avg_null = 0.0, True
-            else:
-                avg, avg_null = (on_hand * (0.0 if avg_null else avg) + qty * cost) / total, False
-        on_hand += qty
-    return on_hand, avg, avg_null, started
-
-
-def _balance_updates(key, batches, state: GroupState):
-    if state.exists:
-        on_hand, avg, avg_null, started, late_count, pending_text = state.get
-        pending = [tuple(r) for r in json.loads(pending_text)]
-    else:
-        on_hand, avg, avg_null, started, late_count, pending = 0.0, 0.0, False, False, 0, []
-    for pdf in batches:
-        late = pdf["is_late"].astype(bool)
-        late_count += int(late.sum())
-        for r in pdf[~late].itertuples(index=False):
-            cost = None if pd.isna(r.unit_cost) else float(r.unit_cost)
-            pending.append((int(r.time_us), int(r.transaction_id), r.transaction_type, float(r.quantity), cost))
-    pending.sort(key=lambda r: (r[0], r[1]))
-    watermark_ms = state.getCurrentWatermarkMs()
-    safe_before = (watermark_ms - LEDGER_LATENESS_HOURS * 3600 * 1000) * 1000
-    done = [r for r in pending if r[0] < safe_before]
-    pending = [r for r in pending if r[0] >= safe_before]
-    on_hand, avg, avg_null, started = fold_movements((on_hand, avg, avg_null, started), done)
-    state.update((on_hand, avg, avg_null, started, late_count, json.dumps(pending)))
-    shown = fold_movements((on_hand, avg, avg_null, started), pending)
-    yield pd.DataFrame({
-        "warehouse_id": [key[0]], "product_id": [key[1]], "on_hand": [shown[0]],
-        "avg_cost": [None if shown[2] or not shown[3] else shown[1]], "late_count": [late_count],
-        "version": [watermark_ms]})
+class BalanceSink:
+    """Upsert movements into tables partitioned by month, late ones apart, then
+    post the balances of the stock items that the batch touched.
+
+    Balances come from the batch posting, which composes block summaries, so a
+    busy item is never folded in one task.
+    """
+
+    def __init__(self, balances_path: str, quarantine_path: str, buckets: int):
+        month = month_of("transaction_time")
+        self.moves = UpsertSink(f"{balances_path}-movements", ["transaction_id"], ["recorded_at"], month)
+        self.late = UpsertSink(quarantine_path, ["transaction_id"], ["recorded_at"], month)
+        self.balances = UpsertSink(balances_path, list(ITEM_KEYS), ["version"], F.pmod(F.xxhash64(*ITEM_KEYS), F.lit(buckets)).cast("int"))
+
+    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        is_late = F.col("recorded_at") > F.col("transaction_time") + F.expr(f"INTERVAL {LEDGER_LATENESS_HOURS} HOURS")
+        is_late = F.coalesce(is_late, F.lit(False))
+        self.moves(batch.where(~is_late), epoch_id)
+        self.late(batch.where(is_late), epoch_id)
+        items = batch.select(*ITEM_KEYS).distinct()
+        stored = lambda sink: spark.read.schema(batch.schema).parquet(sink.path).join(items, list(ITEM_KEYS), "left_semi")
+        counts = stored(self.late).groupBy(*ITEM_KEYS).agg(F.count("*").alias("late_count"))
+        posted = post_ledger(stored(self.moves), ITEM_KEYS).select(*ITEM_KEYS, "on_hand", "avg_cost")
+        self.balances(items.join(posted, list(ITEM_KEYS), "left").join(counts, list(ITEM_KEYS), "left").select(
+            *ITEM_KEYS, F.coalesce("on_hand", F.lit(0)).cast("decimal(22,3)").alias("on_hand"), "avg_cost",
+            F.coalesce("late_count", F.lit(0)).cast("bigint").alias("late_count"), F.lit(epoch_id).cast("bigint").alias("version")), epoch_id)
 
 
 def stream_inventory(ledger: DataFrame, balances_path: str, quarantine_path: str, checkpoint: str,
-                     buckets: int = 16) -> tuple[UpsertSink, EpochAppendSink]:
+                     buckets: int = 16) -> tuple[UpsertSink, UpsertSink]:
     """Per (warehouse, product) stock and moving-average cost from the
     ledger stream, batches ignored.
 
-    Movements recorded more than 24 hours after they happened are late:
-    they are counted and written to a quarantine table, never folded.  The
-    stream is in recording order, so once the recording-time watermark is
-    W, no on-time movement older than W - 24h can still arrive; those are
-    folded into the key's state, newer ones wait in a small buffer.  Each
-    emitted row shows state + buffer, so the table is right after every batch.
+    Movements recorded more than 24 hours after they happened are late: they
+    are counted and kept in a quarantine table, never posted.  That depends
+    on the movement alone, not on when its file arrives.
     """
-    moves = drop_copies(ledger, "transaction_id", "recorded_at", "1 hour", keep_event_time=True).withColumns({
-        "is_late": F.col("recorded_at") > F.col("transaction_time") + F.expr(
-            f"INTERVAL {LEDGER_LATENESS_HOURS} HOURS"),
-        "time_us": F.unix_micros(F.col("transaction_time").cast("timestamp")),
-    })
-    fold_input = moves.select("warehouse_id", "product_id", "transaction_id", "transaction_type",
-                              F.col("quantity").cast("double").alias("quantity"),
-                              F.col("unit_cost").cast("double").alias("unit_cost"), "time_us", "is_late",
-                              "_event_ts")
-    balances = fold_input.groupBy("warehouse_id", "product_id").applyInPandasWithState(
-        _balance_updates, BALANCE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-    sink = UpsertSink(balances_path, ["warehouse_id", "product_id"], ["version"],
-                      F.pmod(F.xxhash64("warehouse_id", "product_id"), F.lit(buckets)).cast("int"))
-    run_to_end(balances.writeStream.outputMode("update").foreachBatch(sink), checkpoint + "/balances")
-    quarantine = EpochAppendSink(quarantine_path)
-    run_to_end(moves.where(F.col("is_late")).drop("time_us", "_event_ts").writeStream.foreachBatch(quarantine),
-               checkpoint + "/quarantine")
-    return sink, quarantine
+    sink = BalanceSink(balances_path, quarantine_path, buckets)
+    run_to_end(ledger.writeStream.foreachBatch(sink), checkpoint)
+    return sink.balances, sink.late
 
 
 # --------------------------------------------------------------------------
@@ -263,7 +225,7 @@ def stream_sales_cost_job(spark: SparkSession, root: str) -> DataFrame:
     sink = stream_sales_cost(read_stream(spark, t.path("sales_order_item")), t.dim("product"),
                              t.dim("product", current_recipe_of(t.recipe_line)), unit_cost_table(t),
                              new_output_path(spark, "stream_sales_cost"), new_checkpoint(spark, "sales_cost"))
-    return sink.read(spark)
+    return sink.read(spark).drop("exported_at")
 
 
 def stream_dedup_upsert_job(spark: SparkSession, root: str) -> DataFrame:
@@ -293,7 +255,7 @@ def stream_price_alerts_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     sink = stream_price_alerts(read_stream(spark, t.path("store_purchase_price")), PriceViews(t),
                                new_output_path(spark, "stream_price_alerts"), new_checkpoint(spark, "price_alerts"))
-    return sink.read(spark)
+    return sink.read(spark).drop("recorded_at")
 
 
 def stream_inventory_job(spark: SparkSession, root: str) -> DataFrame:

@@ -1,15 +1,12 @@
 """Streaming sources and idempotent micro-batch sinks.
 
 Micro-batches are written with ``foreachBatch``.  A batch that is replayed
-after a failure (same epoch id) must leave the table as one clean run would:
-
-* ``EpochAppendSink`` writes each epoch into its own partition with dynamic
-  partition overwrite, so a replay replaces the epoch instead of adding it
-  twice;
-* ``UpsertSink`` keeps one row per key: it reads only the partitions the
-  batch touches, merges the batch in (greatest order wins), stages the result
-  and overwrites exactly those partitions.  Merging is idempotent, so a
-  replay or a crash between stages converges to the same table.
+after a failure (same epoch id) must leave the table as one clean run would.
+
+``UpsertSink`` keeps one row per key: it reads only the partitions the batch
+touches, merges the batch in (greatest order wins), stages the result and
+overwrites exactly those partitions.  Merging is idempotent, so a replay or a
+crash between stages converges to the same table.
 """
 
 from __future__ import annotations
@@ -18,10 +15,9 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mensa.operators.dedup import keyed_merge
-from mensa.session import checkpoint_dir, exists, new_output_path
+from mensa.session import checkpoint_dir, exists, new_output_path, remove_own_folder
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -54,19 +50,6 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
      .partitionBy(partition_col).parquet(path))
 
 
-class EpochAppendSink:
-    """Append each micro-batch as its own epoch partition (replay-safe)."""
-
-    def __init__(self, path: str):
-        self.path = path
-
-    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        _overwrite_partitions(batch.withColumn("_epoch", F.lit(epoch_id).cast("bigint")), self.path, "_epoch")
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path).drop("_epoch")
-
-
 class UpsertSink:
     """Keep one row per key in a partitioned table, the greatest ``order`` winning.
 
@@ -95,6 +78,7 @@ class UpsertSink:
         staged_path = new_output_path(spark, "upsert_stage")
         self.merge(batch).write.mode("error").parquet(staged_path)
         _overwrite_partitions(spark.read.parquet(staged_path), self.path, "_part")
+        remove_own_folder(spark, staged_path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.path).drop("_part")

@@ -44,7 +44,7 @@ def test_profit_report_levels_and_net_profit(spark):
     assert float(chain.net_revenue) == 320
     assert (D(2025, 2, 1), None, None, "chain") in got and len(got) == 4 + 3
     unknown = got[(D(2025, 1, 1), 10, 2, "store")]
-    assert unknown.labour_cost is None and float(unknown.net_profit) == 120
+    assert unknown.labour_cost is None and unknown.net_profit is None
 
 
 def test_profit_report_on_tables_sums_up(spark, sf001):

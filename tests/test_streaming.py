@@ -126,3 +126,28 @@ def test_sales_cost_stream_is_exact_once_over_files(spark, sf001, tmp_path):
     got = sink.read(spark)
     assert got.count() == got.select("order_item_id").distinct().count()
     assert got.count() == orders.order_item_enrich_job(spark, sf001).count()
+
+
+def test_late_files_lose_no_rows(spark, tmp_path, tiny):
+    # files arrive newest first, so every later file is far behind
+    source = str(tmp_path / "orders")
+    files = _split_files(f"{tiny}/sales_order.parquet", str(tmp_path / "parts"), 3)
+    os.makedirs(source)
+    checkpoint, path = new_checkpoint(spark, "late"), new_output_path(spark, "late_orders")
+    for f in reversed(files):
+        os.link(f, f"{source}/{os.path.basename(f)}")
+        sink = S.stream_dedup_upsert(read_stream(spark, source), path, checkpoint)
+    batch = orders.latest_orders(Tables(spark, tiny).sales_order)
+    got = sink.read(spark)
+    assert got.count() == batch.count()
+    assert got.select("order_id", "exported_at").exceptAll(batch.select("order_id", "exported_at")).count() == 0
+
+
+def test_cancelled_order_leaves_the_kpis(spark):
+    row = spark.sql("SELECT 1L AS order_id, 7L AS store_id, TIMESTAMP_NTZ '2025-03-01 12:10:00' AS order_datetime, 2 AS guest_count, "
+                    "'completed' AS order_status, TIMESTAMP_NTZ '2025-03-01 13:00:00' AS exported_at")
+    sink = S.HourlyKpiSink(new_output_path(spark, "one_order"), new_output_path(spark, "one_kpi"))
+    sink(row, 0)
+    assert sink.read(spark).count() == 1
+    sink(row.withColumns({"order_status": F.lit("cancelled"), "exported_at": F.expr("exported_at + INTERVAL 1 DAY")}), 1)
+    assert sink.read(spark).count() == 0

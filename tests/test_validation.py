@@ -6,7 +6,6 @@ from __future__ import annotations
 import datetime
 from decimal import Decimal
 
-import pytest
 from pyspark.sql import functions as F
 
 from mensa.plans import access, catalog, inventory, prices, quality, recipes
