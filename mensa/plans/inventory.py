@@ -212,30 +212,88 @@ def expiry_alerts_job(spark: SparkSession, root: str) -> DataFrame:
     return expiry_alerts(ledger(Tables(spark, root).inventory_transaction), "2025-12-31")
 
 
-def stock_alerts(moves: DataFrame, as_of: str, lookback_days: int = 28, reorder_days: int = 7,
-                 overstock_days: int = 60) -> DataFrame:
-    """Stock level alerts per (warehouse, product) on a date: on hand against
-    the average daily consumption of the preceding weeks (days of cover).
-    out_of_stock at or below 0, reorder under ``reorder_days`` of cover,
-    overstock above ``overstock_days``; keys without an alert give no row."""
+MOVEMENT_COLUMNS = ("transaction_id", *ITEM_KEYS, "transaction_type", "transaction_time", "quantity")
+
+
+def stock_alerts(moves: DataFrame, as_of: str) -> DataFrame:
+    """Stock out of bounds per (warehouse, product) on a date; the first alert that applies.
+
+    The limits follow the consumption of the last four weeks: one week's use is
+    the minimum, two the reorder point and eight the maximum.  Without any
+    consumption only negative stock is reported."""
     day = F.lit(as_of).cast("date")
-    upto = moves.where(F.to_date("transaction_time") <= day)
-    used = F.when(F.col("transaction_type").isin("consume", "waste")
-                  & (F.to_date("transaction_time") > F.date_sub(day, lookback_days)), -F.col("quantity"))
-    per = upto.groupBy(*ITEM_KEYS).agg(F.sum("quantity").cast("decimal(22,3)").alias("on_hand"),
-                                       F.coalesce(F.sum(used), F.lit(0)).alias("_used"))
-    daily = (F.col("_used") / F.lit(lookback_days)).cast("double")
-    cover = F.when(daily > 0, F.col("on_hand").cast("double") / daily)
-    alert = (F.when(F.col("on_hand") <= 0, "out_of_stock").when(cover < reorder_days, "reorder")
-             .when(cover > overstock_days, "overstock"))
-    out = per.select(*ITEM_KEYS, "on_hand", daily.alias("avg_daily_usage"),
-                     F.round(cover, 1).alias("days_of_cover"), alert.alias("alert"))
-    return out.where(F.col("alert").isNotNull())
+    used = F.when((F.col("transaction_type") == "consume") & (F.to_date("transaction_time") > F.date_sub(day, 28)), -F.col("quantity"))
+    stock = moves.where(F.to_date("transaction_time") <= day).groupBy(*ITEM_KEYS).agg(
+        F.sum("quantity").cast("decimal(22,3)").alias("on_hand"), F.coalesce(F.sum(used), F.lit(0)).cast("decimal(22,3)").alias("recent_use"))
+    on_hand, use = F.col("on_hand"), F.col("recent_use")
+    alert = (F.when(use <= 0, F.when(on_hand < 0, "below_minimum"))
+             .when(on_hand * 4 < use, "below_minimum").when(on_hand * 2 <= use, "reorder").when(on_hand > use * 2, "above_maximum"))
+    return stock.withColumn("alert", alert).where(F.col("alert").isNotNull())
 
 
 def stock_alerts_job(spark: SparkSession, root: str) -> DataFrame:
-    return stock_alerts(ledger(Tables(spark, root).inventory_transaction), "2025-12-31")
+    return stock_alerts(ledger(Tables(spark, root).inventory_transaction.select(*MOVEMENT_COLUMNS)), "2025-12-31")
+
+
+# Movement types by column of the monthly statement; all others are "other".
+STATEMENT_TYPES = {"purchased": ("purchase",), "transferred": ("transfer_in", "transfer_out"), "consumed": ("consume",), "wasted": ("waste",)}
+
+
+def stock_movement_report(moves: DataFrame, first_month: str, last_month: str) -> DataFrame:
+    """Monthly stock statement per (warehouse, product), months without movement included.
+
+    Movements are summed per month first; a month then also stands for the
+    quiet ones up to the next, so one window over months gives every balance."""
+    first, last = F.lit(first_month).cast("date"), F.lit(last_month).cast("date")
+    month = F.trunc("transaction_time", "month")
+    dated = moves.where(month <= last).withColumn("inside", month >= first).withColumn("month", F.greatest(month, first))
+    kind, inside = F.col("transaction_type"), F.col("inside")
+    known = [t for types in STATEMENT_TYPES.values() for t in types]
+    kinds = {name: kind.isin(*types) for name, types in STATEMENT_TYPES.items()} | {"other": ~F.coalesce(kind.isin(*known), F.lit(False))}
+    amount = lambda column: F.coalesce(column, F.lit(0)).cast("decimal(22,3)")
+    monthly = dated.groupBy(*ITEM_KEYS, "month").agg(
+        F.sum("quantity").alias("total"), amount(F.sum(F.when(inside, F.col("quantity")))).alias("moved"),
+        *[amount(F.sum(F.when(inside & which, F.col("quantity")))).alias(name) for name, which in kinds.items()])
+    in_order = Window.partitionBy(*ITEM_KEYS).orderBy("month")
+    until = F.coalesce(F.add_months(F.lead("month").over(in_order), -1), last)
+    rows = monthly.select("*", amount(F.sum("total").over(in_order)).alias("closing"), until.alias("until"))
+    rows = rows.select("*", F.explode(F.sequence("month", "until", F.expr("interval 1 month"))).alias("shown"))
+    own = F.col("shown") == F.col("month")
+    return rows.select(*ITEM_KEYS, F.col("shown").alias("month"), amount(F.col("closing") - F.when(own, F.col("moved")).otherwise(0)).alias("opening"),
+                       *[amount(F.when(own, F.col(name))).alias(name) for name in kinds], "closing")
+
+
+def stock_movement_report_job(spark: SparkSession, root: str) -> DataFrame:
+    return stock_movement_report(ledger(Tables(spark, root).inventory_transaction.select(*MOVEMENT_COLUMNS)), "2024-01-01", "2025-12-01")
+
+
+# Stock against limits taken from four weeks of consumption.
+STOCK_ALERTS_SQL = """
+WITH stock AS (
+    SELECT warehouse_id, product_id, sum(quantity) AS on_hand,
+           coalesce(-sum(quantity) FILTER (WHERE transaction_type = 'consume' AND transaction_time >= DATE '2025-12-04'), 0) AS recent_use
+    FROM (SELECT DISTINCT * FROM inventory_transaction) WHERE transaction_time < DATE '2026-01-01' GROUP BY ALL)
+SELECT *, CASE WHEN recent_use <= 0 OR on_hand < recent_use / 4 THEN 'below_minimum'
+               WHEN on_hand <= recent_use / 2 THEN 'reorder' ELSE 'above_maximum' END AS alert
+FROM stock
+WHERE CASE WHEN recent_use <= 0 THEN on_hand < 0 ELSE on_hand <= recent_use / 2 OR on_hand > recent_use * 2 END
+"""
 
+# Every month of every pair, with the balances summed anew from the movements.
+STOCK_MOVEMENT_REPORT_SQL = """
+WITH moves AS (SELECT *, CAST(date_trunc('month', transaction_time) AS DATE) AS m FROM (SELECT DISTINCT * FROM inventory_transaction)),
+     months AS (SELECT CAST(unnest(generate_series(DATE '2024-01-01', DATE '2025-12-01', INTERVAL 1 MONTH)) AS DATE) AS month),
+     pairs AS (SELECT warehouse_id, product_id, min(m) AS first FROM moves GROUP BY ALL)
+SELECT p.warehouse_id, p.product_id, month, coalesce(sum(quantity) FILTER (WHERE m < month), 0) AS opening,
+       coalesce(sum(quantity) FILTER (WHERE m = month AND transaction_type = 'purchase'), 0) AS purchased,
+       coalesce(sum(quantity) FILTER (WHERE m = month AND transaction_type IN ('transfer_in', 'transfer_out')), 0) AS transferred,
+       coalesce(sum(quantity) FILTER (WHERE m = month AND transaction_type = 'consume'), 0) AS consumed,
+       coalesce(sum(quantity) FILTER (WHERE m = month AND transaction_type = 'waste'), 0) AS wasted,
+       coalesce(sum(quantity) FILTER (WHERE m = month AND transaction_type NOT IN ('purchase', 'transfer_in', 'transfer_out', 'consume', 'waste')), 0) AS other,
+       sum(quantity) AS closing
+FROM pairs p JOIN months ON month >= first JOIN moves v ON v.warehouse_id = p.warehouse_id AND v.product_id = p.product_id AND m <= month
+GROUP BY p.warehouse_id, p.product_id, month
+"""
 
 # Batches in stock at 2025-12-31 that are expired or expire within a week.
 EXPIRY_ALERTS_SQL = """

@@ -586,22 +586,63 @@ def refresh_variance(prices: DataFrame, sku: DataFrame, product: DataFrame, limi
     return derive_prices(prices.join(skus, "sku_id", "left_semi"), sku, product, limits)
 
 
-def ingredient_current_price(approved: DataFrame, as_of: str, valid_days: int = 90) -> DataFrame:
-    """Newest approved base-unit price of every ingredient on a date, with
-    the store that paid it and whether it is still valid (observed within
-    ``valid_days``) or expired."""
-    day = F.lit(as_of).cast("date")
-    rows = approved.where((F.col("price_date") <= day) & F.col("base_unit_price").isNotNull()
-                          & F.col("product_id").isNotNull())
-    latest = latest_by(rows.select("product_id", "price_date", "price_id", "store_id", "sku_id",
-                                   "base_unit_price", "standard_price", "variance_rate"),
-                       "product_id", ["price_date", "price_id"])
-    return latest.withColumn("status", F.when(F.datediff(day, "price_date") <= valid_days, "valid")
-                             .otherwise("expired"))
+def ingredient_current_price(approved: DataFrame, product: DataFrame, as_of: str) -> DataFrame:
+    """Newest approved price of every product on a date over all stores and
+    suppliers, per base unit and per unit that is usable after yield."""
+    rows = approved.where((F.col("price_date") <= F.lit(as_of).cast("date")) & (F.col("base_unit_price") > 0))
+    rows = rows.select("product_id", "price_id", "store_id", "supplier_id", "price_date", "recorded_at", F.col("base_unit_price").alias("current_price"))
+    newest = latest_by(rows, "product_id", ["price_date", "recorded_at", "price_id"]).drop("recorded_at")
+    usable = F.when(F.col("std_yield_rate") != 0, F.col("std_yield_rate")).otherwise(1).cast("double")
+    return (newest.join(product.select("product_id", "std_yield_rate"), "product_id")
+            .withColumn("usable_price", F.col("current_price") / usable).drop("std_yield_rate"))
 
 
 def ingredient_current_price_job(spark: SparkSession, root: str) -> DataFrame:
-    return ingredient_current_price(PriceViews(Tables(spark, root)).approved(), "2025-12-31")
+    t = Tables(spark, root)
+    return ingredient_current_price(PriceViews(t).approved(), t.dim("product"), "2025-12-31")
+
+
+def sku_base_price(sku: DataFrame) -> DataFrame:
+    """Reference price per base unit of every pack, and whether it is the cheapest active pack of its material."""
+    price = F.round(F.col("reference_price") / F.when(F.col("base_unit_quantity") > 0, F.col("base_unit_quantity")), 6).cast("decimal(18,6)")
+    active = F.when(F.col("is_active"), F.col("base_unit_price"))
+    cheapest = active == F.min(active).over(Window.partitionBy("product_id"))
+    return sku.withColumn("base_unit_price", price).select("sku_id", "product_id", "base_unit_price", F.coalesce(cheapest, F.lit(False)).alias("is_cheapest"))
+
+
+def sku_base_price_job(spark: SparkSession, root: str) -> DataFrame:
+    return sku_base_price(Tables(spark, root).product_sku)
+
+
+def package_list_price(product: DataFrame, package_item: DataFrame) -> DataFrame:
+    """Each set meal's price against the list prices of what it contains.
+
+    Entries of the same product add up, and one without a quantity counts as a
+    single piece.  ``unpriced_items`` tells how many entries have no list price
+    and so are missing from ``list_total``."""
+    content = package_item.join(product.select("product_id", F.col("selling_price").alias("list_price")), "product_id", "left")
+    totals = content.groupBy(F.col("package_id").alias("product_id")).agg(
+        F.count("*").alias("item_count"), F.count_if(F.col("list_price").isNull()).alias("unpriced_items"),
+        F.sum(F.coalesce("quantity", F.lit(1)) * F.col("list_price")).cast("decimal(20,2)").alias("list_total"))
+    packages = product.where(F.col("product_type") == "package").select("product_id", "product_name", F.col("selling_price").alias("package_price"))
+    saving = F.col("list_total") - F.col("package_price")
+    return packages.join(totals, "product_id", "left").select(
+        "product_id", "product_name", "package_price", "list_total", saving.alias("saving"), R.pct(saving, F.col("list_total")).alias("saving_rate"),
+        F.coalesce("item_count", F.lit(0)).alias("item_count"), F.coalesce("unpriced_items", F.lit(0)).alias("unpriced_items"))
+
+
+def package_list_price_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return package_list_price(t.dim("product"), t.package_item)
+
+
+# Price of each pack per base unit; the lowest of a material's active packs is the cheapest.
+SKU_BASE_PRICE_SQL = """
+WITH priced AS (SELECT *, CASE WHEN base_unit_quantity > 0 THEN round(reference_price / base_unit_quantity, 6) END AS price FROM product_sku)
+SELECT sku_id, product_id, price AS base_unit_price,
+       coalesce(is_active AND price = (SELECT min(o.price) FROM priced o WHERE o.product_id = p.product_id AND o.is_active), false) AS is_cheapest
+FROM priced p
+"""
 
 PRICE_ANOMALIES_SQL = "WITH " + PRICE_CTES + """
 SELECT store_id, sku_id, price_date, variance_rate, variance_level,

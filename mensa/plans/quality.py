@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from mensa.functions import rules as R
 from mensa.operators.dedup import distinct_by, insert_if_absent, latest_by
-from mensa.plans.recipes import recipe_headers, recipe_lines, unit_cost_table
+from mensa.plans.recipes import current_recipe_version, recipe_headers, recipe_lines, unit_cost_table
 from mensa.session import exists, new_output_path, table_path
 from mensa.sources.tables import ALL_TABLES, Tables
 
@@ -421,43 +422,32 @@ FROM pos p FULL OUTER JOIN sheets s ON p.product_code = s.product_code
 """
 
 
-def issue_report(t: Tables) -> DataFrame:
-    """Data issues found across the loaded tables, by severity: critical
-    issues stop rows from being used, warnings make figures doubtful, info
-    is worth a look.  One row per issue with the number of rows affected."""
-    from mensa.plans.recipes import recipe_completeness
-    rows = staged(t.sales_detail)
-    store, product = t.dim("store"), t.dim("product")
-    flagged = _reference_flags(rows, store, product).withColumn("v", violations(sales_rules()))
-    severity = {"missing_date": "critical", "bad_quantity": "critical", "missing_amount": "critical",
-                "revenue_above_presales": "warning", "negative_discount": "warning", "discount_mismatch": "info"}
-    sales = flagged.select(F.explode(F.array_union(F.col("v"), F.array(
-        F.when(F.col("store_id").isNull(), F.lit("unknown_store")),
-        F.when(F.col("product_id").isNull(), F.lit("unknown_product"))))).alias("issue")).where(
-        F.col("issue").isNotNull()).groupBy("issue").agg(F.count(F.lit(1)).alias("affected_rows"))
-    sev = F.create_map(*[x for k, v in {**severity, "unknown_store": "critical",
-                                        "unknown_product": "critical"}.items() for x in (F.lit(k), F.lit(v))])
-    sales = sales.select(F.lit("sales_detail").alias("source"), "issue", sev[F.col("issue")].alias("severity"),
-                         "affected_rows")
-    recipes = recipe_completeness(t.recipe_line)
-    empty = recipes.where(F.col("item_count") == 0).agg(F.count(F.lit(1)).alias("affected_rows")).select(
-        F.lit("recipe_line").alias("source"), F.lit("current_recipe_without_lines").alias("issue"),
-        F.lit("warning").alias("severity"), "affected_rows")
-    drafts = recipes.where(F.col("status") != "approved").agg(F.count(F.lit(1)).alias("affected_rows")).select(
-        F.lit("recipe_line").alias("source"), F.lit("current_recipe_not_approved").alias("issue"),
-        F.lit("info").alias("severity"), "affected_rows")
-    orders = latest_by(t.sales_order.select("order_id", "order_status", "exported_at"), "order_id", "exported_at")
-    late = orders.where(~F.lower(F.trim("order_status")).isin("completed", "cancelled", "pending")).agg(
-        F.count(F.lit(1)).alias("affected_rows")).select(
-        F.lit("sales_order").alias("source"), F.lit("unknown_status").alias("issue"),
-        F.lit("warning").alias("severity"), "affected_rows")
-    out = sales.unionByName(empty).unionByName(drafts).unionByName(late)
-    return out.where(F.col("affected_rows") > 0).select(
-        "source", "issue", "severity", F.col("affected_rows").cast("bigint"))
+ISSUE_SEVERITY = {"unknown_source": "critical", "fewer_ingredients": "warning", "more_ingredients": "warning", "missing_quantity": "warning", "no_card": "info"}
+
+
+def issue_report(recipe_line: DataFrame, product: DataFrame) -> DataFrame:
+    """Problems in recipe cards: each product and brand's current card against the
+    one it replaced, lines without a quantity, and dishes without a card."""
+    used = recipe_lines(recipe_line).where(F.col("ingredient_id").isNotNull())
+    counts = used.groupBy("recipe_id").agg(F.count("*").alias("n"), F.count_if(F.coalesce("quantity", F.lit(0)) == 0).alias("missing"))
+    cards = current_recipe_version(recipe_line).join(counts, "recipe_id", "left").na.fill(0, ["n", "missing"])
+    replaced = F.lag("n").over(Window.partitionBy("product_id", "brand_id").orderBy("recipe_id"))
+    cards = cards.withColumn("before", replaced).where("is_current")
+    n, before = F.col("n"), F.col("before")
+    issue = lambda name, when, count: F.when(when, F.struct(F.lit(name).alias("issue"), count.cast("bigint").alias("issue_count")))
+    found = F.array(issue("unknown_source", (before == 0) & (n > 0), n), issue("fewer_ingredients", n < before, before - n),
+                    issue("more_ingredients", (before > 0) & (n > before), n - before), issue("missing_quantity", F.col("missing") > 0, F.col("missing")))
+    problems = cards.select("product_id", "brand_id", F.explode(F.array_compact(found)).alias("found")).select("product_id", "brand_id", "found.*")
+    dishes = product.where((F.col("product_type") == "finished") & F.col("is_active") & F.col("is_saleable"))
+    without = dishes.join(cards.select("product_id"), "product_id", "left_anti").select(
+        "product_id", F.lit(None).cast("bigint").alias("brand_id"), F.lit("no_card").alias("issue"), F.lit(1).cast("bigint").alias("issue_count"))
+    severity = F.create_map(*[F.lit(x) for pair in ISSUE_SEVERITY.items() for x in pair])
+    return problems.unionByName(without).select("product_id", "brand_id", "issue", severity[F.col("issue")].alias("severity"), "issue_count")
 
 
 def issue_report_job(spark: SparkSession, root: str) -> DataFrame:
-    return issue_report(Tables(spark, root))
+    t = Tables(spark, root)
+    return issue_report(t.recipe_line, t.dim("product"))
 
 # Rows and distinct first-column values of every loaded table.
 TABLE_COUNTS_SQL = " UNION ALL ".join(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from mensa.functions.rules import pct
-from mensa.operators.dedup import distinct_by, one_per_key
+from mensa.operators.dedup import distinct_by, latest_by, one_per_key
 from mensa.operators.stage import stage
 from mensa.session import checkpoint_dir, new_output_path
 from mensa.sources.tables import Tables
@@ -467,33 +467,86 @@ FROM heads h LEFT JOIN winners w ON w.recipe_id = h.recipe_id
 """
 
 
-def set_yield_if_changed(product: DataFrame, new_yields: DataFrame) -> tuple[DataFrame, int]:
-    """Apply new standard yields (product_id, std_yield_rate) only where the
-    value differs (null-safe); returns the products and the changed count."""
-    incoming = new_yields.select("product_id", F.col("std_yield_rate").alias("_new"))
-    joined = product.join(incoming, "product_id", "left")
-    changed = F.col("_new").isNotNull() & ~F.col("std_yield_rate").eqNullSafe(F.col("_new"))
-    out = joined.withColumn("_changed", changed)
-    count = out.where("_changed").count()
-    return (out.withColumn("std_yield_rate", F.when(F.col("_changed"), F.col("_new")).otherwise(F.col("std_yield_rate")))
-            .drop("_new", "_changed")), count
+def yield_changes(product: DataFrame, recipe_line: DataFrame) -> DataFrame:
+    """Raw materials whose standard yield differs from the one on the newest current recipe card that has a real yield."""
+    lines = recipe_lines(recipe_line)
+    lines = lines.where(is_eligible(lines) & (F.col("usage_yield_rate") > 0) & (F.col("usage_yield_rate") < 1))
+    lines = lines.select(F.col("ingredient_id").alias("product_id"), "effective_date", "recipe_id", "line_no", F.col("usage_yield_rate").alias("new_yield_rate"))
+    newest = latest_by(lines, "product_id", ["effective_date", "recipe_id", "line_no"])
+    materials = product.where(F.col("product_type") == "raw_material").select("product_id", F.col("std_yield_rate").alias("old_yield_rate"))
+    return (materials.join(newest, "product_id").where(~F.col("old_yield_rate").eqNullSafe(F.col("new_yield_rate")))
+            .select("product_id", "old_yield_rate", "new_yield_rate"))
 
 
-def semi_finished_allocation(bom: DataFrame, product: DataFrame) -> DataFrame:
-    """Cost of one unit of every semi-finished product allocated to its raw
-    materials by their share of the exploded cost."""
-    semis = product.where(F.col("product_type") == "semi_finished").select(
-        F.col("product_id").alias("root_product_id"))
-    per = (bom.join(semis, "root_product_id").groupBy("root_product_id", "ingredient_id")
-           .agg(F.sum("total_cost").alias("allocated_cost"), F.sum("total_quantity").alias("quantity")))
-    total = F.sum("allocated_cost").over(Window.partitionBy("root_product_id"))
-    return per.select(F.col("root_product_id").alias("semi_product_id"), "ingredient_id", "quantity",
-                      "allocated_cost", pct(F.col("allocated_cost"), total).alias("cost_share"))
+def with_new_yields(product: DataFrame, changes: DataFrame) -> DataFrame:
+    """The product table with the changed yields in place."""
+    new = product.join(changes.select("product_id", "new_yield_rate"), "product_id", "left")
+    return new.withColumn("std_yield_rate", F.coalesce("new_yield_rate", "std_yield_rate")).select(*product.columns)
+
+
+def yield_refresh_job(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the updated product table and returns what changed."""
+    t = Tables(spark, root)
+    changes = stage(yield_changes(t.product, t.recipe_line), "yield_changes")
+    stage(with_new_yields(t.product, changes), "product_with_yields")
+    return changes
+
+
+def brand_unit_cost(recipe_line: DataFrame, product: DataFrame) -> DataFrame:
+    """Recipe cost of one unit of every product for each brand that has it.
+
+    At every level a brand's own recipes go before the general ones.  Each brand
+    gets its own copy of the menu, told apart by ids that carry the brand, and
+    all copies are exploded together."""
+    brands = product.where(F.col("brand_id").isNotNull()).select(F.col("brand_id").alias("brand")).distinct()
+    lines = recipe_line.where(is_eligible(recipe_line))
+    own = lines.join(brands, F.col("brand_id") == F.col("brand"))
+    with_own = own.select("brand", "product_id").distinct()
+    # A handful of brands, so a few copies of the menu.
+    general = lines.where(F.col("brand_id").isNull()).crossJoin(brands).join(with_own, ["brand", "product_id"], "left_anti")
+    of_brand = lambda name: F.when(F.col(name).isNotNull(), F.struct("brand", F.col(name).alias("id")))
+    menu = own.unionByName(general).withColumns({c: of_brand(c) for c in ("recipe_id", "product_id", "ingredient_id")}).drop("brand")
+    items = product.crossJoin(brands).withColumn("product_id", of_brand("product_id"))
+    costs = product_unit_cost(menu, items).select(F.col("product_id.brand").alias("brand"), F.col("product_id.id").alias("product_id"), "unit_cost", "has_recipe")
+    sold = product.select("product_id", "brand_id").join(costs, "product_id").where(F.col("brand_id").isNull() | (F.col("brand_id") == F.col("brand")))
+    source = F.when(F.col("own"), "brand").when(F.col("has_recipe"), "general").otherwise("none")
+    return (sold.join(with_own.withColumn("own", F.lit(True)), ["brand", "product_id"], "left")
+            .select("product_id", F.col("brand").alias("brand_id"), "unit_cost", source.alias("recipe_source")))
+
+
+def brand_unit_cost_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return brand_unit_cost(t.recipe_line, t.product)
+
+
+def semi_finished_allocation(recipe_line: DataFrame, product: DataFrame) -> DataFrame:
+    """Cost of the semi-finished products in each dish, dealt out to their raw materials by cost share.
+
+    A semi-finished product is made by its lowest eligible recipe.  That recipe
+    is exploded as a product of its own, under its negated recipe id."""
+    types = product.select("product_id", "product_type")
+    lines = recipe_lines(recipe_line)
+    lines = lines.where(is_eligible(lines))
+    batches = current_recipe_of(recipe_line).select(F.col("product_id").alias("ingredient_id"), F.col("recipe_id").alias("batch_id"))
+    alone = recipe_line.join(batches.select(F.col("batch_id").alias("recipe_id")), "recipe_id", "left_semi").withColumn("product_id", -F.col("recipe_id"))
+    materials = (explode_bom(recipe_line.unionByName(alone), product).where(F.col("root_product_id") < 0)
+                 .groupBy((-F.col("root_product_id")).alias("batch_id"), F.col("ingredient_id").alias("material_id"))
+                 .agg(F.coalesce(F.sum("total_cost"), F.lit(0.0)).alias("cost")))
+    materials = materials.withColumn("batch_cost", F.sum("cost").over(Window.partitionBy("batch_id")))
+    yields = recipe_headers(recipe_line).select(F.col("recipe_id").alias("batch_id"), F.col("yield_quantity").cast("double").alias("batch_yield"))
+    dishes = (lines.join(types.where(F.col("product_type") == "finished"), "product_id", "left_semi")
+              .join(types.where(F.col("product_type") == "semi_finished").select(F.col("product_id").alias("ingredient_id")), "ingredient_id", "left_semi"))
+    usable = F.when(F.col("usage_yield_rate") != 0, F.col("usage_yield_rate")).otherwise(1).cast("double")
+    rows = dishes.join(batches, "ingredient_id").join(yields, "batch_id").join(materials, "batch_id")
+    known = (F.col("batch_yield") != 0) & (F.col("batch_cost") != 0)
+    rows = rows.withColumn("base_cost", F.when(known, F.col("quantity").cast("double") / F.col("batch_yield") * F.col("batch_cost") / usable))
+    rows = rows.withColumn("cost_share", F.when(known, F.col("cost") / F.col("batch_cost")))
+    return rows.select("recipe_id", "line_no", "material_id", "base_cost", "cost_share", (F.col("base_cost") * F.col("cost_share")).alias("allocated_cost"))
 
 
 def semi_finished_allocation_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return semi_finished_allocation(bom_table(t), t.dim("product"))
+    return semi_finished_allocation(t.recipe_line, t.dim("product"))
 
 # Products on a cycle of current approved recipe edges with the shortest
 # cycle length; a shortest cycle has at most as many edges as the graph.

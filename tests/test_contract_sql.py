@@ -63,6 +63,9 @@ CASES = [
     (streams.stream_order_totals_job, streams.STREAM_ORDER_TOTALS_SQL, ["order_id"]),
     (streams.stream_sales_cost_job, orders.STREAM_SALES_COST_SQL, ["order_item_id"]),
     (streams.stream_price_alerts_job, prices.STREAM_PRICE_ALERTS_SQL, ["price_id"]),
+    (inventory.stock_alerts_job, inventory.STOCK_ALERTS_SQL, ["warehouse_id", "product_id"]),
+    (inventory.stock_movement_report_job, inventory.STOCK_MOVEMENT_REPORT_SQL, ["warehouse_id", "product_id", "month"]),
+    (prices.sku_base_price_job, prices.SKU_BASE_PRICE_SQL, ["sku_id"]),
 ]
 
 

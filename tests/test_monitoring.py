@@ -42,40 +42,76 @@ def test_spec_with_weight_keeps_its_unit(spark):
 
 
 def test_stock_alerts(spark):
-    moves = [(1, 1, "purchase", D(2025, 1, 1), "5"), (1, 1, "consume", D(2025, 12, 20), "-5"),
-             (1, 2, "purchase", D(2025, 1, 1), "38"), (1, 2, "consume", D(2025, 12, 20), "-28"),
-             (1, 3, "purchase", D(2025, 1, 1), "69"), (1, 3, "waste", D(2025, 12, 20), "-28"),
-             (1, 4, "purchase", D(2025, 1, 1), "200"), (1, 4, "consume", D(2025, 12, 20), "-28"), (1, 4, "purchase", D(2026, 1, 1), "9")]
-    frame = spark.createDataFrame([(*m[:4], Decimal(m[4])) for m in moves],
+    moves = [(1, "purchase", D(2025, 1, 1), 28), (1, "consume", D(2025, 12, 4), -28), (2, "purchase", D(2025, 1, 1), 42), (2, "consume", D(2025, 12, 31), -28),
+             (3, "purchase", D(2025, 1, 1), 85), (3, "consume", D(2025, 12, 20), -28), (4, "purchase", D(2025, 1, 1), 84), (4, "consume", D(2025, 12, 20), -28),
+             (5, "waste", D(2025, 12, 20), -1), (6, "purchase", D(2025, 12, 3), 9), (6, "purchase", D(2026, 1, 1), 9)]
+    frame = spark.createDataFrame([(1, *m[:3], Decimal(m[3])) for m in moves],
                                   "warehouse_id long, product_id long, transaction_type string, transaction_time timestamp_ntz, quantity decimal(12,3)")
-    got = {r.product_id: (r.alert, r.days_of_cover) for r in inventory.stock_alerts(frame, "2025-12-31").collect()}
-    assert got == {1: ("out_of_stock", 0.0), 4: ("overstock", 172.0)}
-    frame = frame.where("product_id = 2").unionByName(frame.where("product_id = 2").limit(0))
-    short = inventory.stock_alerts(frame.withColumn("quantity", F.when(F.col("quantity") > 0, 30).otherwise(-28).cast("decimal(12,3)")), "2025-12-31").first()
-    assert (short.alert, short.days_of_cover) == ("reorder", 2.0)
+    got = {r.product_id: (r.alert, int(r.recent_use)) for r in inventory.stock_alerts(frame, "2025-12-31").collect()}
+    assert got == {1: ("below_minimum", 28), 2: ("reorder", 28), 3: ("above_maximum", 28), 5: ("below_minimum", 0)}
 
 
 def test_ingredient_current_price(spark):
     day = datetime.date
-    rows = [(1, day(2025, 12, 1), 1, 5, 9, 2.0, 2.0, 0.0), (1, day(2025, 12, 5), 2, 6, 9, 3.0, 2.0, 50.0), (1, day(2026, 1, 5), 3, 6, 9, 9.0, 2.0, 0.0),
-            (2, day(2025, 1, 5), 4, 6, 8, 4.0, 4.0, 0.0), (3, day(2025, 12, 5), 5, 6, 7, None, 4.0, 0.0)]
-    frame = spark.createDataFrame(rows, "product_id long, price_date date, price_id long, store_id long, sku_id long, base_unit_price double, standard_price double, variance_rate double")
-    got = {r.product_id: (r.base_unit_price, r.store_id, r.status) for r in prices.ingredient_current_price(frame, "2025-12-31").collect()}
-    assert got == {1: (3.0, 6, "valid"), 2: (4.0, 6, "expired")}
+    rows = [(1, 1, 5, 9, day(2025, 12, 1), D(2025, 12, 9), 2.0), (1, 2, 6, 9, day(2025, 12, 5), D(2025, 12, 6), 3.0), (1, 3, 7, 9, day(2025, 12, 5), D(2025, 12, 5), 8.0),
+            (1, 4, 6, 9, day(2026, 1, 5), D(2026, 1, 5), 9.0), (2, 5, 6, 8, day(2025, 1, 5), D(2025, 1, 5), 4.0), (3, 6, 6, 7, day(2025, 12, 5), D(2025, 12, 5), None),
+            (4, 7, 6, 7, day(2025, 12, 5), D(2025, 12, 5), 1.0)]
+    frame = spark.createDataFrame(rows, "product_id long, price_id long, store_id long, supplier_id long, price_date date, recorded_at timestamp_ntz, base_unit_price double")
+    product = spark.createDataFrame([(1, Decimal("0.5")), (2, None), (3, None)], "product_id long, std_yield_rate decimal(5,4)")
+    got = {r.product_id: (r.price_id, r.current_price, r.usable_price) for r in prices.ingredient_current_price(frame, product, "2025-12-31").collect()}
+    assert got == {1: (2, 3.0, 6.0), 2: (5, 4.0, 4.0)}
+
+
+def menu(spark, lines):
+    """Recipe lines given as (recipe, product, brand, current, line, ingredient, quantity, price)."""
+    rows = [(r, f"R{r}", p, "1", b, datetime.date(2025, 1, r), c, "approved", Decimal(2), n, i, None if q is None else Decimal(q), None if x is None else Decimal(x), Decimal("0.5"), None, False)
+            for r, p, b, c, n, i, q, x in lines]
+    return spark.createDataFrame(rows, "recipe_id long, recipe_code string, product_id long, version string, brand_id long, effective_date date, is_current boolean, status string, "
+                                 "yield_quantity decimal(10,2), line_no int, ingredient_id long, quantity decimal(10,3), unit_price decimal(18,6), usage_yield_rate decimal(5,4), "
+                                 "waste_rate decimal(5,4), is_main_ingredient boolean")
+
+
+def goods(spark):
+    rows = [(1, "finished", None), (2, "semi_finished", None), (3, "raw_material", 7), (4, "raw_material", 8), (5, "finished", 7)]
+    return spark.createDataFrame([(*r, Decimal(1), Decimal("0.9"), True, True) for r in rows],
+                                 "product_id long, product_type string, brand_id long, current_cost decimal(10,4), std_yield_rate decimal(5,4), is_active boolean, is_saleable boolean")
+
+
+def test_brand_unit_cost_prefers_own_recipes_at_every_level(spark):
+    cards = menu(spark, [(1, 1, None, True, 1, 2, "4", None), (2, 2, None, True, 1, 3, "1", "1"), (3, 2, 8, True, 1, 4, "1", "3"), (4, 1, 9, True, 1, 3, "9", "9")])
+    got = {(r.product_id, r.brand_id): (r.unit_cost, r.recipe_source) for r in recipes.brand_unit_cost(cards, goods(spark)).collect()}
+    # 4 units of a batch of 2 whose line costs price / 0.5.
+    assert got == {(1, 7): (4.0, "general"), (1, 8): (12.0, "general"), (2, 7): (2.0, "general"), (2, 8): (6.0, "brand"),
+                   (3, 7): (0.0, "none"), (4, 8): (0.0, "none"), (5, 7): (0.0, "none")}
 
 
 def test_semi_finished_allocation(spark):
-    bom = spark.createDataFrame([(1, 10, 3.0, 1.0), (1, 11, 1.0, 2.0), (2, 10, 5.0, 1.0)], "root_product_id long, ingredient_id long, total_cost double, total_quantity double")
-    product = spark.createDataFrame([(1, "semi_finished"), (2, "finished")], "product_id long, product_type string")
-    got = {(r.semi_product_id, r.ingredient_id): (r.allocated_cost, r.cost_share) for r in recipes.semi_finished_allocation(bom, product).collect()}
-    assert got == {(1, 10): (3.0, 75.0), (1, 11): (1.0, 25.0)}
+    cards = menu(spark, [(1, 1, None, True, 1, 2, "4", None), (2, 2, None, True, 1, 3, "1", "1"), (2, 2, None, True, 2, 4, "1", "3"), (3, 2, None, True, 1, 4, "1", "100")])
+    got = {(r.recipe_id, r.line_no, r.material_id): (r.base_cost, r.cost_share, r.allocated_cost) for r in recipes.semi_finished_allocation(cards, goods(spark)).collect()}
+    # A batch costs 1 / 0.5 + 3 / 0.5 = 8; the dish takes 4 of 2 units at a yield of 0.5.
+    assert got == {(1, 1, 3): (32.0, 0.25, 8.0), (1, 1, 4): (32.0, 0.75, 24.0)}
+
+
+def test_yields_are_refreshed_once(spark):
+    cards, product = menu(spark, [(1, 1, None, True, 1, 3, "4", "1"), (2, 2, None, False, 1, 4, "1", "1")]), goods(spark)
+    changes = recipes.yield_changes(product, cards)
+    assert [(r.product_id, float(r.old_yield_rate), float(r.new_yield_rate)) for r in changes.collect()] == [(3, 0.9, 0.5)]
+    assert recipes.yield_changes(recipes.with_new_yields(product, changes), cards).isEmpty()
+
+
+def test_issue_report(spark):
+    cards = menu(spark, [(1, 1, None, False, None, None, None, None), (2, 1, None, True, 1, 3, "1", "1"), (3, 2, 7, False, 1, 3, "1", "1"), (3, 2, 7, False, 2, 4, "1", "1"),
+                         (4, 2, 7, True, 1, 3, "0", "1"), (5, 2, 8, True, 1, 3, "1", "1")])
+    got = {tuple(r) for r in quality.issue_report(cards, goods(spark)).collect()}
+    assert got == {(1, None, "unknown_source", "critical", 1), (2, 7, "fewer_ingredients", "warning", 1), (2, 7, "missing_quantity", "warning", 1), (5, None, "no_card", "info", 1)}
 
 
-def test_issue_report_counts_latest_orders(spark, tiny):
-    got = {(r.source, r.issue): r.affected_rows for r in quality.issue_report_job(spark, tiny).collect()}
-    orders = spark.read.parquet(f"{tiny}/sales_order.parquet").select("order_id").distinct().count()
-    assert got and all(0 < n for n in got.values())
-    assert got.get(("sales_order", "unknown_status"), 0) <= orders
+def test_package_list_price(spark):
+    product = spark.createDataFrame([(1, "package", "A", Decimal(15)), (2, "finished", "B", Decimal(10)), (3, "finished", "C", None), (4, "package", "D", Decimal(5))],
+                                    "product_id long, product_type string, product_name string, selling_price decimal(10,2)")
+    items = spark.createDataFrame([(1, 2, None), (1, 2, Decimal(1)), (1, 3, Decimal(1))], "package_id long, product_id long, quantity decimal(10,2)")
+    got = {r.product_id: (r.list_total, r.saving, r.saving_rate, r.item_count, r.unpriced_items) for r in prices.package_list_price(product, items).collect()}
+    assert got == {1: (20, 5, 25.0, 3, 1), 4: (None, None, None, 0, 0)}
 
 
 def test_loading_jobs_run_twice_change_nothing(spark, tiny):
