@@ -33,7 +33,9 @@ PAIRED = 16
 
 def lines_of(documents: DataFrame) -> DataFrame:
     """One row per line that holds more than blanks, with its numeric ``id``, text and place."""
-    rows = documents.where(F.col("text").isNotNull()).select("doc_id", row_key(documents).alias("row"), F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line"))
+    # The key is taken before the split: beside it, it would hash the whole text again for every line.
+    keyed = documents.where(F.col("text").isNotNull()).select("doc_id", row_key(documents).alias("row"), "text")
+    rows = keyed.select("doc_id", "row", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line"))
     return rows.where(F.col("line").rlike(r"\S")).select(
         F.xxhash64("line").alias("id"), F.struct(F.hash("line"), F.length("line")).alias("check"), F.struct("doc_id", "row", "line_no").alias("place"), "line")
 
