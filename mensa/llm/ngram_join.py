@@ -38,7 +38,7 @@ SHINGLE_WORDS = 5
 PART, WHOLE = 9, 4
 # The order of shingles is learnt from one document in SAMPLE.  It decides how
 # many candidates there are, never which documents link.
-SAMPLE, COMMON_IN_SAMPLE, MOST_COMMON = 16, 3, 500_000
+SAMPLE, COMMON_IN_SAMPLE, MOST_COMMON = 4, 3, 500_000
 # Documents that meet in one shingle are paired up to this many; more share a bucket.
 PAIRED = 16
 # Bytes of sets that one search task indexes; larger buckets are searched block against block.
