@@ -32,6 +32,26 @@ def passes_remainder_97(account: Column) -> Column:
     return F.aggregate(values, F.lit(0), lambda rest, v: (rest * F.when(v > 9, 100).otherwise(10) + v) % 97) == 1
 
 
+# Countries by the number of characters in their account numbers, from the IBAN registry.
+ACCOUNT_CHARS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def account_pattern() -> str:
+    """Country, two check digits and as many more characters as the country's accounts have, in groups or not.
+
+    The length ends the match, so a word or number behind the account stays out
+    of it.  Countries without a known length take all that follows.
+    """
+    kinds = [f"(?:{'|'.join(codes.split())})[0-9]{{2}}(?: ?[A-Z0-9]){{{n - 4}}}" for n, codes in sorted(ACCOUNT_CHARS.items())]
+    other = f"(?!{'|'.join(ACCOUNT_CHARS.values()).replace(' ', '|')})[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]){{11,30}}+"
+    return f"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join([*kinds, other])})(?![A-Za-z0-9])"
+
+
 # Possessive repeats and the looks behind keep the search linear in long runs
 # of the same characters; they don't change what matches.
 EMAIL = Rule("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
@@ -42,7 +62,7 @@ CARD = Rule("card", r"[0-9](?:[ -]?[0-9])++", lambda v: F.length(digits(v)).betw
             lambda t: t.rlike(r"[0-9](?:[ -]?[0-9]){13}"), 0.7, r"card|visa|karte|carte|tarjeta")
 PHONE = Rule("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda v: F.length(digits(v)).between(10, 15),
              lambda t: t.contains("+"), 0.6, r"phone|call|tel|mobil|fax|llam")
-ACCOUNT = Rule("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", passes_remainder_97,
+ACCOUNT = Rule("iban", account_pattern(), passes_remainder_97,
                lambda t: t.rlike(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}"), 0.9, r"iban|account|konto|compte|cuenta")
 
 RULES = (EMAIL, IP, CARD, PHONE, ACCOUNT)
