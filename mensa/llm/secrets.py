@@ -27,7 +27,7 @@ ASSIGN = Rule("assign", ASSIGNMENT, lambda v: F.length(F.regexp_extract(v, ASSIG
 ACCESS = Rule("access", r"AKIA[A-Z0-9]{14,}+", lambda v: v.isNotNull(), lambda t: t.contains("AKIA"), 0.9)
 HEX = Rule("hex", r"(?<![0-9a-f])[0-9a-f]{16,}+", lambda v: v.isNotNull(), score=0.5)
 # Weak by themselves: a mixed run as long as a cloud secret key, and an address of a service.
-KEY = Rule("key", r"(?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])",
+KEY = Rule("key", r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])",
            lambda v: v.rlike("[a-z]") & v.rlike("[A-Z]") & v.rlike("[0-9]"), score=0.4)
 ENDPOINT = Rule("endpoint", r"(?<![A-Za-z0-9])https?://[A-Za-z0-9.:-]++(?:/[A-Za-z0-9._~/-]*+)?", lambda v: v.isNotNull(), lambda t: t.contains("://"), 0.2)
 
