@@ -5,8 +5,9 @@ hexadecimal runs are reported wherever they stand.  A bare key or an endpoint
 says little by itself; it is reported only if a part that completes it stands
 in the same scope, which is ``SCOPE_CHARS`` characters around it.
 
-Parts are linked by an interval join on cells of that length.  Each cell keeps
-only the outermost places of its parts, so a text full of them makes no pairs.
+Parts are linked by an interval join on cells of that length.  A part stands in
+every cell that it reaches, and each cell keeps only the outermost places of its
+parts, so a text full of them makes no pairs.
 All steps are column expressions and joins.
 """
 
@@ -43,16 +44,18 @@ def confirmed(found: DataFrame) -> DataFrame:
     ``found`` has ``key`` and all ``spans`` of each text.
     """
     spans = found.where(F.exists("spans", lambda s: s["kind"].isin(*COMPLETED_BY))).select("key", F.explode("spans").alias("s")).distinct()
-    cell = F.floor(F.col("s.start") / SCOPE_CHARS).cast("int")
+    first, last = [F.floor(F.col(f"s.{side}") / SCOPE_CHARS).cast("int") for side in ("start", "end")]
     strong = sorted({k for kinds in COMPLETED_BY.values() for k in kinds})
-    places = [f(F.when(F.col("s.kind") == k, F.col(f"s.{side}"))).alias(f"{k}_{side}") for k in strong for f, side in ((F.min, "start"), (F.max, "end"))]
-    cells = spans.where(F.col("s.kind").isin(*strong)).groupBy("key", cell.alias("cell")).agg(*places)
-    weak = spans.where(F.col("s.kind").isin(*COMPLETED_BY)).withColumn("cell", F.explode(F.sequence(cell - 1, cell + 1)))
+    # The piece of a part that lies in the cell.
+    piece = {"start": F.greatest(F.col("s.start"), F.col("cell") * SCOPE_CHARS), "end": F.least(F.col("s.end"), (F.col("cell") + 1) * SCOPE_CHARS)}
+    places = [f(F.when(F.col("s.kind") == k, piece[side])).alias(f"{k}_{side}") for k in strong for f, side in ((F.min, "start"), (F.max, "end"))]
+    cells = spans.where(F.col("s.kind").isin(*strong)).withColumn("cell", F.explode(F.sequence(first, last))).groupBy("key", "cell").agg(*places)
+    weak = spans.where(F.col("s.kind").isin(*COMPLETED_BY)).withColumn("cell", F.explode(F.sequence(first - 1, last + 1)))
     near = F.lit(False)
     for kind, partners in COMPLETED_BY.items():
         for p in partners:
             # The latest part of an earlier cell and the first of a later one are the nearest.
-            gap = F.when(F.col("cell") < cell, F.col("s.start") - F.col(f"{p}_end")).when(F.col("cell") > cell, F.col(f"{p}_start") - F.col("s.end")).otherwise(0)
+            gap = F.when(F.col("cell") < first, F.col("s.start") - F.col(f"{p}_end")).when(F.col("cell") > last, F.col(f"{p}_start") - F.col("s.end")).otherwise(0)
             near = near | ((F.col("s.kind") == kind) & F.col(f"{p}_start").isNotNull() & (gap <= SCOPE_CHARS))
     return weak.join(cells, ["key", "cell"]).where(near).groupBy("key").agg(F.collect_set("s").alias("linked"))
 
