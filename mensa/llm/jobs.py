@@ -88,8 +88,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Groups of documents that are near copies of each other."""
-    return ngram_join.group_similar(read_table(spark, folder, "documents")).select("doc_id", "n_shingles", "component_id")
+    """Groups of documents that are near copies of each other, and how many different texts each links with."""
+    return ngram_join.group_similar(read_table(spark, folder, "documents")).select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def vocabulary_path(tokenizers: str | None = None) -> str:

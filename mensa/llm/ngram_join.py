@@ -104,11 +104,12 @@ def first_shingles(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
     return shingles[:n - least + 1]
 
 
-def linked(sets: list[np.ndarray], old: int = 0) -> list[tuple[int, int]]:
-    """Pairs that connect the linked sets, found by T-occurrence search.
+def linked(sets: list[np.ndarray], old: int = 0) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """Pairs that connect the linked sets, found by T-occurrence search, and the number of links of each set.
 
-    Pairs whose ends are connected already are left out.  If ``old`` is given,
-    the first so many sets are known to each other, and so are the others.
+    All links count, but pairs whose ends are connected already are left out.
+    If ``old`` is given, the first so many sets are known to each other, and so
+    are the others; only links between the two sides count.
     """
     order = np.argsort([len(s) for s in sets], kind="stable")
     sizes = np.array([len(sets[i]) for i in order])
@@ -124,7 +125,7 @@ def linked(sets: list[np.ndarray], old: int = 0) -> list[tuple[int, int]]:
             parent[i] = i = parent[parent[i]]
         return i
 
-    found = []
+    found, degree = [], np.zeros(len(order), np.int64)
     for x, i in enumerate(order):
         # Sets of the same size or larger share at least so many.
         need = -(-2 * WHOLE * int(sizes[x]) // PART)
@@ -142,12 +143,16 @@ def linked(sets: list[np.ndarray], old: int = 0) -> list[tuple[int, int]]:
                 break
             own = holder[begins[t]:ends[t]]
             shared = shared + (own[np.minimum(np.searchsorted(own, others), len(own) - 1)] == others)
-        for y in others[PART * shared >= WHOLE * (sizes[x] + sizes[others])].tolist():
-            j = int(order[y])
-            if (not old or (i < old) != (j < old)) and root(x) != root(y):
+        others = others[PART * shared >= WHOLE * (sizes[x] + sizes[others])]
+        if old:
+            others = others[(order[others] < old) != (i < old)]
+        degree[i] += len(others)
+        degree[order[others]] += 1
+        for y in others.tolist():
+            if root(x) != root(y):
                 parent[root(y)] = root(x)
-                found.append((int(i), j))
-    return found
+                found.append((int(i), int(order[y])))
+    return found, degree
 
 
 def common_shingles(documents: DataFrame) -> np.ndarray:
@@ -222,7 +227,7 @@ def buckets(nodes: DataFrame) -> DataFrame:
 
 
 def search(documents: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Links ``a``, ``b`` that connect the similar nodes."""
+    """Links ``a``, ``b`` that connect the similar nodes, and rows with ``a`` = ``b`` that carry numbers of links ``n_links`` to add up."""
     placed = stage(buckets(nodes).join(nodes.select("node", "row", "n"), "node"), "buckets")
     sizes = placed.groupBy("component").agg(F.ceil(F.sum("n") * 8 / BLOCK_BYTES).cast("int").alias("blocks"))
     placed = placed.join(sizes, "component").select("row", "node", "component", "blocks", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"))
@@ -243,11 +248,11 @@ def search(documents: DataFrame, nodes: DataFrame) -> DataFrame:
         for rows in whole_groups(batches, ["component", "low", "high"]):
             old = int((rows["block"] == rows["low"]).sum()) if rows["low"].iat[0] != rows["high"].iat[0] else 0
             ids = rows["node"].to_numpy()
-            found = linked([np.frombuffer(s, np.uint64) for s in rows["shingles"]], old)
-            yield pd.DataFrame([(ids[i], ids[j]) for i, j in found], columns=["a", "b"])
+            found, degree = linked([np.frombuffer(s, np.uint64) for s in rows["shingles"]], old)
+            yield pd.DataFrame([(ids[i], ids[j], 0) for i, j in found] + [(ids[i], ids[i], degree[i]) for i in np.flatnonzero(degree)], columns=["a", "b", "n_links"])
 
     keys = ["component", "low", "high"]
-    return members.repartition(*keys).sortWithinPartitions(*keys, "block", "node").mapInPandas(links, "a long, b long")
+    return members.repartition(*keys).sortWithinPartitions(*keys, "block", "node").mapInPandas(links, "a long, b long, n_links long")
 
 
 def whole_groups(batches: Iterable[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
@@ -264,19 +269,23 @@ def whole_groups(batches: Iterable[pd.DataFrame], keys: list[str]) -> Iterator[p
 
 
 def group_similar(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``row``, ``n_shingles`` and ``component_id`` of every document.
+    """``doc_id``, ``row``, ``n_shingles``, ``component_id`` and ``n_links`` of every document.
 
-    ``component_id`` is the smallest ``doc_id`` that links lead to.  Texts
+    ``component_id`` is the smallest ``doc_id`` that links lead to, and
+    ``n_links`` the number of different other sets that link with its own.  Texts
     without words, and null ones, link with nothing.  Repeated rows are one
     document with the same result each.
     """
     described = describe(documents)
     nodes = stage(described.where(F.col("first").isNotNull()).dropDuplicates(["node"]), "distinct-sets")
-    joined = connected_components(search(documents, nodes))
-    own = described.select("doc_id", "row", F.col("n").alias("n_shingles"), "node").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    links = stage(search(documents, nodes), "similar-sets")
+    degrees = links.where("a = b").groupBy(F.col("a").alias("node")).agg(F.sum("n_links").alias("n_links"))
+    joined = connected_components(links.select("a", "b")).join(degrees, "node")
+    own = described.select("doc_id", "row", F.col("n").alias("n_shingles"), "node").join(joined, "node", "left")
+    own = own.withColumn("component", F.coalesce("component", "node")).withColumn("n_links", F.coalesce("n_links", F.lit(0)))
     own = stage(own, "similar-documents")
     first = own.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("first_id"))
-    return own.join(first, "component", "left").select("doc_id", "row", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("first_id")).otherwise(F.col("doc_id")).alias("component_id"))
+    return own.join(first, "component", "left").select("doc_id", "row", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("first_id")).otherwise(F.col("doc_id")).alias("component_id"), "n_links")
 
 
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
