@@ -137,8 +137,8 @@ def test_conform_raw_materials(spark):
     codes = spark.createDataFrame([("调料", "SEASONING"), ("蛋类", "EGG")], "category_label string, category_code string")
     got = {r.name: r for r in catalog.conform_raw_materials(rows, codes).collect()}
     assert got["酱油"].base_unit == "ml" and float(got["酱油"].unit_price) == 0.02
-    # "袋" is a counting word, so a 25 kg sack is priced per piece
-    assert got["鸡蛋"].base_unit == "piece" and got["面粉"].base_unit == "piece" and got["盐"].base_unit == "g"
+    # a sack with a stated weight is measured by that weight
+    assert got["鸡蛋"].base_unit == "piece" and got["面粉"].base_unit == "g" and got["盐"].base_unit == "g"
     assert float(got["面粉"].unit_price) == 0.0
     assert got["鸡蛋"].description == "- / 30个/盒 / 山东"
     assert (got["酱油"].category_code, got["面粉"].category_code, got["盐"].category_code) == (

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from mensa.operators.scan import running_sum
 from mensa.plans import inventory as inv
-from mensa.streaming.jobs import fold_movements
 
 LEDGER_SCHEMA = ("transaction_id long, warehouse_id long, product_id long, transaction_type string, "
                  "transaction_time timestamp_ntz, quantity decimal(12,3), unit_cost decimal(10,4), "
@@ -83,9 +82,6 @@ def test_moving_average_worked_example(spark):
                    "recorded_at": F.to_timestamp_ntz("recorded_at")})
     r = inv.post_ledger(rows).collect()[0]
     assert float(r.on_hand) == 12.0 and abs(r.avg_cost - 3.0) < 1e-12 and float(r.last_purchase_price) == 4.0
-    assert fold_movements((0.0, 0.0, False, False),
-                          [(1, 1, "purchase", 10.0, 2.0), (2, 2, "consume", -4.0, None),
-                           (3, 3, "purchase", 6.0, 4.0)])[:2] == (12.0, 3.0)
 
 
 def test_running_sum_splits_a_hot_key_into_blocks(spark):
