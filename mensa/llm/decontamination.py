@@ -135,7 +135,7 @@ class Benchmark:
 
 def build(items: Sequence[tuple[str | None, str | None]]) -> Benchmark:
     """Prepare items, given as name and text.  Items without words have no windows."""
-    split = [(str(name or ""), words_of(text)) for name, text in items]
+    split = [("" if name is None else str(name), words_of(text)) for name, text in items]
     split = sorted((name, words) for name, words in split if words)
     if sum(len(words) for _, words in split) > MOST_WORDS:
         raise ValueError(f"the benchmark has more than {MOST_WORDS} words; check the documents against parts of it")
