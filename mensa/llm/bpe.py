@@ -18,6 +18,7 @@ import struct
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,8 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from mensa.llm.text import in_chunks
+
 WORD_END = "</w>"
 SHORT_FORMS = "'s|'t|'re|'ve|'m|'ll|'d"
 WORDS = regex.compile(SHORT_FORMS + r"|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
@@ -32,9 +35,9 @@ WORDS = regex.compile(SHORT_FORMS + r"|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]
 LATIN_LETTERS, LATIN_NUMBERS, LATIN_BLANKS = "a-zªµºß-öø-ÿ", "0-9²³¹¼½¾", "\t-\r \x85\xa0"
 LATIN_WORDS = re.compile(f"{SHORT_FORMS}|[{LATIN_LETTERS}]+|[{LATIN_NUMBERS}]|[^{LATIN_BLANKS}{LATIN_LETTERS}{LATIN_NUMBERS}]+")
 # Words that a task remembers before it starts its memory afresh.
-REMEMBERED_WORDS = 400_000
-# Texts whose new words are learnt together.
-TEXTS_AT_ONCE = 200
+REMEMBERED_WORDS = 100_000
+# Characters of texts whose new words are learnt together.
+CHARACTERS_AT_ONCE = 500_000
 # Letters by which the longest match looks up how far it has to try.
 PREFIX = 3
 NEVER = int(np.iinfo(np.int64).max)
@@ -64,18 +67,29 @@ class Vocabulary:
 
 
 def merge(symbols: list[str], ranks: dict[tuple[str, str], int]) -> list[str]:
-    """Exact merging: join the pair of lowest rank, leftmost first, until none is left."""
-    rank_of = ranks.get
-    waiting = [rank_of(pair, NEVER) for pair in zip(symbols, symbols[1:])]
-    while waiting and (lowest := min(waiting)) < NEVER:
-        i = waiting.index(lowest)
-        symbols[i:i + 2] = [symbols[i] + symbols[i + 1]]
-        del waiting[i]
-        if i:
-            waiting[i - 1] = rank_of((symbols[i - 1], symbols[i]), NEVER)
-        if i < len(waiting):
-            waiting[i] = rank_of((symbols[i], symbols[i + 1]), NEVER)
-    return symbols
+    """Exact merging: join the pair of lowest rank, leftmost first, until none is left.
+
+    Waiting pairs stand in a heap and symbols know their neighbours, so time
+    grows with the length of a word hardly more than in proportion.
+    """
+    n, rank_of = len(symbols), ranks.get
+    before, after = list(range(-1, n - 1)), list(range(1, n + 1))
+    waiting = [(rank, i) for i, pair in enumerate(zip(symbols, symbols[1:])) if (rank := rank_of(pair)) is not None]
+    heapify(waiting)
+    while waiting:
+        rank, i = heappop(waiting)
+        j = after[i]
+        if j >= n or rank_of((symbols[i], symbols[j])) != rank:     # one of the two has been joined since
+            continue
+        symbols[i], symbols[j] = symbols[i] + symbols[j], ""
+        after[i] = k = after[j]
+        if k < n:
+            before[k] = i
+            if (rank := rank_of((symbols[i], symbols[k]))) is not None:
+                heappush(waiting, (rank, i))
+        if (h := before[i]) >= 0 and (rank := rank_of((symbols[h], symbols[i]))) is not None:
+            heappush(waiting, (rank, h))
+    return [symbol for symbol in symbols if symbol]
 
 
 def letters(word: str) -> list[str]:
@@ -150,7 +164,7 @@ def borders_hold(v: Vocabulary, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 class WordEncoder:
-    """Encodes distinct words and remembers their ids and token texts."""
+    """Encodes distinct words and remembers their ids."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.v = vocabulary
@@ -161,13 +175,13 @@ class WordEncoder:
             self.reach[start] = max(self.reach.get(start, 1), len(token_word(token)))
         self.byte_letters = byte_letters()
         self.packed: dict[str, bytes] = {}
-        self.spelled: dict[str, str] = {}
+        self.tokens = np.array(vocabulary.tokens, object)
         self.specials = regex.compile("(" + "|".join(map(regex.escape, sorted(vocabulary.special, key=len, reverse=True))) + ")") if vocabulary.special else None
         self.remember_specials()
 
     def remember_specials(self) -> None:
         for text, i in self.v.special.items():
-            self.packed["\n" + text], self.spelled["\n" + text] = np.array([i], "<u4").tobytes(), text
+            self.packed["\n" + text] = np.array([i], "<u4").tobytes()
 
     def words(self, text: str) -> list[str]:
         """The words of a text; special tokens come out behind a line break,
@@ -216,27 +230,29 @@ class WordEncoder:
         inside = np.flatnonzero(owner[1:] == owner[:-1])
         failed = set(owner[inside[~borders_hold(self.v, flat[inside], flat[inside + 1])]].tolist())
         packed, ends = flat.astype("<u4").tobytes(), (4 * np.cumsum(lengths)).tolist()
-        tokens, ids_of = self.v.tokens, self.v.whole
+        ids_of = self.v.whole
         for k, word in enumerate(new):
             if k in failed:
                 parts = merge(letters(spelled[k]), self.v.ranks)
                 self.packed[word] = struct.pack(f"<{len(parts)}I", *[ids_of[t] for t in parts])
             else:
-                parts = [tokens[i] for i in proposals[k]]
-                self.packed[word] = packed[ends[k] - 4 * len(parts):ends[k]]
-            self.spelled[word] = " ".join(parts)
+                self.packed[word] = packed[ends[k] - 4 * len(proposals[k]):ends[k]]
+
+    def decode(self, ids: bytes) -> str:
+        """The texts of packed ids, with blanks between them."""
+        return " ".join(self.tokens[np.frombuffer(ids, "<u4")].tolist())
 
     def encode(self, texts: list[str]) -> Iterator[tuple[bytes, str]]:
         """Packed ids and decoded text of each text."""
-        for start in range(0, len(texts), TEXTS_AT_ONCE):
-            split = [self.words(text) for text in texts[start:start + TEXTS_AT_ONCE]]
+        for start, end in in_chunks(texts, CHARACTERS_AT_ONCE):
+            split = [self.words(text) for text in texts[start:end]]
             if len(self.packed) > REMEMBERED_WORDS:
                 self.packed.clear()
-                self.spelled.clear()
                 self.remember_specials()
             self.learn(set().union(*split))
             for words in split:
-                yield b"".join([self.packed[w] for w in words]), " ".join([self.spelled[w] for w in words])
+                ids = b"".join([self.packed[w] for w in words])
+                yield ids, self.decode(ids)
 
 
 def encode_column(spark: SparkSession, text: Column, vocabulary_path: str) -> Column:

@@ -7,16 +7,35 @@ name.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+BATCH_BYTES_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Python workers get the rows of long texts in batches of about this size, so that their memory stays bounded.
+BATCH_BYTES = 16 * 1024 * 1024
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 LOWER = "abcdefghijklmnopqrstuvwxyz"
 
 
+def in_chunks(texts: Sequence[str], most: int) -> Iterator[tuple[int, int]]:
+    """Start and end of stretches of ``texts`` with about ``most`` characters each; a longer text stands alone."""
+    start = size = 0
+    for i, text in enumerate(texts):
+        if size and size + len(text) > most:
+            yield start, i
+            start, size = i, 0
+        size += len(text) + 1
+    if start < len(texts):
+        yield start, len(texts)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of the corpus; Python workers of the session get its rows in batches of bounded size."""
+    if int(spark.conf.get(BATCH_BYTES_CONF, str(2 ** 31 - 1)).rstrip("bB")) > BATCH_BYTES:
+        spark.conf.set(BATCH_BYTES_CONF, str(BATCH_BYTES))
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
