@@ -12,14 +12,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mensa.llm import bpe, decontamination, fingerprints, language_id, line_dedup, ngram_join, pii, quality, secrets, spans, toxicity
+from mensa.llm import bpe, decontamination, fingerprints, language_id, line_dedup, ngram_join, pii, quality, secrets, spans, token_files, toxicity
 from mensa.llm.text import fold_remainder, read_table
+from mensa.session import new_output_path
 
 # Folds by document id; labels of the held-out one are never learnt from.
 LABEL_FOLDS, HELD_OUT_LABELS = 5, 0
 LANGUAGE_FOLDS, HELD_OUT_LANGUAGES = 4, 2
 TOXIC_FROM, GOOD_FROM = 0.5, 0.3
 VOCABULARY = "word_bpe_49k.json"
+DOCUMENT_END = 2               # id behind the last token of each document
 
 
 def digest(text: Column) -> Column:
@@ -105,6 +107,14 @@ def token_digests(spark: SparkSession, folder: str, tokenizers: str | None = Non
                          F.sha2("tokens.token_ids", 256).alias("ids_sha256"), digest(F.col("tokens.decoded")).alias("decoded_sha256"))
 
 
+def stored_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Write the corpus as token files, then read back where each document lies, with a checksum of its ids."""
+    encoder = token_files.Encoder.read(vocabulary_path(tokenizers), DOCUMENT_END)
+    written = new_output_path(spark, "token_files")
+    token_files.write_tokens(read_table(spark, folder, "documents"), encoder, written)
+    return token_files.read_tokens(spark, written, with_ids=False)
+
+
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint, tried on an edit: the second half of the text gives way to the start of the next document."""
     rows = fingerprints.with_next(read_table(spark, folder, "documents").select("doc_id", "text"))
