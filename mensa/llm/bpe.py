@@ -16,7 +16,7 @@ import json
 import re
 import struct
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from heapq import heapify, heappop, heappush
 
@@ -163,6 +163,35 @@ def borders_hold(v: Vocabulary, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return holds
 
 
+def plain_words(text: str) -> list[str]:
+    if not text.isascii():
+        # Letters are lowered one by one, so a final sigma is an ordinary one.
+        text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
+    text = text.lower()
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return WORDS.findall(text)
+    return LATIN_WORDS.findall(text)
+
+
+def any_of(specials: Iterable[str]) -> regex.Pattern | None:
+    """Pattern of special tokens, longest first."""
+    found = sorted(specials, key=len, reverse=True)
+    return regex.compile("(" + "|".join(map(regex.escape, found)) + ")") if found else None
+
+
+def words_of(text: str, specials: regex.Pattern | None) -> list[str]:
+    """The words of a text; special tokens come out behind a line break,
+    which no word can hold."""
+    if specials is None or "<" not in text:
+        return plain_words(text)
+    out = []
+    for i, part in enumerate(specials.split(text)):
+        out += ["\n" + part] if i % 2 else plain_words(part)
+    return out
+
+
 class WordEncoder:
     """Encodes distinct words and remembers their ids."""
 
@@ -176,35 +205,13 @@ class WordEncoder:
         self.byte_letters = byte_letters()
         self.packed: dict[str, bytes] = {}
         self.tokens = np.array(vocabulary.tokens, object)
-        self.specials = regex.compile("(" + "|".join(map(regex.escape, sorted(vocabulary.special, key=len, reverse=True))) + ")") if vocabulary.special else None
+        self.specials = any_of(vocabulary.special)
         self.remember_specials()
 
     def remember_specials(self) -> None:
         for text, i in self.v.special.items():
             self.packed["\n" + text] = np.array([i], "<u4").tobytes()
 
-    def words(self, text: str) -> list[str]:
-        """The words of a text; special tokens come out behind a line break,
-        which no word can hold."""
-        if self.specials is None or "<" not in text:
-            return self.plain_words(text)
-        out = []
-        for i, part in enumerate(self.specials.split(text)):
-            out += ["\n" + part] if i % 2 else self.plain_words(part)
-        return out
-
-    @staticmethod
-    def plain_words(text: str) -> list[str]:
-        if not text.isascii():
-            # Letters are lowered one by one, so a final sigma is an ordinary one.
-            text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
-        text = text.lower()
-        try:
-            text.encode("latin-1")
-        except UnicodeEncodeError:
-            return WORDS.findall(text)
-        return LATIN_WORDS.findall(text)
-
     def propose(self, word: str) -> list[int]:
         """Greedy longest match from the left."""
         whole, reach, n, i, out = self.v.whole, self.reach, len(word), 0, []
@@ -245,7 +252,7 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> Iterator[tuple[bytes, str]]:
         """Packed ids and decoded text of each text."""
         for start, end in in_chunks(texts, CHARACTERS_AT_ONCE):
-            split = [self.words(text) for text in texts[start:end]]
+            split = [words_of(text, self.specials) for text in texts[start:end]]
             if len(self.packed) > REMEMBERED_WORDS:
                 self.packed.clear()
                 self.remember_specials()

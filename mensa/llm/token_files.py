@@ -28,7 +28,6 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 from functools import cached_property
 from itertools import chain
 
@@ -42,6 +41,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
+from mensa.llm.bpe import WORD_END, any_of, words_of
 from mensa.llm.text import in_chunks
 
 MARK = b"tokens01"
@@ -50,27 +50,34 @@ LEVEL = 3
 SAMPLE_DOCUMENTS = 2_000
 SAMPLE_TOKENS = 2_000
 DICTIONARY_BYTES = 64 * 1024
-CHARACTERS_AT_ONCE = 500_000
+CHARACTERS_AT_ONCE = 1_000_000
+# Words that a task remembers before it starts its memory afresh.
+REMEMBERED_WORDS = 200_000
 # Bytes that a reader fetches together.
 READ_BYTES = 4 * 1024 * 1024
 INDEX = pa.schema([("doc_id", pa.int64()), ("offset", pa.int64()), ("n_tokens", pa.int64())])
 PART = "part int, file string, dictionary string, n_documents long, n_tokens long, n_bytes long"
 
 
-@dataclass(frozen=True)
 class Encoder:
-    """A ``tokenizers`` file and the id that ends each document; workers build the tokenizer from its text."""
+    """A ``tokenizers`` file whose words end in a mark, and the id that ends each document.
 
-    spec: str
-    end: int
-    width: int
+    The library encodes each distinct word once, many at a time, and their ids
+    are remembered: texts repeat most words, and the library would take each
+    one apart again.  Workers build the tokenizer from the file's text.
+    """
+
+    def __init__(self, spec: str, end: int):
+        self.spec, self.end = spec, end
+        self.packed: dict[str, bytes] = {}
+
+    def __reduce__(self):
+        return Encoder, (self.spec, self.end)
 
     @staticmethod
     def read(path: str, end: int) -> Encoder:
         with open(path, encoding="utf-8") as f:
-            spec = f.read()
-        size = Tokenizer.from_str(spec).get_vocab_size(with_added_tokens=True)
-        return Encoder(spec, end, 2 if max(size - 1, end) < 2 ** 16 else 4)
+            return Encoder(f.read(), end)
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -80,15 +87,46 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
-    def __reduce__(self):
-        return Encoder, (self.spec, self.end, self.width)
+    @cached_property
+    def width(self) -> int:
+        return 2 if max(self.tokenizer.get_vocab_size(with_added_tokens=True) - 1, self.end) < 2 ** 16 else 4
+
+    @cached_property
+    def specials(self) -> dict[str, int]:
+        return {token.content: i for i, token in self.tokenizer.get_added_tokens_decoder().items()}
+
+    @cached_property
+    def ends_word(self) -> np.ndarray:
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        ends[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
+        return ends
+
+    def pack(self, ids: list[int]) -> bytes:
+        return np.array(ids, f"<u{self.width}").tobytes()
+
+    def learn(self, words: set[str]) -> None:
+        """Encode words that are not yet remembered."""
+        if len(self.packed) > REMEMBERED_WORDS:
+            self.packed.clear()
+        if not self.packed:
+            self.packed = {"\n" + text: self.pack([i]) for text, i in self.specials.items()}
+        new = [word for word in words if word not in self.packed]
+        ids = np.array(self.tokenizer.encode(" ".join(new), add_special_tokens=False).ids, np.int64)
+        ends = (self.width * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
+        if len(ends) != len(new):
+            raise ValueError("the vocabulary takes words apart in another way")
+        packed = self.pack(ids)
+        self.packed.update(zip(new, [packed[a:b] for a, b in zip([0, *ends], ends)]))
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """The serialized ids of each text with the end id behind them; null counts as empty."""
-        texts = [text or "" for text in texts]
+        texts, specials, last = [text or "" for text in texts], any_of(self.specials), self.pack([self.end])
         for start, end in in_chunks(texts, CHARACTERS_AT_ONCE):
-            for found in self.tokenizer.encode_batch_fast(texts[start:end], add_special_tokens=False):
-                yield np.array([*found.ids, self.end], f"<u{self.width}").tobytes()
+            split = [words_of(text, specials) for text in texts[start:end]]
+            self.learn(set().union(*split))
+            for words in split:
+                yield b"".join([*map(self.packed.__getitem__, words), last])
 
 
 def train_dictionary(samples: list[bytes]) -> bytes:
@@ -101,8 +139,9 @@ def train_dictionary(samples: list[bytes]) -> bytes:
 
 def learn_dictionary(documents: DataFrame, encoder: Encoder) -> bytes:
     """A dictionary from at most ``SAMPLE_DOCUMENTS`` documents, chosen by hash, and the start of each."""
-    start = F.substring("text", 1, 8 * SAMPLE_TOKENS)
-    chosen = documents.select(F.xxhash64("doc_id").alias("place"), start.alias("text")).orderBy("place", "text").limit(SAMPLE_DOCUMENTS)
+    chance = min(1.0, 2 * SAMPLE_DOCUMENTS / max(1, documents.count()))
+    chosen = documents.select(F.xxhash64("doc_id").alias("place"), F.substring("text", 1, 8 * SAMPLE_TOKENS).alias("text"))
+    chosen = chosen.where(F.pmod("place", F.lit(2 ** 20)) < chance * 2 ** 20).orderBy("place", "text").limit(SAMPLE_DOCUMENTS)
     return train_dictionary([ids[:SAMPLE_TOKENS * encoder.width] for ids in encoder.encode([r.text for r in chosen.collect()])])
 
 
