@@ -23,7 +23,6 @@ may lie on any file system that it opens.
 from __future__ import annotations
 
 import hashlib
-import os
 import struct
 import uuid
 import zlib
@@ -41,7 +40,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
-from mensa.llm.bpe import WORD_END, any_of, words_of
+from mensa.llm.bpe import any_of, byte_letters, words_of
 from mensa.llm.text import in_chunks
 
 MARK = b"tokens01"
@@ -52,7 +51,7 @@ SAMPLE_TOKENS = 2_000
 DICTIONARY_BYTES = 64 * 1024
 CHARACTERS_AT_ONCE = 1_000_000
 # Words that a task remembers before it starts its memory afresh.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 300_000
 # Bytes that a reader fetches together.
 READ_BYTES = 4 * 1024 * 1024
 INDEX = pa.schema([("doc_id", pa.int64()), ("offset", pa.int64()), ("n_tokens", pa.int64())])
@@ -60,11 +59,11 @@ PART = "part int, file string, dictionary string, n_documents long, n_tokens lon
 
 
 class Encoder:
-    """A ``tokenizers`` file whose words end in a mark, and the id that ends each document.
+    """A ``tokenizers`` file over the words of ``mensa.llm.bpe``, and the id that ends each document.
 
-    The library encodes each distinct word once, many at a time, and their ids
-    are remembered: texts repeat most words, and the library would take each
-    one apart again.  Workers build the tokenizer from the file's text.
+    The library's model encodes each distinct word once, and its ids are
+    remembered: texts repeat most words, and the library would take each one
+    apart again.  Workers build the tokenizer from the file's text.
     """
 
     def __init__(self, spec: str, end: int):
@@ -81,11 +80,7 @@ class Encoder:
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"     # Spark's tasks already use every core
-        tokenizer = Tokenizer.from_str(self.spec)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
+        return Tokenizer.from_str(self.spec)
 
     @cached_property
     def width(self) -> int:
@@ -95,13 +90,6 @@ class Encoder:
     def specials(self) -> dict[str, int]:
         return {token.content: i for i, token in self.tokenizer.get_added_tokens_decoder().items()}
 
-    @cached_property
-    def ends_word(self) -> np.ndarray:
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
-        ends = np.zeros(max(vocabulary.values()) + 1, bool)
-        ends[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
-        return ends
-
     def pack(self, ids: list[int]) -> bytes:
         return np.array(ids, f"<u{self.width}").tobytes()
 
@@ -112,12 +100,12 @@ class Encoder:
         if not self.packed:
             self.packed = {"\n" + text: self.pack([i]) for text, i in self.specials.items()}
         new = [word for word in words if word not in self.packed]
-        ids = np.array(self.tokenizer.encode(" ".join(new), add_special_tokens=False).ids, np.int64)
-        ends = (self.width * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
-        if len(ends) != len(new):
-            raise ValueError("the vocabulary takes words apart in another way")
-        packed = self.pack(ids)
-        self.packed.update(zip(new, [packed[a:b] for a, b in zip([0, *ends], ends)]))
+        tokenize, letters = self.tokenizer.model.tokenize, byte_letters()
+        found = [tokenize(word if word.isascii() and word.isprintable() else "".join([letters[b] for b in word.encode("utf-8", "surrogatepass")]))
+                 for word in new]
+        packed = self.pack([token.id for tokens in found for token in tokens])
+        ends = (self.width * np.cumsum([0, *map(len, found)])).tolist()
+        self.packed.update(zip(new, [packed[a:b] for a, b in zip(ends, ends[1:])]))
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """The serialized ids of each text with the end id behind them; null counts as empty."""
