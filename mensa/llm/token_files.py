@@ -51,7 +51,9 @@ SAMPLE_TOKENS = 2_000
 DICTIONARY_BYTES = 64 * 1024
 CHARACTERS_AT_ONCE = 1_000_000
 # Words that a task remembers before it starts its memory afresh.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 400_000
+# Bytes of text that one file takes, about: few files, and words that repeat are encoded once in each.
+PART_BYTES = 64 * 1024 * 1024
 # Bytes that a reader fetches together.
 READ_BYTES = 4 * 1024 * 1024
 INDEX = pa.schema([("doc_id", pa.int64()), ("offset", pa.int64()), ("n_tokens", pa.int64())])
@@ -125,9 +127,9 @@ def train_dictionary(samples: list[bytes]) -> bytes:
         return b"".join(samples)[:DICTIONARY_BYTES]
 
 
-def learn_dictionary(documents: DataFrame, encoder: Encoder) -> bytes:
-    """A dictionary from at most ``SAMPLE_DOCUMENTS`` documents, chosen by hash, and the start of each."""
-    chance = min(1.0, 2 * SAMPLE_DOCUMENTS / max(1, documents.count()))
+def learn_dictionary(documents: DataFrame, n: int, encoder: Encoder) -> bytes:
+    """A dictionary from at most ``SAMPLE_DOCUMENTS`` of ``n`` documents, chosen by hash, and the start of each."""
+    chance = min(1.0, 2 * SAMPLE_DOCUMENTS / max(1, n))
     chosen = documents.select(F.xxhash64("doc_id").alias("place"), F.substring("text", 1, 8 * SAMPLE_TOKENS).alias("text"))
     chosen = chosen.where(F.pmod("place", F.lit(2 ** 20)) < chance * 2 ** 20).orderBy("place", "text").limit(SAMPLE_DOCUMENTS)
     return train_dictionary([ids[:SAMPLE_TOKENS * encoder.width] for ids in encoder.encode([r.text for r in chosen.collect()])])
@@ -221,7 +223,8 @@ def write_tokens(documents: DataFrame, encoder: Encoder, folder: str) -> DataFra
     repeat are written each.  An empty table gives no parts.
     """
     spark = documents.sparkSession
-    dictionary = learn_dictionary(documents, encoder)
+    n, size = documents.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    dictionary = learn_dictionary(documents, n, encoder)
     name = hashlib.sha256(dictionary).hexdigest()
     filesystem, path = place(folder)
     filesystem.create_dir(path)
@@ -246,7 +249,7 @@ def write_tokens(documents: DataFrame, encoder: Encoder, folder: str) -> DataFra
 
     # Equal ids are told apart by their texts, so that no part has to take them all.
     order = [F.col("doc_id"), F.xxhash64("text")]
-    sorted_rows = documents.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
+    sorted_rows = documents.select("doc_id", "text").repartitionByRange(1 + size // PART_BYTES, *order).sortWithinPartitions(*order)
     parts = sorted_rows.select("doc_id", "text", F.spark_partition_id().alias("part")).mapInPandas(write, PART)
     parts.write.mode("error").parquet(f"{folder}/parts")
     return spark.read.parquet(f"{folder}/parts")
