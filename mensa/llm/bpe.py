@@ -251,15 +251,14 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> Iterator[tuple[bytes, str]]:
         """Packed ids and decoded text of each text."""
-        for start, end in in_chunks(texts, CHARACTERS_AT_ONCE):
-            split = [words_of(text, self.specials) for text in texts[start:end]]
-            if len(self.packed) > REMEMBERED_WORDS:
-                self.packed.clear()
-                self.remember_specials()
-            self.learn(set().union(*split))
-            for words in split:
-                ids = b"".join([self.packed[w] for w in words])
-                yield ids, self.decode(ids)
+        split = [words_of(text, self.specials) for text in texts]
+        if len(self.packed) > REMEMBERED_WORDS:
+            self.packed.clear()
+            self.remember_specials()
+        self.learn(set().union(*split))
+        for words in split:
+            ids = b"".join([self.packed[w] for w in words])
+            yield ids, self.decode(ids)
 
 
 def encode_column(spark: SparkSession, text: Column, vocabulary_path: str) -> Column:
@@ -272,7 +271,10 @@ def encode_column(spark: SparkSession, text: Column, vocabulary_path: str) -> Co
     @F.pandas_udf("token_ids binary, decoded string")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = WordEncoder(model.value)
-        for texts in batches:
-            yield pd.DataFrame(list(encoder.encode(texts.fillna("").tolist())), columns=["token_ids", "decoded"])
+        for batch in batches:
+            texts = batch.fillna("").tolist()
+            # Results leave in small frames, since they are larger than the texts.
+            for start, end in in_chunks(texts, CHARACTERS_AT_ONCE):
+                yield pd.DataFrame(list(encoder.encode(texts[start:end])), columns=["token_ids", "decoded"])
 
     return encode(text)
