@@ -102,14 +102,39 @@ def affine_map(a: Column, b: Column, null_flag: Column, touches: Column) -> Colu
                     F.coalesce(null_flag, F.lit(False)).alias("n"), F.coalesce(touches, F.lit(False)).alias("t"))
 
 
-def compose_in_order(maps: Column, order: Column) -> Column:
-    """Aggregate: the composition, in ``order``, of a group's maps.  Identity
-    maps are left out before collecting; they change nothing."""
-    items = F.array_sort(F.collect_list(F.when(maps["t"], F.struct(order.alias("o"), maps.alias("m")))))
+def compose_array(maps: Column) -> Column:
+    """The composition of an array of maps, the first one applied first."""
 
     def then(acc: Column, x: Column) -> Column:
         composed = F.struct((x["a"] * acc["a"]).alias("a"), (x["a"] * acc["b"] + x["b"]).alias("b"),
                             x["n"].alias("n"), F.lit(True).alias("t"))
         return F.when(x["t"], composed).otherwise(acc)
 
-    return F.aggregate(F.transform(items, lambda e: e["m"]), F.expr(_IDENTITY), then)
+    return F.aggregate(maps, F.expr(_IDENTITY), then)
+
+
+def compose_in_order(maps: Column, order: Column) -> Column:
+    """Aggregate: the composition, in ``order``, of a group's maps.  Identity
+    maps are left out before collecting; they change nothing."""
+    items = F.array_sort(F.collect_list(F.when(maps["t"], F.struct(order.alias("o"), maps.alias("m")))))
+    return compose_array(F.transform(items, lambda e: e["m"]))
+
+
+def carry_forward(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, block: Column, out: str) -> DataFrame:
+    """Add ``out``: the last ``value`` that isn't null among the key's rows up to and including this one.
+
+    ``order`` tells a key's rows apart; ``block`` must follow it.  What a block
+    begins with is found from one row per block, and enters it as an extra row
+    before all others.  So the rows are dealt once, by key and block, and a busy
+    key spreads over as many tasks as it has blocks.  Keys compare nulls as equal."""
+    keys = list(keys)
+    rows = df.withColumn("_block", block)
+    place = F.struct(*order)
+    known = F.when(F.col(value).isNotNull(), place)
+    lasts = rows.groupBy(*keys, "_block").agg(F.max_by(value, known).alias(value))
+    before = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    seeds = lasts.withColumn(value, F.last(value, ignorenulls=True).over(before)).where(F.col(value).isNotNull())
+    both = rows.withColumn("_seed", F.lit(0)).unionByName(seeds.withColumn("_seed", F.lit(1)), allowMissingColumns=True)
+    here = Window.partitionBy(*keys, "_block").orderBy(F.col("_seed").desc(), *order)
+    carried = F.last(value, ignorenulls=True).over(here.rowsBetween(Window.unboundedPreceding, 0))
+    return both.withColumn(out, carried).where("_seed = 0").drop("_seed", "_block")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from mensa.operators.dedup import distinct_by
-from mensa.operators.scan import affine_map, block_names, compose_in_order, running_sum
+from mensa.operators.scan import affine_map, block_names, compose_array, compose_in_order, running_sum
 from mensa.operators.stage import stage
 from mensa.session import new_output_path
 from mensa.sources.tables import Tables
@@ -178,6 +178,53 @@ def post_balances(balanced: DataFrame, keys=BATCH_KEYS) -> DataFrame:
                           F.col("_last").alias("last_movement"), (F.col("_low") < 0).alias("ever_negative"))
 
 
+def hour_summaries(moves: DataFrame, *also: str) -> DataFrame:
+    """What each hour does to the stock of a (warehouse, product): ``net`` quantity, its first
+    movement, its priced receipts, and how many movements are late (``is_late``; only counted).
+
+    How a receipt moves the average cost depends on the stock before it, so the
+    receipts are kept, with the hour's own running stock: from these an hour can be
+    folded after any opening stock.  ``also`` names columns that follow the time."""
+    keys = [*ITEM_KEYS, *also, "hour"]
+    order = F.struct(*ORDER)
+    in_time = Window.partitionBy(*keys, "is_late").orderBy(*ORDER)
+    q, cost = F.col("quantity").cast("double"), F.col("unit_cost").cast("double")
+    rows = moves.withColumn("hour", F.date_trunc("hour", "transaction_time").cast("timestamp_ntz"))
+    rows = rows.withColumn("_after", F.sum("quantity").over(in_time.rowsBetween(Window.unboundedPreceding, 0)).cast("double"))
+    rows = rows.withColumn("_first", F.row_number().over(in_time) == 1)
+    on_time, receipt = ~F.col("is_late"), (F.col("quantity") > 0) & F.col("unit_cost").isNotNull()
+    step = F.struct(order.alias("at"), F.col("_after").alias("after"), q.alias("quantity"), cost.alias("cost"), F.col("_first").alias("is_first"))
+    return rows.groupBy(*keys).agg(
+        F.sum(F.when(on_time, F.col("quantity"))).cast("decimal(22,3)").alias("net"),
+        F.max(F.when(on_time & F.col("_first"), F.struct(cost.alias("cost")))).alias("first"),
+        F.array_sort(F.collect_list(F.when(on_time & receipt, step))).alias("receipts"),
+        F.count_if("is_late").cast("bigint").alias("late_count"))
+
+
+def balances_of_hours(hours: DataFrame) -> DataFrame:
+    """Stock, moving-average cost and late movements per (warehouse, product) from all its ``hour_summaries``.
+
+    Equals ``post_ledger`` over the movements themselves."""
+    before = Window.partitionBy(*ITEM_KEYS).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    rows = hours.withColumn("_opening", F.coalesce(F.sum("net").over(before), F.lit(0)).cast("double"))
+    rows = rows.withColumn("_opens", F.col("first").isNotNull() & (F.coalesce(F.count("first").over(before), F.lit(0)) == 0))
+    nothing = F.lit(0.0)
+    opening = F.filter(F.array(affine_map(nothing, F.coalesce(F.col("first.cost"), nothing), F.col("first.cost").isNull(), F.col("_opens"))), lambda m: m["t"])
+
+    def blend(step):
+        after = F.col("_opening") + step["after"]
+        # Binary sums of thousandths may miss an exact zero.
+        empty = F.abs(after) < 0.0005
+        return affine_map(F.when(empty, 0.0).otherwise((after - step["quantity"]) / F.when(~empty, after)),
+                          F.when(empty, 0.0).otherwise(step["quantity"] * step["cost"] / F.when(~empty, after)), empty, ~(F.col("_opens") & step["is_first"]))
+
+    rows = rows.withColumn("_map", compose_array(F.concat(opening, F.transform("receipts", blend))))
+    total = rows.groupBy(*ITEM_KEYS).agg(compose_in_order(F.col("_map"), F.col("hour")).alias("_m"),
+                                         F.coalesce(F.sum("net"), F.lit(0)).cast("decimal(22,3)").alias("on_hand"), F.sum("late_count").alias("late_count"))
+    known = F.col("_m.t") & ~F.col("_m.n")
+    return total.select(*ITEM_KEYS, "on_hand", F.when(known, F.col("_m.b")).alias("avg_cost"), "late_count")
+
+
 # --------------------------------------------------------------------------
 # jobs over a data folder
 

@@ -13,13 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mensa.functions import rules as R
-from mensa.plans.inventory import ITEM_KEYS, post_ledger
+from mensa.plans.inventory import ITEM_KEYS, balances_of_hours, hour_summaries
 from mensa.plans.orders import enrich_lines, line_amounts
 from mensa.plans.prices import PriceViews
 from mensa.plans.recipes import current_recipe_of, unit_cost_table
 from mensa.session import new_output_path
 from mensa.sources.tables import Tables
-from mensa.streaming.sinks import UpsertSink, new_checkpoint, read_stream, run_to_end
+from mensa.streaming.sinks import ChangeSink, UpsertSink, new_checkpoint, read_partitions, read_stream, run_to_end, touched_partitions
 
 # Movements recorded more than this after they happened are late.
 LEDGER_LATENESS_HOURS = 24
@@ -79,39 +79,31 @@ def hourly_kpis(latest: DataFrame) -> DataFrame:
     return hourly_counts(latest).where("order_count > 0")
 
 
-class HourlyKpiSink:
-    """Upsert order versions into a table partitioned by event month, then
-    recompute the hourly KPIs of the months the batch touched.
+class HourlyKpiSink(ChangeSink):
+    """Hourly KPIs over the newest order versions; a new version replaces the share of the one before it.
 
-    Hours whose orders were all cancelled stay in the table with a count of 0,
-    so that they replace what was there; reading leaves them out."""
+    Orders are partitioned by the month they were placed in."""
 
     def __init__(self, orders_path: str, kpi_path: str):
-        self.month = month_of("order_datetime")
-        self.orders = UpsertSink(orders_path, ["order_id"], ["exported_at"], self.month)
-        self.kpi_path = kpi_path
-
-    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        self.orders(batch, epoch_id)
-        months = batch.select(self.month.alias("_part")).distinct()
-        latest = (spark.read.schema(batch.schema.add("_part", "date")).parquet(self.orders.path)
-                  .join(months, "_part", "left_semi"))
-        kpis = hourly_counts(latest).withColumn("_month", month_of("window_start"))
-        (kpis.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_month").parquet(self.kpi_path))
+        done = R.is_completed(F.col("order_status"))
+        guests = F.when(done, F.col("guest_count"))
+        super().__init__(
+            orders_path, kpi_path, ["order_id"], ["exported_at"], month_of("order_datetime"),
+            {"store_id": F.col("store_id"), "window_start": F.date_trunc("hour", "order_datetime").cast("timestamp_ntz")},
+            {"orders": F.when(done, 1).otherwise(0), "guests": F.coalesce(guests, F.lit(0)), "counted": F.when(guests.isNotNull(), 1).otherwise(0)})
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.kpi_path).where("order_count > 0").drop("_month")
+        return self.read_sums(spark).where("orders > 0").select(
+            "store_id", "window_start", F.col("orders").cast("double").alias("order_count"),
+            F.when(F.col("counted") > 0, F.col("guests")).cast("bigint").alias("guest_count"))
 
 
 def stream_store_kpi(orders: DataFrame, orders_path: str, kpi_path: str, checkpoint: str) -> HourlyKpiSink:
     """Hourly completed-order KPIs per store over the latest order versions.
 
-    Orders count whenever they arrive: each batch re-derives only the months it touched from the latest versions,
-    so a changed status or guest count replaces the earlier version's
-    contribution.  The distinct order count is exact, well within the 5 %
-    an approximate count may deviate.
+    Orders count whenever they arrive.  A changed status or guest count replaces
+    the earlier version's share, so a batch reads only the orders of the
+    months it holds and no KPI is computed anew.  The count of orders is exact.
     """
     sink = HourlyKpiSink(orders_path, kpi_path)
     run_to_end(orders.writeStream.foreachBatch(sink), checkpoint)
@@ -133,8 +125,8 @@ class OrderTotalsSink:
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         self.lines(batch, epoch_id)
-        touched = batch.select(self.lines.partition.alias("_part")).distinct()
-        lines = spark.read.parquet(self.lines.path).join(touched, "_part", "left_semi")
+        rows = batch.withColumn("_part", self.lines.partition)
+        lines = read_partitions(spark, self.lines.path, rows.schema, touched_partitions(rows))
         totals = lines.groupBy("_part", "order_id").agg(
             F.count(F.lit(1)).cast("bigint").alias("line_count"),
             F.sum("line_subtotal").cast("decimal(20,2)").alias("subtotal_amount"),
@@ -174,17 +166,19 @@ def stream_price_alerts(prices: DataFrame, views: PriceViews, sink_path: str, ch
 
 
 class BalanceSink:
-    """Upsert movements into tables partitioned by month, late ones apart, then
-    post the balances of the stock items that the batch touched.
+    """Keep stock and average cost of every item current from summaries of its hours.
 
-    Balances come from the batch posting, which composes block summaries, so a
-    busy item is never folded in one task.
+    Movements lie in tables partitioned by month, late ones apart.  A batch
+    reads the months it holds and sums up their hours anew (``hour_summaries``).
+    The balances of the items it touches then follow from their summaries alone,
+    whatever the order in which files arrive.
     """
 
     def __init__(self, balances_path: str, quarantine_path: str, buckets: int):
         month = month_of("transaction_time")
         self.moves = UpsertSink(f"{balances_path}-movements", ["transaction_id"], ["recorded_at"], month)
         self.late = UpsertSink(quarantine_path, ["transaction_id"], ["recorded_at"], month)
+        self.hours_path = f"{balances_path}-hours"
         self.balances = UpsertSink(balances_path, list(ITEM_KEYS), ["version"], F.pmod(F.xxhash64(*ITEM_KEYS), F.lit(buckets)).cast("int"))
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
@@ -193,13 +187,14 @@ class BalanceSink:
         is_late = F.coalesce(is_late, F.lit(False))
         self.moves(batch.where(~is_late), epoch_id)
         self.late(batch.where(is_late), epoch_id)
+        rows = batch.withColumn("_part", self.moves.partition)
+        months = touched_partitions(rows)
+        stored = lambda sink, late: read_partitions(spark, sink.path, rows.schema, months).withColumn("is_late", F.lit(late))
+        hours = hour_summaries(stored(self.moves, False).unionByName(stored(self.late, True)), "_part")
+        (hours.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_part").parquet(self.hours_path))
         items = batch.select(*ITEM_KEYS).distinct()
-        stored = lambda sink: spark.read.schema(batch.schema).parquet(sink.path).join(items, list(ITEM_KEYS), "left_semi")
-        counts = stored(self.late).groupBy(*ITEM_KEYS).agg(F.count("*").alias("late_count"))
-        posted = post_ledger(stored(self.moves), ITEM_KEYS).select(*ITEM_KEYS, "on_hand", "avg_cost")
-        self.balances(items.join(posted, list(ITEM_KEYS), "left").join(counts, list(ITEM_KEYS), "left").select(
-            *ITEM_KEYS, F.coalesce("on_hand", F.lit(0)).cast("decimal(22,3)").alias("on_hand"), "avg_cost",
-            F.coalesce("late_count", F.lit(0)).cast("bigint").alias("late_count"), F.lit(epoch_id).cast("bigint").alias("version")), epoch_id)
+        touched = spark.read.schema(hours.schema).parquet(self.hours_path).join(items, list(ITEM_KEYS), "left_semi")
+        self.balances(balances_of_hours(touched).withColumn("version", F.lit(epoch_id).cast("bigint")), epoch_id)
 
 
 def stream_inventory(ledger: DataFrame, balances_path: str, quarantine_path: str, checkpoint: str,

@@ -15,6 +15,8 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from mensa.operators.dedup import keyed_merge
 from mensa.session import checkpoint_dir, exists, new_output_path, remove_own_folder
@@ -50,6 +52,16 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
      .partitionBy(partition_col).parquet(path))
 
 
+def touched_partitions(rows: DataFrame) -> list:
+    """The partitions that a micro-batch holds rows of; a batch spans few of them."""
+    return [r["_part"] for r in rows.select("_part").distinct().collect()]
+
+
+def read_partitions(spark: SparkSession, path: str, schema: StructType, partitions: list) -> DataFrame:
+    """Only the named partitions of a table, so that the scan lists no others."""
+    return spark.read.schema(schema).parquet(path).where(F.col("_part").isin(partitions))
+
+
 class UpsertSink:
     """Keep one row per key in a partitioned table, the greatest ``order`` winning.
 
@@ -63,27 +75,76 @@ class UpsertSink:
         self.order = list(order)
         self.partition = partition
 
-    def merge(self, batch: DataFrame) -> DataFrame:
+    def merge(self, batch: DataFrame, epoch_id: int) -> DataFrame:
         """The merged rows of every partition the batch touches."""
         spark = batch.sparkSession
         rows = batch.withColumn("_part", self.partition)
         if not exists(spark, self.path):
             return keyed_merge(None, rows, self.keys, self.order)
-        touched = rows.select("_part").distinct()
-        current = spark.read.schema(rows.schema).parquet(self.path).join(touched, "_part", "left_semi")
+        current = read_partitions(spark, self.path, rows.schema, touched_partitions(rows))
         return keyed_merge(current.select(*rows.columns), rows, self.keys, self.order)
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         staged_path = new_output_path(spark, "upsert_stage")
-        self.merge(batch).write.mode("error").parquet(staged_path)
-        _overwrite_partitions(spark.read.parquet(staged_path), self.path, "_part")
+        self.merge(batch, epoch_id).write.mode("error").parquet(staged_path)
+        staged = spark.read.parquet(staged_path)
+        self.before_commit(staged, epoch_id)
+        _overwrite_partitions(staged, self.path, "_part")
         remove_own_folder(spark, staged_path)
 
+    def before_commit(self, merged: DataFrame, epoch_id: int) -> None:
+        """Called with the merged rows before they replace the partitions they come from."""
+
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.path).drop("_part")
 
 
+class ChangeSink(UpsertSink):
+    """An ``UpsertSink`` that also keeps sums over the newest rows, by their changes.
+
+    A changed row takes its old version's share off the sums and adds its new
+    one, so a batch never reads the rows that it leaves alone.  Shares are
+    summed by ``groups`` into a log with one part per batch; reading adds the
+    parts up.  Each row remembers which batch changed it last and what it was
+    before, so a batch that is replayed, whether its rows had been stored
+    or not, writes the same part of the log again.
+    """
+
+    def __init__(self, path: str, log_path: str, keys: Sequence[str], order: Sequence[str], partition: Column,
+                 groups: dict[str, Column], measures: dict[str, Column]):
+        super().__init__(path, keys, order, partition)
+        self.log_path, self.groups, self.measures = log_path, groups, measures
+
+    def merge(self, batch: DataFrame, epoch_id: int) -> DataFrame:
+        spark = batch.sparkSession
+        version = F.struct(*batch.columns)
+        new = batch.select(self.partition.alias("_part"), *self.keys, version.alias("_row"), F.lit(False).alias("_stored"))
+        rows = new
+        if exists(spark, self.path):
+            kept = new.select("_part").schema
+            schema = StructType([*batch.schema, *kept, StructField("_batch", LongType()), StructField("_before", batch.schema)])
+            stored = read_partitions(spark, self.path, schema, touched_partitions(new))
+            before = F.when(F.col("_batch") == epoch_id, F.col("_before")).otherwise(version)
+            rows = new.unionByName(stored.select("_part", *self.keys, before.alias("_row"), F.lit(True).alias("_stored")).where("_row is not null"))
+        place = F.struct(*[F.col("_row")[c] for c in self.order])
+        merged = rows.groupBy("_part", *self.keys).agg(F.max_by("_row", place).alias("_new"), F.max_by("_row", F.when(F.col("_stored"), place)).alias("_before"))
+        changed = ~F.col("_new").eqNullSafe(F.col("_before"))
+        return merged.select("_new.*", "_part", F.when(changed, epoch_id).cast("long").alias("_batch"), F.when(changed, F.col("_before")).alias("_before"))
+
+    def before_commit(self, merged: DataFrame, epoch_id: int) -> None:
+        now = [c for c in merged.columns if not c.startswith("_")]
+        changed = merged.where(F.col("_batch") == epoch_id)
+        shares = changed.select(F.lit(1).alias("_sign"), *now).unionByName(
+            changed.where("_before is not null").select(F.lit(-1).alias("_sign"), "_before.*"))
+        sums = shares.groupBy(*[c.alias(name) for name, c in self.groups.items()]).agg(
+            *[F.sum(F.col("_sign") * c).alias(name) for name, c in self.measures.items()])
+        _overwrite_partitions(sums.withColumn("_logged", F.lit(epoch_id).cast("long")), self.log_path, "_logged")
+
+    def read_sums(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(self.log_path).groupBy(*self.groups).agg(*[F.sum(m).alias(m) for m in self.measures])
+
+
 def run_to_end(stream_writer, checkpoint: str) -> None:
     """Process everything available now, then stop (restartable from the checkpoint)."""
     query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -151,3 +152,35 @@ def test_cancelled_order_leaves_the_kpis(spark):
     assert sink.read(spark).count() == 1
     sink(row.withColumns({"order_status": F.lit("cancelled"), "exported_at": F.expr("exported_at + INTERVAL 1 DAY")}), 1)
     assert sink.read(spark).count() == 0
+
+
+def test_kpis_follow_every_change_and_replay(spark, tmp_path, tiny):
+    # The orders arrive newest first in four batches; every batch runs twice, as after a crash.
+    orders_table = Tables(spark, tiny).sales_order
+    sink = S.HourlyKpiSink(new_output_path(spark, "replayed_orders"), new_output_path(spark, "replayed_kpi"))
+    for epoch in range(4):
+        batch = orders_table.where(F.pmod(F.xxhash64("exported_at"), F.lit(4)) == 3 - epoch)
+        sink(batch, epoch)
+        sink(batch, epoch)
+    batch = S.hourly_kpis(orders.latest_orders(orders_table))
+    assert_same(sink.read(spark), batch.toPandas(), ["store_id", "window_start"])
+
+
+def test_stock_is_the_same_in_any_order_of_files(spark, tiny):
+    ledger = spark.read.parquet(f"{tiny}/inventory_transaction.parquet")
+    sink = S.BalanceSink(new_output_path(spark, "shuffled_stock"), new_output_path(spark, "shuffled_late"), 4)
+    for epoch in range(3):
+        sink(ledger.where(F.pmod(F.xxhash64("transaction_id"), F.lit(3)) == 2 - epoch), epoch)
+    got = sink.balances.read(spark).drop("version")
+    assert_same(got, _inventory_batch(spark, tiny).toPandas(), ["warehouse_id", "product_id"], tol=1e-6)
+
+
+def test_a_batch_scans_only_the_partitions_it_holds(spark, tiny):
+    orders_table = Tables(spark, tiny).sales_order
+    sink = S.UpsertSink(new_output_path(spark, "pruned"), ["order_id"], ["exported_at"], S.month_of("order_datetime"))
+    sink(orders_table, 0)
+    one_month = orders_table.where("order_datetime >= '2025-03-01' AND order_datetime < '2025-04-01'")
+    plan = sink.merge(one_month, 1)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*_part", plan)
+    sink(one_month, 1)
+    assert sink.read(spark).count() == orders.latest_orders(orders_table).count()
