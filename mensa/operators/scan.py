@@ -120,8 +120,8 @@ def compose_in_order(maps: Column, order: Column) -> Column:
     return compose_array(F.transform(items, lambda e: e["m"]))
 
 
-def carry_forward(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, block: Column, out: str) -> DataFrame:
-    """Add ``out``: the last ``value`` that isn't null among the key's rows up to and including this one.
+def carry_forward(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str], block: Column) -> DataFrame:
+    """Replace each of ``values`` by the last one that isn't null among the key's rows up to and including this one.
 
     ``order`` tells a key's rows apart; ``block`` must follow it.  What a block
     begins with is found from one row per block, and enters it as an extra row
@@ -130,11 +130,10 @@ def carry_forward(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
     keys = list(keys)
     rows = df.withColumn("_block", block)
     place = F.struct(*order)
-    known = F.when(F.col(value).isNotNull(), place)
-    lasts = rows.groupBy(*keys, "_block").agg(F.max_by(value, known).alias(value))
+    lasts = rows.groupBy(*keys, "_block").agg(*[F.max_by(v, F.when(F.col(v).isNotNull(), place)).alias(v) for v in values])
     before = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    seeds = lasts.withColumn(value, F.last(value, ignorenulls=True).over(before)).where(F.col(value).isNotNull())
-    both = rows.withColumn("_seed", F.lit(0)).unionByName(seeds.withColumn("_seed", F.lit(1)), allowMissingColumns=True)
-    here = Window.partitionBy(*keys, "_block").orderBy(F.col("_seed").desc(), *order)
-    carried = F.last(value, ignorenulls=True).over(here.rowsBetween(Window.unboundedPreceding, 0))
-    return both.withColumn(out, carried).where("_seed = 0").drop("_seed", "_block")
+    seeds = lasts.withColumns({v: F.last(v, ignorenulls=True).over(before) for v in values}).withColumn("_seed", F.lit(1))
+    both = rows.withColumn("_seed", F.lit(0)).unionByName(seeds, allowMissingColumns=True)
+    here = Window.partitionBy(*keys, "_block").orderBy(F.col("_seed").desc(), *order).rowsBetween(Window.unboundedPreceding, 0)
+    carried = both.withColumns({v: F.last(v, ignorenulls=True).over(here) for v in values})
+    return carried.where("_seed = 0").drop("_seed", "_block")

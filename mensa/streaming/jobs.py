@@ -13,13 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mensa.functions import rules as R
+from mensa.operators.stage import read_partitions, touched_partitions
 from mensa.plans.inventory import ITEM_KEYS, balances_of_hours, hour_summaries
 from mensa.plans.orders import enrich_lines, line_amounts
 from mensa.plans.prices import PriceViews
 from mensa.plans.recipes import current_recipe_of, unit_cost_table
 from mensa.session import new_output_path
 from mensa.sources.tables import Tables
-from mensa.streaming.sinks import ChangeSink, UpsertSink, new_checkpoint, read_partitions, read_stream, run_to_end, touched_partitions
+from mensa.streaming.sinks import ChangeSink, UpsertSink, new_checkpoint, read_stream, run_to_end
 
 # Movements recorded more than this after they happened are late.
 LEDGER_LATENESS_HOURS = 24

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from mensa.operators.dedup import keyed_merge
+from mensa.operators.stage import read_partitions, touched_partitions
 from mensa.session import checkpoint_dir, exists, new_output_path, remove_own_folder
 
 
@@ -52,16 +53,6 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
      .partitionBy(partition_col).parquet(path))
 
 
-def touched_partitions(rows: DataFrame) -> list:
-    """The partitions that a micro-batch holds rows of; a batch spans few of them."""
-    return [r["_part"] for r in rows.select("_part").distinct().collect()]
-
-
-def read_partitions(spark: SparkSession, path: str, schema: StructType, partitions: list) -> DataFrame:
-    """Only the named partitions of a table, so that the scan lists no others."""
-    return spark.read.schema(schema).parquet(path).where(F.col("_part").isin(partitions))
-
-
 class UpsertSink:
     """Keep one row per key in a partitioned table, the greatest ``order`` winning.
 
