@@ -14,7 +14,6 @@ import pandas as pd
 import pytest
 
 from mensa.session import build_session
-from mensa.sources.tables import ALL_TABLES
 
 
 def data_root() -> str:
@@ -44,8 +43,8 @@ def tiny() -> str:
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for name in ALL_TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
+    for file in os.listdir(root):
+        con.execute(f"CREATE VIEW {file.removesuffix('.parquet')} AS SELECT * FROM read_parquet('{root}/{file}')")
     return con
 
 
