@@ -9,6 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from mensa.operators.scan import carry_forward
+
+# Rows of a sheet that one task takes.
+ROWS_AT_ONCE = 10_000
+
 
 def forward_fill_blocks(df: DataFrame, sheet_keys: Sequence[str], row_order: str, block_col: str,
                         skip: F.Column | None = None) -> DataFrame:
@@ -16,10 +21,9 @@ def forward_fill_blocks(df: DataFrame, sheet_keys: Sequence[str], row_order: str
     rows matched by ``skip`` (titles, price or total lines), number the rows
     of each block (``seq``) and flag the first one (``is_first``).
 
-    A window holds one sheet, whose size is bounded by what one sheet can
-    hold, not by the data volume."""
-    w = Window.partitionBy(*sheet_keys).orderBy(row_order).rowsBetween(Window.unboundedPreceding, 0)
-    filled = df.withColumn(block_col, F.last(block_col, ignorenulls=True).over(w))
+    ``row_order`` is the row's number in its sheet.  A long sheet is cut into
+    stretches of ``ROWS_AT_ONCE`` rows, so no task takes all of it."""
+    filled = carry_forward(df, sheet_keys, [row_order], [block_col], F.floor(F.col(row_order) / ROWS_AT_ONCE))
     if skip is not None:
         filled = filled.where(~F.coalesce(skip, F.lit(False)))
     filled = filled.where(F.col(block_col).isNotNull())

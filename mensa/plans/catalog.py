@@ -3,10 +3,14 @@ directory and catalogue counts."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mensa.functions.rules import normalize_name, pct
+from mensa.operators.blocks import forward_fill_blocks
+from mensa.operators.stage import stage
 from mensa.plans.recipes import recipe_headers, recipe_lines, is_eligible, unit_cost_table
 from mensa.session import new_output_path
 from mensa.sources.tables import Tables
@@ -177,6 +181,63 @@ def unit_conversion_closure(conversions: DataFrame) -> DataFrame:
     return picked.select("from_unit", "to_unit", "r.factor", "r.product_id")
 
 
+def unit_conversion_table(product: DataFrame, sku: DataFrame, max_hops: int = 5) -> DataFrame:
+    """Every conversion of a product's units over up to ``max_hops`` steps.
+
+    Steps are the general rules, and a ``pack`` of the product for each of its
+    active SKUs, both ways.  ``factor`` is that of the shortest way.  Where ways
+    disagree, as with packs of different sizes, the row ``contradicts`` and shows
+    the ``lowest`` and ``highest`` factor.  Ways never pass a unit twice, so
+    circles end."""
+    rules = F.array(*[F.struct(F.lit(a).alias("from_unit"), F.lit(b).alias("to_unit"), F.lit(float(n)).alias("factor")) for a, b, n in GENERAL_CONVERSIONS])
+    general = product.select("product_id", F.explode(rules).alias("rule")).select("product_id", "rule.*")
+    packs = sku.where("is_active and base_unit_quantity > 0").join(product.select("product_id", "base_unit"), "product_id").select(
+        "product_id", F.lit("pack").alias("from_unit"), F.col("base_unit").alias("to_unit"), F.col("base_unit_quantity").cast("double").alias("factor"))
+    forth = general.unionByName(packs)
+    back = forth.select("product_id", F.col("to_unit").alias("from_unit"), F.col("from_unit").alias("to_unit"), (1 / F.col("factor")).alias("factor"))
+    steps = forth.unionByName(back).groupBy("product_id", "from_unit", "to_unit").agg(F.min("factor").alias("low"), F.max("factor").alias("high"))
+    steps = stage(steps, "unit_steps")
+    ways = steps.withColumns({"passed": F.array("from_unit", "to_unit"), "hops": F.lit(1)})
+    found = [ways]
+    for hops in range(2, max_hops + 1):
+        step = steps.select("product_id", F.col("from_unit").alias("to_unit"), F.col("to_unit").alias("next"), F.col("low").alias("l"), F.col("high").alias("h"))
+        longer = ways.join(step, ["product_id", "to_unit"]).where(~F.array_contains("passed", F.col("next")))
+        ways = stage(longer.select("product_id", "from_unit", F.col("next").alias("to_unit"), (F.col("low") * F.col("l")).alias("low"), (F.col("high") * F.col("h")).alias("high"),
+                                   F.concat("passed", F.array("next")).alias("passed"), F.lit(hops).alias("hops")), "unit_ways")
+        found.append(ways)
+    table = reduce(DataFrame.unionByName, found).groupBy("product_id", "from_unit", "to_unit").agg(
+        F.min_by("low", F.struct("hops", "low")).alias("factor"), F.min("hops").alias("hops"), F.min("low").alias("lowest"), F.max("high").alias("highest"))
+    return table.withColumn("contradicts", F.col("highest") > F.col("lowest") * (1 + 1e-9))
+
+
+def unit_conversion_table_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return unit_conversion_table(t.product.where("product_type = 'raw_material'"), t.product_sku)
+
+
+# Units that recipe cards may use besides grams.
+CARD_UNITS = ("piece", "l", "ml", "pack")
+
+
+def recipe_cards(sheet: DataFrame) -> DataFrame:
+    """Clean ingredient lines from kitchen sheets, where a dish's number and name stand on its first row only.
+
+    Columns of ``sheet``: ``sheet``, ``sheet_row``, ``dish_number``, ``dish_name``,
+    ``ingredient_name``, ``unit``, ``quantity`` and ``yield_rate``, the last three as
+    text.  Quantities not yet filled in are null, unknown units are grams, and
+    yields above 1 are percentages."""
+    dish = F.when(F.col("dish_number").isNotNull(), F.struct("dish_number", "dish_name"))
+    rows = forward_fill_blocks(sheet.withColumn("dish", dish), ["sheet"], "sheet_row", "dish", skip=~F.coalesce(F.col("ingredient_name").rlike(r"[^\s\u3000]"), F.lit(False)))
+    number = lambda text: F.trim(text).try_cast("double")
+    strip = lambda text: F.regexp_replace(text, r"^[\s\u3000]+|[\s\u3000]+$", "")
+    unit, rate = F.lower(F.trim("unit")), number("yield_rate")
+    name = F.translate(strip("dish.dish_name"), "（）", "()")
+    return rows.select(
+        "sheet", "dish.dish_number", F.col("seq").cast("int").alias("sequence_no"), name.alias("dish_name"), strip("ingredient_name").alias("ingredient_name"),
+        F.when(number("quantity") > 0, number("quantity")).alias("quantity"), F.when(unit.isin(*CARD_UNITS), unit).otherwise("g").alias("unit_code"),
+        F.when(rate > 1, rate / 100).when(rate > 0, rate).otherwise(1.0).alias("yield_rate"), F.col("is_first").alias("is_main"))
+
+
 def link_products(rows: DataFrame, product: DataFrame, name_col: str = "ingredient_name",
                   type_col: str = "ingredient_type", id_col: str = "ingredient_id") -> DataFrame:
     """Fill a missing product id by exact name and product type (lowest id

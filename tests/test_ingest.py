@@ -29,8 +29,8 @@ def test_ingest_sales_staging_renames_and_stamps(spark):
     raw = spark.createDataFrame(
         [(0, "ST01", "2025-01-02", "FP00001", "面", "2", "20.00", "1.00", "19.00", "x.xlsx"),
          (1, "ST01", None, "fp00002 ", "汤", None, "5", "0", "5", "x.xlsx")],
-        "row_ordinal long, `门店编码` string, `销售日期` string, `商品编码` string, `商品名称` string, "
-        "`销售数量` string, `折前金额` string, `折扣金额` string, `折后金额` string, source_file string")
+        "row_ordinal long, `门店编码` string, `销售日期` string, `产品编码` string, `产品名称` string, "
+        "`销售数量` string, `销售额(折前)` string, `菜品优惠` string, `菜品收入(折后)` string, source_file string")
     out = landing.ingest_sales_staging(raw, batch_id="B1")
     assert {"store_code", "sales_date", "product_code", "sales_quantity", "batch_id", "source_row"} <= set(out.columns)
     assert "row_ordinal" not in out.columns
@@ -42,18 +42,27 @@ def test_ingest_sales_staging_renames_and_stamps(spark):
     assert dict(out.dtypes)["sales_quantity"] == "decimal(10,2)"
 
 
-def test_ingest_sales_staging_new_batch_per_call(spark):
+def test_ingest_sales_staging_rejects_a_sheet_without_a_column(spark):
     raw = spark.createDataFrame([(0, "ST01")], "row_ordinal long, `门店编码` string")
-    a = landing.ingest_sales_staging(raw).first().batch_id
-    b = landing.ingest_sales_staging(raw).first().batch_id
-    assert a and b and a != b
+    with pytest.raises(ValueError, match="产品编码"):
+        landing.ingest_sales_staging(raw)
+
+
+def test_sheets_with_different_headers_are_staged_together(spark):
+    # Made-up sheets: the second one has no product code at all, the third has a column more.
+    good = {header: "3" for header in landing.SALES_SHEET_HEADERS} | {"销售日期": "2025-01-02"}
+    rows = [("a", 2, good), ("a", 3, good | {"销售数量": "x", "销售日期": "?"}), ("b", 2, {k: v for k, v in good.items() if k != "产品编码"}), ("c", 2, good | {"备注": ""})]
+    staged, rejected = landing.stage_sales_sheets(spark.createDataFrame(rows, "sheet string, sheet_row int, cells map<string,string>"))
+    got = {(r.sheet, r.sheet_row): (str(r.sales_date), r.sales_quantity) for r in staged.collect()}
+    assert got == {("a", 2): ("2025-01-02", 3), ("a", 3): ("None", None), ("c", 2): ("2025-01-02", 3)}
+    assert [(r.sheet, r.missing) for r in rejected.collect()] == [("b", ["产品编码"])]
 
 
 def test_ingest_daily_operations_splits_measures(spark):
     raw = spark.createDataFrame(
-        [("2025-03-01", "ST01", "10", "25", "1000.50", "300", None, "200", "12", "480.5"),
-         ("2025-03-02", "ST02", None, "4", "80", None, None, None, None, None)],
-        "business_date string, store_code string, order_count string, guest_count string, revenue string, "
+        [("2025-03-01", "ST01", "10", "25", "1200", "1000.50", "300", None, "200", "12", "480.5"),
+         ("2025-03-02", "ST02", None, "4", "90", "80", None, None, None, None, None)],
+        "`日期` string, store_code string, `单量` string, `人数` string, `销售额` string, `实收金额` string, "
         "pay_cash string, pay_wechat string, pay_alipay string, meituan_orders string, meituan_revenue string")
     orders, payments, groupbuy = landing.ingest_daily_operations(raw)
     o = {r.store_code: r for r in orders.collect()}
@@ -68,9 +77,9 @@ def test_ingest_daily_operations_splits_measures(spark):
 
 
 def test_ingest_daily_operations_requires_columns(spark):
-    raw = spark.createDataFrame([("2025-03-01", "ST01")], "business_date string, store_code string")
+    raw = spark.createDataFrame([("2025-03-01",)], "`日期` string")
     with pytest.raises(ValueError, match="order_count"):
-        landing.ingest_daily_operations(raw)
+        landing.ingest_daily_operations(raw, "ST01")
 
 
 def test_ingest_order_detail_header_is_first_row(spark):
@@ -97,6 +106,27 @@ def test_forward_fill_blocks(spark):
                    ("s", 5, "番茄炒蛋", 1, True), ("s", 6, "番茄炒蛋", 2, False)]
 
 
+def test_a_long_sheet_is_filled_across_tasks(spark):
+    # A made-up sheet with a title on every 7,000th row.
+    rows = spark.range(1, 30_001).select(F.lit("s").alias("sheet"), F.col("id").alias("row_no"),
+                                         F.when(F.col("id") % 7_000 == 1, F.concat(F.lit("dish "), F.col("id"))).alias("dish"))
+    filled = forward_fill_blocks(rows, ["sheet"], "row_no", "dish")
+    wrong = filled.where((F.col("dish") != F.concat(F.lit("dish "), F.col("row_no") - F.col("seq") + 1)) | (F.col("seq") > 7_000))
+    assert filled.count() == 30_000 and wrong.count() == 0
+
+
+def test_unit_table_follows_chains_and_reports_contradictions(spark):
+    products = spark.createDataFrame([(1, "g"), (2, "ml"), (3, "g")], "product_id long, base_unit string")
+    # Product 1 has two packs of different weight, product 3 two of the same.
+    sku = spark.createDataFrame([(1, 500), (1, 1000), (2, 750), (2, 0), (3, 250), (3, 250)], "product_id long, base_unit_quantity int").withColumn("is_active", F.lit(True))
+    got = {(r.product_id, r.from_unit, r.to_unit): r for r in catalog.unit_conversion_table(products, sku).collect()}
+    litre = got[2, "pack", "l"]
+    assert abs(litre.factor - 0.75) < 1e-12 and litre.hops == 2 and not litre.contradicts
+    jin = got[1, "jin", "pack"]
+    assert jin.contradicts and (jin.lowest, jin.highest) == (0.5, 1.0) and got[1, "kg", "jin"].factor == 2 and not got[1, "kg", "jin"].contradicts
+    assert got[3, "liang", "kg"].factor == 0.05 and not got[3, "pack", "kg"].contradicts and (2, "pack", "g") not in got
+
+
 def test_replace_children(spark):
     current = spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (2, 1, "c")], "parent long, seq int, v string")
     batch = spark.createDataFrame([(1, 1, "x"), (3, 1, "y")], "parent long, seq int, v string")
