@@ -54,18 +54,6 @@ def latest_by(df: DataFrame, keys: Sequence[str] | str,
     return picked.select(*keys, *[F.col("_row")[c].alias(c) for c in payload]).select(*df.columns)
 
 
-def earliest_by(df: DataFrame, keys: Sequence[str] | str,
-                order: Sequence[str | Column] | str | Column) -> DataFrame:
-    """Per key the row with the smallest ``order``."""
-    keys = _cols(keys)
-    order_cols = [order] if isinstance(order, (str, Column)) else list(order)
-    order_struct = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order_cols])
-    payload = [c for c in df.columns if c not in keys]
-    picked = (df.groupBy(*keys)
-              .agg(F.min_by(F.struct(*payload), order_struct).alias("_row")))
-    return picked.select(*keys, *[F.col("_row")[c].alias(c) for c in payload]).select(*df.columns)
-
-
 def keyed_merge(current: DataFrame | None, batch: DataFrame, keys: Sequence[str] | str,
                 order: Sequence[str | Column] | str | Column) -> DataFrame:
     """Upsert ``batch`` into ``current``: per key the row with the greatest

@@ -289,9 +289,6 @@ def profit_report(rows: DataFrame, period_costs: DataFrame | None = None) -> Dat
 
 
 # Discount-depth bands used as the promotion type of a sales row.
-PROMOTION_BANDS = ((0.0, "no_discount"), (10.0, "light"), (20.0, "moderate"), (30.0, "deep"))
-
-
 def promotion_type(discount_rate: Column) -> Column:
     return (F.when(discount_rate.isNull(), "unknown")
             .when(discount_rate <= 0, "no_discount")

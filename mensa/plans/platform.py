@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from mensa.functions import rules as R
 from mensa.operators.dedup import keyed_merge
-from mensa.operators.stage import stage
-from mensa.session import exists, new_output_path, table_path
+from mensa.session import new_output_path, table_path
 from mensa.sources.tables import Tables
+from mensa.streaming.sinks import UpsertSink
 
 # Platform codes of the exports and their platform ids.
 PLATFORM_IDS = {"MT": 1, "DP": 2, "DY": 3}
@@ -151,15 +151,15 @@ PLATFORM_METRIC_COLUMNS = ("report_date", "store_id", "platform_id", "exposure_c
 
 
 def platform_metrics_load_job(spark: SparkSession, root: str) -> DataFrame:
-    """Types the exports, merges them into the lasting metrics table, writes the reject
-    counts; returns the shown subset of the metrics."""
+    """Types the exports, merges them into the lasting metrics table, of which only the months
+    of the load are written anew, and writes the reject counts; returns the shown subset of the metrics."""
     t = Tables(spark, root)
     classified = classify_rows(t.platform_daily_export, t.dim("store"))
-    path = table_path(spark, "platform_daily_metrics", root)
-    current = spark.read.parquet(path) if exists(spark, path) else None
-    stage(load_metrics(classified, current), "platform_metrics_merged").write.mode("overwrite").parquet(path)
+    metrics = UpsertSink(table_path(spark, "platform_daily_metrics", root), ["report_date", "store_id", "platform_id"], ["exported_at", "row_no"],
+                         F.trunc("report_date", "month"))
+    metrics(load_metrics(classified), 0)
     load_report(classified).write.mode("error").parquet(new_output_path(spark, "platform_load_report"))
-    return spark.read.parquet(path).select(*PLATFORM_METRIC_COLUMNS)
+    return metrics.read(spark).select(*PLATFORM_METRIC_COLUMNS)
 
 
 def platform_monthly_summary_job(spark: SparkSession, root: str) -> DataFrame:

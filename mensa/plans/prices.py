@@ -80,7 +80,7 @@ class PriceViews:
 
     def limits(self) -> DataFrame:
         t = self.t
-        return t.dim("price_threshold", category_limits(t.price_threshold, t.product))
+        return t.dim("product", category_limits(t.price_threshold, t.product))
 
     def derived(self, prices: DataFrame) -> DataFrame:
         t = self.t
@@ -408,30 +408,30 @@ def supplier_price_history_job(spark: SparkSession, root: str) -> DataFrame:
     return supplier_price_history(merge_prices(Tables(spark, root).store_purchase_price))
 
 
+# Ids of default SKUs that this library adds: one per product, far from those that the source gives out.
+ADDED_SKU_IDS = 10 ** 12
+
+
 def add_default_skus(product: DataFrame, sku: DataFrame) -> DataFrame:
-    """Default SKUs for materials without one, as rows of the SKU table.
-
-    Their ids follow the highest one in use.  The menu has a fixed size, so
-    numbering them in one task is no burden."""
-    new = default_sku_fill(product, sku)
-    highest = sku.agg(F.coalesce(F.max("sku_id"), F.lit(0)).alias("highest"))
-    numbered = new.withColumn("number", F.row_number().over(Window.orderBy("product_id"))).crossJoin(F.broadcast(highest))
-    return numbered.select(
-        (F.col("highest") + F.col("number")).cast("bigint").alias("sku_id"), "product_id", "sku_code", "sku_name",
+    """Default SKUs for materials without one, as rows of the SKU table."""
+    return default_sku_fill(product, sku).select(
+        (F.lit(ADDED_SKU_IDS) + F.col("product_id")).cast("bigint").alias("sku_id"), "product_id", "sku_code", "sku_name",
         F.lit("default").alias("package_spec"), "base_unit_quantity", F.lit("").alias("brand_name"),
         "is_default", "is_active", F.lit(None).cast("decimal(10,4)").alias("reference_price")).select(*sku.columns)
 
 
 def default_sku_fill_job(spark: SparkSession, root: str) -> DataFrame:
-    """Appends the missing default SKUs to the lasting SKU table, which starts
-    as a copy of the given one; returns all SKUs that were added to it."""
+    """Appends the missing default SKUs to a lasting table beside the given SKU table.
+
+    Both together are the SKUs in use, so a later run sees what the source has
+    changed since.  Returns the added SKUs that are still needed."""
     t = Tables(spark, root)
-    path = table_path(spark, "product_sku", root)
-    if not exists(spark, path):
-        t.product_sku.write.mode("error").parquet(path)
-    stage(add_default_skus(t.dim("product"), spark.read.parquet(path)), "new_default_skus").write.mode("append").parquet(path)
-    added = spark.read.parquet(path).join(t.product_sku.select("sku_id"), "sku_id", "left_anti")
-    return added.select("product_id", "sku_code", "sku_name", "is_default", "is_active", "base_unit_quantity")
+    path = table_path(spark, "added_sku", root)
+    added = spark.read.schema(t.product_sku.schema).parquet(path) if exists(spark, path) else t.product_sku.limit(0)
+    stage(add_default_skus(t.dim("product"), t.product_sku.unionByName(added)), "new_default_skus").write.mode("append").parquet(path)
+    own = t.product_sku.where("is_default").select("product_id")
+    return spark.read.parquet(path).join(own, "product_id", "left_anti").select(
+        "product_id", "sku_code", "sku_name", "is_default", "is_active", "base_unit_quantity")
 
 
 def default_sku_coverage_job(spark: SparkSession, root: str) -> DataFrame:
@@ -567,25 +567,6 @@ WHERE s.is_active AND s.brand_id IS NOT NULL
 """
 
 
-def upsert_threshold(current: DataFrame, changes: DataFrame) -> DataFrame:
-    """Set variance limits per category: the newest change of a category
-    (highest threshold id) replaces its row; other categories are kept."""
-    from mensa.operators.dedup import keyed_merge
-    key = F.coalesce(F.col("category_id"), F.lit(-1)).alias("_category")
-    return keyed_merge(current.withColumn("_category", key), changes.withColumn("_category", key),
-                       "_category", "threshold_id").drop("_category")
-
-
-def refresh_variance(prices: DataFrame, sku: DataFrame, product: DataFrame, limits: DataFrame,
-                     product_id: int | None = None) -> DataFrame:
-    """Re-derive base price, variance and level after a standard-cost change:
-    for every row, or only for the SKUs of one product."""
-    if product_id is None:
-        return derive_prices(prices, sku, product, limits)
-    skus = sku.where(F.col("product_id") == product_id).select("sku_id")
-    return derive_prices(prices.join(skus, "sku_id", "left_semi"), sku, product, limits)
-
-
 def ingredient_current_price(approved: DataFrame, product: DataFrame, as_of: str) -> DataFrame:
     """Newest approved price of every product on a date over all stores and
     suppliers, per base unit and per unit that is usable after yield."""

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from mensa.functions import rules as R
 from mensa.plans.orders import OrderViews
@@ -59,13 +58,12 @@ def groupbuy_deal_performance(completed: DataFrame, as_of: str) -> DataFrame:
     commission at the platform's rate, net revenue and days since launch.
     Deals carry no stock in the order data, so the sell-out rate is null."""
     gb = completed.where(F.coalesce("is_group_buy", F.lit(False)) & F.col("platform_type").isNotNull())
-    discount = F.col("manual_discount") + F.col("coupon_discount") + F.col("membership_discount")
     agg = gb.groupBy("store_id", "platform_type").agg(
         F.min("order_date").alias("launch_date"),
         F.count(F.lit(1)).cast("bigint").alias("order_count"),
         F.sum("guest_count").cast("bigint").alias("guest_count"),
         F.sum("subtotal_amount").cast("decimal(20,2)").alias("original_amount"),
-        F.sum(discount + F.col("discount_amount")).cast("decimal(20,2)").alias("discount_amount"),
+        F.sum(F.col("subtotal_amount") - F.col("final_amount")).cast("decimal(20,2)").alias("discount_amount"),
         F.sum("final_amount").cast("decimal(20,2)").alias("revenue"),
         F.max("commission_rate").alias("commission_rate"),
         F.sum("commission_amount").cast("decimal(20,2)").alias("commission"))
@@ -78,40 +76,25 @@ def groupbuy_deal_performance(completed: DataFrame, as_of: str) -> DataFrame:
         F.datediff(F.lit(as_of).cast("date"), F.col("launch_date")).alias("days_since_launch"))
 
 
-# Store KPIs compared with targets; "lower" marks KPIs where less is better.
-KPIS = (("revenue", "higher"), ("order_count", "higher"), ("avg_order_value", "higher"),
-        ("per_capita_spending", "higher"), ("discount_rate", "lower"))
+# Monthly store KPIs that have targets; of these, less is better for the ones in LESS_IS_BETTER.
+KPIS = ("order_count", "final", "avg_order_value", "per_capita_spending", "discount_rate")
+LESS_IS_BETTER = ("discount_rate",)
 
 
-def monthly_store_kpis(completed: DataFrame) -> DataFrame:
-    agg = completed.groupBy("store_id", F.trunc("order_date", "month").alias("month")).agg(
-        F.sum("final_amount").cast("double").alias("revenue"),
-        F.count(F.lit(1)).cast("double").alias("order_count"),
-        R.ratio(F.sum("final_amount"), F.count(F.lit(1))).alias("avg_order_value"),
-        R.ratio(F.sum("final_amount"), F.sum("guest_count")).alias("per_capita_spending"),
-        R.pct(F.sum("discount_amount"), F.sum("subtotal_amount")).alias("discount_rate"))
-    return agg.select("store_id", "month", F.explode(F.array(*[
-        F.struct(F.lit(k).alias("kpi"), F.col(k).alias("value")) for k, _ in KPIS])).alias("k")).select(
-        "store_id", "month", "k.kpi", "k.value")
+def kpi_values(monthly: DataFrame) -> DataFrame:
+    """The KPIs of the monthly store summary as rows of ``kpi`` and ``value``."""
+    each = F.array(*[F.struct(F.lit(k).alias("kpi"), F.col(k).cast("double").alias("value")) for k in KPIS])
+    return monthly.select("store_id", "month", F.explode(each).alias("k")).select("store_id", "month", "k.*")
 
 
-def baseline_targets(kpis: DataFrame, months: int = 3) -> DataFrame:
-    """Default target of a store KPI: its mean over the preceding months."""
-    w = Window.partitionBy("store_id", "kpi").orderBy("month").rowsBetween(-months, -1)
-    return kpis.select("store_id", "month", "kpi", F.avg("value").over(w).alias("target"))
-
-
-def kpi_vs_target(kpis: DataFrame, targets: DataFrame) -> DataFrame:
-    direction = F.create_map(*[x for k, d in KPIS for x in (F.lit(k), F.lit(d))])
-    rows = kpis.join(targets, ["store_id", "month", "kpi"], "left")
-    variance = F.col("value") - F.col("target")
-    rate = R.pct(variance, F.col("target"))
-    good = F.when(direction[F.col("kpi")] == "lower", -rate).otherwise(rate)
-    status = (F.when(rate.isNull(), "no_target").when(good >= 10, "excellent").when(good >= 0, "achieved")
-              .when(good >= -10, "near").when(good >= -20, "below").otherwise("critical"))
-    return rows.select("store_id", "month", "kpi", F.round("value", 2).alias("value"),
-                       F.round("target", 2).alias("target"), F.round(variance, 2).alias("variance"),
-                       rate.alias("variance_rate"), status.alias("status"))
+def kpi_vs_target(values: DataFrame, targets: DataFrame) -> DataFrame:
+    """Each KPI with its target, how far it is off, and a grade; without a usable target there is no grade."""
+    rows = values.join(targets, ["store_id", "month", "kpi"], "left").withColumn("variance", F.round(F.col("value") - F.col("target"), 4))
+    rows = rows.withColumn("variance_rate", F.round(F.col("variance") / F.when(F.col("target") > 0, F.col("target")) * 100, 2))
+    good = F.when(F.col("kpi").isin(*LESS_IS_BETTER), -F.col("variance_rate")).otherwise(F.col("variance_rate"))
+    status = (F.when(good >= 10, "excellent").when(good >= 0, "good").when(good >= -10, "normal")
+              .when(good >= -20, "warning").when(good.isNotNull(), "critical"))
+    return rows.select("store_id", "month", "kpi", "value", "target", "variance", "variance_rate", status.alias("status"))
 
 
 # --------------------------------------------------------------------------
@@ -127,11 +110,6 @@ def groupbuy_deal_performance_job(spark: SparkSession, root: str) -> DataFrame:
     return groupbuy_deal_performance(OrderViews(Tables(spark, root)).completed(), "2025-12-31")
 
 
-def kpi_vs_target_job(spark: SparkSession, root: str) -> DataFrame:
-    kpis = monthly_store_kpis(OrderViews(Tables(spark, root)).completed())
-    return kpi_vs_target(kpis, baseline_targets(kpis))
-
-
 # --------------------------------------------------------------------------
 # reference SQL (DuckDB) used by the tests
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from mensa.functions import rules as R
-from mensa.operators.dedup import distinct_by, insert_if_absent, latest_by
+from mensa.operators.dedup import distinct_by, insert_if_absent
 from mensa.plans.recipes import current_recipe_version, recipe_headers, recipe_lines, unit_cost_table
 from mensa.session import exists, new_output_path, table_path
 from mensa.sources.tables import ALL_TABLES, Tables

@@ -19,7 +19,7 @@ from pyspark.sql.window import Window
 from mensa.functions.rules import pct
 from mensa.operators.dedup import distinct_by, latest_by, one_per_key
 from mensa.operators.stage import stage
-from mensa.session import checkpoint_dir, new_output_path
+from mensa.session import checkpoint_dir, exists, new_output_path, table_path
 from mensa.sources.tables import Tables
 
 MAX_LEVEL = 10
@@ -485,10 +485,19 @@ def with_new_yields(product: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def yield_refresh_job(spark: SparkSession, root: str) -> DataFrame:
-    """Writes the updated product table and returns what changed."""
+    """Writes the updated product table and returns what changed since the last run.
+
+    Refreshed yields are kept in a lasting table, each with its time; the
+    newest yield of a material takes the place of the given one."""
     t = Tables(spark, root)
-    changes = stage(yield_changes(t.product, t.recipe_line), "yield_changes")
-    stage(with_new_yields(t.product, changes), "product_with_yields")
+    path = table_path(spark, "refreshed_yield", root)
+    product = t.product
+    if exists(spark, path):
+        kept = latest_by(spark.read.parquet(path), "product_id", "refreshed_at").select("product_id", "new_yield_rate")
+        product = with_new_yields(product, kept)
+    changes = stage(yield_changes(product, t.recipe_line), "yield_changes")
+    stage(with_new_yields(product, changes), "product_with_yields")
+    changes.withColumn("refreshed_at", F.current_timestamp()).write.mode("append").parquet(path)
     return changes
 
 

@@ -115,7 +115,7 @@ def test_package_list_price(spark):
 
 
 def test_loading_jobs_run_twice_change_nothing(spark, tiny):
-    jobs = ((quality.sales_staging_migrate_job, "sales_fact", "sales_detail_id"), (prices.default_sku_fill_job, "product_sku", "sku_id"),
+    jobs = ((quality.sales_staging_migrate_job, "sales_fact", "sales_detail_id"), (prices.default_sku_fill_job, "added_sku", "sku_id"),
             (platform.platform_metrics_load_job, "platform_daily_metrics", None))
     for job, table, key in jobs:
         first = job(spark, tiny).count()
@@ -127,6 +127,25 @@ def test_loading_jobs_run_twice_change_nothing(spark, tiny):
             assert again.where(f"{key} is null").count() == 0 and again.select(key).distinct().count() == rows
 
 
+def test_lasting_tables_follow_a_changed_source(spark, tiny, tmp_path):
+    source = str(tmp_path)
+    copy = lambda name, df: df.write.mode("overwrite").parquet(f"{source}/{name}.parquet")
+    read = lambda name: spark.read.parquet(f"{tiny}/{name}.parquet")
+    for name in ("product", "recipe_line", "product_sku"):
+        copy(name, read(name))
+    assert recipes.yield_refresh_job(spark, source).count() > 0
+    assert recipes.yield_refresh_job(spark, source).count() == 0
+    copy("recipe_line", read("recipe_line").withColumn("usage_yield_rate", F.lit(0.5).cast("decimal(5,4)")))
+    changed = recipes.yield_refresh_job(spark, source)
+    assert changed.count() > 0 and changed.where("new_yield_rate <> 0.5").count() == 0
+    assert recipes.yield_refresh_job(spark, source).count() == 0
+
+    added = {r.product_id for r in prices.default_sku_fill_job(spark, source).collect()}
+    own = read("product_sku").limit(1).withColumns({"product_id": F.lit(min(added)), "sku_id": F.lit(10 ** 9), "sku_code": F.lit("own"), "is_default": F.lit(True)})
+    copy("product_sku", read("product_sku").unionByName(own))
+    assert {r.product_id for r in prices.default_sku_fill_job(spark, source).collect()} == added - {min(added)}
+
+
 def test_only_own_folders_are_removed(spark, tmp_path):
     own = new_output_path(spark, "own")
     spark.range(3).write.parquet(own)

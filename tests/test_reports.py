@@ -70,18 +70,13 @@ def test_promotion_effect_bands_and_gap(spark):
 
 
 def test_kpi_grades(spark):
-    kpis = spark.createDataFrame(
-        [(1, D(2025, 3, 1), "revenue", 110.0), (1, D(2025, 3, 1), "order_count", 99.0),
-         (1, D(2025, 3, 1), "avg_order_value", 85.0), (1, D(2025, 3, 1), "discount_rate", 12.0),
-         (1, D(2025, 3, 1), "per_capita_spending", 50.0)],
-        "store_id long, month date, kpi string, value double")
-    targets = spark.createDataFrame(
-        [(1, D(2025, 3, 1), "revenue", 100.0), (1, D(2025, 3, 1), "order_count", 100.0),
-         (1, D(2025, 3, 1), "avg_order_value", 100.0), (1, D(2025, 3, 1), "discount_rate", 10.0)],
-        "store_id long, month date, kpi string, target double")
-    got = {r.kpi: r.status for r in promotions.kpi_vs_target(kpis, targets).collect()}
-    assert got == {"revenue": "excellent", "order_count": "near", "avg_order_value": "below",
-                   "discount_rate": "below", "per_capita_spending": "no_target"}
+    month = "2025-03"
+    values = [("final", 110.0, 100.0), ("order_count", 99.0, 100.0), ("avg_order_value", 85.0, 100.0), ("discount_rate", 12.5, 10.0), ("per_capita_spending", 50.0, None)]
+    kpis = spark.createDataFrame([(1, month, k, v) for k, v, _ in values], "store_id long, month string, kpi string, value double")
+    targets = spark.createDataFrame([(1, month, k, t) for k, _, t in values], "store_id long, month string, kpi string, target double")
+    got = {r.kpi: (r.variance_rate, r.status) for r in promotions.kpi_vs_target(kpis, targets).collect()}
+    assert got == {"final": (10.0, "excellent"), "order_count": (-1.0, "normal"), "avg_order_value": (-15.0, "warning"),
+                   "discount_rate": (25.0, "critical"), "per_capita_spending": (None, None)}
 
 
 def test_groupbuy_deals_match_daily_platform_summary(spark, sf001):
@@ -95,6 +90,7 @@ def test_groupbuy_deals_match_daily_platform_summary(spark, sf001):
     assert joined.where((F.col("order_count") != F.col("n")) | (F.col("revenue") != F.col("r"))
                         | (F.col("commission") != F.col("c"))).count() == 0
     assert deals.where(F.col("days_since_launch") < 0).count() == 0
+    assert deals.where(F.col("original_amount") - F.col("discount_amount") != F.col("revenue")).count() == 0
 
 
 @pytest.mark.parametrize("rate,expected", [(None, "unknown"), (0.0, "no_discount"), (9.99, "light"),
