@@ -9,6 +9,7 @@ gets a fresh private folder, which is what tests and laptops use.
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import uuid
 
@@ -108,6 +109,15 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     _MADE.discard(path)
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps.
+
+    It does so once the driver's garbage collector finds them unused, which may
+    take long on a quiet driver while executors' disks fill up."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -117,6 +127,6 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 __all__ = [
     "build_session", "checkpoint_dir", "output_root", "new_output_path",
-    "table_path", "exists", "remove_own_folder", "OUTPUT_DIR_CONF", "CIPHER_KEY_CONF",
+    "table_path", "exists", "remove_own_folder", "free_shuffles", "OUTPUT_DIR_CONF", "CIPHER_KEY_CONF",
 ]
 
