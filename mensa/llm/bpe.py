@@ -35,9 +35,11 @@ WORDS = regex.compile(SHORT_FORMS + r"|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]
 LATIN_LETTERS, LATIN_NUMBERS, LATIN_BLANKS = "a-zªµºß-öø-ÿ", "0-9²³¹¼½¾", "\t-\r \x85\xa0"
 LATIN_WORDS = re.compile(f"{SHORT_FORMS}|[{LATIN_LETTERS}]+|[{LATIN_NUMBERS}]|[^{LATIN_BLANKS}{LATIN_LETTERS}{LATIN_NUMBERS}]+")
 # Words that a task remembers before it starts its memory afresh.
-REMEMBERED_WORDS = 100_000
+REMEMBERED_WORDS = 400_000
 # Characters of texts whose new words are learnt together.
 CHARACTERS_AT_ONCE = 500_000
+# Letters up to which merging goes through all pairs each time.
+SHORT_WORD = 60
 # Letters by which the longest match looks up how far it has to try.
 PREFIX = 3
 NEVER = int(np.iinfo(np.int64).max)
@@ -67,11 +69,28 @@ class Vocabulary:
 
 
 def merge(symbols: list[str], ranks: dict[tuple[str, str], int]) -> list[str]:
-    """Exact merging: join the pair of lowest rank, leftmost first, until none is left.
-
-    Waiting pairs stand in a heap and symbols know their neighbours, so time
-    grows with the length of a word hardly more than in proportion.
-    """
+    """Exact merging: join the pair of lowest rank, leftmost first, until none is left."""
+    return merge_short(symbols, ranks) if len(symbols) <= SHORT_WORD else merge_long(symbols, ranks)
+
+
+def merge_short(symbols: list[str], ranks: dict[tuple[str, str], int]) -> list[str]:
+    """Look through all pairs for each merge, which is fastest for a few letters."""
+    rank_of = ranks.get
+    waiting = [rank_of(pair, NEVER) for pair in zip(symbols, symbols[1:])]
+    while waiting and (lowest := min(waiting)) < NEVER:
+        i = waiting.index(lowest)
+        symbols[i:i + 2] = [symbols[i] + symbols[i + 1]]
+        del waiting[i]
+        if i:
+            waiting[i - 1] = rank_of((symbols[i - 1], symbols[i]), NEVER)
+        if i < len(waiting):
+            waiting[i] = rank_of((symbols[i], symbols[i + 1]), NEVER)
+    return symbols
+
+
+def merge_long(symbols: list[str], ranks: dict[tuple[str, str], int]) -> list[str]:
+    """Keep waiting pairs in a heap and let symbols know their neighbours, so
+    time grows with the length of a word hardly more than in proportion."""
     n, rank_of = len(symbols), ranks.get
     before, after = list(range(-1, n - 1)), list(range(1, n + 1))
     waiting = [(rank, i) for i, pair in enumerate(zip(symbols, symbols[1:])) if (rank := rank_of(pair)) is not None]
