@@ -314,6 +314,43 @@ def stock_movement_report_job(spark: SparkSession, root: str) -> DataFrame:
     return stock_movement_report(ledger(Tables(spark, root).inventory_transaction.select(*MOVEMENT_COLUMNS)), "2024-01-01", "2025-12-01")
 
 
+def stock_ageing(moves: DataFrame, as_of: str) -> DataFrame:
+    """The receipts that stock on hand still comes from, with their age and worth; the oldest goods leave first.
+
+    What a receipt keeps follows from the stock and from all receipts after it, whose
+    sum is the key's total less the running sum up to this one."""
+    day = F.lit(as_of).cast("date")
+    until = moves.where(F.to_date("transaction_time") <= day)
+    totals = until.groupBy(*ITEM_KEYS).agg(F.sum("quantity").alias("on_hand"), F.sum(F.when(F.col("quantity") > 0, F.col("quantity"))).alias("received"))
+    receipts = running_sum(until.where("quantity > 0"), ITEM_KEYS, ORDER, "quantity", time_blocks(), "running")
+    rows = receipts.join(totals.where("on_hand > 0"), list(ITEM_KEYS))
+    kept = F.least(F.col("quantity"), F.col("on_hand") - (F.col("received") - F.col("running"))).cast("decimal(22,3)")
+    return rows.withColumn("remaining_quantity", kept).where("remaining_quantity > 0").select(
+        "transaction_id", *ITEM_KEYS, "remaining_quantity", F.datediff(day, "transaction_time").alias("age_days"),
+        (F.col("remaining_quantity").cast("double") * F.col("unit_cost").cast("double")).alias("remaining_value"))
+
+
+def stock_ageing_job(spark: SparkSession, root: str) -> DataFrame:
+    moves = Tables(spark, root).inventory_transaction.select("transaction_id", *ITEM_KEYS, "transaction_time", "quantity", "unit_cost")
+    return stock_ageing(distinct_by(moves, "transaction_id"), "2025-12-31")
+
+
+# Receipts counted back from the newest until they cover the stock.
+STOCK_AGEING_SQL = """
+WITH moves AS (SELECT DISTINCT * FROM inventory_transaction WHERE transaction_time < DATE '2026-01-01'),
+stock AS (SELECT warehouse_id, product_id, sum(quantity) AS on_hand FROM moves GROUP BY ALL),
+back AS (
+    SELECT *, coalesce(sum(quantity) OVER (PARTITION BY warehouse_id, product_id ORDER BY transaction_time DESC, transaction_id DESC
+                                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS newer
+    FROM moves WHERE quantity > 0
+),
+kept AS (SELECT b.*, CAST(least(b.quantity, s.on_hand - b.newer) AS DECIMAL(22,3)) AS remaining_quantity
+         FROM back b JOIN stock s ON s.warehouse_id = b.warehouse_id AND s.product_id = b.product_id WHERE s.on_hand > b.newer)
+SELECT transaction_id, warehouse_id, product_id, remaining_quantity, CAST(DATE '2025-12-31' - CAST(transaction_time AS DATE) AS INT) AS age_days,
+       CAST(remaining_quantity AS DOUBLE) * CAST(unit_cost AS DOUBLE) AS remaining_value
+FROM kept
+"""
+
 # Stock against limits taken from four weeks of consumption.
 STOCK_ALERTS_SQL = """
 WITH stock AS (

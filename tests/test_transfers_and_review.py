@@ -7,11 +7,13 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from mensa.plans import inventory
 from mensa.plans import sales_review as S
 from mensa.plans import transfers as T
 from tests.conftest import assert_same, data_root, duck
 
 CASES = [
+    (inventory.stock_ageing_job, inventory.STOCK_AGEING_SQL, ["transaction_id"]),
     (T.transfer_matching_job, T.TRANSFER_MATCHING_SQL, ["product_id", "out_id", "in_id"]),
     (T.transfer_posting_job, T.TRANSFER_POSTING_SQL, ["transfer_item_id", "transaction_type"]),
     (T.batch_trace_job, T.BATCH_TRACE_SQL, ["product_id", "batch_number", "warehouse_id"]),
