@@ -218,7 +218,7 @@ def accessible_stores_job(spark: SparkSession, root: str) -> DataFrame:
 def row_level_sales_filter_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     visible = accessible_stores(t.staff_role, t.dim("store")).join(area_manager(t.staff_role), "employee_id")
-    orders = latest_orders(t.sales_order).select("order_id", "store_id", "order_datetime")
+    orders = latest_orders(t.sales_order, ("order_id", "store_id", "order_datetime", "exported_at"))
     return row_level_filter(orders, visible).select("order_id", "store_id", "order_datetime")
 
 

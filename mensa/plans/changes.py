@@ -1,8 +1,9 @@
 """Change logs between two snapshots of a table.
 
 A snapshot at time T keeps, per key, the latest row exported at or before T.
-Two snapshots meet in one full outer join on the key; row images are JSON
-and changed fields are found by null-safe comparison of each column.
+Both snapshots of one table come from one aggregation by key, those of two
+tables from a full outer join; row images are JSON and changed fields are found
+by null-safe comparison of each column.
 """
 
 from __future__ import annotations
@@ -12,24 +13,34 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mensa.operators.dedup import latest_by
 from mensa.sources.tables import Tables
 
 OLD_CUTOFF = "2025-06-30 23:59:59"
 
 
-def snapshot(df: DataFrame, key: str, version_col: str, as_of: str | None = None) -> DataFrame:
-    rows = df if as_of is None else df.where(F.col(version_col) <= F.lit(as_of).cast(df.schema[version_col].dataType))
-    return latest_by(rows, key, version_col)
+def compared_fields(df: DataFrame, key: str, ignore: Sequence[str]) -> list[str]:
+    return [c for c in df.columns if c != key and c not in ignore]
 
 
-def change_log(old: DataFrame, new: DataFrame, key: str, ignore: Sequence[str] = ()) -> DataFrame:
+def snapshot_pairs(df: DataFrame, key: str, version: str, as_of: str, ignore: Sequence[str] = ()) -> DataFrame:
+    """Per key its latest row at ``as_of`` (``_o``, null if it had none) and its latest row of all (``_n``).
+
+    One pass over the table finds both."""
+    row = F.struct(*compared_fields(df, key, ignore))
+    at = F.struct(version)
+    known = F.col(version) <= F.lit(as_of).cast(df.schema[version].dataType)
+    return df.groupBy(key).agg(F.max_by(row, F.when(known, at)).alias("_o"), F.max_by(row, at).alias("_n"))
+
+
+def joined_pairs(old: DataFrame, new: DataFrame, key: str, ignore: Sequence[str] = ()) -> DataFrame:
+    """The rows ``_o`` and ``_n`` of each key in two given snapshots."""
+    fields = compared_fields(new, key, ignore)
+    return old.select(key, F.struct(*fields).alias("_o")).join(new.select(key, F.struct(*fields).alias("_n")), key, "full_outer")
+
+
+def change_log(pairs: DataFrame, key: str) -> DataFrame:
     """INSERT / UPDATE / DELETE rows with before and after images."""
-    cols = [c for c in new.columns if c not in ignore]
-    fields = [c for c in cols if c != key]
-    o = old.select(key, F.struct(*fields).alias("_o"))
-    n = new.select(key, F.struct(*fields).alias("_n"))
-    both = o.join(n, key, "full_outer")
+    fields = pairs.schema["_n"].dataType.names
     changed = F.filter(F.array(*[F.when(~F.col(f"_o.{c}").eqNullSafe(F.col(f"_n.{c}")), F.lit(c)) for c in fields]),
                        lambda x: x.isNotNull())
 
@@ -38,7 +49,7 @@ def change_log(old: DataFrame, new: DataFrame, key: str, ignore: Sequence[str] =
                       F.to_json(F.struct(F.col(key), *[F.col(f"{side}.{c}").alias(c) for c in fields]),
                                 {"ignoreNullFields": "false"}))
 
-    out = both.select(
+    out = pairs.select(
         key,
         F.when(F.col("_o").isNull(), "INSERT").when(F.col("_n").isNull(), "DELETE").otherwise("UPDATE")
         .alias("operation"),
@@ -48,37 +59,31 @@ def change_log(old: DataFrame, new: DataFrame, key: str, ignore: Sequence[str] =
     return out.where((F.col("operation") != "UPDATE") | (F.size("changed_fields") > 0))
 
 
-def field_changes(old: DataFrame, new: DataFrame, key: str, ignore: Sequence[str] = ()) -> DataFrame:
+def field_changes(pairs: DataFrame, key: str) -> DataFrame:
     """One row per changed field of keys present in both snapshots."""
-    fields = [c for c in new.columns if c not in ignore and c != key]
-    o = old.select(key, F.struct(*[F.col(c).cast("string").alias(c) for c in fields]).alias("_o"))
-    n = new.select(key, F.struct(*[F.col(c).cast("string").alias(c) for c in fields]).alias("_n"))
     # Unchanged keys (most of them) are dropped on one struct comparison
     # before each pair is spread into one row per field.
-    pairs = o.join(n, key).where(~F.col("_o").eqNullSafe(F.col("_n"))).select(key, F.explode(F.array(*[
-        F.struct(F.lit(c).alias("field_name"), F.col(f"_o.{c}").alias("old_value"),
-                 F.col(f"_n.{c}").alias("new_value")) for c in fields])).alias("f"))
-    return pairs.select(key, "f.*").where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+    changed = pairs.where(F.col("_o").isNotNull() & F.col("_n").isNotNull() & ~F.col("_o").eqNullSafe(F.col("_n")))
+    fields = changed.select(key, F.explode(F.array(*[
+        F.struct(F.lit(c).alias("field_name"), F.col(f"_o.{c}").cast("string").alias("old_value"),
+                 F.col(f"_n.{c}").cast("string").alias("new_value")) for c in pairs.schema["_n"].dataType.names])).alias("f"))
+    return fields.select(key, "f.*").where(~F.col("old_value").eqNullSafe(F.col("new_value")))
 
 
 # --------------------------------------------------------------------------
 # jobs over a data folder
 
 
-def _order_snapshots(t: Tables) -> tuple[DataFrame, DataFrame]:
-    orders = t.sales_order
-    return (snapshot(orders, "order_id", "exported_at", OLD_CUTOFF),
-            snapshot(orders, "order_id", "exported_at"))
+def _order_versions(spark: SparkSession, root: str) -> DataFrame:
+    return snapshot_pairs(Tables(spark, root).sales_order, "order_id", "exported_at", OLD_CUTOFF, ignore=("exported_at",))
 
 
 def change_log_job(spark: SparkSession, root: str) -> DataFrame:
-    old, new = _order_snapshots(Tables(spark, root))
-    return change_log(old, new, "order_id", ignore=("exported_at",))
+    return change_log(_order_versions(spark, root), "order_id")
 
 
 def field_change_history_job(spark: SparkSession, root: str) -> DataFrame:
-    old, new = _order_snapshots(Tables(spark, root))
-    return field_changes(old, new, "order_id", ignore=("exported_at",))
+    return field_changes(_order_versions(spark, root), "order_id")
 
 
 # --------------------------------------------------------------------------

@@ -165,17 +165,17 @@ def sales_summary_rollup(rows: DataFrame) -> DataFrame:
     """Day, week (Monday) and month periods, per store and all stores (null
     store), per product, with the revenue growth on the preceding period.
 
-    Each row is emitted once per period type and per store level (its own
-    store and all stores) and everything is summed in one aggregation; the
-    map-side partial step collapses the six copies per row before the
-    shuffle, so the cube costs one shuffle and a hot store or product is
-    summed on every partition first.
+    Sales are first summed per day, store and product.  Each of those sums then
+    counts once per period type and per store level (its own store and all
+    stores), so only the small daily table is copied.
     """
+    amounts = ("sales_quantity", "presales_amount", "product_revenue", "cost")
+    daily = rows.groupBy("sales_date", "store_id", "product_id").agg(*[F.sum(c).alias(c) for c in amounts])
     day = F.col("sales_date")
     starts = (("day", day), ("week", F.to_date(F.date_trunc("week", day))), ("month", F.trunc(day, "month")))
     levels = (F.col("store_id"), F.lit(None).cast("bigint"))
-    periods = rows.select(
-        "product_id", "sales_quantity", "presales_amount", "product_revenue", "cost",
+    periods = daily.select(
+        "product_id", *amounts,
         F.explode(F.array(*[F.struct(F.lit(kind).alias("period_type"), start.alias("period_start"),
                                      store.alias("store_id"))
                             for kind, start in starts for store in levels])).alias("p"))
@@ -228,7 +228,8 @@ def ingredient_cost_summary(rows: DataFrame, bom: DataFrame, bom_rows: int | Non
 
 
 def actual_consumption(ledger: DataFrame) -> DataFrame:
-    moves = distinct_by(ledger.where(F.col("transaction_type").isin("consume", "waste")), "transaction_id")
+    used = ledger.where(F.col("transaction_type").isin("consume", "waste"))
+    moves = distinct_by(used.select("transaction_id", "transaction_time", "warehouse_id", "product_id", "quantity"), "transaction_id")
     return moves.groupBy(F.trunc(F.to_date("transaction_time"), "month").alias("month"),
                          F.col("warehouse_id").alias("store_id"),
                          F.col("product_id").alias("ingredient_id")).agg(

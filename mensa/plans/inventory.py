@@ -256,7 +256,8 @@ def ledger_recent_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def expiry_alerts_job(spark: SparkSession, root: str) -> DataFrame:
-    return expiry_alerts(ledger(Tables(spark, root).inventory_transaction), "2025-12-31")
+    moves = Tables(spark, root).inventory_transaction.select("transaction_id", *BATCH_KEYS, "quantity", "expiry_date")
+    return expiry_alerts(ledger(moves), "2025-12-31")
 
 
 MOVEMENT_COLUMNS = ("transaction_id", *ITEM_KEYS, "transaction_type", "transaction_time", "quantity")

@@ -10,6 +10,7 @@ order counts are plain counts and need no extra shuffle.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,18 +18,28 @@ from pyspark.sql.window import Window
 
 from mensa.functions import rules as R
 from mensa.operators.dedup import distinct_by, latest_by
+from mensa.operators.stage import stage
 from mensa.plans.recipes import MENU_COST_CTES, current_recipe_of, unit_cost_table
 from mensa.session import new_output_path
-from mensa.sources.tables import Tables
+from mensa.sources.tables import Tables, bounded_broadcast
 
 # --------------------------------------------------------------------------
 # conformance
 
 
-ORDER_HEADER_COLUMNS = (
-    "order_id", "order_code", "store_id", "order_datetime", "order_type_label", "channel_label", "payment_label",
-    "table_number", "guest_count", "seat_time", "leave_time", "manual_discount", "coupon_discount",
-    "membership_discount", "rounding_amount", "is_group_buy", "waiter_id", "order_status", "exported_at")
+# Columns of a conformed order.
+CONFORMED_COLUMNS = (
+    "order_id", "order_code", "store_id", "order_date", "order_datetime", "order_type", "sales_channel", "platform_type",
+    "payment_method", "order_status", "guest_count", "table_number", "waiter_id", "is_group_buy", "manual_discount",
+    "coupon_discount", "membership_discount", "rounding_amount", "subtotal_amount", "discount_amount", "final_amount",
+    "dining_minutes", "commission_rate", "commission_amount", "order_type_label", "channel_label", "payment_label")
+# Those that come from the order's lines.
+TOTAL_COLUMNS = ("subtotal_amount", "discount_amount", "final_amount", "commission_amount")
+# Header columns that others are derived from.
+HEADER_SOURCES = {
+    "order_date": ("order_datetime",), "order_type": ("order_type_label",), "sales_channel": ("channel_label",),
+    "platform_type": ("channel_label",), "commission_rate": ("channel_label",), "payment_method": ("payment_label",),
+    "dining_minutes": ("seat_time", "leave_time")}
 
 
 def latest_orders(sales_order: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
@@ -61,15 +72,18 @@ LINE_COLUMNS = ("order_item_id", "order_id", "line_no", "product_code", "quantit
                 "actual_price", "is_package", "exported_at")
 
 
-def known_product_lines(items: DataFrame, product: DataFrame) -> DataFrame:
+def known_product_lines(items: DataFrame, product: DataFrame, orders: DataFrame | None = None) -> DataFrame:
     """Distinct lines (repeated ids are copies) of known products, with amounts.
 
-    Lines of unknown products are dropped before the shuffle.  Lines are
+    Lines of unknown products, and of other orders than the given ones, are
+    dropped before the shuffle.  Lines are
     clustered by order before the copies are removed: an order holds a
     handful of lines, so no partition is hot, and the one shuffle then
     serves the de-duplication, the order totals and the join to the order
     headers, which all key on the order."""
     known = items.select(*LINE_COLUMNS).join(product.select("product_code"), "product_code", "left_semi")
+    if orders is not None:
+        known = known.join(orders.select("order_id"), "order_id", "left_semi")
     return line_amounts(distinct_by(known.repartition("order_id"), "order_item_id"), product)
 
 
@@ -88,33 +102,40 @@ def order_totals(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("line_count"))
 
 
-def conform_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Latest order versions with mapped labels, totals from lines (0 without
-    lines), dining minutes and platform commission."""
-    totals = order_totals(lines)
-    o = latest_orders(orders, ORDER_HEADER_COLUMNS).join(totals, "order_id", "left")
-    zero = F.lit(0).cast("decimal(20,2)")
-    final = F.coalesce(F.col("final_amount"), zero).cast("decimal(20,2)")
+def conform_headers(orders: DataFrame, wanted: Sequence[str]) -> DataFrame:
+    """Latest order versions with mapped labels and dining minutes.
+
+    Of the ``wanted`` columns, those from the lines are left out.  Only what the
+    others are derived from travels through the shuffle."""
+    names = [c for c in wanted if c not in TOTAL_COLUMNS]
+    if "commission_amount" in wanted and "commission_rate" not in names:
+        names.append("commission_rate")
+    sources = dict.fromkeys(["order_id", "exported_at", *[s for c in names for s in HEADER_SOURCES.get(c, (c,))]])
     platform = R.platform_type(F.col("channel_label"))
-    rate = R.commission_rate(platform)
-    return o.select(
-        "order_id", "order_code", "store_id",
-        F.to_date("order_datetime").alias("order_date"), "order_datetime",
-        R.order_type(F.col("order_type_label")).alias("order_type"),
-        R.sales_channel(F.col("channel_label")).alias("sales_channel"),
-        platform.alias("platform_type"),
-        R.payment_method(F.col("payment_label")).alias("payment_method"),
-        R.clean_status(F.col("order_status")).alias("order_status"),
-        "guest_count", "table_number", "waiter_id", "is_group_buy",
-        "manual_discount", "coupon_discount", "membership_discount", "rounding_amount",
-        F.coalesce(F.col("subtotal_amount"), zero).cast("decimal(20,2)").alias("subtotal_amount"),
-        F.coalesce(F.col("discount_amount"), zero).cast("decimal(20,2)").alias("discount_amount"),
-        final.alias("final_amount"),
-        R.dining_minutes(F.col("seat_time"), F.col("leave_time")).alias("dining_minutes"),
-        rate.alias("commission_rate"),
-        F.round(final * rate, 2).cast("decimal(20,2)").alias("commission_amount"),
-        "order_type_label", "channel_label", "payment_label",
-    )
+    derived = {
+        "order_date": F.to_date("order_datetime"),
+        "order_type": R.order_type(F.col("order_type_label")),
+        "sales_channel": R.sales_channel(F.col("channel_label")),
+        "platform_type": platform,
+        "commission_rate": R.commission_rate(platform),
+        "payment_method": R.payment_method(F.col("payment_label")),
+        "order_status": R.clean_status(F.col("order_status")),
+        "dining_minutes": R.dining_minutes(F.col("seat_time"), F.col("leave_time")),
+    }
+    return latest_orders(orders, tuple(sources)).select(*[derived.get(c, F.col(c)).alias(c) for c in names])
+
+
+def with_totals(headers: DataFrame, lines: DataFrame, wanted: Sequence[str]) -> DataFrame:
+    """The ``wanted`` columns of orders: totals from their lines (0 without lines) and the platform's commission."""
+    amounts = {c: F.coalesce(F.col(c), F.lit(0).cast("decimal(20,2)")).cast("decimal(20,2)")
+               for c in ("subtotal_amount", "discount_amount", "final_amount")}
+    amounts["commission_amount"] = F.round(amounts["final_amount"] * F.col("commission_rate"), 2).cast("decimal(20,2)")
+    return headers.join(order_totals(lines), "order_id", "left").select(*[amounts.get(c, F.col(c)).alias(c) for c in wanted])
+
+
+def conform_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Latest order versions with mapped labels, totals, dining minutes and platform commission."""
+    return with_totals(conform_headers(orders, CONFORMED_COLUMNS), lines, CONFORMED_COLUMNS)
 
 
 POS_ORDER_COLUMNS = ("order_id", "store_id", "order_date", "order_type", "sales_channel",
@@ -170,16 +191,23 @@ class OrderViews:
     def __init__(self, t: Tables):
         self.t = t
 
-    def lines(self) -> DataFrame:
-        return known_product_lines(self.t.sales_order_item, self.t.dim("product"))
+    def lines(self, orders: DataFrame | None = None) -> DataFrame:
+        return known_product_lines(self.t.sales_order_item, self.t.dim("product"), orders)
 
-    def orders(self) -> DataFrame:
-        return conform_orders(self.t.sales_order, self.lines())
+    def completed(self, *wanted: str, where: Column | None = None) -> DataFrame:
+        """Completed orders of known stores with the ``wanted`` conformed columns (default: all).
 
-    def completed(self) -> DataFrame:
-        """Completed conformed orders of known stores."""
+        ``where`` chooses orders by their header columns; only the lines of
+        those are then summed."""
+        names = tuple(dict.fromkeys(("order_id", "store_id", "order_status", *(wanted or CONFORMED_COLUMNS))))
         stores = self.t.dim("store", self.t.store.select("store_id", "store_name", "brand_id"))
-        return self.orders().where(F.col("order_status") == "completed").join(stores, "store_id")
+        orders, chosen = conform_headers(self.t.sales_order, names).where(F.col("order_status") == "completed"), None
+        if where is not None:
+            orders = stage(orders.where(where), "chosen_orders")
+            chosen = bounded_broadcast(orders.select("order_id"), orders.count())
+        if set(names) & set(TOTAL_COLUMNS):
+            orders = with_totals(orders, self.lines(chosen), names)
+        return orders.join(stores, "store_id")
 
     def enriched(self) -> DataFrame:
         t = self.t
@@ -188,7 +216,7 @@ class OrderViews:
 
     def completed_lines(self) -> DataFrame:
         """Costed lines of completed orders with the order's store and date."""
-        heads = self.completed().select("order_id", "store_id", "order_date")
+        heads = self.completed("order_date").select("order_id", "store_id", "order_date")
         return self.enriched().join(heads, "order_id")
 
 
@@ -453,19 +481,23 @@ def order_item_enrich_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def store_daily_operations_job(spark: SparkSession, root: str) -> DataFrame:
-    return store_daily_operations(OrderViews(Tables(spark, root)).completed())
+    return store_daily_operations(OrderViews(Tables(spark, root)).completed(
+        "order_date", "order_type", "guest_count", "table_number", "dining_minutes", "is_group_buy", "manual_discount", "coupon_discount", "membership_discount", "rounding_amount", "subtotal_amount", "discount_amount", "final_amount", "commission_amount"))
 
 
 def payment_channel_analysis_job(spark: SparkSession, root: str) -> DataFrame:
-    return payment_channel_analysis(OrderViews(Tables(spark, root)).completed())
+    return payment_channel_analysis(OrderViews(Tables(spark, root)).completed(
+        "order_date", "payment_method", "final_amount"))
 
 
 def sales_channel_analysis_job(spark: SparkSession, root: str) -> DataFrame:
-    return sales_channel_analysis(OrderViews(Tables(spark, root)).completed())
+    return sales_channel_analysis(OrderViews(Tables(spark, root)).completed(
+        "order_date", "order_type", "sales_channel", "guest_count", "subtotal_amount", "final_amount", "commission_amount"))
 
 
 def platform_groupbuy_summary_job(spark: SparkSession, root: str) -> DataFrame:
-    return platform_groupbuy_summary(OrderViews(Tables(spark, root)).completed())
+    return platform_groupbuy_summary(OrderViews(Tables(spark, root)).completed(
+        "order_date", "platform_type", "is_group_buy", "final_amount", "commission_rate", "commission_amount"))
 
 
 def product_sales_ranking_job(spark: SparkSession, root: str) -> DataFrame:
@@ -477,18 +509,21 @@ def top_products_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hourly_sales_distribution_job(spark: SparkSession, root: str) -> DataFrame:
-    return hourly_sales_distribution(OrderViews(Tables(spark, root)).completed())
+    return hourly_sales_distribution(OrderViews(Tables(spark, root)).completed(
+        "order_date", "order_datetime", "guest_count", "final_amount"))
 
 
 def hourly_profile_job(spark: SparkSession, root: str) -> DataFrame:
-    hourly = hourly_sales_distribution(OrderViews(Tables(spark, root)).completed())
+    hourly = hourly_sales_distribution(OrderViews(Tables(spark, root)).completed(
+        "order_date", "order_datetime", "guest_count", "final_amount", where=(F.col("store_id") == 1) & F.col("order_date").between("2025-11-01", "2025-11-30")))
     return hourly_profile(hourly, 1, "2025-11-01", "2025-11-30")
 
 
 def waiter_performance_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     names = t.dim("staff_role", waiter_names(t.staff_role))
-    return waiter_performance(OrderViews(t).completed(), names)
+    return waiter_performance(OrderViews(t).completed(
+        "waiter_id", "order_date", "guest_count", "dining_minutes", "final_amount"), names)
 
 
 def package_sales_analysis_job(spark: SparkSession, root: str) -> DataFrame:
@@ -496,16 +531,19 @@ def package_sales_analysis_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_summary_job(spark: SparkSession, root: str) -> DataFrame:
-    return monthly_summary(OrderViews(Tables(spark, root)).completed())
+    return monthly_summary(OrderViews(Tables(spark, root)).completed(
+        "order_date", "guest_count", "subtotal_amount", "discount_amount", "final_amount", "commission_amount"))
 
 
 def channel_rollup_job(spark: SparkSession, root: str) -> DataFrame:
-    daily = sales_channel_analysis(OrderViews(Tables(spark, root)).completed())
+    daily = sales_channel_analysis(OrderViews(Tables(spark, root)).completed(
+        "order_date", "order_type", "sales_channel", "guest_count", "subtotal_amount", "final_amount", "commission_amount", where=F.col("order_date").between("2025-11-01", "2025-11-30")))
     return channel_rollup(daily, "2025-11-01", "2025-11-30")
 
 
 def platform_rollup_job(spark: SparkSession, root: str) -> DataFrame:
-    daily = platform_groupbuy_summary(OrderViews(Tables(spark, root)).completed())
+    daily = platform_groupbuy_summary(OrderViews(Tables(spark, root)).completed(
+        "order_date", "platform_type", "is_group_buy", "final_amount", "commission_rate", "commission_amount", where=F.col("order_date") >= "2025-11-01"))
     return platform_rollup(daily, "2025-11-01")
 
 

@@ -107,7 +107,8 @@ def promotion_scoring_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def groupbuy_deal_performance_job(spark: SparkSession, root: str) -> DataFrame:
-    return groupbuy_deal_performance(OrderViews(Tables(spark, root)).completed(), "2025-12-31")
+    return groupbuy_deal_performance(OrderViews(Tables(spark, root)).completed(
+        "order_date", "platform_type", "is_group_buy", "guest_count", "subtotal_amount", "final_amount", "commission_rate", "commission_amount"), "2025-12-31")
 
 
 # --------------------------------------------------------------------------

@@ -18,8 +18,16 @@ from mensa.session import exists, new_output_path, table_path
 from mensa.sources.tables import ALL_TABLES, Tables
 
 
-def staged(sales_detail: DataFrame) -> DataFrame:
-    return distinct_by(sales_detail, "sales_detail_id")
+# Columns that each check of a staged row reads.
+EXTRACT_COLUMNS = ("sales_detail_id", "batch_id", "sales_date", "sales_quantity")
+RULE_COLUMNS = (*EXTRACT_COLUMNS, "presales_amount", "product_discount", "product_revenue")
+REFERENCE_COLUMNS = (*RULE_COLUMNS, "store_code", "product_code")
+MIGRATED_COLUMNS = (*REFERENCE_COLUMNS, "product_name", "is_refunded")
+
+
+def staged(sales_detail: DataFrame, columns: tuple[str, ...] = MIGRATED_COLUMNS) -> DataFrame:
+    """Distinct staged rows; only ``columns`` travel through the shuffle."""
+    return distinct_by(sales_detail.select(*columns), "sales_detail_id")
 
 
 def _all_set(*cols: str) -> Column:
@@ -312,13 +320,13 @@ def sales_staging_migrate_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def staging_validation_log_job(spark: SparkSession, root: str) -> DataFrame:
-    return validation_log(staged(Tables(spark, root).sales_detail))
+    return validation_log(staged(Tables(spark, root).sales_detail, EXTRACT_COLUMNS))
 
 
 def sales_rule_check_job(spark: SparkSession, root: str) -> DataFrame:
     """Writes the violations beside the staged rows and returns them."""
     t = Tables(spark, root)
-    checked = sales_rule_check(staged(t.sales_detail))
+    checked = sales_rule_check(staged(t.sales_detail, RULE_COLUMNS))
     path = new_output_path(spark, "staging_rule_violations")
     checked.write.mode("error").parquet(path)
     return spark.read.parquet(path)
@@ -326,7 +334,7 @@ def sales_rule_check_job(spark: SparkSession, root: str) -> DataFrame:
 
 def batch_quality_report_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return batch_quality_report(staged(t.sales_detail), t.dim("store"), t.dim("product"))
+    return batch_quality_report(staged(t.sales_detail, REFERENCE_COLUMNS), t.dim("store"), t.dim("product"))
 
 
 def quality_score_job(spark: SparkSession, root: str) -> DataFrame:

@@ -63,17 +63,28 @@ def test_change_log_on_small_snapshots(spark):
                                 schema)
     new = spark.createDataFrame([(1, "completed", 2, "t2"), (2, "cancelled", None, "t2"), (4, "completed", 3, "t2")],
                                 schema)
-    log = {r.order_id: r for r in changes.change_log(old, new, "order_id", ignore=("exported_at",)).collect()}
+    pairs = changes.joined_pairs(old, new, "order_id", ignore=("exported_at",))
+    log = {r.order_id: r for r in changes.change_log(pairs, "order_id").collect()}
     assert set(log) == {2, 3, 4}
     assert log[2].operation == "UPDATE" and log[2].changed_fields == ["status"]
     assert log[3].operation == "DELETE" and log[3].after_image is None and log[3].changed_fields == []
     assert log[4].operation == "INSERT" and '"guests":3' in log[4].after_image
     assert '"guests":null' in log[2].before_image
-    fields = changes.field_changes(old, new, "order_id", ignore=("exported_at",)).collect()
+    fields = changes.field_changes(pairs, "order_id").collect()
     assert [(f.order_id, f.field_name, f.old_value, f.new_value) for f in fields] == [
         (2, "status", "completed", "cancelled")]
 
 
+def test_snapshots_of_one_table(spark):
+    rows = spark.createDataFrame(
+        [(1, "open", "t1"), (1, "paid", "t3"), (1, "paid", "t3"), (2, "open", "t3"), (3, "open", None), (4, "open", "t1"), (4, "late", "t2")],
+        "order_id long, status string, exported_at string")
+    pairs = changes.snapshot_pairs(rows, "order_id", "exported_at", "t2", ignore=("exported_at",))
+    log = {r.order_id: (r.operation, r.changed_fields, r.after_image) for r in changes.change_log(pairs, "order_id").collect()}
+    assert log == {1: ("UPDATE", ["status"], '{"order_id":1,"status":"paid"}'), 2: ("INSERT", [], '{"order_id":2,"status":"open"}'),
+                   3: ("INSERT", [], '{"order_id":3,"status":"open"}')}
+
+
 def test_change_log_job_consistent_with_field_history(spark, sf001):
     log = changes.change_log_job(spark, sf001)
     fields = changes.field_change_history_job(spark, sf001)
