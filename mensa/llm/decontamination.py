@@ -11,6 +11,7 @@ benchmark, never with the documents; ``MOST_WORDS`` bounds it.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
@@ -35,6 +36,12 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").translate(WORD_BYTES).split()
 
 
+def runs_of(hit: np.ndarray) -> list[tuple[int, int]]:
+    """First and one past the last word of each stretch of hits."""
+    edges = np.flatnonzero(np.diff(np.concatenate([[0], hit.astype(np.int8), [0]]))).tolist()
+    return list(zip(edges[::2], edges[1::2]))
+
+
 @dataclass
 class Automaton:
     """Suffix automaton of several word sequences.
@@ -115,8 +122,7 @@ class Benchmark:
             joined = np.zeros(max(0, len(known) - 1), bool)
             joined[both] = self.pairs[np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)] == pairs
         more = int(self.shortest > 1)
-        edges = np.flatnonzero(np.diff(np.concatenate([[0], joined.astype(np.int8), [0]]))).tolist()
-        return [(a, b + more) for a, b in zip(edges[::2], edges[1::2]) if b + more - a >= self.shortest]
+        return [(a, b + more) for a, b in runs_of(joined) if b + more - a >= self.shortest]
 
     def stream(self, words: list[int], offset: int, edges: np.ndarray, items: set[int]) -> None:
         """Track the longest known run over ``words`` and note the windows at its end."""
@@ -174,8 +180,7 @@ def contamination_column(spark: SparkSession, benchmark: Benchmark, text: Column
     def check(text: str) -> tuple[int, int, list[str], list[list[int]]]:
         words = words_of(text)
         hit, items = shared.value.hits(words)
-        edges = np.flatnonzero(np.diff(np.concatenate([[0], hit.astype(np.int8), [0]])))
-        spans = [[int(a), int(b) - 1] for a, b in zip(edges[::2], edges[1::2])]
+        spans = [[a, b - 1] for a, b in runs_of(hit)]
         return len(words), int(hit.sum()), sorted(shared.value.names[k] for k in items), spans
 
     @F.pandas_udf("n_words long, n_hit long, items array<string>, spans array<array<long>>")
@@ -212,3 +217,33 @@ def remove_contaminated(documents: DataFrame, items: DataFrame) -> DataFrame:
     name = free_name(documents, "found")
     found = documents.withColumn(name, contamination_column(documents.sparkSession, read_items(items), F.col("text")))
     return found.where(~is_contaminated(F.col(name))).drop(name)
+
+
+def without_passages(text: str, benchmark: Benchmark, longest: int) -> str:
+    """``text`` without the runs of hit words that are longer than ``longest``, or without any if it is contaminated."""
+    raw = text.encode("utf-8", "surrogatepass")
+    places = [word.span() for word in re.finditer(rb"[^ ]+", raw.translate(WORD_BYTES))]
+    hit, _ = benchmark.hits(words_of(text))
+    covered = COVERAGE * int(hit.sum()) >= len(places)
+    kept, at = [], 0
+    for first, end in runs_of(hit):
+        if covered or end - first > longest:
+            kept.append(raw[at:places[first][0]])
+            at = places[end - 1][1]
+    return b"".join([*kept, raw[at:]]).decode("utf-8", "surrogatepass")
+
+
+def remove_passages(documents: DataFrame, items: DataFrame, longest: int = WINDOW) -> DataFrame:
+    """All documents with the columns they came with, but without the passages that give benchmark items away.
+
+    A passage goes if it has more than ``longest`` words; from a contaminated
+    document all go.  Signs and blanks around a passage stay, and so do null texts.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(read_items(items))
+
+    @F.pandas_udf("string")
+    def clean(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([None if t is None else without_passages(t, shared.value, longest) for t in texts], dtype=object)
+
+    return documents.withColumn("text", clean("text"))

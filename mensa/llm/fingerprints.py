@@ -2,7 +2,8 @@
 
 A fingerprint is a hash tree.  A text has sections (parted by blank lines),
 sections have paragraphs (lines), and paragraphs have phrases of up to six
-words that end at punctuation.  Each node's digest is made of its children's,
+words that end at punctuation.  Words of over 20 characters, such as sentences
+written without blanks, are cut into pieces of that length.  Each node's digest is made of its children's,
 so equal roots mean equal texts, and two trees differ only along the branches
 that lead to an edit.  Phrases find themselves again after an insertion, so
 the share of common phrases measures how alike two texts are.
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SECTION_END = r"\n[^\S\n]*+\n\s*+"
-PHRASE = r" *+(?:[^ ]*[^ .,;:!?] ++){0,5}[^ ]++ *+| ++"
+PHRASE = r" *+(?:[^ ]{0,19}[^ .,;:!?] ++){0,5}[^ ]{1,20}+ *+| ++"
 LEAF_BITS = 24
 # Rows of one block within which neighbours are looked up, and most blocks.
 BLOCK_ROWS, MOST_BLOCKS = 5_000, 2_000
@@ -57,8 +58,9 @@ def likeness(a: Column, b: Column) -> Column:
 
 def edited_paragraphs(a: Column, b: Column) -> Column:
     """Numbers of the paragraphs of ``b``, from 0, whose branch ``a`` doesn't have."""
-    numbered = F.transform(b["paragraphs"], lambda p, i: F.when(F.array_contains(a["paragraphs"], p), F.lit(-1)).otherwise(i))
-    return F.filter(numbered, lambda i: i >= 0)
+    new = F.array_except(b["paragraphs"], a["paragraphs"])
+    numbered = F.transform(b["paragraphs"], lambda p, i: F.when(F.array_contains(new, p), i).otherwise(F.lit(-1)))
+    return F.when(a["root"] == b["root"], F.array().cast("array<int>")).otherwise(F.filter(numbered, lambda i: i >= 0))
 
 
 def written(print_: Column) -> Column:

@@ -73,10 +73,10 @@ def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
                         digest(F.array_join("found.items", ",")).alias("items_sha256"), "contaminated", "found.spans")
 
 
-def counted_spans(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+def counted_spans(found: DataFrame, kinds: tuple[str, ...], *more: Column) -> DataFrame:
     """Spans as text with a count of each plain kind and a digest of the plain spans."""
     counts = [F.size(spans.of_kinds(F.col("spans"), kind)).cast("long").alias(f"n_{kind}") for kind in kinds]
-    return found.select("doc_id", *counts, digest(spans.written(spans.of_kinds(F.col("spans"), *kinds))).alias("base_sha256"), spans.written(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *counts, digest(spans.written(spans.of_kinds(F.col("spans"), *kinds))).alias("base_sha256"), spans.written(F.col("spans")).alias("spans"), *more)
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,8 +85,9 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Where documents name people's addresses, cards, phones and accounts."""
-    return counted_spans(pii.find_personal_data(read_table(spark, folder, "documents")), pii.PLAIN_KINDS)
+    """Where documents name people's addresses, cards, phones and accounts, and how sure each find is."""
+    scores = F.transform("spans", lambda s: s["score"]).alias("scores")
+    return counted_spans(pii.find_personal_data(read_table(spark, folder, "documents")), pii.PLAIN_KINDS, scores)
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,4 +126,5 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("doc_id", n.cast("long").alias("n_chars"), digest(F.col("edited")).alias("edited_sha256"),
                        fingerprints.written(F.col("print")).alias("fingerprint"), fingerprints.written(F.col("edited_print")).alias("edited_fingerprint"),
                        fingerprints.likeness(F.col("print"), F.col("edited_print")).alias("near_edited"),
-                       fingerprints.likeness(F.col("print"), F.col("next.print")).alias("near_next"))
+                       fingerprints.likeness(F.col("print"), F.col("next.print")).alias("near_next"),
+                       fingerprints.edited_paragraphs(F.col("print"), F.col("edited_print")).alias("edited_paragraphs"))

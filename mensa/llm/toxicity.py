@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-WINDOW, STRIDE = 16, 8
+WINDOW, STRIDE = 16, 4
 EMBEDDING, HIDDEN = 8, 8
 TRIPLES = 1 << 13              # buckets for letter triples
 MOST_TRIPLES = 12              # triples of a word that training looks at; scoring takes all
