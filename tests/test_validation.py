@@ -132,6 +132,19 @@ def test_cipher_key_of_a_cluster_session():
     assert access.cipher_key(cluster) == "a passphrase made up for this test"
 
 
+def test_recipe_item_cost_full_without_passphrase_on_a_cluster(spark, tmp_path, monkeypatch):
+    spark.createDataFrame(
+        [(1, 1, 7, 1, True, "approved", 8, Decimal("2"), Decimal("1.5"), None, None, 1, True), (1, 2, 7, 1, True, "approved", 9, Decimal("3"), None, None, None, 1, False)],
+        "recipe_id long, line_no int, product_id long, brand_id long, is_current boolean, status string, ingredient_id long, quantity decimal(12,3), "
+        "unit_price decimal(18,6), usage_yield_rate decimal(5,4), waste_rate decimal(5,4), yield_quantity int, is_main_ingredient boolean").write.parquet(f"{tmp_path}/recipe_line.parquet")
+    spark.createDataFrame([(8, "raw", None), (9, "raw", Decimal("4"))], "product_id long, product_type string, current_cost decimal(10,4)").write.parquet(f"{tmp_path}/product.parquet")
+    monkeypatch.setattr(access, "is_local", lambda session: False)
+    session = spark.newSession()
+    with pytest.warns(UserWarning, match="only this session can read"):
+        rows = access.recipe_item_cost_full_job(session, str(tmp_path)).collect()
+    assert {(r.line_no, r.price_source, float(r.line_cost)) for r in rows} == {(1, "line", 3.0), (2, "product", 12.0)}
+
+
 def test_transfer_legs(spark):
     transfers = spark.createDataFrame([(1, 10, 20, datetime.datetime(2025, 1, 1, 9))],
                                       "transfer_id long, from_warehouse_id long, to_warehouse_id long, "
