@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
+import pytest
+from pyspark.sql import functions as F
+
+from mensa.operators import dedup
 from mensa.plans import orders
 from tests.conftest import assert_same, duck
 
@@ -47,3 +53,18 @@ def test_odd_tables_import(spark, tiny):
     assert_same(orders.store_daily_operations_job(spark, odd),
                 duck(odd).execute(orders.STORE_DAILY_OPERATIONS_SQL).df(), ["store_id", "order_date"],
                 rounded=ROUNDED)
+
+
+@pytest.mark.parametrize("name", ["orders", "lines"])
+def test_tasks_stay_small_on_large_tables(spark, monkeypatch, name):
+    monkeypatch.setattr(dedup, "ROWS_PER_TASK", 10)
+    ids = spark.range(600).select((F.col("id") % 300).alias("order_id"), F.lit("2025-01-01").cast("timestamp").alias("exported_at"))
+    if name == "orders":
+        got = orders.latest_orders(ids)
+    else:
+        product = spark.createDataFrame([(1, "A", "dish", Decimal("5"))], "product_id long, product_code string, product_type string, selling_price decimal(10,2)")
+        got = orders.known_product_lines(ids.selectExpr(
+            "order_id AS order_item_id", "order_id", "1 AS line_no", "'A' AS product_code", "1.00 AS quantity", "5.00 AS unit_price",
+            "0.0 AS discount_rate", "5.00 AS actual_price", "false AS is_package", "exported_at"), F.broadcast(product))
+    rows = [r["count"] for r in got.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    assert sum(rows) == 300 and len(rows) > 30 and max(rows) < 20
