@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from mensa.functions import rules as R
-from mensa.operators.dedup import distinct_by
+from mensa.operators.dedup import distinct_by, spread_by
 from mensa.plans.finance import DUAL_COST_RATE_DAILY_SQL, dual_cost_rate_daily, sales_rows
 from mensa.plans.orders import CONFORMED_ORDER_CTES, known_product_lines, latest_orders
 from mensa.plans.recipes import unit_cost_table
@@ -36,11 +36,16 @@ def sales_reconciliation(lines: DataFrame, orders: DataFrame, sheets: DataFrame)
     return sums.select(*SALE_KEYS, *measures, (F.col("pos_amount") - F.col("sheet_amount")).cast("decimal(20,2)").alias("amount_difference"), status.alias("status"))
 
 
+def dated_sheet_rows(sales_detail: DataFrame) -> DataFrame:
+    """Rows of the daily sheets that have a date and were not refunded, without repeats."""
+    rows = sales_detail.where("sales_date is not null and is_refunded = false").select(
+        "sales_detail_id", "store_code", "product_code", "sales_date", "sales_quantity", "product_revenue")
+    return distinct_by(spread_by(rows, "sales_detail_id", sales_detail.count()), "sales_detail_id")
+
+
 def sales_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    sheets = distinct_by(t.sales_detail.where("sales_date is not null and is_refunded = false").select(
-        "sales_detail_id", "store_code", "product_code", "sales_date", "sales_quantity", "product_revenue"), "sales_detail_id")
-    sheets = sheets.join(t.dim("store", t.store.select("store_code", "store_id")), "store_code").join(
+    sheets = dated_sheet_rows(t.sales_detail).join(t.dim("store", t.store.select("store_code", "store_id")), "store_code").join(
         t.dim("product", t.product.select("product_code", "product_id")), "product_code")
     orders = latest_orders(t.sales_order, ("order_id", "exported_at", "store_id", "order_datetime", "order_status"))
     return sales_reconciliation(known_product_lines(t.sales_order_item, t.dim("product")), orders, sheets)

@@ -7,6 +7,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from mensa.operators import dedup
 from mensa.plans import inventory
 from mensa.plans import sales_review as S
 from mensa.plans import transfers as T
@@ -50,3 +51,12 @@ def test_episodes_end_with_a_gap_but_not_with_a_new_depth(spark):
     got = sorted(map(tuple, S.discount_episodes(daily).collect()))
     first, second = datetime.date(2025, 1, 4), datetime.date(2025, 1, 7)
     assert got == [(1, 2, first, datetime.date(2025, 1, 5), 2, 7.5, 3.0, 150.0, 25.0), (1, 2, second, second, 1, 0.0, 3.0, -100.0, 25.0)]
+
+
+def test_tasks_stay_small_on_many_sheet_rows(spark, monkeypatch):
+    monkeypatch.setattr(dedup, "ROWS_PER_TASK", 10)
+    sheets = spark.range(600).selectExpr(
+        "id % 300 AS sales_detail_id", "'S' AS store_code", "'P' AS product_code", "DATE '2025-01-01' AS sales_date",
+        "1.00 AS sales_quantity", "5.00 AS product_revenue", "id % 300 = 7 AS is_refunded")
+    rows = [r["count"] for r in S.dated_sheet_rows(sheets).groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    assert sum(rows) == 299 and len(rows) > 30 and max(rows) < 20
