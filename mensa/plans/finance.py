Shuffle the sales summary by day instead of by period

Symptom: sales_summary_rollup wrote and read 383 MB of shuffle data for 1.1 million sales rows.
Evidence: Each daily sum was copied six times before a shuffle (170 MB), and the growth needed a second one (132 MB).
Fix: Sum all stores per day first, shuffle days by store and product once, then derive weeks, months and growth there from one sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 831 -> 699 s, shuffle 3.54 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 17 -> 24 s, peak JVM execution memory of a task 805 -> 436 MB; at 6 GB of input CPU 4094 -> 3089 s, shuffle 19.70 -> 8.19 GB, spill 7.09 -> 0.00 GB, read 3.31 -> 3.24 GB, longest task 38 -> 52 s, peak JVM execution memory of a task 1174 -> 772 MB; with hot keys, at 1 GB of input CPU 807 -> 747 s, shuffle 3.20 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.51 GB, longest task 17 -> 25 s, peak JVM execution memory of a task 772 -> 403 MB.

@@ -165,33 +165,36 @@ def sales_summary_rollup(rows: DataFrame) -> DataFrame:
     """Day, week (Monday) and month periods, per store and all stores (null
     store), per product, with the revenue growth on the preceding period.
 
-    Sales are first summed per day, store and product.  Each of those sums then
-    counts once per period type and per store level (its own store and all
-    stores), so only the small daily table is copied.
+    Sales are first summed per day, store and product, and from there per day
+    and product for all stores.  Those sums are shuffled by store and product
+    once, and only then count once each as a day, a week and a month.  A store
+    and product (or a product of all stores) has one row per day there, so it is
+    bounded by the length of the history, not by the sales volume.
     """
     amounts = ("sales_quantity", "presales_amount", "product_revenue", "cost")
-    daily = rows.groupBy("sales_date", "store_id", "product_id").agg(*[F.sum(c).alias(c) for c in amounts])
+    sums = [F.sum(c).alias(c) for c in amounts]
+    daily = rows.groupBy("sales_date", "store_id", "product_id").agg(*sums)
+    all_stores = daily.groupBy("sales_date", "product_id").agg(*sums).withColumn("store_id", F.lit(None).cast("bigint"))
     day = F.col("sales_date")
     starts = (("day", day), ("week", F.to_date(F.date_trunc("week", day))), ("month", F.trunc(day, "month")))
-    levels = (F.col("store_id"), F.lit(None).cast("bigint"))
-    periods = daily.select(
-        "product_id", *amounts,
-        F.explode(F.array(*[F.struct(F.lit(kind).alias("period_type"), start.alias("period_start"),
-                                     store.alias("store_id"))
-                            for kind, start in starts for store in levels])).alias("p"))
-    cube = periods.groupBy("p.period_type", "p.period_start", "p.store_id", "product_id").agg(
-        F.sum("sales_quantity").cast("decimal(20,2)").alias("quantity"),
-        F.sum("presales_amount").cast("decimal(20,2)").alias("presales"),
-        F.sum("product_revenue").cast("decimal(20,2)").alias("revenue"),
-        F.sum("cost").cast("decimal(20,2)").alias("cost"))
+    days = daily.unionByName(all_stores).repartition("store_id", "product_id").select(
+        "store_id", "product_id", *amounts,
+        F.inline(F.array(*[F.struct(F.lit(kind).alias("period_type"), start.alias("period_start")) for kind, start in starts])))
+    # One sort serves both windows: the sums of a period, of which its first
+    # row is kept, and the period before.  Grouping would hold every period of
+    # a task in memory, twice, before that sort.
+    series = ("period_type", "store_id", "product_id")
+    period = Window.partitionBy(*series, "period_start").orderBy("period_start")
+    whole = period.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    names = ("quantity", "presales", "revenue", "cost")
+    cube = days.select(*series, "period_start", F.row_number().over(period).alias("_row"),
+                       *[F.sum(c).over(whole).cast("decimal(20,2)").alias(name) for c, name in zip(amounts, names)]).where("_row = 1")
     prev_start = (F.when(F.col("period_type") == "day", F.date_sub("period_start", 1))
                   .when(F.col("period_type") == "week", F.date_sub("period_start", 7))
                   .otherwise(F.add_months("period_start", -1)))
     # The row before in (type, store, product) order is the preceding
     # period exactly when its start is the expected one; a gap gives null.
-    # A window holds one row per period of one product, so it is bounded by
-    # the length of the history, not by the sales volume.
-    w = Window.partitionBy("period_type", "store_id", "product_id").orderBy("period_start")
+    w = Window.partitionBy(*series).orderBy("period_start")
     prev_revenue = F.when(F.lag("period_start").over(w) == prev_start, F.lag("revenue").over(w))
     return cube.select(
         "period_type", "period_start", "store_id", "product_id",

@@ -65,3 +65,32 @@ def test_summary_rollup_all_stores_equal_sum_of_stores(spark, sf001):
     assert joined.where(~F.col("s").eqNullSafe(F.col("revenue"))).count() == 0
     week_starts = cube.where(F.col("period_type") == "week").select(F.dayofweek("period_start").alias("d")).distinct()
     assert [r.d for r in week_starts.collect()] == [2]
+
+
+def summary_rows(spark, values):
+    return spark.createDataFrame(values, "sales_date string, store_id long, product_id long, sales_quantity int, product_revenue int").select(
+        F.to_date("sales_date").alias("sales_date"), "store_id", "product_id", F.col("sales_quantity").cast("decimal(10,2)"),
+        F.lit(None).cast("decimal(10,2)").alias("presales_amount"), F.col("product_revenue").cast("decimal(10,2)"), F.lit(1).cast("decimal(12,2)").alias("cost"))
+
+
+def test_summary_rollup_grows_on_the_period_before(spark):
+    # Store 1 sells on a Sunday, twice on the Monday after it and a month later, store 2 on that Monday without a revenue.
+    rows = summary_rows(spark, [("2025-03-30", 1, 7, 1, 10), ("2025-03-31", 1, 7, 2, 15), ("2025-03-31", 1, 7, 2, 15), ("2025-03-31", 2, 7, 4, None), ("2025-04-30", 1, 7, 1, 20)])
+    got = {(r.period_type, str(r.period_start), r.store_id): (int(r.quantity), r.presales, r.revenue and int(r.revenue), int(r.cost), r.revenue_growth_rate)
+           for r in finance.sales_summary_rollup(rows).collect()}
+    one = {("day", "2025-03-30"): (1, None, 10, 1, None), ("day", "2025-03-31"): (4, None, 30, 2, 200.0), ("day", "2025-04-30"): (1, None, 20, 1, None),
+           ("week", "2025-03-24"): (1, None, 10, 1, None), ("week", "2025-03-31"): (4, None, 30, 2, 200.0), ("week", "2025-04-28"): (1, None, 20, 1, None),
+           ("month", "2025-03-01"): (5, None, 40, 3, None), ("month", "2025-04-01"): (1, None, 20, 1, -50.0)}
+    two = {("day", "2025-03-31"): (4, None, None, 1, None), ("week", "2025-03-31"): (4, None, None, 1, None), ("month", "2025-03-01"): (4, None, None, 1, None)}
+    every = one | {("day", "2025-03-31"): (8, None, 30, 3, 200.0), ("week", "2025-03-31"): (8, None, 30, 3, 200.0), ("month", "2025-03-01"): (9, None, 40, 4, None)}
+    assert got == {(*period, store): v for store, level in ((1, one), (2, two), (None, every)) for period, v in level.items()}
+    assert finance.sales_summary_rollup(rows.limit(0)).count() == 0
+
+
+def test_summary_rollup_shuffles_days_only(spark):
+    # A day becomes a week and a month after the last shuffle, and one shuffle serves sums and growth.
+    rows = summary_rows(spark, [("2025-03-30", 1, 7, 1, 10)])
+    plan = finance.sales_summary_rollup(rows)._jdf.queryExecution().executedPlan().toString()
+    before, _, after = plan.partition("Exchange")
+    assert "Generate" in before and "Window" in before
+    assert "Generate" not in after and "Window" not in after
