@@ -68,3 +68,37 @@ def test_tasks_stay_small_on_large_tables(spark, monkeypatch, name):
             "0.0 AS discount_rate", "5.00 AS actual_price", "false AS is_package", "exported_at"), F.broadcast(product))
     rows = [r["count"] for r in got.groupBy(F.spark_partition_id().alias("task")).count().collect()]
     assert sum(rows) == 300 and len(rows) > 30 and max(rows) < 20
+
+
+def test_lines_carry_only_what_is_wanted(spark):
+    product = spark.createDataFrame([(1, "A", "dish", Decimal("5")), (2, "B", "dish", None)], "product_id long, product_code string, product_type string, selling_price decimal(10,2)")
+    # Line 1 comes twice, 2 and 3 differ in their ids only, 4 has no amounts and 5 and 6 no known product.
+    rows = [(1, "A", 2, 5, 4), (1, "A", 2, 5, 4), (2, "B", 1, 3, 3), (3, "B", 1, 3, 3), (4, "A", None, None, None), (5, "C", 1, 1, 1), (6, None, 1, 1, 1)]
+    items = spark.createDataFrame(rows, "order_item_id long, product_code string, quantity int, unit_price int, actual_price int").selectExpr(
+        "order_item_id", "7L AS order_id", "1 AS line_no", "product_code", "CAST(quantity AS decimal(10,2)) AS quantity", "CAST(unit_price AS decimal(10,2)) AS unit_price",
+        "CAST(NULL AS decimal(5,4)) AS discount_rate", "CAST(actual_price AS decimal(10,2)) AS actual_price", "false AS is_package", "TIMESTAMP '2025-01-01' AS exported_at")
+    wanted = ("product_id", "line_subtotal", "line_discount", "line_total")
+    got = orders.known_product_lines(items, product, wanted=wanted)
+    assert got.columns == list(wanted)
+    order = lambda r: tuple((v is not None, v) for v in r)
+    assert sorted(map(tuple, got.collect()), key=order) == [(1, None, None, None), (1, 10, 0, 8), (2, 3, 0, 3), (2, 3, 0, 3)]
+    every = orders.known_product_lines(items, product)
+    assert every.columns == list(orders.AMOUNT_LINE_COLUMNS)
+    assert every.select(*wanted).exceptAll(got).count() == 0 and every.count() == 4
+
+
+def scanned(df, key):
+    """What the plan reads from the files of the table that has the column ``key``."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line.split("Batched")[0] for line in plan.splitlines() if "FileScan" in line and f"{key}#" in line]
+
+
+def test_product_ranking_leaves_unused_line_columns_in_the_files(spark, sf001):
+    found = scanned(orders.product_sales_ranking_job(spark, sf001), "order_item_id")
+    assert found and not any(c in line for line in found for c in ("line_no", "is_package", "exported_at"))
+
+
+def test_order_dates_leave_the_time_behind(spark, sf001):
+    headers = orders.conform_headers(spark.read.parquet(f"{sf001}/sales_order.parquet"), ("order_id", "order_date"))
+    _, _, before_shuffle = headers._jdf.queryExecution().executedPlan().toString().partition("Exchange")
+    assert "cast(order_datetime" in before_shuffle
