@@ -48,7 +48,8 @@ def sales_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
     sheets = dated_sheet_rows(t.sales_detail).join(t.dim("store", t.store.select("store_code", "store_id")), "store_code").join(
         t.dim("product", t.product.select("product_code", "product_id")), "product_code")
     orders = latest_orders(t.sales_order, ("order_id", "exported_at", "store_id", "order_datetime", "order_status"))
-    return sales_reconciliation(known_product_lines(t.sales_order_item, t.dim("product")), orders, sheets)
+    lines = known_product_lines(t.sales_order_item, t.dim("product"), wanted=("order_id", "product_id", "quantity", "line_total"))
+    return sales_reconciliation(lines, orders, sheets)
 
 
 def discount_episodes(daily: DataFrame, days_before: int = 28) -> DataFrame:

@@ -60,3 +60,9 @@ def test_tasks_stay_small_on_many_sheet_rows(spark, monkeypatch):
         "1.00 AS sales_quantity", "5.00 AS product_revenue", "id % 300 = 7 AS is_refunded")
     rows = [r["count"] for r in S.dated_sheet_rows(sheets).groupBy(F.spark_partition_id().alias("task")).count().collect()]
     assert sum(rows) == 299 and len(rows) > 30 and max(rows) < 20
+
+
+def test_reconciliation_leaves_unused_line_columns_in_the_files(spark):
+    plan = S.sales_reconciliation_job(spark, f"{data_root()}/sf0.01")._jdf.queryExecution().executedPlan().toString()
+    scans = [line.split("Batched")[0] for line in plan.splitlines() if "FileScan" in line and "order_item_id#" in line]
+    assert scans and not any(c in line for line in scans for c in ("line_no", "unit_price", "discount_rate", "is_package", "exported_at"))
