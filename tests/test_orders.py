@@ -102,3 +102,12 @@ def test_order_dates_leave_the_time_behind(spark, sf001):
     headers = orders.conform_headers(spark.read.parquet(f"{sf001}/sales_order.parquet"), ("order_id", "order_date"))
     _, _, before_shuffle = headers._jdf.queryExecution().executedPlan().toString().partition("Exchange")
     assert "cast(order_datetime" in before_shuffle
+
+
+def test_narrow_lines_keep_their_tasks(spark, monkeypatch):
+    # Merged by their bytes, these few rows would all go to one task.
+    monkeypatch.setattr(dedup, "ROWS_PER_TASK", 100)
+    rows = spark.range(400).withColumnRenamed("id", "order_id")
+    tasks = lambda df: df.groupBy(F.spark_partition_id()).count().count()
+    assert tasks(dedup.spread_by(rows, "order_id", 400, narrow=True)) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert tasks(dedup.spread_by(rows, "order_id", 100, narrow=True)) == tasks(dedup.spread_by(rows, "order_id", 400)) == 1
